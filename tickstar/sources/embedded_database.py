@@ -1,0 +1,22 @@
+"""A database for trying the JDBC path without a server: Apache Derby, which ships with Spark."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from tickstar.session import is_single_process
+from tickstar.sources.warehouse import JdbcWarehouse
+
+# Derby writes a log file into the working folder unless it is given another sink.
+_DERBY_LOG_SINK = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+
+
+def embedded_warehouse(spark: SparkSession) -> JdbcWarehouse:
+    """A new, empty database in the memory of this JVM. It opens no port, so no other process can see it."""
+    if not is_single_process(spark):
+        raise RuntimeError("Executors cannot reach an embedded database. On a cluster, pass a JdbcWarehouse.")
+    spark._jvm.System.setProperty(*_DERBY_LOG_SINK)
+    # Spark stores text in Derby as CLOB, which Derby cannot compare.
+    return JdbcWarehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})

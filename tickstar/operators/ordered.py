@@ -1,32 +1,20 @@
 """Order-dependent computations over groups of any size.
 
 A window partitioned by coin sends all of a coin's rows to one task, and numbering facts sends everything
-there. Here the sort order is cut into slices of about equal size, wherever the rows happen to crowd. A
-window runs inside each slice, and what a row must know about the other slices of its group is worked out
-from one summary row per slice.
-
-A row's slice is a pure function of its values. That sets it apart from ``repartitionByRange``, which draws
-new borders at every evaluation: branches of a plan, and tasks rerun after an executor loss, always agree.
+there. Here a window only ever runs inside one slice of the sort order. What a row must know about the other
+slices of its group is worked out from a row or two per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-SLICE = "_slice"
-MIN_SLICE_ROWS_SETTING = "spark.tickstar.minSliceRows"
 
-_MIN_SLICE_ROWS = 2048
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 65536
-_DRAWS_PER_SLICE = 16
-_BORDER_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from tickstar.operators.slices import SLICE, with_slices
 
 Span = Literal["before", "through", "after", "all"]
 
@@ -46,34 +34,21 @@ class Fold:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows grouped by ``keys``, ascending by ``order`` with nulls first, each tagged with its slice."""
+    """Rows grouped by ``keys``, ascending by ``order`` with nulls first, each tagged with its slice.
+
+    The order must be free of ties within a group, or be made so with ``collapse``.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    row_count: int
     slice_count: int
 
     @classmethod
-    def split(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
-    ) -> Ordered:
-        """Choose slice borders for ``rows``. Borders only balance the work; no result depends on them.
-
-        This scans the key and order columns right away, so costly input should be cached or materialised.
-        A known ``row_count`` saves one scan.
-        """
-        conf = rows.sparkSession.conf
-        row_count = rows.count() if row_count is None else row_count
-        slice_count = min(
-            row_count // int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-            _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-            _MAX_SLICES,
-        )
-        if slice_count <= 1:
-            return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, row_count, 1)
-        slice_no = _slice_number(rows.select(*keys, *order), row_count, slice_count)
-        return cls(rows.withColumn(SLICE, slice_no), keys, order, row_count, slice_count)
+    def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Ordered:
+        """Slice ``rows``. They are read more than once, so costly input should be cached or materialised."""
+        sliced, slice_count = with_slices(rows, [*keys, *order], row_count)
+        return cls(sliced, keys, order, slice_count)
 
     def with_rows(self, rows: DataFrame) -> Ordered:
         """The same slices over rows derived from these, such as a filtered ``scan``."""
@@ -82,35 +57,38 @@ class Ordered:
     def collapse(self, **aggregates: str) -> Ordered:
         """Merge rows that tie in the order, so that a much repeated value is combined before the shuffle."""
         columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-        return self.with_rows(self.rows.groupBy(*self.keys, SLICE, *self.order).agg(*columns))
-
-    def previous(self, *columns: str) -> Fold:
-        """The row just before, as a struct of its order columns and ``columns``."""
-        return Fold("max", _struct(*self.order, *columns), "before")
-
-    def following(self, *columns: str) -> Fold:
-        """The row just after, as a struct of its order columns and ``columns``."""
-        return Fold("min", _struct(*self.order, *columns), "after")
-
-    def numbered(self, name: str, first: int = 1) -> DataFrame:
-        """Number each group's rows ``first``, ``first + 1``, ... as 64-bit integers."""
-        counted = self.scan(**{name: Fold("sum", "1L", "before")})
-        return counted.withColumn(name, F.expr(f"{name} + {first}L")).drop(SLICE)
+        return self.with_rows(self.rows.groupBy(*self._piece, *self.order).agg(*columns))
 
     def scan(self, **folds: Fold) -> DataFrame:
-        """Add one column per fold. The order must be free of ties within a group."""
-        columns = self.rows.columns
-        inside = [
-            f"{_windowed(fold, [*self.keys, SLICE], self.order)} AS _inside_{name}" for name, fold in folds.items()
-        ]
+        """Add one column per fold."""
+        inside = [f"{_windowed(fold, self._piece, self.order)} AS _inside_{name}" for name, fold in folds.items()]
         rows = self.rows.selectExpr("*", *inside)
         outside = dict.fromkeys(folds, "NULL")
         if self.slice_count > 1:
-            same_piece = " AND ".join(f"{column} <=> _of_{column}" for column in [*self.keys, SLICE])
+            same_piece = " AND ".join(f"{column} <=> _of_{column}" for column in self._piece)
             rows = rows.join(F.broadcast(self._other_slices(folds)), F.expr(same_piece), "left")
             outside = {name: f"_outside_{name}" for name in folds}
         results = [f"{_merged(fold, f'_inside_{name}', outside[name])} AS {name}" for name, fold in folds.items()]
-        return rows.selectExpr(*columns, *results)
+        return rows.selectExpr(*self.rows.columns, *results)
+
+    def numbered(self, name: str, first: int = 1) -> DataFrame:
+        """Number each group's rows ``first``, ``first + 1``, ... as 64-bit integers."""
+        counted = self.scan(**{name: Fold("sum", "1L", "before")})
+        return counted.selectExpr(*self._own_columns, f"{name} + {first}L AS {name}")
+
+    def steps(self, columns: Sequence[str], keep: str) -> DataFrame:
+        """The rows that meet the SQL condition ``keep``, which compares a row with the one just before it.
+
+        That one is ``previous``, a struct of its order columns and ``columns``, null for a group's first row.
+        """
+        row, in_slice = _struct(*self.order, *columns), _window(self._piece, self.order)
+        paired = self.rows.selectExpr("*", f"lag({row}) {in_slice} AS previous", f"lead(true) {in_slice} AS _has_next")
+        if self.slice_count > 1:
+            is_at_edge = "previous IS NULL OR _has_next IS NULL"
+            in_lane = _window([*self.keys, _lane(is_at_edge)], self.order)
+            candidates = paired.where(f"{is_at_edge} OR ({keep})")
+            paired = candidates.withColumn("previous", F.expr(f"coalesce(previous, lag({row}) {in_lane})"))
+        return paired.where(keep).selectExpr(*self._own_columns, "previous")
 
     def runs(self, values: Sequence[str], keep: str = "true") -> DataFrame:
         """The longest sequences of a group's consecutive rows that agree in ``values``.
@@ -118,48 +96,57 @@ class Ordered:
         A run has the keys, the values, ``first_row`` and ``last_row`` (structs of the order columns) and
         ``row_count``. ``keep`` is a SQL condition on those columns that a run must meet to be returned.
         """
-        value, position = _struct(*values), _struct(*self.order)
-        in_slice = _window([*self.keys, SLICE], self.order)
-        marked = self.rows.selectExpr(
+        value, in_lane = _struct(*values), _window([*self.keys, "_lane"], ["first_row"])
+        return (
+            self._runs_inside_slices(values)
+            .where(f"_lane IS NULL OR ({keep})")
+            .selectExpr("*", f"_opens_slice AND {value} <=> lag({value}) {in_lane} AS _continues")
+            .selectExpr("*", f"count_if(NOT _continues) {in_lane} AS _run")
+            .groupBy(*self.keys, "_lane", "_run", *values)
+            .agg(
+                F.expr("min(first_row) AS first_row"),
+                F.expr("max(last_row) AS last_row"),
+                F.expr("sum(row_count) AS row_count"),
+            )
+            .where(keep)
+            .drop("_lane", "_run")
+        )
+
+    @property
+    def _piece(self) -> list[str]:
+        """What identifies the part of one group that lies in one slice."""
+        return [*self.keys, SLICE]
+
+    @property
+    def _own_columns(self) -> list[str]:
+        return [name for name in self.rows.columns if name != SLICE]
+
+    def _runs_inside_slices(self, values: Sequence[str]) -> DataFrame:
+        value, position, in_slice = _struct(*values), _struct(*self.order), _window(self._piece, self.order)
+        run_borders = self.rows.selectExpr(
             "*",
             f"row_number() {in_slice} AS _no",
             f"NOT {value} <=> lag({value}) {in_slice} AS _starts",
-            f"lead({value}) {in_slice} AS _next",
-        ).selectExpr(
-            "*",
-            _windowed(Fold("max", f"if(_starts, struct(_no, {position} AS row), NULL)", "through"), [*self.keys, SLICE], self.order)
-            + " AS _start",
-        )
-        pieces = marked.where(f"NOT {value} <=> _next").selectExpr(
+            f"NOT {value} <=> lead({value}) {in_slice} AS _ends",
+            f"lead(true) {in_slice} AS _has_next",
+        ).where("_starts OR _ends")
+        here = f"struct(_no, {position} AS row)"
+        ends = run_borders.selectExpr("*", f"if(_starts, {here}, lag({here}) {in_slice}) AS _start").where("_ends")
+        return ends.selectExpr(
             *self.keys,
             *values,
             "_start.row AS first_row",
             f"{position} AS last_row",
             "_no - _start._no + 1L AS row_count",
             "_start._no = 1 AS _opens_slice",
-            # Only the two pieces at the edges of a slice can continue elsewhere, so only those meet.
-            f"if(_start._no = 1 OR _next IS NULL, NULL, {SLICE}) AS _inner_slice",
-        )
-        lane = [*self.keys, "_inner_slice"]
-        in_lane = _window(lane, ["first_row"])
-        return (
-            pieces.where(f"_inner_slice IS NULL OR ({keep})")
-            .selectExpr("*", f"_opens_slice AND {value} <=> lag({value}) {in_lane} AS _continues")
-            .selectExpr("*", f"count_if(NOT _continues) {in_lane} AS _run")
-            .groupBy(*lane, "_run", *values)
-            .agg(
-                F.min("first_row").alias("first_row"),
-                F.max("last_row").alias("last_row"),
-                F.sum("row_count").alias("row_count"),
-            )
-            .where(keep)
-            .drop("_inner_slice", "_run")
+            f"{_lane('_start._no = 1 OR _has_next IS NULL')} AS _lane",
         )
 
-    def _other_slices(self, folds: dict[str, Fold]) -> DataFrame:
+    def _other_slices(self, folds: Mapping[str, Fold]) -> DataFrame:
         """For each slice of a group that has several, the folds over its other slices.
 
-        Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
+        Only a slice's first and last group can reach beyond it. That makes at most two rows per slice, and
+        the number of slices is capped, so the result can be broadcast at any scale.
         """
         totals = [F.expr(f"{fold.function}({fold.value}) AS _total_{name}") for name, fold in folds.items()]
         over_totals = {
@@ -167,10 +154,10 @@ class Ordered:
             for name, fold in folds.items()
         }
         return (
-            self.rows.groupBy(*self.keys, SLICE)
+            self.rows.groupBy(*self._piece)
             .agg(*totals)
             .selectExpr(
-                *(f"{column} AS _of_{column}" for column in [*self.keys, SLICE]),
+                *(f"{column} AS _of_{column}" for column in self._piece),
                 *(f"{_windowed(fold, self.keys, [SLICE])} AS _outside_{name}" for name, fold in over_totals.items()),
                 f"count(*) {_window(self.keys)} AS _slices_of_group",
             )
@@ -178,27 +165,15 @@ class Ordered:
         )
 
 
-def _slice_number(positions: DataFrame, row_count: int, slice_count: int) -> Column:
-    """The number of borders at or below a row's position, found by binary search."""
-    position = F.struct(*positions.columns)
-    draws = min(row_count, _DRAWS_PER_SLICE * slice_count)
-    stride = draws // slice_count
-    drawn = F.sort_array(F.collect_list(position))
-    evenly_spaced = F.filter(drawn, lambda _, index: index % stride == stride - 1)
-    text = positions.sample(draws / row_count, seed=0).select(F.to_json(evenly_spaced, _BORDER_FORMAT)).first()[0]
-    borders = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema), _BORDER_FORMAT))
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(slice_count.bit_length())))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda passed, step: F.when(F.try_element_at(borders, passed + step) <= position, passed + step).otherwise(passed),
-    )
-
-
 def _struct(*columns: str) -> str:
     return f"struct({', '.join(columns)})"
 
 
+def _lane(is_at_edge: str) -> str:
+    """Only what lies at the edge of a slice has to meet the rest of its group; all else stays in its slice."""
+    return f"if({is_at_edge}, NULL, {SLICE})"
+
+
 def _window(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     order_by = f"ORDER BY {', '.join(order)}" if order else ""

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.session import materialize, ship_with_tasks
+from tickstar.analytics.series import closes
+from tickstar.functions.clock import HOUR
+from tickstar.schemas import MEASURES
+from tickstar.session import ship_with_tasks
+from tickstar.sources.scratch import materialize_lookup
 
 ship_with_tasks(__name__)
 
 # A price of zero is meant to look extreme, not missing.
 _LOG_PRICE = "ln(abs(current_price) + 1e-18)"
 
-# Each trait of a fact, with the smallest spread that counts as variation and not as rounding.
+# Each trait of a fact, with the smallest spread that counts as variation and not as noise in the last digits.
 _TRAITS = {
     "price": (_LOG_PRICE, 0.01),
     "supply": (f"log1p(market_cap) - {_LOG_PRICE}", 0.01),
@@ -26,74 +27,77 @@ _TRAITS = {
     "change_24h": ("price_change_24h", 0.2),
     "change_7d": ("price_change_7d", 0.5),
 }
-_TRAIT_PAIRS = list(combinations_with_replacement(_TRAITS, 2))
+_MODEL = "model_of string, centre array<double>, spread array<double>, whitening array<double>, alert_level double"
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _TRAINING_LIMIT_IN_SIGMAS = 3
-_PRIOR_FACTS = 20
+_PRIOR_CLOSES = 20
+
+# The quartiles of the score if the six traits were normally distributed: those of a chi distribution.
+_NORMAL_QUARTILES = (1.859, 2.800)
 
 
 def tick_anomaly_scores(facts: DataFrame, fence: float = 3.0) -> DataFrame:
-    """Give each fact of an identified coin an ``anomaly_score``, its ``main_cause`` and ``is_anomaly``.
+    """Give every fact an ``anomaly_score``, the trait that is its ``main_cause``, and ``is_anomaly``.
 
     The score is a Mahalanobis distance under the coin's own medians, spreads and correlations; a missing
     measure counts as ordinary. The ``alert_level`` lies ``fence`` interquartile ranges above the upper
-    quartile of the coin's scores, and never below the level of the median coin. The model has one row per
-    coin and is learned from mergeable aggregates, so no fact is shuffled.
+    quartile of the coin's usual scores. Facts with a null ``coin_id`` are measured against each other.
+
+    A coin's norm is learned from its hourly closes. Every hour thus weighs the same, and a burst of repeated
+    bad prints cannot become the norm. The model has one row per coin, so scoring shuffles no fact.
     """
-    traits = facts.selectExpr(
-        "fact_id", "coin_id", "recorded_at", *(f"{value} AS {name}" for name, (value, _) in _TRAITS.items())
-    )
-    deviations = traits.join(materialize(_quartiles(traits, *_TRAITS)), "coin_id").withColumns(
-        {name: F.expr(f"coalesce({_robust_deviation(name, floor)}, 0)") for name, (_, floor) in _TRAITS.items()}
-    )
-    terms = [f"{1 if a == b else 2} * precision[{place}] * {a} * {b}" for place, (a, b) in enumerate(_TRAIT_PAIRS)]
-    causes = ", ".join(f"struct(abs({name}) AS size, '{name}' AS trait)" for name in _TRAITS)
-    scored = deviations.join(materialize(_precisions(deviations)), "coin_id").selectExpr(
-        "fact_id",
-        "coin_id",
-        "recorded_at",
-        f"sqrt(greatest({' + '.join(terms)}, 0)) AS anomaly_score",
-        f"greatest({causes}).trait AS main_cause",
-    )
-    upper, lower = "anomaly_score_quartiles[2]", "anomaly_score_quartiles[0]"
-    levels = materialize(
-        _quartiles(scored, "anomaly_score").selectExpr("coin_id", f"{upper} + {fence} * ({upper} - {lower}) AS level")
-    )
-    typical_level = levels.agg(F.median("level")).first()[0]
+    hourly = _with_traits(closes(facts, HOUR, *MEASURES)).selectExpr("coin_id", *_TRAITS)
+    models = materialize_lookup(hourly.groupBy("coin_id").applyInArrow(lambda coin: _fit(coin, fence), _MODEL))
+
+    deviations = [f"coalesce(({name} - centre[{no}]) / spread[{no}], 0) AS {name}" for no, name in enumerate(_TRAITS)]
+    whitened = [
+        " + ".join(f"whitening[{row * len(_TRAITS) + no}] * {name}" for no, name in enumerate(_TRAITS) if no <= row)
+        for row in range(len(_TRAITS))
+    ]
+    largest = f"greatest({', '.join(f'abs({name})' for name in _TRAITS)})"
+    causes = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in _TRAITS)
     return (
-        scored.join(levels, "coin_id")
-        .select(*scored.columns, F.greatest("level", F.lit(typical_level)).alias("alert_level"))
+        _with_traits(facts)
+        .join(models, F.expr("coin_id <=> model_of"))
+        .selectExpr("fact_id", "coin_id", "recorded_at", "whitening", "alert_level", *deviations)
+        .selectExpr("*", f"{largest} AS largest")
+        .selectExpr(
+            *("fact_id", "coin_id", "recorded_at"),
+            f"sqrt({' + '.join(f'pow({term}, 2)' for term in whitened)}) AS anomaly_score",
+            f"CASE largest {causes} END AS main_cause",
+            "alert_level",
+        )
         .selectExpr("*", "anomaly_score > alert_level AS is_anomaly")
     )
 
 
-def _quartiles(rows: DataFrame, *names: str) -> DataFrame:
-    sketches = (F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) AS {name}_quartiles") for name in names)
-    return rows.groupBy("coin_id").agg(*sketches)
+def _with_traits(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("*", *(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()))
 
 
-def _robust_deviation(name: str, floor: float) -> str:
-    spread = f"({name}_quartiles[2] - {name}_quartiles[0]) / {_QUARTILE_RANGE_IN_SIGMAS}"
-    return f"({name} - {name}_quartiles[1]) / greatest({spread}, {floor})"
+def _fit(coin: pa.Table, fence: float) -> pa.Table:
+    """One coin's model. Its covariances are drawn toward independence, the more so the fewer closes it has."""
+    traits = np.column_stack([coin[name].to_numpy() for name in _TRAITS])
+    lower, centre, upper = np.nan_to_num(_quartiles(traits))
+    spread = np.maximum((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, [floor for _, floor in _TRAITS.values()])
+    deviations = np.nan_to_num((traits - centre) / spread)
 
+    tamed = deviations.clip(-_TRAINING_LIMIT_IN_SIGMAS, _TRAINING_LIMIT_IN_SIGMAS)
+    prior = _PRIOR_CLOSES + len(tamed) / 10
+    covariance = (tamed.T @ tamed + prior * np.eye(len(_TRAITS))) / (len(tamed) + prior)
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
 
-def _precisions(deviations: DataFrame) -> DataFrame:
-    """Per coin, the upper triangle of the inverse covariance of its deviations."""
-    limit = _TRAINING_LIMIT_IN_SIGMAS
-    clipped = deviations.withColumns({name: F.expr(f"least(greatest({name}, -{limit}), {limit})") for name in _TRAITS})
-    products = ", ".join(f"sum({a} * {b})" for a, b in _TRAIT_PAIRS)
-    moments = clipped.groupBy("coin_id").agg(F.expr("count(*) AS fact_count"), F.expr(f"array({products}) AS products"))
-    return moments.mapInArrow(_invert, "coin_id string, precision array<double>")
+    scores = np.linalg.norm(deviations @ whitening.T, axis=1, keepdims=True)
+    own_quartiles = _quartiles(scores)[[0, 2], 0]
+    # A short history understates how much a coin varies, so its level is raised.
+    caution = np.sqrt(1 + _PRIOR_CLOSES / len(scores))
+    level = caution * max(high + fence * (high - low) for low, high in (own_quartiles, _NORMAL_QUARTILES))
+    model = {"centre": [centre], "spread": [spread], "whitening": [whitening.ravel()], "alert_level": [level]}
+    return pa.table({"model_of": coin["coin_id"][:1], **model})
 
 
-def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Covariances are drawn toward independence, the more so the fewer facts a coin has."""
-    rows, columns = np.triu_indices(len(_TRAITS))
-    for batch in batches:
-        products = batch["products"].flatten().to_numpy().reshape(len(batch), len(rows))
-        scatter = np.zeros((len(batch), len(_TRAITS), len(_TRAITS)))
-        scatter[:, rows, columns] = scatter[:, columns, rows] = products
-        fact_counts = batch["fact_count"].to_numpy()[:, None, None]
-        prior = _PRIOR_FACTS + fact_counts / 10
-        precision = np.linalg.inv((scatter + prior * np.eye(len(_TRAITS))) / (fact_counts + prior))
-        yield pa.record_batch({"coin_id": batch["coin_id"], "precision": precision[:, rows, columns].tolist()})
+def _quartiles(values: np.ndarray) -> np.ndarray:
+    """The three quartiles of each column, skipping NaN."""
+    last_known = np.count_nonzero(~np.isnan(values), axis=0) - 1
+    places = np.rint(np.outer([0.25, 0.5, 0.75], last_known)).astype(int)
+    return np.take_along_axis(np.sort(values, axis=0), places, axis=0)

@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.analytics.series import daily_closes
 from tickstar.operators.components import connected_components
 from tickstar.operators.correlation import correlations
-from tickstar.session import materialize
+from tickstar.session import ship_with_tasks
+from tickstar.sources.scratch import materialize
+
+ship_with_tasks(__name__)
 
 
 def return_series(prices: DataFrame) -> DataFrame:
-    """One materialised row per coin: the ``days`` (since 1970) that follow a close, and their ``returns``."""
+    """One row per coin: the ``days`` (since 1970) that follow a close, and their ``returns``."""
     by_coin = "OVER (PARTITION BY coin_id ORDER BY full_date)"
     returns = daily_closes(prices, "current_price").selectExpr(
         "coin_id",
         f"lag(full_date) {by_coin} = full_date - 1 AS follows_a_close",
         f"struct(unix_date(full_date) AS day, ln(current_price / lag(current_price) {by_coin}) AS value) AS step",
     )
-    series = returns.groupBy("coin_id").agg(F.expr("sort_array(collect_list(if(follows_a_close, step, NULL))) AS steps"))
-    return materialize(series.selectExpr("coin_id", "steps.day AS days", "steps.value AS returns"))
+    steps = F.expr("sort_array(collect_list(if(follows_a_close, step, NULL))) AS steps")
+    return returns.groupBy("coin_id").agg(steps).selectExpr("coin_id", "steps.day AS days", "steps.value AS returns")
 
 
 def return_correlation(prices: DataFrame, min_days: int = 10) -> DataFrame:
     """The correlation of every two coins that have returns on ``min_days`` common dates."""
-    return correlations(return_series(prices), min_days)
+    return correlations(materialize(return_series(prices)), min_days)
 
 
 def comovement_groups(prices: DataFrame, min_days: int = 15, min_correlation: float = 0.8) -> DataFrame:
     """Groups of coins connected by chains of strong correlations, each named after its first coin id."""
-    series = return_series(prices)
+    series = materialize(return_series(prices))
     links = materialize(correlations(series, min_days, min_correlation).select("coin_a", "coin_b").hint("rebalance"))
     roots = connected_components(links).toDF("coin_id", "root")
     degrees = links.selectExpr("explode(array(coin_a, coin_b)) AS coin_id").groupBy("coin_id").count()
@@ -55,35 +59,49 @@ def market_factor(prices: DataFrame, min_days: int = 15) -> DataFrame:
     The coin-by-coin matrix is never formed. It shares its leading eigenvalue with the day-by-day matrix,
     whose size follows the calendar, and a coin's loading is its projection on that matrix's eigenvector.
     """
-    total = "aggregate({}, 0D, (so_far, x) -> so_far + {})"
-    series = (
-        return_series(prices)
-        .where(f"size(days) >= {min_days} AND array_min(returns) < array_max(returns)")
-        .selectExpr("*", f"{total.format('returns', 'x')} / size(returns) AS mean")
-        .selectExpr("*", f"sqrt({total.format('returns', 'pow(x - mean, 2)')}) AS length")
-    )
-    calendar = sorted(row.day for row in series.selectExpr("explode(days) AS day").distinct().collect())
-    if not calendar:
+    series = materialize(_standardised(return_series(prices).where(F.size("days") >= min_days)))
+    daily = series.selectExpr("inline(arrays_zip(days, returns))").groupBy("days").agg(F.sum("returns")).collect()
+    if not daily:
         return series.selectExpr("coin_id", "0L AS day_count", "0D AS loading", "0D AS explained_share")
+    calendar, day_sums = map(np.array, zip(*sorted(daily)))
 
-    by_day = series.withColumns({"calendar": F.lit(np.array(calendar, "int32")), "by_day": F.map_from_arrays("days", "returns")})
-    rows = materialize(
-        by_day.selectExpr(
-            "coin_id",
-            "bigint(size(days)) AS day_count",
-            "transform(calendar, day -> coalesce((by_day[day] - mean) / length, 0D)) AS row",
-        )
-    )
-    # A column of ones beside the returns makes the same product yield the column sums and the coin count.
-    vectors = rows.select(array_to_vector(F.expr("array_append(row, 1D)")).alias("row"))
-    products = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
-    column_sums, coin_count = products[-1, :-1], products[-1, -1]
-    eigenvalues, eigenvectors = np.linalg.eigh(products[:-1, :-1])
+    cells = series.mapInArrow(partial(_day_products, calendar), "cell long, product double")
+    summed = cells.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
+    products = summed["product"].to_numpy().reshape(len(calendar), len(calendar))
+    eigenvalues, eigenvectors = np.linalg.eigh(products)
     weights = eigenvectors[:, -1] / np.sqrt(eigenvalues[-1])
-    weights = weights if weights @ column_sums >= 0 else -weights
-    return rows.withColumn("weights", F.lit(weights)).select(
+    weights = weights if weights @ day_sums >= 0 else -weights
+
+    # Every coin's squares add up to 1, so the trace is the number of coins.
+    explained_share = float(eigenvalues[-1] / products.trace())
+    weighted = series.withColumn("weight", F.map_from_arrays(F.lit(calendar), F.lit(weights)))
+    return weighted.selectExpr(
         "coin_id",
-        "day_count",
-        F.expr(f"{total.format('zip_with(row, weights, (a, b) -> a * b)', 'x')} AS loading"),
-        F.lit(float(eigenvalues[-1] / coin_count)).alias("explained_share"),
+        "bigint(size(days)) AS day_count",
+        f"{_total('zip_with(days, returns, (day, x) -> weight[day] * x)')} AS loading",
+    ).withColumn("explained_share", F.lit(explained_share))
+
+
+def _standardised(series: DataFrame) -> DataFrame:
+    """The series that vary, with their mean taken off and scaled to length 1."""
+    return (
+        series.where("array_min(returns) < array_max(returns)")
+        .selectExpr("*", f"{_total('returns')} / size(returns) AS mean")
+        .selectExpr("*", f"sqrt({_total('transform(returns, x -> pow(x - mean, 2))')}) AS length")
+        .withColumn("returns", F.expr("transform(returns, x -> (x - mean) / length)"))
     )
+
+
+def _day_products(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of the day-by-day matrix of inner products."""
+    products = np.zeros((len(calendar), len(calendar)))
+    for batch in batches:
+        days, returns = batch["days"], np.zeros((len(batch), len(calendar)))
+        places = days.value_parent_indices().to_numpy(), np.searchsorted(calendar, days.flatten().to_numpy())
+        returns[places] = batch["returns"].flatten().to_numpy()
+        products += returns.T @ returns
+    yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+
+
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"

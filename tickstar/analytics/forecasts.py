@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickstar.analytics.series import closes
 from tickstar.functions.clock import HOUR
 from tickstar.schemas import CHANGES
-from tickstar.session import materialize, run_together
+from tickstar.session import run_together
+from tickstar.sources.scratch import materialize
 
 _BY_COIN = "OVER (PARTITION BY coin_id ORDER BY bucket_start)"
 _NOISE = 1e-12

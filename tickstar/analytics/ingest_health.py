@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tickstar.functions.clock import HOUR, MICROSECOND, MINUTE, bucket_start, event_time, micros_between, wall_clock
 from tickstar.functions.labels import trading_session
-from tickstar.operators.ordered import Fold, Ordered
-from tickstar.operators.quantiles import percentiles
+from tickstar.operators.ordered import Ordered, Running
+from tickstar.operators.quantiles import percentile, ranked
 from tickstar.operators.quotes import parse_responses
 from tickstar.operators.screening import is_too_long
 from tickstar.operators.watchlists import watchlist_entries
-from tickstar.session import materialize
+from tickstar.sources.scratch import materialize
 
 _TOO_MANY_REQUESTS = 429
 
@@ -38,19 +38,23 @@ def poll_health(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 def ingest_latency(batches: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """Per hour of loading: exact percentiles of the microseconds from a tick's stamp to the writer."""
-    latencies = materialize(
-        batches.withColumn("event_time", event_time()).select(
-            bucket_start("loaded_at", HOUR).alias("hour_start"), micros_between("event_time", "loaded_at").alias("micros")
-        )
+    latencies = batches.withColumn("event_time", event_time()).select(
+        "tick_seq",
+        bucket_start("loaded_at", HOUR).alias("hour_start"),
+        micros_between("event_time", "loaded_at").alias("micros"),
     )
-    counts = latencies.groupBy("hour_start").agg(
-        F.expr("count(*) AS tick_count"),
-        F.expr("count(micros) AS timed_count"),
-        F.expr("count_if(micros < 0) AS early_count"),
-        F.expr(f"count_if(micros > {late_after // MICROSECOND}) AS late_count"),
+    return (
+        ranked(Ordered.by(latencies, ["hour_start"], ["micros"]))
+        .groupBy("hour_start")
+        .agg(
+            F.expr("count(*) AS tick_count"),
+            F.expr("count(micros) AS timed_count"),
+            F.expr("count_if(micros < 0) AS early_count"),
+            F.expr(f"count_if(micros > {late_after // MICROSECOND}) AS late_count"),
+            *(percentile("micros", percent).alias(f"p{percent}_micros") for percent in (50, 95, 99)),
+            F.expr("max(micros) AS max_micros"),
+        )
     )
-    wanted = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99, "max_micros": 100}
-    return counts.join(percentiles(latencies, ["hour_start"], "micros", wanted), "hour_start", "left")
 
 
 def load_clock(batches: DataFrame, zone: str) -> DataFrame:
@@ -73,21 +77,20 @@ def coin_name_history(batches: DataFrame, coins: DataFrame) -> DataFrame:
     """The successive symbols and names of each coin, and which of them the coin dimension holds."""
     identity = ["coin_id", "symbol", "name"]
     ticks = batches.where(~is_too_long()).select(*identity, event_time().alias("event_time"), "tick_seq").dropna()
-    runs = Ordered.split(materialize(ticks), ["coin_id"], ["event_time", "tick_seq"]).runs(["symbol", "name"])
+    history = Ordered.by(materialize(ticks), ["coin_id"], ["event_time", "tick_seq"])
+    runs = history.runs(["symbol", "name"]).selectExpr(*identity, "first_row", "row_count AS tick_count")
     # A coin may flip between names on every tick, so its versions get the same treatment as its ticks.
-    versions = Ordered.split(materialize(runs), ["coin_id"], ["first_row"])
+    versions = history.reordered(materialize(runs) if history.is_cut else runs, ["first_row"]).running(
+        version_no=Running("count", "*"), valid_to=Running("min", "first_row.event_time", "after")
+    )
     stored = coins.selectExpr(*identity, "true AS is_stored").distinct()
-    return (
-        versions.scan(version_no=Fold("sum", "1", "through"), successor=versions.following())
-        .join(stored, identity, "left")
-        .selectExpr(
-            "coin_id",
-            "int(version_no) AS version_no",
-            "symbol",
-            "name",
-            "first_row.event_time AS valid_from",
-            "successor.first_row.event_time AS valid_to",
-            "row_count AS tick_count",
-            "is_stored IS NOT NULL AS is_stored",
-        )
+    return versions.join(stored, identity, "left").selectExpr(
+        "coin_id",
+        "int(version_no) AS version_no",
+        "symbol",
+        "name",
+        "first_row.event_time AS valid_from",
+        "valid_to",
+        "tick_count",
+        "is_stored IS NOT NULL AS is_stored",
     )

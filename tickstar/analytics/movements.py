@@ -10,41 +10,44 @@ from pyspark.sql import functions as F
 from tickstar.analytics.series import FACT_ORDER, POINT, closes
 from tickstar.functions.clock import MINUTE
 from tickstar.operators.asof import price_as_of
-from tickstar.operators.ordered import Fold, Ordered
+from tickstar.operators.ordered import Ordered, Running
 
 ALERT_PCT = 5.0
 
 
 def price_alerts(prices: DataFrame, threshold_pct: float = ALERT_PCT) -> DataFrame:
     """The facts whose price is at least ``threshold_pct`` away from their coin's previous price."""
-    history = Ordered.split(prices.select(*POINT), ["coin_id"], FACT_ORDER)
-    moves = history.scan(previous=history.previous("current_price")).selectExpr(
+    move_pct = "100 * (current_price / previous.current_price - 1)"
+    history = Ordered.by(prices.selectExpr(*POINT), ["coin_id"], FACT_ORDER)
+    return history.steps(["recorded_at", "current_price"], keep=f"abs({move_pct}) >= {threshold_pct}D").selectExpr(
         *POINT,
         "previous.recorded_at AS previous_at",
         "previous.current_price AS previous_price",
-        "100 * (current_price / previous.current_price - 1) AS move_pct",
+        f"{move_pct} AS move_pct",
+        f"if({move_pct} > 0, 'up', 'down') AS direction",
     )
-    return moves.where(F.abs("move_pct") >= threshold_pct).selectExpr("*", "if(move_pct > 0, 'up', 'down') AS direction")
 
 
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each coin's deepest fall from an earlier high; of equal falls, the first."""
-    history = Ordered.split(prices.select(*POINT), ["coin_id"], FACT_ORDER)
-    # With the price negated, the least struct is the highest price at its earliest time.
-    peaks = history.scan(peak=Fold("min", "struct(-current_price AS negated_price, recorded_at)", "through"))
-    falls = peaks.selectExpr(
+    history = Ordered.by(prices.selectExpr(*POINT), ["coin_id"], FACT_ORDER)
+    falls = history.running(peak_price=Running("max", "current_price")).selectExpr(
+        "*", "100 * (1 - current_price / peak_price) AS drawdown_pct"
+    )
+    # The facts under one peak begin with the one that set it. The least struct is the first of the deepest falls.
+    peaks = falls.groupBy("coin_id", "peak_price").agg(
+        F.expr("min(recorded_at) AS peak_at"),
+        F.expr("min(struct(-drawdown_pct, recorded_at, fact_id, drawdown_pct, current_price)) AS trough"),
+    )
+    deepest = peaks.groupBy("coin_id").agg(F.expr("min(struct(trough, peak_price, peak_at)) AS fall"))
+    return deepest.selectExpr(
         "coin_id",
-        *FACT_ORDER,
-        """struct(
-            100 * (1 - current_price / -peak.negated_price) AS drawdown_pct,
-            -peak.negated_price AS peak_price,
-            peak.recorded_at AS peak_at,
-            current_price AS trough_price,
-            recorded_at AS trough_at
-        ) AS fall""",
+        "fall.trough.drawdown_pct",
+        "fall.peak_price",
+        "fall.peak_at",
+        "fall.trough.current_price AS trough_price",
+        "fall.trough.recorded_at AS trough_at",
     )
-    deepest = F.expr("min_by(fall, struct(-fall.drawdown_pct, recorded_at, fact_id)) AS fall")
-    return falls.groupBy("coin_id").agg(deepest).select("coin_id", "fall.*")
 
 
 def daily_volatility(prices: DataFrame, bar_width: timedelta = 5 * MINUTE) -> DataFrame:
@@ -52,7 +55,7 @@ def daily_volatility(prices: DataFrame, bar_width: timedelta = 5 * MINUTE) -> Da
     previous = "lag(current_price) OVER (PARTITION BY coin_id, full_date ORDER BY bucket_start)"
     returns = (
         closes(prices, bar_width, "current_price")
-        .selectExpr("*", "CAST(bucket_start AS DATE) AS full_date")
+        .selectExpr("*", "date(bucket_start) AS full_date")
         .selectExpr("coin_id", "full_date", f"ln(current_price / {previous}) AS log_return")
         .where("log_return IS NOT NULL")
     )
@@ -63,8 +66,8 @@ def daily_volatility(prices: DataFrame, bar_width: timedelta = 5 * MINUTE) -> Da
 
 def cross_rates(prices: DataFrame, base_coin: str = "bitcoin", max_age: timedelta = 5 * MINUTE) -> DataFrame:
     """Every other coin's prices in units of ``base_coin``, at the base price known at that moment."""
-    points, is_base = prices.select(*POINT), F.col("coin_id") == base_coin
-    rated = price_as_of(points.where(~is_base), points.where(is_base), [], F.col("recorded_at"), max_age)
+    points, is_base = prices.selectExpr(*POINT), F.col("coin_id") == base_coin
+    rated = price_as_of(points.where(~is_base), points.where(is_base), [], max_age)
     return rated.selectExpr(
         "fact_id", "coin_id", "recorded_at", "base_fact_id", "base_price", "current_price / base_price AS rate"
     )

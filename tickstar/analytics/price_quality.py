@@ -12,8 +12,7 @@ from tickstar.analytics.series import FACT_ORDER, POINT
 from tickstar.functions.clock import DAY, HOUR, MINUTE, bucket_start
 from tickstar.operators.asof import price_as_of
 from tickstar.operators.ordered import Ordered
-from tickstar.operators.quantiles import median
-from tickstar.session import materialize
+from tickstar.operators.quantiles import with_median
 
 
 def feed_gaps(facts: DataFrame, longer_than: timedelta = 15 * MINUTE) -> DataFrame:
@@ -51,7 +50,7 @@ def stale_quote_runs(prices: DataFrame, min_ticks: int = 3, min_duration: timede
         f"row_count >= {min_ticks} AND "
         f"last_row.recorded_at - first_row.recorded_at >= INTERVAL '{min_duration.total_seconds():f}' SECOND"
     )
-    runs = Ordered.split(prices.select(*POINT), ["coin_id"], FACT_ORDER).runs(["current_price"], keep=is_long)
+    runs = Ordered.by(prices.selectExpr(*POINT), ["coin_id"], FACT_ORDER).runs(["current_price"], keep=is_long)
     return runs.selectExpr(
         "coin_id",
         "first_row.fact_id AS first_fact_id",
@@ -65,24 +64,16 @@ def stale_quote_runs(prices: DataFrame, min_ticks: int = 3, min_duration: timede
 def price_outliers(prices: DataFrame, deviations: float = 6.0, share: float = 0.15, min_ticks: int = 5) -> DataFrame:
     """Facts far from their coin's median price of the day.
 
-    Far is more than ``deviations`` median absolute deviations and more than ``share`` of the median. The
-    second median is only worked out for days on which some price passes the second test.
+    Far is more than ``deviations`` median absolute deviations and more than ``share`` of the median. A day
+    with fewer than ``min_ticks`` facts flags nothing.
     """
-    day = ["coin_id", "full_date"]
-    points = prices.selectExpr(*POINT, "CAST(recorded_at AS DATE) AS full_date")
-    medians = median(points, day, "current_price", "median_price").where(F.col("value_count") >= min_ticks)
-    floor = share * F.col("median_price")
-    suspect_days = medians.where(F.expr("greatest(highest - median_price, median_price - lowest)") > floor)
-    measured = points.join(materialize(suspect_days.select(*day, "median_price")), day).selectExpr(
-        "*", "abs(current_price - median_price) AS distance"
-    )
-    spreads = median(measured, day, "distance", "median_deviation")
-    return (
-        measured.where(F.col("distance") > floor)
-        .join(spreads, day)
-        .where(F.col("distance") > deviations * F.col("median_deviation"))
-        .select(*POINT, "median_price", "median_deviation")
-    )
+    points = prices.selectExpr(*POINT, "date(recorded_at) AS full_date")
+    by_price = Ordered.by(points, ["coin_id", "full_date"], ["current_price"])
+    centred = with_median(by_price, "median_price").where(F.col("value_count") >= min_ticks).drop("value_count")
+    by_distance = by_price.reordered(centred.selectExpr("*", "abs(current_price - median_price) AS distance"), ["distance"])
+    tolerance = F.greatest(deviations * F.col("median_deviation"), share * F.col("median_price"))
+    outliers = with_median(by_distance, "median_deviation").where(F.col("distance") > tolerance)
+    return outliers.selectExpr(*POINT, "median_price", "median_deviation")
 
 
 def reported_change_check(prices: DataFrame, slack: timedelta = HOUR, tolerance: float = 1.0) -> DataFrame:
@@ -91,7 +82,7 @@ def reported_change_check(prices: DataFrame, slack: timedelta = HOUR, tolerance:
     That price may be up to ``slack`` older. The two disagree if they differ by over ``tolerance`` points.
     """
     points = prices.selectExpr(*POINT, "price_change_24h AS reported_change")
-    compared = price_as_of(points, points, ["coin_id"], F.col("recorded_at") - DAY, slack).selectExpr(
+    compared = price_as_of(points, points, ["coin_id"], max_age=slack, earlier_by=DAY).selectExpr(
         "fact_id",
         "coin_id",
         "base_fact_id",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.functions.numbers import WIDE_INTEGER, exact_sum, latest
-from tickstar.operators.quantiles import median
+from tickstar.operators.ordered import Ordered
+from tickstar.operators.quantiles import median, ranked
 from tickstar.operators.watchlists import watchlist_entries
 
 _CALENDAR = ("year", "quarter", "month", "full_date")
@@ -44,17 +45,20 @@ def calendar_rollup(star: DataFrame) -> DataFrame:
 def weekend_session_profile(star: DataFrame) -> DataFrame:
     """Per coin, kind of day and session: the median hourly move, and volume relative to the coin's mean."""
     keys = ["coin_id", "is_weekend", "trading_session"]
-    facts = star.where("coin_id IS NOT NULL")
-    # As fields of a struct, null attributes match each other in the join.
-    group = f"struct({', '.join(keys)}) AS group"
-    moves = median(facts, keys, "abs(price_change_1h)", "median_move_1h").selectExpr(group, "median_move_1h")
-    volumes = facts.groupBy(*keys).agg(
-        F.expr("count(*) AS tick_count"), exact_sum("volume").alias("total"), F.expr("count(volume) AS known")
+    moves = star.where("coin_id IS NOT NULL").selectExpr(*keys, "abs(price_change_1h) AS move", "volume", "fact_id")
+    groups = (
+        ranked(Ordered.by(moves, keys, ["move"]))
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS tick_count"),
+            median("move").alias("median_move_1h"),
+            exact_sum("volume").alias("total"),
+            F.expr("count(volume) AS known"),
+        )
     )
     coin_mean = "try_divide(double(sum(total) OVER (PARTITION BY coin_id)), sum(known) OVER (PARTITION BY coin_id))"
     relative = f"try_divide(try_divide(double(total), known), {coin_mean}) AS relative_volume"
-    profile = volumes.selectExpr(group, "tick_count", relative).join(moves, "group", "left")
-    return profile.select("group.*", "tick_count", "median_move_1h", "relative_volume")
+    return groups.selectExpr(*keys, "tick_count", "median_move_1h", relative)
 
 
 def watchlist_tickers(watchlists: DataFrame, facts: DataFrame) -> DataFrame:

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.analytics.series import closes
-from tickstar.functions.clock import HOUR
+from tickstar.functions.clock import HOUR, hours_until
 from tickstar.operators.kmeans import cluster
-from tickstar.session import materialize
+from tickstar.sources.scratch import materialize
 
 VOLATILITY_LEVELS = ("Low", "Medium", "High")
 REGIMES = ("Calm", "Turbulent")
 
 # What tells regimes apart, with its weight. Price movement leads, so that it is what "turbulent" means.
-_REGIME_SIGNALS = {"move": ("typical_move_pct", 2), "volume": ("ln(relative_volume)", 1), "mood": ("abs(sentiment)", 1)}
+_REGIME_SIGNALS = {
+    "move": ("typical_move_pct", 2),
+    "volume": ("ln(relative_volume)", 1),
+    "mood": ("abs(sentiment)", 1),
+}
+_HOUR_FIGURES = ("typical_move_pct", "relative_volume", "sentiment")
 
 
 def volatility_clusters(facts: DataFrame, min_ticks: int = 5) -> DataFrame:
@@ -41,39 +46,39 @@ def market_regimes(prices: DataFrame, smoothing_hours: int = 6) -> DataFrame:
     coin's own norm, and the balance of rising and falling coins. These are averaged over the trailing
     ``smoothing_hours``, standardised and clustered. An hour without facts keeps the regime before it.
     """
-    trailing = f"OVER (ORDER BY hour_start RANGE BETWEEN INTERVAL {smoothing_hours - 1} HOURS PRECEDING AND CURRENT ROW)"
+    trailing = f"ORDER BY bucket_start RANGE INTERVAL {smoothing_hours - 1} HOURS PRECEDING"
     smoothed = _market_hours(prices).selectExpr(
-        "*", *(f"avg({signal}) {trailing} AS {name}" for name, (signal, _) in _REGIME_SIGNALS.items())
+        "*", *(f"avg({signal}) OVER ({trailing}) AS {name}" for name, (signal, _) in _REGIME_SIGNALS.items())
     )
     standardised = {
         name: F.expr(f"coalesce({weight} * try_divide({name} - avg({name}) OVER (), stddev_pop({name}) OVER ()), 0)")
         for name, (_, weight) in _REGIME_SIGNALS.items()
     }
-    hours = cluster(materialize(smoothed.withColumns(standardised)), "hour_start", list(_REGIME_SIGNALS), len(REGIMES))
-    hours_held = "coalesce((lead(hour_start) OVER (ORDER BY hour_start) - hour_start) DIV INTERVAL 1 HOUR, 1)"
+    hours = cluster(materialize(smoothed.withColumns(standardised)), "bucket_start", [*_REGIME_SIGNALS], len(REGIMES))
     return (
-        hours.withColumns({"regime": F.get(F.lit(list(REGIMES)), F.expr("coalesce(cluster_no, 0)")), "held": F.expr(hours_held)})
-        .selectExpr("*", "explode(sequence(0, held - 1)) AS age")
+        hours.withColumn("regime", F.get(F.lit(list(REGIMES)), F.expr("coalesce(cluster_no, 0)")))
+        .selectExpr("*", "lead(bucket_start) OVER (ORDER BY bucket_start) AS next_start")
+        .withColumn("hour_start", F.explode(hours_until("bucket_start", "next_start")))
         .selectExpr(
-            "hour_start + INTERVAL 1 HOUR * age AS hour_start",
-            "if(age = 0, coin_count, 0) AS coin_count",
-            *(f"if(age = 0, {name}, NULL) AS {name}" for name in ("typical_move_pct", "relative_volume", "sentiment")),
+            "hour_start",
+            "if(hour_start = bucket_start, coin_count, 0) AS coin_count",
+            *(f"if(hour_start = bucket_start, {name}, NULL) AS {name}" for name in _HOUR_FIGURES),
             "regime",
         )
     )
 
 
 def _market_hours(prices: DataFrame) -> DataFrame:
-    """One row per hour that has facts."""
+    """One row per hour that has facts. Its medians are over one close per coin."""
     by_coin = "OVER (PARTITION BY coin_id ORDER BY bucket_start)"
     hours_apart = f"(bucket_start - lag(bucket_start) {by_coin}) DIV INTERVAL 1 HOUR"
     coin_hours = closes(prices, HOUR, "current_price", "volume", "price_change_24h").selectExpr(
-        "bucket_start AS hour_start",
+        "bucket_start",
         f"100 * abs(ln(current_price / lag(current_price) {by_coin})) / sqrt({hours_apart}) AS move_pct",
         "ln(volume) - avg(ln(volume)) OVER (PARTITION BY coin_id) AS log_volume",
         "price_change_24h",
     )
-    return coin_hours.groupBy("hour_start").agg(
+    return coin_hours.groupBy("bucket_start").agg(
         F.expr("count(*) AS coin_count"),
         F.expr("median(move_pct) AS typical_move_pct"),
         F.expr("exp(median(log_volume)) AS relative_volume"),

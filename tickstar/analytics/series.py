@@ -1,6 +1,6 @@
 """Price series for charts: closes, candles, grids, averages and thinned lines.
 
-All functions take ``star.price_history`` rows. A window that is partitioned by coin alone only ever sees
+All functions take ``star.price_history`` rows. A window or group that is keyed by coin alone only ever sees
 one row per time bucket, so its size follows the calendar and not the number of facts.
 """
 
@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import accumulate
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.functions.clock import HOUR, MINUTE, bucket_start
+from tickstar.functions.clock import HOUR, MICROSECOND, MINUTE, bucket_start, epoch_micros, hours_until
 from tickstar.functions.numbers import latest
 from tickstar.operators.deadband import follow_anchor
-from tickstar.operators.ordered import Fold, Ordered
+from tickstar.operators.ordered import Ordered, Running
 from tickstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,55 +39,53 @@ _CANDLE = {
 
 def closes(facts: DataFrame, width: timedelta, *measures: str) -> DataFrame:
     """Each coin's last fact per time bucket: ``bucket_start``, ``tick_count``, its time, id and ``measures``."""
-    buckets = facts.groupBy("coin_id", bucket_start("recorded_at", width).alias("bucket_start"))
+    buckets = facts.groupBy(bucket_start("recorded_at", width).alias("bucket_start"), "coin_id")
     last = buckets.agg(latest(*measures).alias("close"), F.expr("count(*) AS tick_count"))
-    return last.select("coin_id", "bucket_start", "tick_count", "close.*")
+    return last.selectExpr("coin_id", "bucket_start", "tick_count", "close.*")
 
 
 def daily_closes(facts: DataFrame, *measures: str) -> DataFrame:
     """Each coin's last fact per ``full_date``."""
-    days = facts.groupBy("coin_id", F.expr("CAST(recorded_at AS DATE) AS full_date"))
-    return days.agg(latest(*measures).alias("close")).select("coin_id", "full_date", "close.*")
+    days = facts.groupBy("coin_id", F.expr("date(recorded_at) AS full_date"))
+    return days.agg(latest(*measures).alias("close")).selectExpr("coin_id", "full_date", "close.*")
 
 
 def price_candles(prices: DataFrame, widths_minutes: Sequence[int] = (1, 60, 1440)) -> DataFrame:
     """Open-high-low-close bars. Each width must be a multiple of the one before, from which it is built."""
     if any(wider % narrower for narrower, wider in zip(widths_minutes, widths_minutes[1:])):
         raise ValueError(f"Each width must be a multiple of the one before: {widths_minutes}")
-    bars = prices.selectExpr("coin_id", "recorded_at AS bar_start", *(f"{value} AS {name}" for name, (_, value) in _CANDLE.items()))
     merged = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in _CANDLE.items()]
-    result = None
+    single = [f"{value} AS {name}" for name, (_, value) in _CANDLE.items()]
+    bars, by_width = prices.selectExpr("coin_id", "recorded_at AS bar_start", *single), []
     for width in widths_minutes:
         bars = bars.groupBy("coin_id", bucket_start("bar_start", width * MINUTE).alias("bar_start")).agg(*merged)
-        candles = bars.selectExpr(
-            "coin_id",
-            f"{width} AS width_minutes",
-            "bar_start",
-            "open.current_price AS open_price",
-            "high_price",
-            "low_price",
-            "close.current_price AS close_price",
-            "traded.volume AS close_volume",
-            "tick_count",
-        )
-        result = candles if result is None else result.union(candles)
-    return result
+        by_width.append(bars.withColumn("width_minutes", F.lit(width)))
+    return reduce(DataFrame.union, by_width).selectExpr(
+        "coin_id",
+        "width_minutes",
+        "bar_start",
+        "open.current_price AS open_price",
+        "high_price",
+        "low_price",
+        "close.current_price AS close_price",
+        "traded.volume AS close_volume",
+        "tick_count",
+    )
 
 
 def hourly_price_grid(prices: DataFrame) -> DataFrame:
     """An unbroken hourly series from each coin's first fact to its last; empty hours carry the last price."""
-    next_hour = "lead(bucket_start) OVER (PARTITION BY coin_id ORDER BY bucket_start)"
     return (
         closes(prices, HOUR, "current_price")
-        .selectExpr("*", f"coalesce(({next_hour} - bucket_start) DIV INTERVAL 1 HOUR, 1) AS hours_held")
-        .selectExpr("*", "explode(sequence(0, hours_held - 1)) AS age")
+        .selectExpr("*", "lead(bucket_start) OVER (PARTITION BY coin_id ORDER BY bucket_start) AS next_start")
+        .withColumn("hour_start", F.explode(hours_until("bucket_start", "next_start")))
         .selectExpr(
             "coin_id",
-            "bucket_start + INTERVAL 1 HOUR * age AS hour_start",
+            "hour_start",
             "current_price AS price",
             "recorded_at AS priced_at",
-            "if(age = 0, tick_count, 0) AS tick_count",
-            "age > 0 AS is_filled",
+            "if(hour_start = bucket_start, tick_count, 0) AS tick_count",
+            "hour_start > bucket_start AS is_filled",
         )
     )
 
@@ -95,62 +94,60 @@ def moving_average(prices: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """At every fact, the count, mean, high and low of its coin's prices over the trailing ``span``.
 
     Spark recomputes a sliding frame for every row. Instead time is cut into blocks as long as the span, so
-    that a trailing span is the end of one block plus the start of the next. Each price is entered twice: in
-    its own block at its time, and in the next block at the time it expires. A forward scan over the first
-    kind and a backward scan over the second then give every span in linear time.
+    that a trailing span is the end of one block plus the start of the next. Each price is entered twice: as
+    ``new`` in its own block, and as ``old`` in the next block, at the last moment at which it still counts.
+    Running forward over the new prices and backward over the old ones then gives every span in linear time.
     """
-    points = prices.select(*POINT)
-    events = (
-        points.selectExpr("coin_id", "recorded_at", "current_price", "explode(array(0, 1)) AS expires")
-        .withColumn("recorded_at", F.col("recorded_at") + F.lit(span) * F.col("expires"))
-        .withColumn("block", bucket_start("recorded_at", span))
-    )
-    parts = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}
-    sides = {"new": ("expires = 0", "through"), "old": ("expires = 1", "after")}
-    instants = Ordered.split(events, ["coin_id", "block"], ["recorded_at"]).collapse(
-        **{
-            f"_{side}_{part}": f"{part}(current_price) FILTER (WHERE {test})"
-            for side, (test, _) in sides.items()
-            for part in parts
-        }
+    width = f"{span // MICROSECOND}L"
+    entries = (
+        prices.select(*POINT, epoch_micros("recorded_at").alias("micros"))
+        .selectExpr("*", "explode(array(0, 1)) AS age")
+        .selectExpr(
+            *("fact_id", "coin_id", "recorded_at"),
+            f"micros - pmod(micros, {width}) + age * {width} AS block",
+            f"pmod(micros, {width}) - age AS moment",
+            "if(age = 0, current_price, NULL) AS new",
+            "if(age = 1, current_price, NULL) AS old",
+        )
     )
-    folds = {
-        f"{side}_{part}": Fold(function, f"_{side}_{part}", reach)
-        for side, (_, reach) in sides.items()
-        for part, function in parts.items()
+    parts = {
+        f"{price}_{function}": Running(function, price, part)
+        for price, part in (("new", "so_far"), ("old", "from_here"))
+        for function in ("count", "sum", "max", "min")
     }
-    spans = (
-        instants.scan(**folds)
-        .where("_new_count > 0")
+    return (
+        Ordered.by(entries, ["coin_id", "block"], ["moment"])
+        .running(**parts)
+        .where("new IS NOT NULL")
         .selectExpr(
-            "coin_id",
-            "recorded_at",
+            *("fact_id", "coin_id", "recorded_at"),
             "new_count + old_count AS tick_count",
-            "(new_sum + old_sum) / (new_count + old_count) AS mean_price",
+            "(new_sum + coalesce(old_sum, 0)) / (new_count + old_count) AS mean_price",
             "greatest(new_max, old_max) AS high_price",
             "least(new_min, old_min) AS low_price",
         )
     )
-    return points.join(spans, ["coin_id", "recorded_at"]).select("fact_id", *spans.columns)
 
 
 def ema_trend(prices: DataFrame, fast_span: int = 12, slow_span: int = 26, margin: float = 0.001) -> DataFrame:
     """A trend label per coin and hour, from a fast and a slow exponential average of the hourly closes."""
 
+    def average(line: list[float], span: int) -> pa.Array:
+        return pa.array(accumulate(line, lambda ema, close: ema + (close - ema) * 2 / (span + 1)), pa.float64())
+
     def smooth(hours: pa.Table) -> pa.Table:
         hours = hours.sort_by("hour_start")
-        line = pd.Series(hours["close_price"].to_numpy())
-        for name, span in (("fast_ema", fast_span), ("slow_ema", slow_span)):
-            hours = hours.append_column(name, pa.array(line.ewm(span=span, adjust=False).mean().to_numpy()))
-        return hours
+        line = hours["close_price"].to_numpy().tolist()
+        with_fast = hours.append_column("fast_ema", average(line, fast_span))
+        return with_fast.append_column("slow_ema", average(line, slow_span))
 
     hourly = closes(prices, HOUR, "current_price").selectExpr(
         "coin_id", "bucket_start AS hour_start", "current_price AS close_price"
     )
     schema = "coin_id string, hour_start timestamp_ntz, close_price double, fast_ema double, slow_ema double"
     fast, slow = F.col("fast_ema"), F.col("slow_ema")
-    trend = F.when(fast > (1 + margin) * slow, "Bullish").when(fast < (1 - margin) * slow, "Bearish").otherwise("Neutral")
-    return hourly.groupBy("coin_id").applyInArrow(smooth, schema).withColumn("trend", trend)
+    trend = F.when(fast > (1 + margin) * slow, "Bullish").when(fast < (1 - margin) * slow, "Bearish")
+    return hourly.groupBy("coin_id").applyInArrow(smooth, schema).withColumn("trend", trend.otherwise("Neutral"))
 
 
 def trend_downsample(prices: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
@@ -158,7 +155,7 @@ def trend_downsample(prices: DataFrame, tolerance_pct: float = 1.0) -> DataFrame
 
     A day's first and last fact are kept, and in between each fact that strays from the last one kept.
     """
-    points = prices.selectExpr(*POINT, "CAST(recorded_at AS DATE) AS full_date")
-    days = Ordered.split(points, ["coin_id", "full_date"], FACT_ORDER)
+    points = prices.selectExpr(*POINT, "date(recorded_at) AS full_date")
+    days = Ordered.by(points, ["coin_id", "full_date"], FACT_ORDER)
     # Slightly inside the tolerance, so that it holds however a reader's arithmetic treats the last digit.
-    return follow_anchor(days, tolerance_pct * (1 - 1e-9)).select(*POINT)
+    return follow_anchor(days, tolerance_pct * (1 - 1e-9)).selectExpr(*POINT)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tickstar.functions.clock import event_time
-from tickstar.functions.strict_json import once, parse_json
-from tickstar.operators.messages import decode_ticks, message_key, message_text
-from tickstar.operators.ordered import Fold, Ordered
+from tickstar.functions.strict_json import parse_json
+from tickstar.operators.messages import MESSAGE_KEY, decode_ticks, message_text
+from tickstar.operators.ordered import Ordered, Running
 from tickstar.schemas import MEASURES, STRING, TICK_FIELDS
-from tickstar.session import materialize
+from tickstar.sources.scratch import materialize
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
@@ -67,78 +67,75 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The offset ranges missing between a partition's messages, with the times on either side."""
-    log = Ordered.split(messages.select("partition_no", "msg_offset", "msg_time"), ["partition_no"], ["msg_offset"])
-    return (
-        log.scan(before=log.previous("msg_time"))
-        .where("msg_offset - 1 > before.msg_offset")
-        .selectExpr(
-            "partition_no",
-            "before.msg_offset + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - before.msg_offset - 1 AS missing_count",
-            "before.msg_time AS time_before",
-            "msg_time AS time_after",
-        )
+    log = Ordered.by(messages.selectExpr("partition_no", "msg_offset", "msg_time"), ["partition_no"], ["msg_offset"])
+    return log.steps(["msg_offset", "msg_time"], keep="msg_offset - 1 > previous.msg_offset").selectExpr(
+        "partition_no",
+        "previous.msg_offset + 1 AS first_missing",
+        "msg_offset - 1 AS last_missing",
+        "msg_offset - previous.msg_offset - 1 AS missing_count",
+        "previous.msg_time AS time_before",
+        "msg_time AS time_after",
     )
 
 
 def key_placement_audit(messages: DataFrame) -> DataFrame:
     """Per key: on how many partitions it lies, and how often it names another coin or arrives out of order."""
-    keyed = decode_ticks(messages.where("length(msg_key) > 0")).select(
-        message_key(),
-        "partition_no",
-        "msg_offset",
-        event_time().alias("event_time"),
-        F.expr("coin_id != CAST(msg_key AS STRING) AS is_mismatch"),
+    ticks = decode_ticks(messages.where("length(msg_key) > 0"), ["coin_id", "recorded_at"])
+    keyed = ticks.withColumn("event_time", event_time()).selectExpr(
+        MESSAGE_KEY, "partition_no", "msg_offset", "event_time", "coin_id != string(msg_key) AS is_mismatch"
     )
-    lanes = Ordered.split(materialize(keyed), ["message_key", "partition_no"], ["msg_offset"])
     return (
-        lanes.scan(newest_before=Fold("max", "event_time", "before"))
+        Ordered.by(materialize(keyed), ["message_key", "partition_no"], ["msg_offset"])
+        .running(newest=Running("max", "event_time", "before"))
         .groupBy("message_key")
         .agg(
             F.expr("count(*) AS message_count"),
             F.expr("int(count(DISTINCT partition_no)) AS partition_count"),
             F.expr("count_if(is_mismatch) AS mismatch_count"),
-            F.expr("count_if(event_time < newest_before) AS out_of_order_count"),
+            F.expr("count_if(event_time < newest) AS out_of_order_count"),
         )
     )
 
 
 def payload_field_census(messages: DataFrame) -> DataFrame:
-    """Per day and top-level JSON field: how often it is present, null, absent, or lost to the tick schema."""
-    fields = F.map_entries(parse_json(message_text(), MapType(STRING, STRING))["value"])
-    well_formed = decode_ticks(messages).where("NOT is_malformed").withColumn("fields", once(fields))
-    # Of a field given twice the last counts. The nameless entry added at the end counts the message itself.
-    entries = """array_append(
-        if(
-            size(array_distinct(fields.key)) = size(fields),
-            fields,
-            filter(fields, (field, place) -> array_position(reverse(fields.key), field.key) = size(fields) - place)
-        ),
-        NULL
-    )"""
-    known = ", ".join(f"'{name}'" for name in TICK_FIELDS)
-    nulled = " ".join(f"WHEN '{name}' THEN {name} IS NULL" for name in MEASURES)
-    counts = materialize(
-        well_formed.selectExpr("CAST(msg_time AS DATE) AS ingest_date", *MEASURES, f"inline({entries}) AS (field_name, value)")
+    """Per day and top-level JSON field: how often it is present, null, absent, or lost to the tick schema.
+
+    Nearly all messages share a few shapes, so the shapes are counted first and only they are taken apart.
+    """
+    shapes = materialize(_payload_shapes(messages))
+    is_known = f"field_name IN {tuple(TICK_FIELDS)}"
+    counts = (
+        shapes.selectExpr("*", "explode(array_distinct(names)) AS field_name")
+        # Of a field given twice the last counts.
+        .selectExpr("*", "element_at(nulls, -int(array_position(reverse(names), field_name))) AS is_null")
+        .selectExpr("*", f"NOT is_null AND (NOT {is_known} OR array_contains(unread, field_name)) AS is_lost")
         .groupBy("ingest_date", "field_name")
         .agg(
-            F.expr("count(*) AS present_count"),
-            F.expr("count_if(value IS NULL) AS null_count"),
-            F.expr(f"count_if(value IS NOT NULL AND CASE field_name {nulled} ELSE field_name NOT IN ({known}) END) AS lost_count"),
+            F.expr("sum(count) AS present_count"),
+            F.expr("sum(if(is_null, count, 0)) AS null_count"),
+            F.expr("sum(if(is_lost, count, 0)) AS lost_count"),
         )
     )
-    totals = counts.where("field_name IS NULL").selectExpr("ingest_date", "present_count AS message_count")
-    return (
-        counts.where("field_name IS NOT NULL")
-        .join(totals, "ingest_date")
-        .selectExpr(
-            "ingest_date",
-            "field_name",
-            f"field_name IN ({known}) AS is_known",
-            "present_count",
-            "null_count",
-            "message_count - present_count AS absent_count",
-            "lost_count",
-        )
+    totals = shapes.groupBy("ingest_date").agg(F.expr("sum(count) AS message_count"))
+    return counts.join(totals, "ingest_date").selectExpr(
+        "ingest_date",
+        "field_name",
+        f"{is_known} AS is_known",
+        "present_count",
+        "null_count",
+        "message_count - present_count AS absent_count",
+        "lost_count",
+    )
+
+
+def _payload_shapes(messages: DataFrame) -> DataFrame:
+    """Well-formed messages counted by day, field ``names``, which of them are ``nulls``, and ``unread`` measures."""
+    well_formed = decode_ticks(messages, MEASURES).where("NOT is_malformed")
+    unread = ", ".join(f"if({name} IS NULL, '{name}', '')" for name in MEASURES)
+    shapes = well_formed.withColumn("fields", parse_json(message_text(), MapType(STRING, STRING))).selectExpr(
+        "date(msg_time) AS ingest_date",
+        "map_keys(fields.value) AS names",
+        "transform(map_values(fields.value), value -> value IS NULL) AS nulls",
+        f"array({unread}) AS unread",
     )
+    return shapes.groupBy(*shapes.columns).count()

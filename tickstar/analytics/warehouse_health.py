@@ -17,25 +17,27 @@ from tickstar.operators.star import coin_facts
 from tickstar.schemas import FACT_TABLE
 
 
-def integrity_audit(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per primary, unique and foreign key of the star schema, with the rows that violate it."""
-    primary = [(FACT_TABLE, "fact_id"), *((dimension.table, dimension.key) for dimension in DIMENSIONS)]
-    unique = [(dimension.table, dimension.member) for dimension in DIMENSIONS]
-    foreign = [(FACT_TABLE, dimension.key) for dimension in DIMENSIONS]
-    kinds = {"primary_key": primary, "unique": unique, "foreign_key": foreign}
+def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per primary, unique and foreign key of the five ``tables``, with the rows that violate it.
+
+    Each check is reduced to findings, rows of the checked table and column, whether the value is null, whether
+    it is sound, and how many rows that stands for.
+    """
+    kinds = {
+        "primary_key": [(FACT_TABLE, "fact_id"), *((each.table, each.key) for each in DIMENSIONS)],
+        "unique": [(each.table, each.member) for each in DIMENSIONS],
+        "foreign_key": [(FACT_TABLE, each.key) for each in DIMENSIONS],
+    }
     listed = ", ".join(f"('{table}', '{column}', '{kind}')" for kind, keys in kinds.items() for table, column in keys)
+    facts = tables[FACT_TABLE]
     checks = facts.sparkSession.sql(f"VALUES {listed} AS checks(table_name, column_name, check_kind)")
 
-    dimension_cells = [_cells(dimensions[d.table], d.table, [d.key, d.member], "STRING") for d in DIMENSIONS]
-    dimension_values = _counted(reduce(DataFrame.union, dimension_cells))
-    key_values = _counted(_cells(facts, FACT_TABLE, [key for _, key in foreign], "BIGINT"))
-    targets = dimension_values.selectExpr("column_name", "value", "true AS is_sound")
+    cells = [_cells(tables[each.table], each.table, [each.key, each.member], "STRING") for each in DIMENSIONS]
+    members = _counted(reduce(DataFrame.union, cells))
     findings = [
-        facts.groupBy("fact_id").count().selectExpr(f"'{FACT_TABLE}'", "'fact_id'", "fact_id IS NULL", "count = 1", "count"),
-        dimension_values.selectExpr("table_name", "column_name", "value IS NULL", "count = 1", "count"),
-        key_values.withColumn("value", F.expr("string(value)"))
-        .join(targets, ["column_name", "value"], "left")
-        .selectExpr("table_name", "column_name", "value IS NULL", "is_sound IS NOT NULL", "count"),
+        _fact_id_findings(facts),
+        _foreign_key_findings(facts, members),
+        members.selectExpr("table_name", "column_name", "value IS NULL", "count = 1", "count"),
     ]
     totals = (
         reduce(DataFrame.union, findings)
@@ -62,12 +64,13 @@ def missed_messages(
 
     They are ``missed`` if the loader has moved past them and ``pending`` if not. Time is cut into cells as
     long as the tolerance, so a message's range is the end of one cell and the start of the next. It is
-    enough to know the last fact of the one and the first of the other, and each message meets one row.
+    enough to know the last fact of the one and the first of the other, and each message meets one row. Facts
+    from before the topic's oldest message, usually nearly all of them, are never shuffled.
     """
     width = early + late
     cells = (
         coin_facts(facts, coins)
-        .where("recorded_at IS NOT NULL")
+        .where(F.col("recorded_at") >= messages.agg(F.min("msg_time") - early).scalar())
         .selectExpr("coin_id", "current_price", "recorded_at", "explode(array(0, 1)) AS ahead")
         .withColumn("cell", bucket_start("recorded_at", width) - F.lit(width) * F.col("ahead"))
         .groupBy("coin_id", "current_price", "cell")
@@ -91,9 +94,9 @@ def missed_messages(
     )
 
 
-def restatement_report(before: DataFrame, after: DataFrame, coins: DataFrame, restated_dates: DataFrame) -> DataFrame:
+def restatement_report(before: DataFrame, after: DataFrame, coins: DataFrame, restated: Sequence[str]) -> DataFrame:
     """Per date, the facts ``before`` and ``after`` a restatement, and the coins and volume it now holds."""
-    date = F.expr("CAST(recorded_at AS DATE) AS full_date")
+    date = F.expr("date(recorded_at) AS full_date")
     old = before.groupBy(date).agg(F.expr("count(*) AS facts_before"))
     new = (
         after.where("recorded_at IS NOT NULL")
@@ -107,12 +110,25 @@ def restatement_report(before: DataFrame, after: DataFrame, coins: DataFrame, re
     )
     return (
         new.join(old, "full_date", "left")
-        .join(restated_dates.withColumn("is_restated", F.lit(True)), "full_date", "left")
-        .fillna({"facts_before": 0, "is_restated": False})
-        .select("full_date", "is_restated", "facts_before", "facts_after", "coins_after", "total_volume")
+        .withColumn("is_restated", F.expr("string(full_date)").isin(*restated))
+        .fillna(0, ["facts_before"])
+        .selectExpr("full_date", "is_restated", "facts_before", "facts_after", "coins_after", "total_volume")
     )
 
 
+def _fact_id_findings(facts: DataFrame) -> DataFrame:
+    ids = facts.groupBy("fact_id").count()
+    return ids.selectExpr(f"'{FACT_TABLE}'", "'fact_id'", "fact_id IS NULL", "count = 1", "count")
+
+
+def _foreign_key_findings(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """The facts are counted per key before any join, so a hot key is looked up once."""
+    keys = _counted(_cells(facts, FACT_TABLE, [each.key for each in DIMENSIONS], "BIGINT"))
+    targets = members.selectExpr("column_name", "value", "true AS is_found")
+    found = keys.withColumn("value", F.expr("string(value)")).join(targets, ["column_name", "value"], "left")
+    return found.selectExpr("table_name", "column_name", "value IS NULL", "is_found IS NOT NULL", "count")
+
+
 def _cells(rows: DataFrame, table: str, columns: Sequence[str], value_type: str) -> DataFrame:
     cells = ", ".join(f"'{column}', CAST({column} AS {value_type})" for column in columns)
     return rows.selectExpr(f"'{table}' AS table_name", f"stack({len(columns)}, {cells}) AS (column_name, value)")

@@ -66,6 +66,11 @@ def epoch_micros(time: str) -> Column:
     return micros_between(_EPOCH, time)
 
 
+def hours_until(start: str, end: str) -> Column:
+    """An array of every hour from ``start`` to just before ``end``; of ``start`` alone if there is no end."""
+    return F.expr(f"sequence({start}, coalesce({end} - INTERVAL 1 HOUR, {start}), INTERVAL 1 HOUR)")
+
+
 def bucket_start(time: str, width: timedelta) -> Column:
     """Start of the bucket that holds ``time``; null stays null. Spark allows one width per projection."""
     # A time window filters out rows whose time is null, so it is never shown one.

@@ -11,7 +11,7 @@ WIDE_INTEGER = "DECIMAL(38, 0)"
 def any_non_finite(*doubles: str) -> Column:
     """Whether any of the doubles is NaN or infinite. A null is neither."""
     # Spark orders NaN above infinity, so one comparison covers both.
-    tests = " OR ".join(f"abs({value}) >= double('inf')" for value in doubles)
+    tests = " OR ".join(f"abs({value}) >= double('inf')" for value in doubles) or "false"
     return F.expr(f"({tests}) IS TRUE")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql.types import DataType
 
 from tickstar.schemas import BOOLEAN, STRING, record
 
+STRING_MARK = "_"
+
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
-STRING_MARK = "_"
-
 
 def parse_json(text: Column, data_type: DataType) -> Column:
     """Parse a whole text into ``struct(value, is_whole, flaw)``.
@@ -32,11 +32,6 @@ def mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
 
 
-def once(costly: Column) -> Column:
-    """Evaluate ``costly`` once per row. Catalyst copies a projection into each later filter, but not a generator."""
-    return F.explode(F.array(costly))
-
-
 def to_json_with_nulls(value: Column) -> Column:
     """JSON text in which null fields are written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -5,24 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tickstar.operators.ordered import Fold, Ordered
+from tickstar.functions.clock import MICROSECOND, epoch_micros
+from tickstar.operators.ordered import Ordered, Running
 
 
-def price_as_of(facts: DataFrame, quotes: DataFrame, on: Sequence[str], moment: Column, max_age: timedelta) -> DataFrame:
-    """Give each fact ``base_fact_id`` and ``base_price`` from the last quote at or before its ``moment``.
+def price_as_of(
+    facts: DataFrame, quotes: DataFrame, on: Sequence[str], max_age: timedelta, earlier_by: timedelta = timedelta(0)
+) -> DataFrame:
+    """Give each fact ``base_fact_id`` and ``base_price`` from the last quote at or before its moment.
 
-    The quote must agree in the ``on`` columns and be at most ``max_age`` old; otherwise both are null.
-    Facts and quotes are laid on one timeline and the last quote is carried forward, so no fact is ever
-    paired with more than one candidate.
+    A fact's moment is its time less ``earlier_by``. The quote must agree in the ``on`` columns and be at most
+    ``max_age`` older than that; otherwise both are null. Facts and quotes are laid on one timeline and the
+    last quote is carried forward, so no fact is ever paired with more than one candidate.
     """
-    askers = facts.withColumns({"_moment": moment, "_asks": F.lit(True)})
-    answers = quotes.selectExpr(*on, "fact_id", "current_price", "recorded_at AS _moment", "false AS _asks")
-    timeline = Ordered.split(askers.unionByName(answers, allowMissingColumns=True), on, ["_moment", "_asks", "fact_id"])
-    answered = timeline.scan(_quote=Fold("max", "if(_asks, NULL, struct(_moment, fact_id, current_price))", "before"))
-    quote = F.when(F.col("_quote._moment") >= F.col("_moment") - max_age, F.col("_quote"))
-    return answered.where("_asks").select(
-        *facts.columns, quote["fact_id"].alias("base_fact_id"), quote["current_price"].alias("base_price")
+    time = epoch_micros("recorded_at")
+    questions = facts.withColumn("_moment", time - earlier_by // MICROSECOND)
+    answers = quotes.withColumn("_moment", time).selectExpr(
+        *on, "_moment", "struct(_moment, fact_id, current_price) AS _quote"
+    )
+    timeline = Ordered.by(questions.unionByName(answers, allowMissingColumns=True), on, ["_moment"])
+    is_recent = f"_known._moment >= _moment - {max_age // MICROSECOND}L"
+    return (
+        timeline.running(_known=Running("max", "_quote"))
+        .where("_quote IS NULL")
+        .selectExpr(
+            *facts.columns,
+            f"if({is_recent}, _known.fact_id, NULL) AS base_fact_id",
+            f"if({is_recent}, _known.current_price, NULL) AS base_price",
+        )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.session import materialize
+from tickstar.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,21 +16,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("low", "high")
     while not _is_forest_of_stars(links):
-        both_ways = links.selectExpr("inline(array(struct(low AS node, high AS peer), struct(high AS node, low AS peer)))")
-        larger_moved = _with_smallest_peer(both_ways).where("peer > node")
-        downward = larger_moved.selectExpr("least(smallest, node) AS low", "peer AS high").toDF("peer", "node")
-        smaller_moved = _with_smallest_peer(downward).selectExpr(
-            "smallest AS low", "if(peer = smallest, node, peer) AS high"
-        )
-        links = materialize(smaller_moved.distinct())
+        links = materialize(_move_smaller_peers(_move_larger_peers(links)).distinct())
     return links.selectExpr("high AS node", "low AS root")
 
 
+def _move_larger_peers(links: DataFrame) -> DataFrame:
+    """Link each node's larger peers to the smallest node around it."""
+    edges = links.selectExpr("stack(2, low, high, high, low) AS (node, peer)")
+    return _with_smallest_peer(edges).where("peer > node").selectExpr("least(smallest, node) AS low", "peer AS high")
+
+
+def _move_smaller_peers(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller peers to the smallest of them."""
+    edges = links.selectExpr("high AS node", "low AS peer")
+    return _with_smallest_peer(edges).selectExpr("smallest AS low", "if(peer = smallest, node, peer) AS high")
+
+
 def _with_smallest_peer(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.min("peer").alias("smallest")), "node")
+    return edges.join(edges.groupBy("node").agg(F.expr("min(peer) AS smallest")), "node")
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other link."""
-    ends = links.selectExpr("posexplode(array(low, high)) AS (points_down, node)")
-    return ends.groupBy("node").agg(F.expr("max(points_down) = 1 AND count(*) > 1 AS is_open")).where("is_open").isEmpty()
+    ends = links.selectExpr("stack(2, low, false, high, true) AS (node, points_down)")
+    nodes = ends.groupBy("node").agg(F.expr("any(points_down) AND count(*) > 1 AS is_open"))
+    return nodes.where("is_open").isEmpty()

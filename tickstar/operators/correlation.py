@@ -1,7 +1,8 @@
 """A correlation matrix of gappy series, computed tile by tile.
 
 Joining observations on their date would shuffle one row per pair and date. Here each series travels as one
-row to the tiles of its block, and a task turns two blocks into their part of the matrix.
+row to the tiles of its block, and a task turns two blocks into their part of the matrix. The work follows
+the number of coins and of days, never the number of facts.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def correlations(series: DataFrame, min_days: int, at_least: float = -1.0, block
             strong = values >= at_least
             found.append((np.full(strong.sum(), first), others[kept][strong], day_counts[strong], values[strong]))
         firsts, seconds, day_counts, values = map(np.concatenate, zip(*found))
-        ids = tile["coin_id"]
-        return pa.table({"coin_a": ids.take(firsts), "coin_b": ids.take(seconds), "day_count": day_counts, "correlation": values})
+        columns = [tile["coin_id"].take(firsts), tile["coin_id"].take(seconds), day_counts, values]
+        return pa.table(columns, ["coin_a", "coin_b", "day_count", "correlation"])
 
     long_enough = series.where(F.size("days") >= min_days)
     block_count = max(1, math.ceil(long_enough.count() / block_size))
@@ -50,7 +51,7 @@ def correlations(series: DataFrame, min_days: int, at_least: float = -1.0, block
         "returns",
         f"pmod(hash(coin_id), {block_count}) AS block",
         f"explode(sequence(0, {block_count - 1})) AS other_block",
-    ).withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
+    ).selectExpr("*", "least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block")
     # A tile is small to shuffle and costly to compute, so adaptive execution must not merge the partitions.
     spread = tiles.repartition(block_count * (block_count + 1), "low_block", "high_block")
     return spread.groupBy("low_block", "high_block").applyInArrow(correlate_tile, _PAIRS)

@@ -7,25 +7,32 @@ slice is entered with, the first price to leave its band is a new high or a new
 2. one short pass per series chains those answers into the anchor that each slice is entered with;
 3. every slice replays its own prices from that anchor.
 
-The result is exactly that of one sequential pass.
+The result is exactly that of one sequential pass. A series that is not cut needs only the last step.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import insort
+from collections import deque
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.operators.ordered import SLICE, Ordered
+from tickstar.operators.ordered import Ordered
+from tickstar.operators.slices import SLICE
 from tickstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLOCK = 256
+# No price is inside the band of NaN, so a series' first price always replaces it.
+_NO_ANCHOR = math.nan
 
 
 def follow_anchor(series: Ordered, band_pct: float) -> DataFrame:
@@ -35,123 +42,111 @@ def follow_anchor(series: Ordered, band_pct: float) -> DataFrame:
     least ``band_pct`` percent away. ``anchor_price`` is the anchor before the row, null for the first.
     Keys must not be null and prices must be positive and finite.
     """
-    keys, columns = list(series.keys), [name for name in series.rows.columns if name != SLICE]
-    ascending = [(name, "ascending") for name in [*keys, *series.order]]
-
-    def replay(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(ascending)
-        prices, entries = rows["current_price"].to_numpy(), rows["_entry"].to_numpy()
-        continues = rows["_continues"].fill_null(False).to_numpy()
-        anchors = np.full(len(prices), np.nan)
-        sets_anchor, ends_series = np.zeros((2, len(prices)), bool)
-        line = _PriceLine(prices, band_pct)
-        for start, end in _pieces(rows, keys):
-            anchor = float(entries[start])
-            for place in line.anchors(start, end, anchor):
-                sets_anchor[place], anchors[place], anchor = True, anchor, prices[place]
-            if not sets_anchor[end - 1]:
-                anchors[end - 1] = anchor
-            ends_series[end - 1] = not continues[end - 1]
-        added = [pa.array(anchors, from_pandas=True), pa.array(sets_anchor), pa.array(ends_series)]
-        result = pa.table([*rows.select(columns).columns, *added], [*columns, "anchor_price", "sets_anchor", "ends_series"])
-        return result.filter(pa.array(sets_anchor | ends_series))
-
-    if series.slice_count > 1:
-        # At most two series per slice reach beyond it, which bounds the broadcast.
-        entered = series.rows.join(F.broadcast(_entry_anchors(series, band_pct)), [*keys, SLICE], "left")
+    if series.is_cut:
+        # One row per slice, and slices are capped in number.
+        entered = series.rows.join(F.broadcast(_entry_anchors(series, band_pct)), series.piece, "left")
     else:
         entered = series.rows.selectExpr("*", "double(NULL) AS _entry", "false AS _continues")
-    schema = f"{_ddl(series.rows, columns)}, anchor_price double, sets_anchor boolean, ends_series boolean"
-    return entered.groupBy(SLICE).applyInArrow(replay, schema)
+    pieces = series.with_rows(entered).with_edges()
+    rows = pieces.selectExpr(
+        *series.columns,
+        "_closes AND _continues IS NOT TRUE AS ends_series",
+        "if(_opens, coalesce(_entry, double('NaN')), 0) AS _entry",
+    )
+    schema = f"{_ddl(rows, series.columns)}, ends_series boolean, anchor_price double, sets_anchor boolean"
+    return rows.mapInArrow(partial(_replay, band_pct), schema)
 
 
 def _entry_anchors(series: Ordered, band_pct: float) -> DataFrame:
-    """For the first and last series of each slice: the anchor it enters with, and whether it goes on."""
-    keys, piece = list(series.keys), [*series.keys, SLICE]
-    ascending = [(name, "ascending") for name in [*keys, *series.order]]
+    """For each slice: the anchor that it is entered with, and whether its series goes on after it."""
+    piece, ascending = series.piece, [(name, "ascending") for name in series.order]
 
     def outcomes(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(ascending)
-        line = _PriceLine(rows["current_price"].to_numpy(), band_pct)
-        pieces = _pieces(rows, keys)
-        finals = {**line.final_anchors(*pieces[0]), **(line.final_anchors(*pieces[-1]) if len(pieces) > 1 else {})}
+        finals = _final_anchors(rows["current_price"].to_numpy(), band_pct)
         places = pa.array(list(finals), pa.int64())
         extremes = rows.select([*piece, "current_price"]).take(places).append_column("place", places)
         return extremes.append_column("final", pa.array(list(finals.values()), pa.float64()))
 
     def chain(extremes: pa.Table) -> pa.Table:
         extremes = extremes.sort_by([(SLICE, "ascending"), ("place", "ascending")])
-        line, finals = _PriceLine(extremes["current_price"].to_numpy(), band_pct), extremes["final"].to_pylist()
-        pieces = _pieces(extremes, [SLICE])
-        entries = [np.nan]
-        for start, end in pieces[:-1]:
-            place = line.next_exit(start, end, entries[-1])
-            entries.append(finals[place] if place < end else entries[-1])
-        slices = extremes.select(piece).take([start for start, _ in pieces]).append_column("_entry", pa.array(entries))
-        return slices.append_column("_continues", pa.array([True] * (len(pieces) - 1) + [False]))
+        slice_nos, prices, finals = (extremes[name].to_numpy() for name in (SLICE, "current_price", "final"))
+        anchor, entries = _NO_ANCHOR, []
+        for _, candidates in groupby(zip(slice_nos, prices, finals), itemgetter(0)):
+            entries.append(anchor)
+            anchor = next((final for _, price, final in candidates if not _is_inside(price, anchor, band_pct)), anchor)
+        slices = extremes.select(piece).take(np.unique(slice_nos, return_index=True)[1])
+        continues = [True] * (len(entries) - 1) + [False]
+        return slices.append_column("_entry", pa.array(entries)).append_column("_continues", pa.array(continues))
 
     piece_ddl = _ddl(series.rows, piece)
     return (
-        series.rows.select(*piece, *series.order, "current_price")
-        .groupBy(SLICE)
+        series.rows.where(f"{SLICE} IS NOT NULL")
+        .selectExpr(*piece, *series.order, "current_price")
+        .groupBy(*piece)
         .applyInArrow(outcomes, f"{piece_ddl}, current_price double, place long, final double")
-        .groupBy(*keys)
+        .groupBy(*series.keys)
         .applyInArrow(chain, f"{piece_ddl}, _entry double, _continues boolean")
     )
 
 
+def _replay(band_pct: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk sorted pieces. ``_entry`` holds the anchor at a piece's first row and is 0 at all others."""
+    anchor = _NO_ANCHOR
+    for batch in batches:
+        prices, before = batch["current_price"].to_numpy(), []
+        for price, entry in zip(prices.tolist(), batch["_entry"].to_numpy().tolist()):
+            anchor = entry or anchor
+            before.append(anchor)
+            if not _is_inside(price, anchor, band_pct):
+                anchor = price
+        anchors = np.array(before)
+        sets_anchor = ~_is_inside(prices, anchors, band_pct)
+        yield (
+            batch.drop_columns("_entry")
+            .append_column("anchor_price", pa.array(anchors, from_pandas=True))
+            .append_column("sets_anchor", pa.array(sets_anchor))
+            .filter(sets_anchor | batch["ends_series"].to_numpy(zero_copy_only=False))
+        )
+
+
+def _final_anchors(prices: np.ndarray, band_pct: float) -> dict[int, float]:
+    """For each place at which the anchor could first move, the anchor that is left after the last price.
+
+    All those futures are followed in one pass. They are kept sorted by anchor, so the ones that a price
+    ends are found at the two ends, and they merge into one.
+    """
+    starts = _possible_first_exits(prices, band_pct)
+    live: deque[tuple[float, int]] = deque()
+    merged_into: dict[int, int] = {}
+    for place, price in enumerate(memoryview(prices)):
+        futures = len(live)
+        while live and not _is_inside(price, live[0][0], band_pct):
+            merged_into[live.popleft()[1]] = place
+        while live and not _is_inside(price, live[-1][0], band_pct):
+            merged_into[live.pop()[1]] = place
+        if live and place in starts:
+            (live.append if price > live[-1][0] else live.appendleft)((price, place))
+        elif len(live) < futures or not live:
+            insort(live, (price, place))
+    finals = {place: price for price, place in live}
+    for place, successor in reversed(merged_into.items()):
+        finals[place] = finals[successor]
+    return {place: finals[place] for place in sorted(starts)}
+
+
+def _possible_first_exits(prices: np.ndarray, band_pct: float) -> set[int]:
+    """The places of new highs and lows, for as long as the prices before them could share one band."""
+    highs, lows = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
+    fit_one_band = lows / highs >= (100 - band_pct) / (100 + band_pct) - 1e-9
+    is_extreme = (prices[1:] > highs) | (prices[1:] < lows)
+    return {0, *(np.flatnonzero(is_extreme & fit_one_band) + 1).tolist()}
+
+
+def _is_inside(price: float | np.ndarray, anchor: float | np.ndarray, band_pct: float) -> bool | np.ndarray:
+    return abs(100 * (price / anchor - 1)) < band_pct
+
+
 def _ddl(rows: DataFrame, columns: Sequence[str]) -> str:
     types = dict(rows.dtypes)
     return ", ".join(f"{name} {types[name]}" for name in columns)
-
-
-def _pieces(rows: pa.Table, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """Start and end of each stretch of sorted rows with equal keys."""
-    differs = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in keys]
-    borders = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist(), len(rows)]
-    return list(zip(borders, borders[1:]))
-
-
-class _PriceLine:
-    """Prices in order, with the extremes of fixed blocks so that quiet stretches are skipped whole."""
-
-    def __init__(self, prices: np.ndarray, band_pct: float):
-        block_starts = np.arange(0, len(prices), _BLOCK)
-        self._array = prices
-        self._prices = memoryview(prices)
-        self._lows = np.minimum.reduceat(prices, block_starts).tolist()
-        self._highs = np.maximum.reduceat(prices, block_starts).tolist()
-        self._band_pct = band_pct
-
-    def _is_inside(self, price: float, anchor: float) -> bool:
-        """No price is inside the band of NaN, which stands for "no anchor yet"."""
-        return abs(100 * (price / anchor - 1)) < self._band_pct
-
-    def next_exit(self, place: int, end: int, anchor: float) -> int:
-        """The first place from ``place`` on whose price is outside the anchor's band, or ``end``."""
-        while place < end and self._is_inside(self._prices[place], anchor):
-            block = place // _BLOCK
-            is_quiet = self._is_inside(self._lows[block], anchor) and self._is_inside(self._highs[block], anchor)
-            place = (block + 1) * _BLOCK if is_quiet else place + 1
-        return min(place, end)
-
-    def anchors(self, start: int, end: int, anchor: float) -> Iterator[int]:
-        """The places at which the anchor moves."""
-        while (start := self.next_exit(start, end, anchor)) < end:
-            yield start
-            start, anchor = start + 1, self._prices[start]
-
-    def final_anchors(self, start: int, end: int) -> dict[int, float]:
-        """For each new high and low, the anchor left at ``end`` if that price becomes the anchor."""
-        prices = self._array[start:end]
-        highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
-        extremes = (start + np.flatnonzero(np.r_[True, (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])])).tolist()
-        known: dict[int, float] = {}
-        for extreme in extremes:
-            path = []
-            for place in self.anchors(extreme, end, np.nan):
-                path.append(place)
-                if place in known:
-                    break
-            known.update(dict.fromkeys(path, known.get(path[-1], self._prices[path[-1]])))
-        return {extreme: known[extreme] for extreme in extremes}

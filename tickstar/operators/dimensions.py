@@ -44,8 +44,8 @@ def with_members(ticks: DataFrame, ranks: Mapping[str, int] = labels.MARKET_RANK
     """Add the date, hour and rank that screened ticks are looked up by."""
     return ticks.withColumns(
         {
-            DATE.member: F.expr("CAST(filed_at AS DATE)"),
-            TIME.member: F.hour("filed_at"),
+            DATE.member: F.expr("date(filed_at)"),
+            TIME.member: F.expr("hour(filed_at)"),
             MARKET.member: labels.market_rank("coin_id", ranks),
         }
     )
@@ -57,25 +57,19 @@ def first_seen(ticks: DataFrame, order: Sequence[str], dimensions: Sequence[Dime
     return ticks.groupBy(*(dimension.member for dimension in dimensions)).agg(first_tick)
 
 
-def unseen_members(dimension: Dimension, stored: DataFrame, sightings: DataFrame) -> Ordered:
-    """The members in ``first_seen`` rows that the dimension lacks, in order of their first tick."""
+def unseen_members(dimension: Dimension, stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The members among ``first_seen`` rows that the dimension lacks, each with its ``first_tick``."""
     unseen = sightings.join(stored, dimension.member, "left_anti")
-    members = unseen.groupBy(dimension.member).agg(F.min("first_tick").alias("first_tick"))
-    return Ordered.split(members, [], ["first_tick"])
+    return unseen.groupBy(dimension.member).agg(F.expr("min(first_tick) AS first_tick"))
 
 
-def new_rows(dimension: Dimension, members: Ordered, last_key: int) -> DataFrame:
-    """Dimension rows for unseen members, with keys that count on from ``last_key``."""
-    rows = members.numbered(dimension.key, last_key + 1).withColumns(dimension.attributes())
-    return rows.select(*STAR_TABLES[dimension.table].names)
-
-
-def largest(rows: DataFrame, key: str) -> int:
-    """The largest value of a key column; 0 for an empty table."""
-    return rows.agg(F.max(key)).first()[0] or 0
+def new_rows(dimension: Dimension, members: DataFrame, member_count: int, last_key: int) -> DataFrame:
+    """Dimension rows for unseen members, with keys that count on from ``last_key`` in order of first tick."""
+    keyed = Ordered.by(members, [], ["first_tick"], member_count).numbered(dimension.key, last_key + 1)
+    return keyed.withColumns(dimension.attributes()).selectExpr(*STAR_TABLES[dimension.table].names)
 
 
 def attach_key(ticks: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
     """Add the dimension's key. Of a member stored twice the lower key counts, so no tick is doubled."""
-    keys = stored.groupBy(dimension.member).agg(F.min(dimension.key).alias(dimension.key))
+    keys = stored.groupBy(dimension.member).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
     return ticks.join(keys, dimension.member, "left")

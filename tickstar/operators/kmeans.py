@@ -16,33 +16,35 @@ from pyspark.sql import functions as F
 from tickstar.operators.ordered import Ordered
 
 _MAX_STEPS = 100
-_SETTLED_SHARE = 0.005
+_MISPLACED_SHARE = 0.01
 
 
 def cluster(points: DataFrame, identity: str, features: Sequence[str], count: int) -> DataFrame:
-    """Add ``cluster_no``, counting from 0 by the cluster's mean of the first feature. No cluster is empty.
+    """Add ``cluster_no``, counting from 0 by the cluster's mean of the first feature.
 
-    It is null everywhere if there are fewer than ``count`` distinct points. Every step reads ``points``,
-    so they should be materialised.
+    No cluster is empty, and the steps go on until 99 percent of the points are nearest to their own
+    cluster's mean. ``cluster_no`` is null everywhere if there are fewer than ``count`` distinct points.
+    Every step reads ``points``, so they should be materialised.
     """
     row_count, distinct_count = points.agg(F.count("*"), F.count_distinct(*features)).first()
     if distinct_count < count:
         return points.withColumn("cluster_no", F.expr("int(NULL)"))
 
-    ranked = Ordered.split(points, [], [features[0], identity], row_count).numbered("_rank", 0)
+    ranked = Ordered.by(points, [], [features[0], identity], row_count).numbered("_rank", 0)
     size, larger_bands = divmod(row_count, count)
     band = f"greatest(_rank DIV {size + 1}, (_rank - {larger_bands}) DIV {size})"
     means, _ = _cluster_means(ranked, features, band, band, count)
 
+    # ``assignment`` always belongs to ``means``; -1 stands for one that cannot be returned.
     assignment = "-1"
     for _ in range(_MAX_STEPS):
-        previous, assignment = assignment, _nearest(features, means)
-        means, moved = _cluster_means(points, features, assignment, previous, count)
-        empty = np.isnan(means[:, 0])
-        if empty.any():
-            means = _reseeded(points, features, means[~empty], count)
-        elif moved <= _SETTLED_SHARE * row_count:
+        nearest = _nearest(features, means)
+        next_means, misplaced = _cluster_means(points, features, nearest, assignment, count)
+        if misplaced <= _MISPLACED_SHARE * row_count:
             break
+        is_empty = np.isnan(next_means[:, 0])
+        assignment = "-1" if is_empty.any() else nearest
+        means = _reseeded(points, features, next_means[~is_empty], count)
     places = np.argsort(np.argsort(means[:, 0], kind="stable")).tolist()
     return points.withColumn("cluster_no", F.get(F.lit(places), F.expr(assignment)))
 
@@ -62,16 +64,16 @@ def _cluster_means(
 
 
 def _reseeded(points: DataFrame, features: Sequence[str], centres: np.ndarray, count: int) -> np.ndarray:
-    """Replace the centres of empty clusters by the points that are farthest from all others."""
+    """Fill ``centres`` up to ``count`` with the points that are farthest from all of them."""
     while len(centres) < count:
-        farthest = points.agg(F.expr(f"max(struct(array_min({_distances(features, centres)}), {', '.join(features)}))"))
-        centres = np.vstack([centres, farthest.first()[0][1:]])
+        farthest = F.expr(f"max(struct(array_min({_distances(features, centres)}), {', '.join(features)}))")
+        centres = np.vstack([centres, points.agg(farthest).first()[0][1:]])
     return centres
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, centre)) for centre in centres.tolist())
-    return f"array({', '.join(sums)})"
+    squares = ([f"pow({name} - {at!r}D, 2)" for name, at in zip(features, centre)] for centre in centres.tolist())
+    return f"array({', '.join(' + '.join(terms) for terms in squares)})"
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> str:

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.functions.barriers import all_once, once
 from tickstar.functions.clock import event_time
 from tickstar.functions.numbers import any_non_finite
-from tickstar.functions.strict_json import STRING_MARK, mark_strings, once, parse_json, to_json_with_nulls
-from tickstar.schemas import DOUBLE_MEASURES, MEASURES, STRING, TICK, TICK_FIELDS, record
+from tickstar.functions.strict_json import STRING_MARK, mark_strings, parse_json, to_json_with_nulls
+from tickstar.schemas import DOUBLE_MEASURES, MEASURES, STRING, TICK_FIELDS, record
 
 NO_KEY = "No Key"
+MESSAGE_KEY = "string(msg_key) AS message_key"
 
 _MARKED_MEASURES = record(**{STRING_MARK + name: STRING for name in MEASURES})
 
 
-def message_key() -> Column:
-    """The key as text, under the name ``message_key``."""
-    return F.expr("CAST(msg_key AS STRING) AS message_key")
-
-
 def message_text() -> Column:
     """The value as text; null if it is not UTF-8."""
-    return F.expr("try_validate_utf8(CAST(msg_value AS STRING))")
+    return F.expr("try_validate_utf8(string(msg_value))")
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
@@ -31,58 +30,59 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     Ticks without a coin id have no key, and JSON has no NaN or infinity; both kinds are left out.
     """
     sendable = ticks.where(F.isnotnull("coin_id") & ~any_non_finite(*DOUBLE_MEASURES))
-    value = to_json_with_nulls(F.struct(*TICK_FIELDS))
-    return sendable.withColumns({"msg_key": F.expr("CAST(coin_id AS BINARY)"), "msg_value": value.cast("binary")})
+    value = to_json_with_nulls(F.expr(f"struct({', '.join(TICK_FIELDS)})"))
+    return sendable.withColumns({"msg_key": F.expr("binary(coin_id)"), "msg_value": value.cast("binary")})
 
 
-def decode_ticks(messages: DataFrame) -> DataFrame:
-    """Add the ten tick fields, ``is_malformed`` and ``is_damaged`` to every message.
+def decode_ticks(messages: DataFrame, fields: Collection[str] = tuple(TICK_FIELDS)) -> DataFrame:
+    """Add the tick's ``fields``, ``is_malformed`` and ``is_damaged`` to every message.
 
-    A value that is no JSON object is malformed and gives ten nulls. A wrongly typed measure is null while
-    the other fields survive. Either makes the message damaged.
+    A value that is no JSON object is malformed and gives only nulls. A wrongly typed measure is null while
+    the other fields survive. Either makes the message damaged. Fields that are not asked for are skipped
+    unread, which is faster, and cannot damage it.
 
     A clean value is parsed once. The typed parse cannot tell a wrong type from bad syntax, nor ``"NaN"``
     from ``NaN``, so the few doubtful values are read again with their measures as raw tokens.
     """
-    typed = messages.withColumn("_typed", once(parse_json(message_text(), TICK)))
-    is_doubtful = F.isnotnull("_typed.flaw") | any_non_finite(*(f"_typed.value.{name}" for name in DOUBLE_MEASURES))
-    tokens = F.when(is_doubtful, parse_json(mark_strings(message_text()), _MARKED_MEASURES))
+    text = message_text()
+    typed = parse_json(text, record(**{name: TICK_FIELDS[name] for name in fields}))
+    doubles = [f"_typed.value.{name}" for name in fields if name in DOUBLE_MEASURES]
+    is_doubtful = F.isnotnull("_typed.flaw") | any_non_finite(*doubles)
+    tokens = F.when(is_doubtful, parse_json(mark_strings(text), _MARKED_MEASURES))
 
     is_malformed = "_typed.value IS NULL OR _typed.is_whole IS NULL OR _tokens.flaw IS NOT NULL"
-    is_wrong = {name: _is_wrongly_typed(name) for name in MEASURES}
-    return typed.withColumn("_tokens", once(tokens)).selectExpr(
-        *messages.columns,
-        *(f"if({is_malformed} OR {is_wrong.get(name, 'false')}, NULL, _typed.value.{name}) AS {name}" for name in TICK_FIELDS),
+    is_wrong = {name: _is_wrongly_typed(name) for name in fields}
+    decoded = all_once(
+        *(f"if({is_malformed} OR {is_wrong[name]}, NULL, _typed.value.{name}) AS {name}" for name in fields),
         f"{is_malformed} AS is_malformed",
         f"({' OR '.join([is_malformed, *is_wrong.values()])}) IS TRUE AS is_damaged",
     )
+    return messages.withColumn("_typed", typed).withColumn("_tokens", tokens).selectExpr(*messages.columns, decoded)
 
 
-def timed_ticks(messages: DataFrame) -> DataFrame:
-    """Decoded messages that name a coin and a valid time, with that time as ``recorded_at``."""
-    ticks = decode_ticks(messages).withColumn("recorded_at", event_time())
-    return ticks.where("coin_id IS NOT NULL AND recorded_at IS NOT NULL")
+def timed_ticks(messages: DataFrame, *fields: str) -> DataFrame:
+    """Messages that name a coin and a valid time, with that time as ``recorded_at`` and any further ``fields``."""
+    ticks = decode_ticks(messages, dict.fromkeys(["coin_id", "recorded_at", *fields]))
+    return ticks.withColumn("recorded_at", once(event_time())).where("coin_id IS NOT NULL AND recorded_at IS NOT NULL")
 
 
-def priced_ticks(messages: DataFrame) -> DataFrame:
+def priced_ticks(messages: DataFrame, *fields: str) -> DataFrame:
     """Timed ticks with a finite price above zero."""
-    return timed_ticks(messages).where(F.expr("current_price > 0") & ~any_non_finite("current_price"))
+    return timed_ticks(messages, "current_price", *fields).where("current_price > 0 AND current_price < double('inf')")
 
 
 def audit_messages(messages: DataFrame) -> DataFrame:
     """Where each message sits, its key, and the coin name and price it carries."""
-    return decode_ticks(messages).selectExpr(
-        "partition_no",
-        "msg_offset",
-        f"if(length(msg_key) > 0, CAST(msg_key AS STRING), '{NO_KEY}') AS message_key",
-        "name",
-        "current_price",
-    )
+    shown = ["name", "current_price"]
+    key = f"if(length(msg_key) > 0, string(msg_key), '{NO_KEY}') AS message_key"
+    return decode_ticks(messages, shown).selectExpr("partition_no", "msg_offset", key, *shown)
 
 
-def _is_wrongly_typed(measure: str) -> str:
-    token = f"_tokens.value.{STRING_MARK}{measure}"
-    if measure in DOUBLE_MEASURES:
+def _is_wrongly_typed(field: str) -> str:
+    token = f"_tokens.value.{STRING_MARK}{field}"
+    if field in DOUBLE_MEASURES:
         # A string, an array, an object, true or false.
         return f"left({token}, 1) IN ('{STRING_MARK}', '[', '{{', 't', 'f')"
-    return f"({token} IS NOT NULL AND try_cast({token} AS BIGINT) IS NULL)"
+    if field in MEASURES:
+        return f"({token} IS NOT NULL AND try_cast({token} AS BIGINT) IS NULL)"
+    return "false"

@@ -1,8 +1,9 @@
-"""Order-dependent computations over groups of any size.
+"""Window functions for groups of any size.
 
 A window partitioned by coin sends all of a coin's rows to one task, and numbering facts sends everything
-there. Here a window only ever runs inside one slice of the sort order. What a row must know about the other
-slices of its group is worked out from a row or two per slice.
+there. Here a large group is cut into slices of its sort order and a window only ever runs inside one slice.
+What a row must know about the other slices is worked out from a row or two per slice. If no group is large,
+each method is just the plain window.
 """
 
 from __future__ import annotations
@@ -14,81 +15,130 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.operators.slices import SLICE, with_slices
+from tickstar.operators.slices import IS_ON_BORDER, SLICE, cut_large_groups
 
-Span = Literal["before", "through", "after", "all"]
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_FRAMES = {
+    "before": _EARLIER_ROWS,
+    "after": _EARLIER_ROWS,
+    "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+}
+_WITHOUT_OWN_ROW = {"so_far": "before", "from_here": "after"}
 
 
 @dataclass(frozen=True)
-class Fold:
-    """An aggregate of the SQL expression ``value`` over part of a row's group.
+class Running:
+    """An aggregate of the SQL expression ``value`` over part of a row's group. Nulls are skipped.
 
-    The part is the rows ``before`` it, those ``through`` itself, those ``after`` it, or ``all`` of them.
-    Nulls are skipped. A sum over nothing is 0; a minimum or maximum over nothing is null.
+    The part is the rows ``before`` it, those ``after`` it, or ``all`` of them. ``so_far`` and ``from_here``
+    also take in the row itself and, as in a SQL window, the rows that tie with it.
     """
 
-    function: Literal["sum", "min", "max"]
+    function: Literal["count", "sum", "min", "max"]
     value: str
-    span: Span
+    span: Literal["before", "so_far", "from_here", "after", "all"] = "so_far"
+
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
+        """The aggregate as a window. Its frame only ever grows, since Spark recomputes a shrinking one per row."""
+        if self.span in ("from_here", "after"):
+            order = [f"{column} DESC" for column in order]
+        return f"{self.function}({self.value}) {_window(partition, order, _FRAMES.get(self.span, ''))}"
+
+    def of_other_slices(self, totals: str) -> Running:
+        """The aggregate that takes the share of whole slices from a column of their ``totals``."""
+        function = "sum" if self.function == "count" else self.function
+        return Running(function, totals, _WITHOUT_OWN_ROW.get(self.span, self.span))
+
+    def merge(self, one: str, other: str) -> str:
+        """Two partial results as one."""
+        if self.function in ("count", "sum"):
+            return f"coalesce({one} + {other}, {one}, {other})"
+        return f"{'least' if self.function == 'min' else 'greatest'}({one}, {other})"
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows grouped by ``keys``, ascending by ``order`` with nulls first, each tagged with its slice.
+    """Rows grouped by ``keys`` and ascending by ``order``, nulls first.
 
-    The order must be free of ties within a group, or be made so with ``collapse``.
+    Rows may tie in the order only for ``running`` aggregates that include the row itself. Tied rows are then
+    spread over tasks by their other columns, so one of those should be an id.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slice_count: int
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Ordered:
-        """Slice ``rows``. They are read more than once, so costly input should be cached or materialised."""
-        sliced, slice_count = with_slices(rows, [*keys, *order], row_count)
-        return cls(sliced, keys, order, slice_count)
+    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Ordered:
+        """Cut the large groups of ``rows``. These are read more than once, so costly input should be stored first."""
+        return cls(cut_large_groups(rows, keys, order, row_count), keys, order)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any group has been cut into slices."""
+        return SLICE in self.rows.columns
+
+    @property
+    def piece(self) -> list[str]:
+        """The columns that identify a small group or one slice of a large one."""
+        return [*self.keys, SLICE] if self.is_cut else list(self.keys)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rows came with."""
+        return [name for name in self.rows.columns if name != SLICE]
 
     def with_rows(self, rows: DataFrame) -> Ordered:
-        """The same slices over rows derived from these, such as a filtered ``scan``."""
+        """The same slices over rows derived from these, such as a filtered result of ``running``."""
         return replace(self, rows=rows)
 
-    def collapse(self, **aggregates: str) -> Ordered:
-        """Merge rows that tie in the order, so that a much repeated value is combined before the shuffle."""
-        columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-        return self.with_rows(self.rows.groupBy(*self._piece, *self.order).agg(*columns))
-
-    def scan(self, **folds: Fold) -> DataFrame:
-        """Add one column per fold."""
-        inside = [f"{_windowed(fold, self._piece, self.order)} AS _inside_{name}" for name, fold in folds.items()]
-        rows = self.rows.selectExpr("*", *inside)
-        outside = dict.fromkeys(folds, "NULL")
-        if self.slice_count > 1:
-            same_piece = " AND ".join(f"{column} <=> _of_{column}" for column in self._piece)
-            rows = rows.join(F.broadcast(self._other_slices(folds)), F.expr(same_piece), "left")
-            outside = {name: f"_outside_{name}" for name in folds}
-        results = [f"{_merged(fold, f'_inside_{name}', outside[name])} AS {name}" for name, fold in folds.items()]
-        return rows.selectExpr(*self.rows.columns, *results)
+    def reordered(self, rows: DataFrame, order: Sequence[str]) -> Ordered:
+        """Another order for rows whose groups are no larger than these. Groups known to be small stay whole."""
+        return Ordered.by(rows.drop(SLICE), self.keys, order) if self.is_cut else Ordered(rows, self.keys, order)
+
+    def running(self, **aggregates: Running) -> DataFrame:
+        """Add one column per aggregate."""
+        if not self.is_cut:
+            windows = [f"{aggregate.over(self.keys, self.order)} AS {name}" for name, aggregate in aggregates.items()]
+            return self.rows.selectExpr("*", *windows)
+
+        # The rows on a border all tie, so their slice's totals say everything and they may go to any task.
+        salted = [*self.piece, f"if({IS_ON_BORDER}, hash({', '.join(self.columns)}), 0)"]
+        inside, merged = [], []
+        for name, aggregate in aggregates.items():
+            is_in_totals = f"{SLICE} IS NOT NULL" if aggregate.span == "all" else IS_ON_BORDER
+            inside.append(f"if({is_in_totals}, NULL, {aggregate.over(salted, self.order)}) AS _inside_{name}")
+            merged.append(f"{aggregate.merge(f'_inside_{name}', f'_carried_{name}')} AS {name}")
+        same_piece = " AND ".join(f"{column} <=> _of_{column}" for column in self.piece)
+        return (
+            self.rows.selectExpr("*", *inside)
+            .join(F.broadcast(self._carried_into_slices(aggregates)), F.expr(same_piece), "left")
+            .selectExpr(*self.rows.columns, *merged)
+        )
 
     def numbered(self, name: str, first: int = 1) -> DataFrame:
         """Number each group's rows ``first``, ``first + 1``, ... as 64-bit integers."""
-        counted = self.scan(**{name: Fold("sum", "1L", "before")})
-        return counted.selectExpr(*self._own_columns, f"{name} + {first}L AS {name}")
+        counted = self.running(**{name: Running("count", "*")})
+        return counted.selectExpr(*self.columns, f"{name} + {first - 1}L AS {name}")
+
+    def with_edges(self) -> DataFrame:
+        """Mark the row that ``_opens`` each piece and the one that ``_closes`` it, and sort each task's pieces."""
+        in_piece = _window(self.piece, self.order)
+        edges = [f"lag(false, 1, true) {in_piece} AS _opens", f"lead(false, 1, true) {in_piece} AS _closes"]
+        return self.rows.selectExpr("*", *edges).sortWithinPartitions(*self.piece, *self.order)
 
     def steps(self, columns: Sequence[str], keep: str) -> DataFrame:
         """The rows that meet the SQL condition ``keep``, which compares a row with the one just before it.
 
-        That one is ``previous``, a struct of its order columns and ``columns``, null for a group's first row.
+        That one is ``previous``, a struct of its ``columns``, null for a group's first row.
         """
-        row, in_slice = _struct(*self.order, *columns), _window(self._piece, self.order)
-        paired = self.rows.selectExpr("*", f"lag({row}) {in_slice} AS previous", f"lead(true) {in_slice} AS _has_next")
-        if self.slice_count > 1:
+        row, in_piece = _struct(columns), _window(self.piece, self.order)
+        paired = self.rows.selectExpr("*", f"lag({row}) {in_piece} AS previous", f"lead(true) {in_piece} AS _has_next")
+        if self.is_cut:
             is_at_edge = "previous IS NULL OR _has_next IS NULL"
-            in_lane = _window([*self.keys, _lane(is_at_edge)], self.order)
-            candidates = paired.where(f"{is_at_edge} OR ({keep})")
-            paired = candidates.withColumn("previous", F.expr(f"coalesce(previous, lag({row}) {in_lane})"))
-        return paired.where(keep).selectExpr(*self._own_columns, "previous")
+            across_slices = f"coalesce(previous, lag({row}) {_window([*self.keys, _lane(is_at_edge)], self.order)})"
+            paired = paired.where(f"{is_at_edge} OR ({keep})").withColumn("previous", F.expr(across_slices))
+        return paired.where(keep).selectExpr(*self.columns, "previous")
 
     def runs(self, values: Sequence[str], keep: str = "true") -> DataFrame:
         """The longest sequences of a group's consecutive rows that agree in ``values``.
@@ -96,76 +146,57 @@ class Ordered:
         A run has the keys, the values, ``first_row`` and ``last_row`` (structs of the order columns) and
         ``row_count``. ``keep`` is a SQL condition on those columns that a run must meet to be returned.
         """
-        value, in_lane = _struct(*values), _window([*self.keys, "_lane"], ["first_row"])
-        return (
-            self._runs_inside_slices(values)
-            .where(f"_lane IS NULL OR ({keep})")
-            .selectExpr("*", f"_opens_slice AND {value} <=> lag({value}) {in_lane} AS _continues")
-            .selectExpr("*", f"count_if(NOT _continues) {in_lane} AS _run")
-            .groupBy(*self.keys, "_lane", "_run", *values)
-            .agg(
-                F.expr("min(first_row) AS first_row"),
-                F.expr("max(last_row) AS last_row"),
-                F.expr("sum(row_count) AS row_count"),
+        runs = self._runs_inside_pieces(values)
+        if self.is_cut:
+            value, in_lane = _struct(values), _window([*self.keys, "_lane"], ["first_row"])
+            extent = ["min(first_row) AS first_row", "max(last_row) AS last_row", "sum(row_count) AS row_count"]
+            runs = (
+                runs.where(f"_opens OR _closes OR ({keep})")
+                .selectExpr("*", f"{_lane('_opens OR _closes')} AS _lane")
+                .selectExpr("*", f"_opens AND {value} <=> lag({value}) {in_lane} AS _continues")
+                .selectExpr("*", f"count_if(NOT _continues) {in_lane} AS _run_no")
+                .groupBy(*self.keys, "_lane", "_run_no", *values)
+                .agg(*map(F.expr, extent))
             )
-            .where(keep)
-            .drop("_lane", "_run")
-        )
+        return runs.where(keep).selectExpr(*self.keys, *values, "first_row", "last_row", "row_count")
 
-    @property
-    def _piece(self) -> list[str]:
-        """What identifies the part of one group that lies in one slice."""
-        return [*self.keys, SLICE]
-
-    @property
-    def _own_columns(self) -> list[str]:
-        return [name for name in self.rows.columns if name != SLICE]
-
-    def _runs_inside_slices(self, values: Sequence[str]) -> DataFrame:
-        value, position, in_slice = _struct(*values), _struct(*self.order), _window(self._piece, self.order)
-        run_borders = self.rows.selectExpr(
+    def _runs_inside_pieces(self, values: Sequence[str]) -> DataFrame:
+        value, position, in_piece = _struct(values), _struct(self.order), _window(self.piece, self.order)
+        ends_of_runs = self.rows.selectExpr(
             "*",
-            f"row_number() {in_slice} AS _no",
-            f"NOT {value} <=> lag({value}) {in_slice} AS _starts",
-            f"NOT {value} <=> lead({value}) {in_slice} AS _ends",
-            f"lead(true) {in_slice} AS _has_next",
-        ).where("_starts OR _ends")
-        here = f"struct(_no, {position} AS row)"
-        ends = run_borders.selectExpr("*", f"if(_starts, {here}, lag({here}) {in_slice}) AS _start").where("_ends")
-        return ends.selectExpr(
-            *self.keys,
-            *values,
-            "_start.row AS first_row",
-            f"{position} AS last_row",
-            "_no - _start._no + 1L AS row_count",
-            "_start._no = 1 AS _opens_slice",
-            f"{_lane('_start._no = 1 OR _has_next IS NULL')} AS _lane",
-        )
-
-    def _other_slices(self, folds: Mapping[str, Fold]) -> DataFrame:
-        """For each slice of a group that has several, the folds over its other slices.
-
-        Only a slice's first and last group can reach beyond it. That makes at most two rows per slice, and
-        the number of slices is capped, so the result can be broadcast at any scale.
-        """
-        totals = [F.expr(f"{fold.function}({fold.value}) AS _total_{name}") for name, fold in folds.items()]
-        over_totals = {
-            name: Fold(fold.function, f"_total_{name}", "before" if fold.span == "through" else fold.span)
-            for name, fold in folds.items()
-        }
+            f"row_number() {in_piece} AS _no",
+            f"NOT {value} <=> lag({value}) {in_piece} AS _starts",
+            f"lead({value}) {in_piece} AS _next",
+        ).where(f"_starts OR NOT {value} <=> _next")
+        here = f"struct(_no, {position} AS position)"
         return (
-            self.rows.groupBy(*self._piece)
-            .agg(*totals)
+            ends_of_runs.selectExpr("*", f"if(_starts, {here}, lag({here}) {in_piece}) AS _start")
+            .where(f"NOT {value} <=> _next")
             .selectExpr(
-                *(f"{column} AS _of_{column}" for column in self._piece),
-                *(f"{_windowed(fold, self.keys, [SLICE])} AS _outside_{name}" for name, fold in over_totals.items()),
-                f"count(*) {_window(self.keys)} AS _slices_of_group",
+                *self.piece,
+                *values,
+                "_start.position AS first_row",
+                f"{position} AS last_row",
+                "_no - _start._no + 1L AS row_count",
+                "_start._no = 1 AS _opens",
+                "_next IS NULL AS _closes",
             )
-            .where("_slices_of_group > 1")
         )
 
+    def _carried_into_slices(self, aggregates: Mapping[str, Running]) -> DataFrame:
+        """What each slice inherits from the rest of its group. Slices are capped in number, so this is small."""
+        totals, carried = [], []
+        for name, aggregate in aggregates.items():
+            totals.append(F.expr(f"{aggregate.function}({aggregate.value}) AS _total_{name}"))
+            inherited = aggregate.of_other_slices(f"_total_{name}").over(self.keys, [SLICE])
+            if aggregate.span in _WITHOUT_OWN_ROW:
+                inherited = aggregate.merge(inherited, f"if({IS_ON_BORDER}, _total_{name}, NULL)")
+            carried.append(f"{inherited} AS _carried_{name}")
+        slices = self.rows.where(f"{SLICE} IS NOT NULL").groupBy(SLICE, *self.keys).agg(*totals)
+        return slices.selectExpr(*(f"{column} AS _of_{column}" for column in self.piece), *carried)
 
-def _struct(*columns: str) -> str:
+
+def _struct(columns: Sequence[str]) -> str:
     return f"struct({', '.join(columns)})"
 
 
@@ -174,23 +205,6 @@ def _lane(is_at_edge: str) -> str:
     return f"if({is_at_edge}, NULL, {SLICE})"
 
 
-def _window(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+def _window(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    order_by = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partition_by} {order_by} {frame})"
-
-
-def _windowed(fold: Fold, partition: Sequence[str], order: Sequence[str]) -> str:
-    """A fold as a window aggregate. Frames only ever grow, since Spark recomputes a shrinking one for each row."""
-    if fold.span == "after":
-        order = [f"{column} DESC" for column in order]
-    end = {"through": "CURRENT ROW", "all": "UNBOUNDED FOLLOWING"}.get(fold.span, "1 PRECEDING")
-    return f"{fold.function}({fold.value}) {_window(partition, order, f'ROWS BETWEEN UNBOUNDED PRECEDING AND {end}')}"
-
-
-def _merged(fold: Fold, inside: str, outside: str) -> str:
-    if fold.span == "all":
-        inside, outside = f"coalesce({outside}, {inside})", "NULL"
-    if fold.function == "sum":
-        return f"coalesce({inside}, 0) + coalesce({outside}, 0)"
-    return f"{'least' if fold.function == 'min' else 'greatest'}({inside}, {outside})"
+    return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"

@@ -1,35 +1,44 @@
-"""Exact percentiles of groups of any size. Spark's ``percentile`` holds a whole group's values in memory."""
+"""Exact percentiles of groups of any size. Spark's ``percentile`` holds a whole group's values in memory.
 
-from __future__ import annotations
+``ranked`` tells each row where it stands in its group. A percentile is then an ordinary ``min``, which can
+share one ``groupBy`` with any other aggregate.
+"""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.operators.ordered import Fold, Ordered
+from tickstar.operators.ordered import Ordered, Running
+from tickstar.sources.scratch import materialize_lookup
+
+
+def ranked(values: Ordered) -> DataFrame:
+    """Prepare rows that are ordered by one column for ``percentile`` and ``median``. Null values take no part."""
+    (value,) = values.order
+    return values.running(_rank=Running("count", value), value_count=Running("count", value, "all"))
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Over ``ranked`` rows, the smallest value that at least ``percent`` percent of the values do not exceed."""
+    return F.expr(_at_rank(value, f"(value_count * {percent} + 99) DIV 100"))
 
 
-def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group with values, the smallest value that at least the given percent of them do not exceed."""
-    ranks = {name: f"(value_count * {percent} + 99) DIV 100" for name, percent in percents.items()}
-    return _values_at_ranks(rows, keys, value, ranks).drop("value_count")
+def median(value: str, window: str = "") -> Column:
+    """Over ``ranked`` rows, the middle value or the mean of the middle two."""
+    below, above = _at_rank(value, "(value_count + 1) DIV 2"), _at_rank(value, "value_count DIV 2 + 1")
+    return F.expr(f"{below} {window} / 2 + {above} {window} / 2")
 
 
-def median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group with values: ``value_count``, ``lowest``, ``highest`` and the mean of the middle one or two."""
-    ranks = {"lowest": "1", "below": "(value_count + 1) DIV 2", "above": "value_count DIV 2 + 1", "highest": "value_count"}
-    ranked = _values_at_ranks(rows, keys, value, ranks)
-    return ranked.selectExpr(*keys, "value_count", "lowest", "highest", f"below / 2 + above / 2 AS {name}")
+def with_median(values: Ordered, name: str) -> DataFrame:
+    """Give every row its group's median and ``value_count``. The keys must not be null."""
+    (value,) = values.order
+    if not values.is_cut:
+        whole_group = f"OVER (PARTITION BY {', '.join(values.keys)})"
+        return ranked(values).withColumn(name, median(value, whole_group)).drop("_rank")
+    medians = ranked(values).groupBy(*values.keys, "value_count").agg(median(value).alias(name))
+    return values.rows.selectExpr(*values.columns).join(materialize_lookup(medians), list(values.keys))
 
 
-def _values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
-    """The non-null values at ranks counted from 1, each rank a SQL expression of ``value_count``."""
-    values = rows.selectExpr(*keys, f"{value} AS _value").where("_value IS NOT NULL")
-    counted = (
-        Ordered.split(values, keys, ["_value"])
-        .collapse(_copies="count(*)")
-        .scan(_reached=Fold("sum", "_copies", "through"), value_count=Fold("sum", "_copies", "all"))
-    )
-    picks = [F.expr(f"min(_value) FILTER (WHERE _reached >= {rank}) AS {name}") for name, rank in ranks.items()]
-    return counted.groupBy(*keys, "value_count").agg(*picks)
+def _at_rank(value: str, rank: str) -> str:
+    return f"min(if(_rank >= {rank}, {value}, NULL))"

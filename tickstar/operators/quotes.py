@@ -1,16 +1,16 @@
-"""From landed answers of the quote service to flat ticks."""
+"""From landed answers of the quote service to flat ticks. Everything but paging also works on streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, MapType
 
+from tickstar.functions.barriers import once
 from tickstar.functions.clock import iso_stamp
-from tickstar.functions.numbers import any_non_finite
-from tickstar.functions.strict_json import once, parse_json
+from tickstar.functions.strict_json import parse_json
 from tickstar.operators.messages import encode_ticks
-from tickstar.schemas import DOUBLE, LONG, MEASURES, STRING, TICK_FIELDS, record
+from tickstar.schemas import DOUBLE, LONG, STRING, TICK_FIELDS, record
 
 # The service's name for each tick field.
 QUOTE_FIELDS = {
@@ -30,61 +30,51 @@ PAGE_SIZE = 100
 FETCH_ORDER = ("msg_time", "response_id", "quote_no")
 
 # Caps and volumes may come with a fraction, and a double would lose the low digits of a 64-bit amount.
-_AMOUNT = DecimalType(38, 19)
-_QUOTE = record(
-    **{source: _AMOUNT if TICK_FIELDS[name] == LONG else TICK_FIELDS[name] for name, source in QUOTE_FIELDS.items()}
-)
-_QUOTED_MEASURE = rf'("(?:{"|".join(QUOTE_FIELDS[name] for name in MEASURES)})"\s*:\s*)"'
+_AMOUNTS = {source: DecimalType(38, 19) for name, source in QUOTE_FIELDS.items() if TICK_FIELDS[name] == LONG}
+_QUOTE = record(**{source: _AMOUNTS.get(source, TICK_FIELDS[name]) for name, source in QUOTE_FIELDS.items()})
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, in batch or as a stream, with its ``quotes`` or else an ``unusable_reason``.
+    """One row per response, however often it landed, with its ``quotes``; these are null unless it is usable.
 
     A response is usable if its status is 200 and its body is a JSON array of objects.
     """
-    # Spark would read "12" as a decimal and "NaN" as a double, so quoted measures move to a nameless field.
-    body = F.regexp_replace("body", _QUOTED_MEASURE, '$1null,"":"')
-    parsed = responses.dropDuplicates(["response_id"]).withColumn("_body", once(parse_json(body, ArrayType(_QUOTE))))
-    is_array_of_objects = F.expr("_body.is_whole AND forall(_body.value, quote -> quote IS NOT NULL)")
-    untyped = parse_json(F.col("body"), ArrayType(MapType(STRING, STRING)))
-    has_sound_syntax = F.isnull("_body.flaw") | untyped["flaw"].isNull()
-    reason = (
-        F.when(F.isnull("http_status"), "no_answer")
-        .when(F.expr("http_status != 200"), "http_error")
-        .when(is_array_of_objects & has_sound_syntax, None)
-        .otherwise("bad_body")
-    )
-    return parsed.withColumn("unusable_reason", reason).selectExpr(
-        *responses.columns, "unusable_reason", "if(unusable_reason IS NULL, _body.value, NULL) AS quotes"
+    # A flaw is either a wrongly typed measure or bad syntax. Only the latter also fails a parse without types.
+    has_sound_syntax = F.isnull("_body.flaw") | parse_json(F.col("body"), ArrayType(MapType(STRING, STRING))).flaw.isNull()
+    is_answer = F.expr("http_status = 200 AND _body.is_whole AND forall(_body.value, quote -> quote IS NOT NULL)")
+    return (
+        responses.dropDuplicates(["response_id"])
+        .withColumn("_body", parse_json(_without_quoted_amounts(F.col("body")), ArrayType(_QUOTE)))
+        .withColumn("quotes", once(F.when(is_answer & has_sound_syntax, F.col("_body.value"))))
+        .drop("_body")
     )
 
 
 def normalize_quotes(parsed: DataFrame) -> DataFrame:
     """One row per quote: its response, ``quote_no`` and the ten tick fields, stamped with the fetch time.
 
-    An unusable response gives one row too, with its reason and body and no tick, so that a single pass
-    can write both the ticks and what was set aside.
+    An unusable response gives one row too, with an ``unusable_reason`` and its body but no tick, so that a
+    single pass can write both the ticks and what was set aside.
     """
-    quotes = parsed.where("quotes IS NULL OR size(quotes) > 0").select(
-        "response_id",
-        "fetched_at",
-        "http_status",
-        "unusable_reason",
-        F.expr("if(quotes IS NULL, body, NULL) AS body"),
-        iso_stamp("fetched_at").alias("recorded_at"),
-        "quotes",
-    )
+    reason = "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'http_error' ELSE 'bad_body' END"
     return (
-        quotes.selectExpr("*", "posexplode_outer(quotes) AS (_place, _quote)")
-        .withColumns({"quote_no": F.expr("_place + 1"), **{name: _tick_field(name) for name in QUOTE_FIELDS}})
-        .drop("quotes", "_place", "_quote")
+        parsed.where("quotes IS NULL OR size(quotes) > 0")
+        .withColumns({"body": F.expr("if(quotes IS NULL, body, NULL)"), "recorded_at": iso_stamp("fetched_at")})
+        .selectExpr("*", "posexplode_outer(quotes) AS (place, quote)")
+        .selectExpr(
+            *("response_id", "fetched_at", "http_status", "body"),
+            f"if(place IS NULL, {reason}, NULL) AS unusable_reason",
+            "place + 1 AS quote_no",
+            *(f"{_tick_field(name)} AS {name}" for name in QUOTE_FIELDS),
+            "recorded_at",
+        )
     )
 
 
 def quote_ticks(responses: DataFrame) -> DataFrame:
     """The ticks of all usable responses, identified by ``response_id`` and ``quote_no``."""
     rows = normalize_quotes(parse_responses(responses))
-    return rows.where("quote_no IS NOT NULL").select("response_id", "quote_no", *TICK_FIELDS)
+    return rows.where("quote_no IS NOT NULL").selectExpr("response_id", "quote_no", *TICK_FIELDS)
 
 
 def quote_messages(ticks: DataFrame) -> DataFrame:
@@ -94,17 +84,22 @@ def quote_messages(ticks: DataFrame) -> DataFrame:
 
 def market_cap_page(ticks: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page of each response's ticks, ranked by falling market cap, then by coin, then by place."""
-    by_cap = Window.partitionBy("response_id").orderBy(
-        F.desc_nulls_last("market_cap"), F.asc_nulls_last("coin_id"), "quote_no"
-    )
-    ranked = ticks.withColumn("cap_rank", F.row_number().over(by_cap))
+    by_cap = "PARTITION BY response_id ORDER BY market_cap DESC NULLS LAST, coin_id NULLS LAST, quote_no"
+    ranked = ticks.selectExpr("*", f"row_number() OVER ({by_cap}) AS cap_rank")
     return ranked.where(F.col("cap_rank").between((page - 1) * page_size + 1, page * page_size))
 
 
-def _tick_field(name: str) -> Column:
-    source = f"_quote.{QUOTE_FIELDS[name]}"
+def _without_quoted_amounts(body: Column) -> Column:
+    """Spark would read the text ``"12"`` as a decimal, so such a value is moved to a nameless field."""
+    for amount in _AMOUNTS:
+        body = F.regexp_replace(body, rf'"{amount}"\s*:\s*"', f'"{amount}":null,"":"')
+    return body
+
+
+def _tick_field(name: str) -> str:
+    source = f"quote.{QUOTE_FIELDS[name]}"
     if TICK_FIELDS[name] == LONG:
-        return F.expr(f"try_cast({source} AS BIGINT)")
+        return f"try_cast({source} AS BIGINT)"
     if TICK_FIELDS[name] == DOUBLE:
-        return F.when(~any_non_finite(source), F.col(source))
-    return F.col(source)
+        return f"if(abs({source}) < double('inf'), {source}, NULL)"
+    return source

@@ -10,10 +10,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.functions.barriers import once
 from tickstar.functions.clock import event_time, utc_now, wall_clock
 from tickstar.functions.numbers import any_non_finite
 from tickstar.operators.messages import decode_ticks
-from tickstar.schemas import DOUBLE_MEASURES
+from tickstar.schemas import DOUBLE_MEASURES, MEASURES
 
 # Widths of the coin dimension's text columns, in code points.
 TEXT_LIMITS = {"coin_id": 50, "symbol": 10, "name": 100}
@@ -39,15 +40,16 @@ def screen_batches(batches: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def screen_messages(messages: DataFrame, clock: Clock = "event", zone: str = "UTC") -> DataFrame:
-    """Decode and screen messages, filing each under the tick's own time or under the time of the load."""
-    filed = decode_ticks(messages).withColumn("filed_at", wall_clock(_CLOCKS[clock](), zone))
-    reason = F.when(F.expr("is_damaged AND coin_id IS NULL"), "malformed_json").otherwise(_first_fault())
-    return filed.withColumn("reject_reason", reason).drop("is_malformed", "is_damaged")
-
+    """Decode and screen messages, filing each under the tick's own time or under the time of the load.
 
-def without_accepted_payloads(screened: DataFrame) -> DataFrame:
-    """Keep the raw value of rejected messages only; an accepted one lives on as its tick."""
-    return screened.withColumn("msg_value", F.expr("if(reject_reason IS NULL, NULL, msg_value)"))
+    Only a rejected message keeps its raw key and value; an accepted one lives on as its tick.
+    """
+    filed = decode_ticks(messages).withColumn("filed_at", once(wall_clock(_CLOCKS[clock](), zone)))
+    reason = F.when(F.expr("is_damaged AND coin_id IS NULL"), "malformed_json").otherwise(_first_fault())
+    return filed.withColumn("reject_reason", reason).selectExpr(
+        *("partition_no", "msg_offset", "msg_time", *TEXT_LIMITS, *MEASURES, "filed_at", "reject_reason"),
+        *(f"if(reject_reason IS NULL, NULL, {raw}) AS {raw}" for raw in ("msg_key", "msg_value")),
+    )
 
 
 def accepted(screened: DataFrame) -> DataFrame:

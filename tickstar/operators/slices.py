@@ -1,62 +1,89 @@
-"""Cut a sort order into slices of about equal size, wherever the rows happen to crowd.
+"""Cut the large groups of a table into slices of their sort order, wherever the rows happen to crowd.
 
 A row's slice is a pure function of its values. That sets it apart from ``repartitionByRange``, which draws
 new borders at every evaluation: branches of a plan, and tasks rerun after an executor loss, always agree.
-The borders only balance the work. Whatever they are, a later row never gets an earlier slice.
+The borders come from a sample, but they only balance the work. No result depends on them.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tickstar.functions.barriers import once
+
 SLICE = "_slice"
-MIN_SLICE_ROWS_SETTING = "spark.tickstar.minSliceRows"
+IS_ON_BORDER = f"{SLICE} % 2 = 1"
+SMALL_GROUP_SETTING = "spark.tickstar.smallGroupRows"
 
-_MIN_SLICE_ROWS = 2048
-_SLICES_PER_PARTITION = 8
-_MAX_SLICES = 65536
-_DRAWS_PER_SLICE = 16
+_SMALL_GROUP_ROWS = 32768
+_DRAWS_PER_SLICE = 8
+_DRAWS_PER_SMALL_GROUP = 32
+_DRAWS_PER_PARTITION = 128
+_MAX_DRAWS = 131072
 _BORDER_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def with_slices(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``SLICE``, which rises with ``columns``, and tell the number of slices.
+def cut_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """Add ``SLICE`` if any group of ``keys`` is large; otherwise return ``rows`` as they are.
+
+    A group is large if it would fill half of a shuffle partition and has more rows than the setting allows.
+    Its slice numbers rise with ``order``. Rows that equal a border have a slice to themselves
+    (``IS_ON_BORDER``), so a much repeated value cannot swell any other. Small groups get a null slice.
 
-    This samples those columns right away, unless ``row_count``, an upper bound, shows that one slice will do.
+    The sample is drawn right away, unless ``row_count``, an upper bound, shows that it is not needed.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    draws_per_slice = min(_DRAWS_PER_SLICE, min_rows)
-    is_small = row_count is not None and row_count < 2 * min_rows
-    draws = [] if is_small else _sorted_sample(rows, columns, draws_per_slice / min_rows)
-    depth = max(len(draws) // draws_per_slice, 1).bit_length() - 1
+    settings = rows.sparkSession.conf
+    small_group = int(settings.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
+    if row_count is not None and row_count <= small_group:
+        return rows
 
-    # A binary search with one projection per step. Unlike a loop in a lambda, it stays in generated code.
-    border_type = ArrayType(StructType([rows.schema[name] for name in columns]))
-    sliced = rows.withColumn(SLICE, F.lit(0))
-    for level in range(depth):
-        parts = 2 ** (level + 1)
-        middles = ",".join(draws[len(draws) * odd // parts] for odd in range(1, parts, 2))
-        border = F.get(F.from_json(F.lit(f"[{middles}]"), border_type, _BORDER_FORMAT), SLICE)
-        halved = F.expr(f"2 * {SLICE} + if(struct({', '.join(columns)}) >= _border, 1, 0)")
-        sliced = sliced.withColumn("_border", border).withColumn(SLICE, halved)
-    return sliced.drop("_border"), 2**depth
-
-
-def _sorted_sample(rows: DataFrame, columns: Sequence[str], fraction: float) -> list[str]:
-    """Sampled values in ascending order, as JSON. However many rows there are, each slice gets few draws."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-    by_lot = f"OVER (PARTITION BY pmod(xxhash64(draw), {max_slices}) ORDER BY xxhash64(draw))"
-    draws = (
-        rows.sample(fraction, seed=0)
-        .selectExpr(f"struct({', '.join(columns)}) AS draw")
-        .selectExpr("draw", f"row_number() {by_lot} AS turn")
-        .where(f"turn <= {_DRAWS_PER_SLICE}")
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(_DRAWS_PER_SMALL_GROUP / small_group, 1.0)
+    group_hash = f"xxhash64({', '.join(keys) or 0})"
+    draws = _sorted_sample(rows, group_hash, [*keys, *order], fraction, _DRAWS_PER_PARTITION * partitions)
+    enough = max(fraction * small_group, len(draws) / partitions / 2)
+    large = {group for group, count in Counter(draw.group for draw in draws).items() if count > enough}
+    if not large:
+        return rows
+
+    borders = [draw.position for draw in draws if draw.group in large][::_DRAWS_PER_SLICE]
+    is_large = f"{group_hash} IN ({', '.join(f'{group}L' for group in sorted(large))})"
+    return _search(rows.withColumn(SLICE, F.expr(f"if({is_large}, 0, NULL)")), [*keys, *order], borders)
+
+
+def _sorted_sample(rows: DataFrame, group: str, columns: Sequence[str], fraction: float, size: int) -> list[Row]:
+    """At most ``size`` random rows in ascending order, each as its ``group`` and its ``position`` in JSON."""
+    size = min(size, _MAX_DRAWS)
+    draw = f"struct(struct({', '.join(columns)}) AS position, {group} AS group) AS draw"
+    return (
+        rows.sample(fraction, seed=1)
+        .selectExpr(draw, f"rand(20000003) * {size} AS ticket")
+        .groupBy(F.floor("ticket"))
+        .agg(F.expr("min_by(draw, ticket) AS draw"))
         .orderBy("draw")
-        .limit(_DRAWS_PER_SLICE * max_slices)
+        .limit(size)
+        .select("draw.group", F.to_json("draw.position", _BORDER_FORMAT).alias("position"))
+        .collect()
     )
-    return [text for (text,) in draws.select(F.to_json("draw", _BORDER_FORMAT)).collect()]
+
+
+def _search(rows: DataFrame, columns: Sequence[str], borders: Sequence[str]) -> DataFrame:
+    """A binary search with one projection per step. Unlike a loop in a lambda, it stays in generated code."""
+    border_type = ArrayType(StructType([rows.schema[name] for name in columns]))
+    strides = [2**level for level in reversed(range(len(borders).bit_length()))]
+    steps = [(">", borders[stride - 1 :: 2 * stride]) for stride in strides] + [(">=", borders)]
+
+    rows = rows.selectExpr("*", f"struct({', '.join(columns)}) AS _position")
+    for comparison, candidates in steps:
+        literal = F.from_json(F.lit(f"[{','.join(candidates)}]"), border_type, _BORDER_FORMAT)
+        halved = F.expr(f"2 * {SLICE} + if(_position {comparison} get(_borders, {SLICE}), 1, 0)")
+        rows = rows.withColumn("_borders", literal).withColumn(SLICE, halved)
+    # A filter pushed into these steps would double in size at each of them.
+    return rows.drop("_position", "_borders").withColumn(SLICE, once(F.col(SLICE)))

@@ -1,8 +1,4 @@
-"""Facts joined to their dimensions: the inputs of every report.
-
-No join here carries a broadcast hint. Spark broadcasts a dimension when its measured size allows it and
-shuffles otherwise, splitting a hot key adaptively.
-"""
+"""Facts joined to their dimensions: the inputs of every report."""
 
 from __future__ import annotations
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.analytics import dashboard, profiles
 from tickstar.functions.clock import MINUTE
-from tickstar.session import materialize, run_together, work_folder
+from tickstar.session import run_together
 from tickstar.sources import files
+from tickstar.sources.scratch import materialize, work_folder
 from tickstar.sources.tables import read_coin_facts, read_star, read_table, table_path
 
 

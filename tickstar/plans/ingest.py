@@ -9,8 +9,8 @@ from tickstar.analytics import ingest_health
 from tickstar.operators import quotes
 from tickstar.operators.watchlists import DEFAULT_WATCHLIST, keep_watched
 from tickstar.schemas import INT, LONG, STRING, TICK_FIELDS, TIMESTAMP, record
-from tickstar.session import work_folder
 from tickstar.sources import files
+from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import read_table
 
 FETCHED_TICKS = record(response_id=LONG, quote_no=INT, fetched_at=TIMESTAMP, **TICK_FIELDS)

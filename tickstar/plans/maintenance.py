@@ -2,51 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.analytics import warehouse_health
 from tickstar.operators import screening
 from tickstar.operators.facts import merge_copies
-from tickstar.schemas import FACT_TABLE
-from tickstar.session import cached, materialize, run_together, work_folder
+from tickstar.schemas import FACT_TABLE, STAR_TABLES
+from tickstar.session import run_together
 from tickstar.sources import files
 from tickstar.sources.archive import read_archive, write_archive
 from tickstar.sources.loader import Loader
-from tickstar.sources.tables import read_dimensions, read_table, table_path
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import read_dimension, read_table, table_path, topic_in
 from tickstar.sources.warehouse import ParquetWarehouse
 
 
-def restate_from_archive(spark: SparkSession, archive_dir: str, warehouse_dir: str) -> DataFrame:
+def import_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
+    """Copy five exported tables into the layout that loads and restatements write to. Existing tables are kept."""
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    run_together(spark, [partial(warehouse.copy_table, name, source_dir) for name in STAR_TABLES])
+
+
+def restate_from_archive(spark: SparkSession, archive_dir: str, warehouse_dir: str) -> list[str]:
     """Make the archive's ticks the only facts of the dates that they fall on, and return those dates."""
-    screened = screening.without_accepted_payloads(screening.screen_messages(read_archive(spark, archive_dir)))
-    with cached(screened) as ticks:
-        Loader.for_folder(spark, warehouse_dir, "restatement").restate(ticks, screening.MESSAGE_ORDER)
-        return materialize(screening.accepted(ticks).selectExpr("CAST(filed_at AS DATE) AS full_date").distinct())
+    screened = screening.screen_messages(read_archive(spark, archive_dir))
+    return Loader.for_folder(spark, warehouse_dir, "restatement").restate(screened, screening.MESSAGE_ORDER)
 
 
 def archive_restate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive the topic, restate a copy of the warehouse from that archive, and report the effect per date."""
-    warehouse = ParquetWarehouse(spark, work_folder(spark, work_dir))
-    archive_dir = f"{warehouse.path}/archive"
-    messages = read_table(spark, data_dir, "price_messages")
-    run_together(spark, [lambda: write_archive(messages, archive_dir), lambda: warehouse.copy_from(data_dir)])
-    dates = restate_from_archive(spark, archive_dir, warehouse.path)
-    before, after = read_table(spark, data_dir, FACT_TABLE), warehouse.read(FACT_TABLE)
-    return warehouse_health.restatement_report(before, after, warehouse.read("dim_coin"), dates)
+    work_dir = work_folder(spark, work_dir)
+    archive_dir = f"{work_dir}/archive"
+    archive = partial(write_archive, topic_in(spark, data_dir).read(), archive_dir)
+    run_together(spark, [partial(import_warehouse, spark, data_dir, work_dir), archive])
+    dates = restate_from_archive(spark, archive_dir, work_dir)
+    before, after = (read_table(spark, folder, FACT_TABLE) for folder in (data_dir, work_dir))
+    return warehouse_health.restatement_report(before, after, read_dimension(spark, work_dir, "dim_coin"), dates)
 
 
 def fact_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the facts without their copies to a new table, ``compacted_facts``, in few files per date key."""
+    # Rebalancing gathers a small date in one file and spreads a large one over many tasks.
     kept = merge_copies(read_table(spark, data_dir, FACT_TABLE)).hint("rebalance", "date_key")
     return files.write(kept, table_path(work_folder(spark, work_dir), "compacted_facts"), "date_key")
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the primary, unique and foreign keys that files cannot enforce."""
-    return warehouse_health.integrity_audit(read_table(spark, data_dir, FACT_TABLE), read_dimensions(spark, data_dir))
+    return warehouse_health.integrity_audit({name: read_table(spark, data_dir, name) for name in STAR_TABLES})
 
 
 def missed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the loader skipped, and those that are still waiting."""
-    tables = (read_table(spark, data_dir, name) for name in ("price_messages", FACT_TABLE, "dim_coin"))
-    return warehouse_health.missed_messages(*tables)
+    facts, coins = read_table(spark, data_dir, FACT_TABLE), read_dimension(spark, data_dir, "dim_coin")
+    return warehouse_health.missed_messages(topic_in(spark, data_dir).read(), facts, coins)

@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from tickstar.analytics import topic_health
 from tickstar.functions.clock import MICROSECOND, event_time, utc_now
 from tickstar.operators import messages, screening
-from tickstar.operators.ordered import Ordered
 from tickstar.schemas import BINARY, COMMITS, INT, LONG, STRING, TICK_FIELDS, TIMESTAMP, record
-from tickstar.session import work_folder
 from tickstar.sources import files
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.tables import read_table, table_path
-from tickstar.sources.topic import FileTopic, Topic, collect_positions, end_positions
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import read_table, topic_in
+from tickstar.sources.topic import Topic, collect_positions, end_positions
 
 LOCATED_TICKS = record(partition_no=INT, msg_offset=LONG, msg_time=TIMESTAMP, **TICK_FIELDS)
 REJECTS = record(partition_no=INT, msg_offset=LONG, reject_reason=STRING, coin_id=STRING, msg_value=BINARY)
 
 
 def publish_in_time_order(batches: DataFrame, topic: Topic, batch_no: int = 0) -> None:
-    """Publish stored ticks so that each coin's offsets rise with event time; ticks without one go last."""
+    """Publish stored ticks coin by coin, each coin's in order of event time; ticks without one go last."""
     sendable = messages.encode_ticks(batches).withColumn("event_time", event_time())
     rows = sendable.selectExpr(
         "msg_key", "msg_value", "loaded_at AS msg_time", "event_time IS NULL AS is_untimed", "event_time", "tick_seq"
     )
-    topic.publish(rows, ["is_untimed", "event_time", "tick_seq"], batch_no)
+    topic.publish(rows, ["msg_key", "is_untimed", "event_time", "tick_seq"], batch_no)
 
 
 def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFrame:
@@ -34,8 +33,8 @@ def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFra
 
     Returns this run's ticks. The next run on the same ``path`` starts from those positions.
     """
-    spark = commits.sparkSession
-    ticks, own_commits = BatchLog(spark, f"{path}/ticks", LOCATED_TICKS), BatchLog(spark, f"{path}/commits", COMMITS)
+    ticks = BatchLog(commits.sparkSession, f"{path}/ticks", LOCATED_TICKS)
+    own_commits = BatchLog(commits.sparkSession, f"{path}/commits", COMMITS)
     known = commits.unionByName(own_commits.read()).where(F.col("group_name") == group)
     run_no = own_commits.next_batch
     unread = topic.read(collect_positions(topic_health.latest_commits(known)))
@@ -44,31 +43,36 @@ def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFra
     delivered = ticks.read([run_no])
     # Later than every known commit, even one from a machine whose clock runs ahead.
     committed_at = F.greatest(utc_now(), known.agg(F.max("committed_at")).scalar() + MICROSECOND)
-    own_commits.append(end_positions(delivered).withColumns({"group_name": F.lit(group), "committed_at": committed_at}), run_no)
+    stamp = {"group_name": F.lit(group), "committed_at": committed_at}
+    own_commits.append(end_positions(delivered).withColumns(stamp), run_no)
     return delivered
 
 
 def keyed_order(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the parsed ticks as keyed messages, and list them with their place among their key's."""
-    topic = FileTopic(spark, table_path(work_folder(spark, work_dir), "price_messages"))
+    """Publish the parsed ticks to a new topic as keyed messages, and list them with their place among their key's."""
+    topic = topic_in(spark, work_folder(spark, work_dir))
     publish_in_time_order(read_table(spark, data_dir, "tick_batches"), topic)
-    published = topic.read().select(messages.message_key(), "partition_no", "msg_offset", "msg_value")
-    numbered = Ordered.split(published, ["message_key"], ["msg_offset"]).numbered("key_no")
-    return messages.decode_ticks(numbered).select("message_key", "key_no", "partition_no", "msg_offset", *TICK_FIELDS)
+    published = topic.read()
+    # A key's messages lie next to each other, so their places follow from its first offset.
+    starts = published.groupBy("msg_key").agg(F.expr("min(msg_offset) AS first_offset"))
+    return messages.decode_ticks(published.join(starts, "msg_key")).selectExpr(
+        messages.MESSAGE_KEY, "msg_offset - first_offset + 1 AS key_no", "partition_no", "msg_offset", *TICK_FIELDS
+    )
 
 
-def topic_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None, group: str = "audit_reader") -> DataFrame:
+def topic_replay(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, group: str = "audit_reader"
+) -> DataFrame:
     """Catch a reader group up from its stored positions, or from the earliest offset where it has none."""
-    topic = FileTopic(spark, table_path(data_dir, "price_messages"))
     commits = read_table(spark, data_dir, "consumer_commits")
-    ticks = catch_up(topic, commits, group, f"{work_folder(spark, work_dir)}/replay")
-    return ticks.select("partition_no", "msg_offset", "msg_time", "coin_id", "market_cap", "recorded_at")
+    ticks = catch_up(topic_in(spark, data_dir), commits, group, f"{work_folder(spark, work_dir)}/replay")
+    return ticks.selectExpr("partition_no", "msg_offset", "msg_time", "coin_id", "market_cap", "recorded_at")
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the topic into accepted ticks and rejects below ``screened``, and list the rejects."""
     path = f"{work_folder(spark, work_dir)}/screened"
-    screened = screening.without_accepted_payloads(screening.screen_messages(_messages(spark, data_dir)))
+    screened = screening.screen_messages(topic_in(spark, data_dir).read())
     files.write_by_outcome(screened, path, F.expr("if(reject_reason IS NULL, 'accepted', 'rejected')"))
     rejects = files.read_outcome(spark, path, "rejected", REJECTS)
     return rejects.withColumn("value_bytes", F.length("msg_value")).drop("msg_value")
@@ -76,39 +80,36 @@ def quarantine_rows(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the ten tick fields, with a flag for damage."""
-    decoded = messages.decode_ticks(_messages(spark, data_dir))
-    return decoded.select("partition_no", "msg_offset", *TICK_FIELDS, "is_damaged")
+    decoded = messages.decode_ticks(topic_in(spark, data_dir).read())
+    return decoded.selectExpr("partition_no", "msg_offset", *TICK_FIELDS, "is_damaged")
 
 
 def message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition, offset, key, coin name and price of every message."""
-    return messages.audit_messages(_messages(spark, data_dir))
+    return messages.audit_messages(topic_in(spark, data_dir).read())
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, offset range and key spread of each partition."""
-    return topic_health.partition_summary(_messages(spark, data_dir))
+    return topic_health.partition_summary(read_table(spark, data_dir, "price_messages"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader group is behind on each partition."""
-    return topic_health.consumer_lag(read_table(spark, data_dir, "consumer_commits"), _messages(spark, data_dir))
+    commits = read_table(spark, data_dir, "consumer_commits")
+    return topic_health.consumer_lag(commits, read_table(spark, data_dir, "price_messages"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from the retained topic."""
-    return topic_health.offset_gaps(_messages(spark, data_dir))
+    return topic_health.offset_gaps(read_table(spark, data_dir, "price_messages"))
 
 
 def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each key stays on one partition, matches its payload and arrives in time order."""
-    return topic_health.key_placement_audit(_messages(spark, data_dir))
+    return topic_health.key_placement_audit(topic_in(spark, data_dir).read())
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the JSON fields that arrive each day, and the values that the tick schema loses."""
-    return topic_health.payload_field_census(_messages(spark, data_dir))
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_messages")
+    return topic_health.payload_field_census(topic_in(spark, data_dir).read())

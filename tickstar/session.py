@@ -1,10 +1,8 @@
-"""Session set-up, the cluster's shared folder, and running independent Spark jobs side by side."""
+"""Session set-up, caching, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +11,6 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,34 +23,6 @@ def build_session(app_name: str = "tickstar", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-process session may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not is_single_process(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on storage that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tickstar-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def work_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder a caller chose for a job's output, or else a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark)}/tickstar-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
@@ -67,8 +35,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs at once, wait for all of them, and return their results in order."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = [pool.submit(job) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructField, StructType
 from tickstar.schemas import BOOLEAN, LONG
 from tickstar.sources import files
 
-_PREFIX = "batch_no="
 _SNAPSHOT_EVERY = 20
 
 
@@ -24,8 +23,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
-        names = files.child_names(spark, path)
-        self.batches = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        self.batches = sorted(map(int, files.partition_values(spark, path, "batch_no")))
         while self.batches and not files.is_complete(spark, self.folder(self.batches[-1])):
             self.batches.pop()
 
@@ -40,7 +38,7 @@ class BatchLog:
 
     def folder(self, batch_no: int) -> str:
         """Where one batch lies."""
-        return f"{self.path}/{_PREFIX}{batch_no}"
+        return f"{self.path}/batch_no={batch_no}"
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch, unless it is already there."""
@@ -51,7 +49,9 @@ class BatchLog:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all complete ones."""
         folders = [self.folder(batch_no) for batch_no in (self.batches if batches is None else batches)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else files.empty(self.spark, self.schema)
+        if not folders:
+            return files.empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_last(self) -> DataFrame:
         """The rows of the last complete batch."""
@@ -67,7 +67,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, snapshot_every: int = _SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        snapshot_every: int = _SNAPSHOT_EVERY,
     ):
         self.keys, self.schema, self._snapshot_every = list(keys), schema, snapshot_every
         versioned = StructType([*schema.fields, StructField("_version", LONG), StructField("_is_removed", BOOLEAN)])
@@ -80,13 +85,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        recent = self._recent_changes()
-        return self._applied(self._changes.read(recent)) if recent else self._snapshots.read_last()
+        return self._newest(self._versions()) if self._recent_changes() else self._snapshots.read_last()
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in ``columns``, null equal to null."""
+        """The current rows that agree with one of ``rows`` in some of the keys, null equal to null."""
         wanted = rows.selectExpr(*(f"{name} AS _wanted_{name}" for name in columns)).distinct()
-        return self.read().join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in columns)), "left_semi")
+        agrees = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in columns))
+        if not self._recent_changes():
+            return self._snapshots.read_last().join(wanted, agrees, "left_semi")
+        return self._newest(self._versions().join(wanted, agrees, "left_semi"))
+
+    def read_changed(self) -> DataFrame:
+        """The rows that the last batch stored: those it changed, or all of them if it wrote a snapshot."""
+        log = self._changes if self._recent_changes() else self._snapshots
+        return log.read_last().selectExpr(*self.schema.names)
+
+    def read_touched(self, columns: Sequence[str]) -> DataFrame:
+        """The current rows that share some of the keys with a row of ``read_changed``."""
+        return self.read_matching(self.read_changed(), columns) if columns and self._recent_changes() else self.read()
 
     def upsert(self, rows: DataFrame, batch_no: int, replaced: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, and remove those of ``replaced`` whose key is not among them."""
@@ -99,7 +115,7 @@ class KeyedTable:
         if replaced is not None:
             changes = changes.union(self._versioned(replaced, batch_no, is_removed=True))
         if len(self._recent_changes()) + 1 >= self._snapshot_every:
-            self._snapshots.append(self._applied(changes), batch_no)
+            self._snapshots.append(self._newest(changes.union(self._versions())), batch_no)
         else:
             self._changes.append(changes, batch_no)
 
@@ -109,9 +125,12 @@ class KeyedTable:
     def _versioned(self, rows: DataFrame, version: int, is_removed: bool) -> DataFrame:
         return rows.selectExpr(*self.schema.names, f"{version}L AS _version", f"{is_removed} AS _is_removed")
 
-    def _applied(self, changes: DataFrame) -> DataFrame:
-        versions = self._versioned(self._snapshots.read_last(), -1, is_removed=False).union(changes)
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = F.expr(f"max_by(struct({', '.join(['_is_removed', *values])}), struct(_version, NOT _is_removed)) AS row")
+    def _versions(self) -> DataFrame:
+        snapshot = self._versioned(self._snapshots.read_last(), -1, is_removed=False)
+        return snapshot.union(self._changes.read(self._recent_changes()))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = ", ".join(["_is_removed", *(name for name in self.schema.names if name not in self.keys)])
+        newest = F.expr(f"max_by(struct({values}), struct(_version, NOT _is_removed)) AS row")
         current = versions.groupBy(*self.keys).agg(newest).where("NOT row._is_removed")
         return current.selectExpr(*(name if name in self.keys else f"row.{name}" for name in self.schema.names))

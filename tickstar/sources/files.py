@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 import secrets
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BROADCAST_LIMIT_SETTING = "spark.tickstar.maxLookupBytes"
+
+_BROADCAST_LIMIT = 64 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -19,12 +33,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder; none if it is absent."""
-    file_system, location = _locate(spark, path)
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values for which a folder has a ``column=value`` folder; none if it is absent."""
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,10 +57,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return read(spark, path, schema) if exists(spark, path) else empty(spark, schema)
 
 
+def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read``, for the small side of a join.
+
+    It is broadcast if its files are within the limit. A larger one is shuffled, and adaptive execution
+    splits the hot keys of the other side.
+    """
+    file_system, location = locate(spark, path)
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
+    rows = read(spark, path, schema)
+    return F.broadcast(rows) if file_system.getContentSummary(location).getLength() <= limit else rows
+
+
 def stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A file, or the files arriving in a folder, as a stream of at most ``max_files`` per batch."""
-    file_system, location = _locate(spark, path)
-    if file_system.getFileStatus(location).isFile():
+    file_system, location = locate(spark, path)
+    if file_system.isFile(location):
         # The file source takes a folder or a pattern, but not a plain file name.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -54,31 +81,43 @@ def stream(spark: SparkSession, path: str, schema: StructType, max_files: int |
     return reader.parquet(path)
 
 
+def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether a scan of ``path`` may give work to fewer than half of the cores. A row group cannot be split."""
+    file_system, location = locate(spark, path)
+    content = file_system.getContentSummary(location)
+    pieces = max(content.getFileCount(), content.getLength() // _ROW_GROUP_BYTES)
+    return 2 * pieces < spark.sparkContext.defaultParallelism
+
+
 def write(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a job's own output table in place of an earlier version of it, and return it, read back."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return read(rows.sparkSession, path, rows.schema)
 
 
-def write_by_outcome(rows: DataFrame, path: str, outcome: Column) -> None:
-    """Sort rows into one folder per outcome in a single pass, so that nothing is parsed twice or cached."""
-    write(rows.withColumn("outcome", outcome), path, "outcome")
-
-
-def read_outcome(spark: SparkSession, path: str, outcome: str, schema: StructType) -> DataFrame:
-    """The rows that ``write_by_outcome`` filed under one outcome."""
-    return read_or_empty(spark, f"{path}/outcome={outcome}", schema)
+def write_new(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Create a table that appears under its name only once it is whole."""
+    file_system, location = locate(spark, path)
+    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    writer.parquet(draft)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(path)
 
 
-def own_staging() -> dict[str, int]:
-    """Write options that give an append a staging folder of its own.
+def append(writer: DataFrameWriter, path: str) -> None:
+    """Add rows to a table through a staging folder of their own.
 
     Hadoop stages all writes to a table in the same folder by default, so an append would also publish the
     finished tasks of an earlier job that was killed.
     """
-    return {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1).mode("append").parquet(path)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def write_by_outcome(rows: DataFrame, path: str, outcome: Column) -> None:
+    """Sort rows into one folder per outcome in a single pass, so that nothing is parsed twice or cached."""
+    write(rows.withColumn("outcome", outcome), path, "outcome")
+
+
+def read_outcome(spark: SparkSession, path: str, outcome: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_by_outcome`` filed under one outcome."""
+    return read_or_empty(spark, f"{path}/outcome={outcome}", schema)

@@ -8,6 +8,7 @@ from tickstar.operators import star
 from tickstar.operators.dimensions import DIMENSIONS
 from tickstar.schemas import FACT_TABLE, TABLES
 from tickstar.sources import files
+from tickstar.sources.topic import FileTopic
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,9 +26,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return files.stream(spark, table_path(data_dir, name), TABLES[name], max_files)
 
 
+def topic_in(spark: SparkSession, data_dir: str) -> FileTopic:
+    """The folder's table of messages, as a topic."""
+    return FileTopic(spark, table_path(data_dir, "price_messages"))
+
+
+def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dimension to join facts to, broadcast if its size allows."""
+    return files.read_lookup(spark, table_path(data_dir, name), TABLES[name])
+
+
 def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four dimension tables, by name."""
-    return {dimension.table: read_table(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
+    """All four dimensions, by name."""
+    return {dimension.table: read_dimension(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
 
 
 def read_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +48,7 @@ def read_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_coin_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of identified coins."""
-    return star.coin_facts(read_table(spark, data_dir, FACT_TABLE), read_table(spark, data_dir, "dim_coin"))
+    return star.coin_facts(read_table(spark, data_dir, FACT_TABLE), read_dimension(spark, data_dir, "dim_coin"))
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ TOPIC_NAME = "crypto_prices"
 PARTITION_COUNT = 3
 
 _KAFKA_EARLIEST = -2
+_OFFSETS_KEPT_TOGETHER = 512
 
 Positions = Mapping[int, int]
 
@@ -74,11 +75,17 @@ class FileTopic:
         self._ends: dict[int, int] = {}
         self._batches_in_ends = 0
 
+    def create(self) -> FileTopic:
+        """Make the topic readable before anything is published."""
+        file_system, location = files.locate(self.spark, self.path)
+        file_system.mkdirs(location)
+        return self
+
     def read(self, positions: Positions | None = None) -> DataFrame:
-        return files.read_or_empty(self.spark, self.path, MESSAGES).where(at_or_after(positions or {}))
+        return self._spread(files.read(self.spark, self.path, MESSAGES).where(at_or_after(positions or {})))
 
     def stream(self) -> DataFrame:
-        return files.stream(self.spark, self.path, MESSAGES, self.max_files)
+        return self._spread(files.stream(self.spark, self.path, MESSAGES, self.max_files))
 
     def publish(self, messages: DataFrame, order: Sequence[str], batch_no: int) -> None:
         log = self._log = self._log or BatchLog(self.spark, self.path, MESSAGES)
@@ -90,10 +97,17 @@ class FileTopic:
         ends = ", ".join(f"{self._ends.get(partition, 0)}L" for partition in range(self.partition_count))
 
         placed = messages.withColumn("partition_no", F.expr(f"pmod(hash(msg_key), {self.partition_count})"))
-        numbered = Ordered.split(placed, ["partition_no"], order).numbered("_place", 0)
+        numbered = Ordered.by(placed, ["partition_no"], order).numbered("_place", 0)
         located = {"topic": F.lit(self.name), "msg_offset": F.expr(f"array({ends})[partition_no] + _place")}
         log.append(numbered.withColumns(located), batch_no)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Parsing a message costs far more than moving it, so a topic in a few files is dealt out to all cores."""
+        if not files.leaves_cores_idle(self.spark, self.path):
+            return messages
+        cores = self.spark.sparkContext.defaultParallelism
+        return messages.repartition(cores, "partition_no", F.expr(f"msg_offset DIV {_OFFSETS_KEPT_TOGETHER}"))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -1,22 +1,21 @@
-"""Where the star schema is kept: in Parquet folders or in a relational database."""
+"""The star schema in Parquet folders, and what the loader asks of any place that keeps one."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.schemas import FACT_TABLE, STAR_TABLES
-from tickstar.session import run_together
+from tickstar.schemas import FACT_TABLE, FACTS, STAR_TABLES
 from tickstar.sources import files
-from tickstar.sources.tables import read_table, table_path
+from tickstar.sources.tables import read_dimension, read_table, table_path
 
-_FACTS_PER_CONNECTION = 10_000
+FACT_PARTITION = "recorded_on"
+
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse(Protocol):
@@ -30,6 +29,12 @@ class Warehouse(Protocol):
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
 
+    def lookup(self, name: str) -> DataFrame:
+        """A dimension to join to, broadcast if its size allows."""
+
+    def last_key(self, name: str) -> int:
+        """The largest value of a table's first column; 0 if it has no rows."""
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
 
@@ -42,80 +47,67 @@ class ParquetWarehouse:
     path: str
 
     def create(self, name: str) -> None:
-        if not files.exists(self.spark, table_path(self.path, name)):
+        if not files.exists(self.spark, self._folder(name)):
             self.append(name, files.empty(self.spark, STAR_TABLES[name]))
 
     def read(self, name: str) -> DataFrame:
-        return files.read_or_empty(self.spark, table_path(self.path, name), STAR_TABLES[name])
+        return read_table(self.spark, self.path, name)
+
+    def lookup(self, name: str) -> DataFrame:
+        return read_dimension(self.spark, self.path, name)
+
+    def last_key(self, name: str) -> int:
+        return self.read(name).agg(F.max(STAR_TABLES[name].names[0])).collect()[0][0] or 0
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._writer(name, rows).options(**files.own_staging()).mode("append").save()
+        files.append(_writer(name, rows), self._folder(name))
 
-    def replace_dates(self, facts: DataFrame) -> None:
-        """Put ``facts`` in place of the stored facts of their dates. Other dates are not touched."""
-        self._writer(FACT_TABLE, facts).option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+    def copy_table(self, name: str, data_dir: str) -> None:
+        """Create a table as a copy of the one in another folder, whatever its layout, unless it exists."""
+        if not files.exists(self.spark, self._folder(name)):
+            files.write_new(self.spark, _writer(name, read_table(self.spark, data_dir, name)), self._folder(name))
 
-    def copy_from(self, data_dir: str, names: tuple[str, ...] = tuple(STAR_TABLES)) -> None:
-        """Start out as a copy of the tables in another folder. Tables that are already here are kept."""
+    def dates(self) -> list[str]:
+        """The dates that have a folder of facts, in ascending order. None if the facts are laid out otherwise."""
+        return sorted(set(files.partition_values(self.spark, self._folder(FACT_TABLE), FACT_PARTITION)) - {_NO_DATE})
 
-        def copy(name: str) -> None:
-            if not files.is_complete(self.spark, table_path(self.path, name)):
-                self._writer(name, read_table(self.spark, data_dir, name)).mode("overwrite").save()
+    def facts_on(self, dates: Sequence[str]) -> DataFrame:
+        """The facts of some dates. No other date's files are listed or read."""
+        folders = [f"{self._folder(FACT_TABLE)}/{FACT_PARTITION}={date}" for date in set(dates) & set(self.dates())]
+        return self.spark.read.schema(FACTS).parquet(*folders) if folders else files.empty(self.spark, FACTS)
 
-        run_together(self.spark, [partial(copy, name) for name in names])
+    def replace_dates(self, facts: DataFrame) -> None:
+        """Put ``facts`` in place of the stored facts of their dates. Other dates are not touched."""
+        writer = _writer(FACT_TABLE, facts).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._folder(FACT_TABLE))
 
-    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        partition = []
-        if name == FACT_TABLE:
-            rows, partition = rows.withColumn("recorded_on", F.expr("CAST(recorded_at AS DATE)")), ["recorded_on"]
-        # Rebalancing merges small dates into few files and spreads a large date over many tasks.
-        writer = rows.hint("rebalance", *partition).write.partitionBy(*partition)
-        return writer.format("parquet").option("path", table_path(self.path, name))
+    def _folder(self, name: str) -> str:
+        return table_path(self.path, name)
 
 
 @dataclass(frozen=True)
-class JdbcWarehouse:
-    """Tables in a database, written in batches over at most ``connections`` at a time.
+class ShallowCopy(ParquetWarehouse):
+    """A copy of the warehouse in ``original`` that can be loaded into while the original stays as it is.
 
-    ``properties`` holds the credentials and any further option of Spark's JDBC source. Existing tables are
-    used as they are, so keys, indexes and narrower types can be declared beforehand.
+    The dimensions are copied. A load never changes a stored fact, so those are read where they lie, and
+    making the copy costs the same however long the history is.
     """
 
-    spark: SparkSession
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    batch_size: int = 10_000
+    original: str
 
     def create(self, name: str) -> None:
-        self._write(name, files.empty(self.spark, STAR_TABLES[name]), "ignore")
+        if name == FACT_TABLE:
+            super().create(name)
+        else:
+            self.copy_table(name, self.original)
 
     def read(self, name: str) -> DataFrame:
-        schema = STAR_TABLES[name]
-        reader = self._reader().options(dbtable=name, customSchema=schema.toDDL())
-        if name == FACT_TABLE:
-            reader = reader.options(**self._fact_ranges())
-        return reader.load().selectExpr(*schema.names)
+        own = super().read(name)
+        return read_table(self.spark, self.original, name).union(own) if name == FACT_TABLE else own
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "append")
-
-    def _fact_ranges(self) -> dict[str, object]:
-        """Options that split a read of the facts by id. The database itself finds the bounds."""
-        fact_id = "`fact_id`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"fact_id"'
-        bounds = f"SELECT min({fact_id}) AS low_id, max({fact_id}) AS high_id FROM {FACT_TABLE}"
-        low, high = self._reader().option("query", bounds).load().first()
-        if low is None:
-            return {}
-        ranges = min(self.connections, math.ceil((high - low + 1) / _FACTS_PER_CONNECTION))
-        return {"partitionColumn": "fact_id", "lowerBound": low, "upperBound": high + 1, "numPartitions": ranges}
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_size).options(**self.properties)
-
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        if name == FACT_TABLE:
-            # Without a shuffle here, the limit on connections would also narrow the work before the write.
-            rows = rows.repartition(self.connections, "fact_id")
-        options = {"url": self.url, "dbtable": name, "batchsize": self.batch_size, "numPartitions": self.connections}
-        rows.write.format("jdbc").options(**{**options, **self.properties}).mode(mode).save()
+
+def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
+    """Facts reach a task in stretches of time, so each task writes to few dates without another shuffle."""
+    if name != FACT_TABLE:
+        return rows.write
+    return rows.withColumn(FACT_PARTITION, F.expr("date(recorded_at)")).write.partitionBy(FACT_PARTITION)

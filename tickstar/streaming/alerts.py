@@ -9,15 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstar.analytics.movements import ALERT_PCT
 from tickstar.operators.deadband import follow_anchor
 from tickstar.operators.messages import priced_ticks
-from tickstar.operators.ordered import Fold, Ordered
+from tickstar.operators.ordered import Ordered, Running
 from tickstar.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from tickstar.session import cached, work_folder
+from tickstar.session import cached
 from tickstar.sources.batch_tables import BatchLog, KeyedTable
-from tickstar.sources.tables import stream_table
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import topic_in
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
 
 _LANE = ("partition_no", "coin_id")
-_POINT_FIELDS = {"partition_no": INT, "msg_offset": LONG, "coin_id": STRING, "recorded_at": TIMESTAMP, "current_price": DOUBLE}
+_POINT_FIELDS = {
+    "partition_no": INT,
+    "msg_offset": LONG,
+    "coin_id": STRING,
+    "recorded_at": TIMESTAMP,
+    "current_price": DOUBLE,
+}
 _POINTS = record(**_POINT_FIELDS)
 _ALERTS = record(**_POINT_FIELDS, anchor_price=DOUBLE, move_pct=DOUBLE)
 
@@ -43,12 +50,12 @@ def start_alerts(
         if anchors.has_batch(batch_no):
             return
         with cached(batch) as ticks:
-            lanes = Ordered.split(anchors.read_matching(ticks, _LANE).union(ticks), _LANE, ["msg_offset"])
-            timed = lanes.scan(newest=Fold("max", "recorded_at", "before"))
+            lanes = Ordered.by(anchors.read_matching(ticks, _LANE).union(ticks), _LANE, ["msg_offset"])
+            timed = lanes.running(newest=Running("max", "recorded_at", "before"))
             fresh = lanes.with_rows(timed.where("newest IS NULL OR recorded_at > newest").drop("newest"))
             with cached(follow_anchor(fresh, threshold_pct)) as moves:
-                move_pct = "100 * (current_price / anchor_price - 1) AS move_pct"
-                alerts.append(moves.where("sets_anchor AND anchor_price IS NOT NULL").selectExpr("*", move_pct), batch_no)
+                raised = moves.where("sets_anchor AND anchor_price IS NOT NULL")
+                alerts.append(raised.selectExpr("*", "100 * (current_price / anchor_price - 1) AS move_pct"), batch_no)
                 anchor = F.expr("if(sets_anchor, current_price, anchor_price)")
                 anchors.upsert(moves.where("ends_series").withColumn("current_price", anchor), batch_no)
 
@@ -60,5 +67,5 @@ def stream_price_alerts(
 ) -> DataFrame:
     """All alerts that the topic raises."""
     work_dir = work_folder(spark, work_dir)
-    start_alerts(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP, threshold_pct).awaitTermination()
+    start_alerts(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP, threshold_pct).awaitTermination()
     return alert_log(spark, work_dir).read()

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators.screening import accepted, screen_messages
 from tickstar.schemas import MEASURES, STRING, TIMESTAMP, record
-from tickstar.session import work_folder
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.tables import stream_table
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import topic_in
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_stateful
 
 _DISTINCT_TICKS = record(coin_id=STRING, recorded_at=TIMESTAMP, **MEASURES)
@@ -40,5 +40,5 @@ def start_dedup(messages: DataFrame, work_dir: str, trigger: str = DEFAULT_TRIGG
 def stream_tick_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The distinct loadable ticks on the topic."""
     work_dir = work_folder(spark, work_dir)
-    start_dedup(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_dedup(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return distinct_ticks_log(spark, work_dir).read()

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators import feed
+from tickstar.plans.feed import labelled
 from tickstar.schemas import FACT_TABLE
-from tickstar.session import work_folder
 from tickstar.sources.batch_tables import BatchLog
 from tickstar.sources.receivers import PUSH, DryRunReceiver, Receiver, push_one
-from tickstar.sources.tables import read_table, stream_table
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import stream_table
 from tickstar.streaming.runner import CATCH_UP, start_batches
 
 FEED_TRIGGER = "10 seconds"
@@ -40,8 +41,7 @@ def start_feed(
     def refresh(batch: DataFrame, batch_no: int) -> None:
         if pushes.has_batch(batch_no) or batch.isEmpty():
             return
-        arrived = feed.feed_rows(batch, *(read_table(spark, warehouse_dir, name) for name in ("dim_coin", "dim_market")))
-        feeds.append(feed.newest(arrived.union(feeds.read_last()), limit), batch_no)
+        feeds.append(feed.newest(labelled(batch, warehouse_dir).union(feeds.read_last()), limit), batch_no)
         pushes.append(push_one(feed.newest_body(feeds.read_last(), limit), receiver), batch_no)
 
     return start_batches(facts, refresh, work_dir, "feed", trigger)

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.functions.clock import HOUR, MINUTE, bucket_start
-from tickstar.functions.numbers import any_non_finite
 from tickstar.operators.messages import priced_ticks, timed_ticks
 from tickstar.schemas import DOUBLE, INT, LONG, MEASURES, STRING, TIMESTAMP, record
-from tickstar.session import cached, work_folder
 from tickstar.sources.batch_tables import KeyedTable
-from tickstar.sources.tables import stream_table
-from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_stateful
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import topic_in
+from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, drain, start_batches, start_stateful
 
 _TICK_ORDER = "recorded_at, msg_offset, partition_no"
 
@@ -50,8 +49,9 @@ def sentiment_table(spark: SparkSession, work_dir: str) -> KeyedTable:
 
 def start_ticker(messages: DataFrame, work_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Maintain ``ticker_table``. A late tick never replaces a newer one."""
-    newest = F.expr(f"max(struct({_TICK_ORDER}, symbol, name, {', '.join(MEASURES)})) AS tick")
-    quotes = priced_ticks(messages).groupBy("coin_id").agg(newest).select("coin_id", "tick.*")
+    shown = ["symbol", "name", *MEASURES]
+    newest = F.expr(f"max(struct({_TICK_ORDER}, {', '.join(shown)})) AS tick")
+    quotes = priced_ticks(messages, *shown).groupBy("coin_id").agg(newest).selectExpr("coin_id", "tick.*")
     table = ticker_table(messages.sparkSession, work_dir)
     return start_stateful(quotes, table.upsert, table.has_batch, work_dir, "ticker", trigger)
 
@@ -87,42 +87,41 @@ def start_sentiment(
     table = sentiment_table(spark, work_dir)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as changed:
-            # The count reads every partition, which commits the state even if the upsert is a replay.
-            changed.count()
-            hourly.upsert(changed, batch_no)
-            hours = changed.select("hour_start").distinct()
-            nearby = hourly.read_matching(_shifted(hours, 1 - span_hours, span_hours - 1, "hour_start"), ["hour_start"])
-            spans = _span_sentiment(nearby, span_hours)
-            table.upsert(spans.join(_shifted(hours, 1, span_hours, "span_end"), "span_end", "left_semi"), batch_no)
+        if hourly.has_batch(batch_no):
+            drain(batch)
+        hourly.upsert(batch, batch_no)
+        hours = hourly.read_changed().select("hour_start").distinct()
+        nearby = hourly.read_matching(_shifted(hours, 1 - span_hours, span_hours - 1, "hour_start"), ["hour_start"])
+        changed_spans = _shifted(hours, 1, span_hours, "span_end")
+        table.upsert(_span_sentiment(nearby, span_hours).join(changed_spans, "span_end", "left_semi"), batch_no)
 
     last_changes = (
-        timed_ticks(messages)
-        .where(F.isnotnull("price_change_24h") & ~any_non_finite("price_change_24h"))
+        timed_ticks(messages, "price_change_24h")
+        .where("abs(price_change_24h) < double('inf')")
         .groupBy("coin_id", bucket_start("recorded_at", HOUR).alias("hour_start"))
         .agg(F.expr(f"max_by(price_change_24h, struct({_TICK_ORDER})) AS change"))
     )
-    return start_stateful(last_changes, update, table.has_batch, work_dir, "rolling_sentiment", trigger)
+    return start_batches(last_changes, update, work_dir, "rolling_sentiment", trigger)
 
 
 def stream_live_ticker(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each coin's newest quote on the topic."""
     work_dir = work_folder(spark, work_dir)
-    start_ticker(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_ticker(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return ticker_table(spark, work_dir).read()
 
 
 def stream_intraday_trend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each coin's price line in five-minute buckets of the ticks' own time."""
     work_dir = work_folder(spark, work_dir)
-    start_price_line(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_price_line(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return price_line_table(spark, work_dir).read()
 
 
 def stream_rolling_sentiment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Market sentiment over the trailing 24 hours, advancing hourly."""
     work_dir = work_folder(spark, work_dir)
-    start_sentiment(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_sentiment(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return sentiment_table(spark, work_dir).read()
 
 
@@ -134,7 +133,8 @@ def _shifted(hours: DataFrame, first: int, last: int | str, name: str) -> DataFr
 
 def _span_sentiment(hourly: DataFrame, span_hours: int) -> DataFrame:
     """An hour's change stands for its coin until the coin's next hour enters the span or its own leaves it."""
-    until_next = "(lead(hour_start) OVER (PARTITION BY coin_id ORDER BY hour_start) - hour_start) DIV INTERVAL 1 HOUR"
+    next_hour = "lead(hour_start) OVER (PARTITION BY coin_id ORDER BY hour_start)"
+    until_next = f"({next_hour} - hour_start) DIV INTERVAL 1 HOUR"
     standing = hourly.selectExpr("*", f"least({until_next}, {span_hours}) AS spans")
     return (
         _shifted(standing, 1, "spans", "span_end")

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstar.operators import screening
 from tickstar.operators.star import join_dimensions
 from tickstar.schemas import FACT_TABLE, FACTS
-from tickstar.session import work_folder
 from tickstar.sources.loader import Loader
-from tickstar.sources.tables import read_dimensions, read_table, stream_table
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import read_dimensions, read_table, topic_in
 from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
 
@@ -31,7 +31,7 @@ def start_load(
     """
     spark = messages.sparkSession
     loader = Loader(database or ParquetWarehouse(spark, work_dir), work_dir, name)
-    screened = screening.without_accepted_payloads(screening.screen_messages(messages, clock, zone))
+    screened = screening.screen_messages(messages, clock, zone)
 
     def load(batch: DataFrame, batch_no: int) -> None:
         loader.load_batch(batch, screening.MESSAGE_ORDER, batch_no)
@@ -42,7 +42,7 @@ def start_load(
 def stream_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic into a warehouse in ``work_dir``, and list its facts with their dimensions' members."""
     work_dir = work_folder(spark, work_dir)
-    start_load(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_load(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     stored = join_dimensions(read_table(spark, work_dir, FACT_TABLE), read_dimensions(spark, work_dir))
     members = ["coin_id", "full_date", "hour", "trading_session", "market_cap_rank", "market_cap_category"]
     return stored.selectExpr(*FACTS.names, *members)

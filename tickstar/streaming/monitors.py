@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.functions.clock import MINUTE, bucket_start
-from tickstar.operators.messages import message_key, timed_ticks
+from tickstar.operators.messages import MESSAGE_KEY, timed_ticks
 from tickstar.schemas import INT, LONG, STRING, TIMESTAMP, record
-from tickstar.session import cached, work_folder
+from tickstar.session import cached
 from tickstar.sources.batch_tables import BatchLog, KeyedTable
-from tickstar.sources.tables import stream_table
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import topic_in
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
 
 COUNTERS = 400
@@ -85,7 +86,7 @@ def start_hot_keys(
         )
         summaries.append(leaders.where("approx_count > 0"), batch_no)
 
-    keys = messages.where("length(msg_key) > 0").select("partition_no", message_key())
+    keys = messages.where("length(msg_key) > 0").selectExpr("partition_no", MESSAGE_KEY)
     return start_batches(keys, merge, work_dir, "hot_keys", trigger)
 
 
@@ -99,14 +100,14 @@ def read_hot_keys(spark: SparkSession, work_dir: str, share: float = 0.02, count
 def stream_feed_uptime(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stretches in which each coin on the topic was polled without a long pause."""
     work_dir = work_folder(spark, work_dir)
-    start_uptime(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_uptime(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return uptime_table(spark, work_dir).read()
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None, share: float = 0.02) -> DataFrame:
     """The keys that overload a partition of the topic, found in bounded memory."""
     work_dir = work_folder(spark, work_dir)
-    start_hot_keys(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_hot_keys(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return read_hot_keys(spark, work_dir, share)
 
 

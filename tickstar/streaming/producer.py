@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators import messages, quotes
 from tickstar.schemas import INT, LONG, STRING, TICK_FIELDS, record
-from tickstar.session import cached, work_folder
+from tickstar.session import cached
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.tables import stream_table, table_path
-from tickstar.sources.topic import FileTopic, Topic
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import stream_table, topic_in
+from tickstar.sources.topic import Topic
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_stateful
 
 _UNPUBLISHED = record(response_id=LONG, quote_no=INT, reason=STRING, http_status=INT, body=STRING, **TICK_FIELDS)
@@ -38,12 +39,12 @@ def start_producer(responses: DataFrame, topic: Topic, work_dir: str, trigger: s
 def publish_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish all landed quotes to a topic in ``work_dir``, and list its messages, decoded."""
     work_dir = work_folder(spark, work_dir)
-    topic = FileTopic(spark, table_path(work_dir, "price_messages"))
+    topic = topic_in(spark, work_dir).create()
     start_producer(stream_table(spark, data_dir, "quote_responses"), topic, work_dir, CATCH_UP).awaitTermination()
     return messages.decode_ticks(topic.read()).selectExpr(
         "partition_no",
         "msg_offset",
-        "string(msg_key) AS message_key",
+        messages.MESSAGE_KEY,
         "size(json_object_keys(string(msg_value))) AS field_count",
         *TICK_FIELDS,
     )

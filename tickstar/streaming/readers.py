@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstar.operators.messages import MESSAGE_KEY
 from tickstar.schemas import INT, LONG, MESSAGES, record
-from tickstar.session import work_folder
 from tickstar.sources import files
 from tickstar.sources.archive import archive_sink, read_archive
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.tables import stream_table, table_path
+from tickstar.sources.scratch import work_folder
+from tickstar.sources.tables import topic_in
 from tickstar.sources.topic import FileTopic, at_or_after, collect_positions, end_positions
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start
 
@@ -30,14 +31,16 @@ def subscribe_from_latest(topic: FileTopic, work_dir: str, as_of: str | None = N
     It is fixed at the first call and stored, so a restart misses nothing that arrived in the meantime.
     """
     starts = BatchLog(topic.spark, f"{work_dir}/starting_offsets", _POSITIONS)
-    backlog = topic.read()
+    backlog = files.read(topic.spark, topic.path, MESSAGES)
     if as_of is not None:
         backlog = backlog.where(F.col("msg_time") < F.lit(as_of).cast("timestamp_ntz"))
     starts.append(end_positions(backlog), 0)
     return topic.stream().where(at_or_after(collect_positions(starts.read())))
 
 
-def start_tail(topic: FileTopic, work_dir: str, trigger: str = DEFAULT_TRIGGER, as_of: str | None = None) -> StreamingQuery:
+def start_tail(
+    topic: FileTopic, work_dir: str, trigger: str = DEFAULT_TRIGGER, as_of: str | None = None
+) -> StreamingQuery:
     """Deliver each message that arrives after the first start to ``delivered``, exactly once."""
     writer = subscribe_from_latest(topic, work_dir, as_of).writeStream.format("parquet")
     return start(writer.option("path", f"{work_dir}/delivered"), work_dir, "tail", trigger)
@@ -46,14 +49,14 @@ def start_tail(topic: FileTopic, work_dir: str, trigger: str = DEFAULT_TRIGGER,
 def raw_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive the topic, and list each archived message with the length and digest of its value."""
     work_dir = work_folder(spark, work_dir)
-    start_archive(stream_table(spark, data_dir, "price_messages"), work_dir, CATCH_UP).awaitTermination()
+    start_archive(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
     return read_archive(spark, f"{work_dir}/archive").selectExpr(
         "partition_no",
         "msg_offset",
         "topic",
         "msg_time",
         "ingest_date",
-        "string(msg_key) AS message_key",
+        MESSAGE_KEY,
         "length(msg_value) AS value_bytes",
         "sha2(msg_value, 256) AS value_sha256",
     )
@@ -64,7 +67,7 @@ def topic_tail(
 ) -> DataFrame:
     """The messages delivered to a reader that first subscribed at the UTC time ``as_of``."""
     work_dir = work_folder(spark, work_dir)
-    start_tail(FileTopic(spark, table_path(data_dir, "price_messages")), work_dir, CATCH_UP, as_of).awaitTermination()
+    start_tail(topic_in(spark, data_dir), work_dir, CATCH_UP, as_of).awaitTermination()
     return files.read(spark, f"{work_dir}/delivered", MESSAGES).selectExpr(
-        "partition_no", "msg_offset", "msg_time", "string(msg_key) AS message_key", "length(msg_value) AS value_bytes"
+        "partition_no", "msg_offset", "msg_time", MESSAGE_KEY, "length(msg_value) AS value_bytes"
     )

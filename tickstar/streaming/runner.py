@@ -34,15 +34,17 @@ def start_stateful(
     name: str,
     trigger: str,
 ) -> StreamingQuery:
-    """Like ``start_batches``, for a stream that keeps state in Spark.
-
-    A replayed batch whose output ``is_stored`` is still read to its end, since only that commits its state.
-    """
+    """Like ``start_batches``, for a stream that keeps state in Spark. A batch that ``is_stored`` is drained."""
 
     def handle_once(batch: DataFrame, batch_no: int) -> None:
         if is_stored(batch_no):
-            batch.write.format("noop").mode("append").save()
+            drain(batch)
         else:
             handle(batch, batch_no)
 
     return start_batches(stream, handle_once, work_dir, name, trigger)
+
+
+def drain(batch: DataFrame) -> None:
+    """Read a replayed batch to its end although its output is stored, since only that commits Spark's state."""
+    batch.write.format("noop").mode("append").save()

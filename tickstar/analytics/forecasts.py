@@ -102,7 +102,8 @@ def trend_classifier(prices: DataFrame, test_days: int = 7) -> TrendTest:
     examples = hours.where("next_at - recorded_at <= INTERVAL 24 HOURS").withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.expr("double(went_up)")}
     )
-    training, testing = examples.where(F.col("next_at") < test_start), examples.where(F.col("recorded_at") >= test_start)
+    training = examples.where(F.col("next_at") < test_start)
+    testing = examples.where(F.col("recorded_at") >= test_start)
     if training.isEmpty():
         return TrendTest(testing.withColumn("up_probability", F.lit(0.5)))
     model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)

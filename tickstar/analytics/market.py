@@ -19,6 +19,7 @@ def daily_market_ranks(facts: DataFrame) -> DataFrame:
         "row_number() OVER (PARTITION BY full_date ORDER BY market_cap DESC, coin_id) AS cap_rank",
         f"market_cap / double(sum(CAST(market_cap AS {WIDE_INTEGER})) OVER (PARTITION BY full_date)) AS cap_share",
     )
+    rank_the_day_before = f"if(lag(full_date) {_BY_COIN} = full_date - 1, lag(cap_rank) {_BY_COIN}, NULL)"
     return ranked.select(
         "full_date",
         "coin_id",
@@ -26,7 +27,7 @@ def daily_market_ranks(facts: DataFrame) -> DataFrame:
         "cap_rank",
         market_cap_category("cap_rank").alias("market_cap_category"),
         "cap_share",
-        F.expr(f"if(lag(full_date) {_BY_COIN} = full_date - 1, lag(cap_rank) {_BY_COIN} - cap_rank, NULL) AS rank_change"),
+        F.expr(f"{rank_the_day_before} - cap_rank AS rank_change"),
     )
 
 

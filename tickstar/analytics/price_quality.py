@@ -19,10 +19,10 @@ def feed_gaps(facts: DataFrame, longer_than: timedelta = 15 * MINUTE) -> DataFra
     """The pauses between each coin's facts, and whether the whole feed was silent for all of it.
 
     No such pause fits inside a bucket as wide as the limit, so only each bucket's first and last time are
-    compared. A pause is an outage exactly if the feed as a whole has the same one.
+    compared. A pause is an outage exactly if the feed as a whole, one row per bucket, has the same one.
     """
     bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    times = facts.where("recorded_at IS NOT NULL").selectExpr("coin_id", "recorded_at AS first_at", "recorded_at AS last_at")
+    times = facts.selectExpr("coin_id", "recorded_at AS first_at", "recorded_at AS last_at").dropna()
     coin_buckets = times.groupBy("coin_id", bucket_start("first_at", longer_than).alias("bucket")).agg(*bounds)
 
     def pauses(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,7 +70,8 @@ def price_outliers(prices: DataFrame, deviations: float = 6.0, share: float = 0.
     points = prices.selectExpr(*POINT, "date(recorded_at) AS full_date")
     by_price = Ordered.by(points, ["coin_id", "full_date"], ["current_price"])
     centred = with_median(by_price, "median_price").where(F.col("value_count") >= min_ticks).drop("value_count")
-    by_distance = by_price.reordered(centred.selectExpr("*", "abs(current_price - median_price) AS distance"), ["distance"])
+    distances = centred.selectExpr("*", "abs(current_price - median_price) AS distance")
+    by_distance = by_price.reordered(distances, ["distance"])
     tolerance = F.greatest(deviations * F.col("median_deviation"), share * F.col("median_price"))
     outliers = with_median(by_distance, "median_deviation").where(F.col("distance") > tolerance)
     return outliers.selectExpr(*POINT, "median_price", "median_deviation")

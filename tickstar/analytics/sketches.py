@@ -12,12 +12,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 def approx_change_quantiles(facts: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000) -> DataFrame:
     """Percentiles of each coin's 24-hour change, each off by at most ``1 / accuracy`` of the count in rank."""
-    shares = [percent / 100 for percent in percents]
-    sketched = (
-        facts.where("price_change_24h IS NOT NULL")
-        .groupBy("coin_id")
-        .agg(F.expr("count(*) AS value_count"), F.percentile_approx("price_change_24h", shares, accuracy).alias("values"))
-    )
+    estimates = F.percentile_approx("price_change_24h", [percent / 100 for percent in percents], accuracy)
+    by_coin = facts.where("price_change_24h IS NOT NULL").groupBy("coin_id")
+    sketched = by_coin.agg(F.expr("count(*) AS value_count"), estimates.alias("values"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "change_24h")
     return sketched.select("*", by_percent).select("coin_id", "pct", "value_count", "change_24h")
 
@@ -32,14 +29,15 @@ def approx_fresh_quotes(facts: DataFrame, precision_bits: int = 14) -> DataFrame
     quote = "xxhash64(coin_key, current_price, market_cap, market_cap IS NULL, volume)"
     dates = (
         facts.where("recorded_at IS NOT NULL AND coin_key IS NOT NULL AND current_price IS NOT NULL")
-        .groupBy(F.expr("CAST(recorded_at AS DATE) AS date"))
+        .groupBy(F.expr("date(recorded_at) AS date"))
         .agg(
             F.expr("count(*) AS ticks"),
             F.expr(f"hll_sketch_agg(coin_key, {precision_bits}) AS coins"),
             F.expr(f"hll_sketch_agg({quote}, {precision_bits}) AS quotes"),
         )
     )
-    periods = dates.selectExpr("*", "explode(array(string(date), substring_index(string(date), '-', 2), 'all')) AS period")
+    month = "substring_index(string(date), '-', 2)"
+    periods = dates.selectExpr("*", f"explode(array(string(date), {month}, 'all')) AS period")
     return periods.groupBy("period").agg(
         F.expr("sum(ticks) AS tick_count"),
         F.expr("hll_sketch_estimate(hll_union_agg(coins)) AS approx_coins"),

@@ -27,7 +27,11 @@ def _in_utc(instant: str) -> str:
 
 def event_time(text: str = "recorded_at") -> Column:
     """The UTC time that an ISO-8601 stamp with an offset names; null for any other text."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {_in_utc(f'try_cast({text} AS TIMESTAMP)')} END")
+    # Nearly all stamps are in UTC already, and reading one without its zone is several times faster.
+    as_written = f"try_cast(substring_index({text}, '+', 1) AS TIMESTAMP_NTZ)"
+    converted = _in_utc(f"try_cast({text} AS TIMESTAMP)")
+    time = f"if(endswith({text}, '+00:00'), {as_written}, {converted})"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {time} END")
 
 
 def utc_time(instant: str) -> Column:

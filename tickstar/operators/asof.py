@@ -7,9 +7,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickstar.functions.clock import MICROSECOND, epoch_micros
+from tickstar.functions.clock import HOUR, MICROSECOND, epoch_micros
 from tickstar.operators.ordered import Ordered, Running
 
+_AGES_PER_BLOCK = 12
+
 
 def price_as_of(
     facts: DataFrame, quotes: DataFrame, on: Sequence[str], max_age: timedelta, earlier_by: timedelta = timedelta(0)
@@ -18,15 +20,26 @@ def price_as_of(
 
     A fact's moment is its time less ``earlier_by``. The quote must agree in the ``on`` columns and be at most
     ``max_age`` older than that; otherwise both are null. Facts and quotes are laid on one timeline and the
-    last quote is carried forward, so no fact is ever paired with more than one candidate.
+    last quote is carried forward, so no fact is ever paired with more than one candidate. The timeline falls
+    into independent blocks, as a quote that is still valid at a block's end is entered in the next one too.
     """
+    age, width = max_age // MICROSECOND, max(_AGES_PER_BLOCK * max_age, HOUR) // MICROSECOND
     time = epoch_micros("recorded_at")
-    questions = facts.withColumn("_moment", time - earlier_by // MICROSECOND)
+
+    def block_of(moment: str) -> str:
+        return f"{moment} - pmod({moment}, {width}L)"
+
+    questions = facts.withColumn("_moment", time - earlier_by // MICROSECOND).selectExpr(
+        "*", f"{block_of('_moment')} AS _block"
+    )
     answers = quotes.withColumn("_moment", time).selectExpr(
-        *on, "_moment", "struct(_moment, fact_id, current_price) AS _quote"
+        *on,
+        "_moment",
+        "struct(_moment, fact_id, current_price) AS _quote",
+        f"explode(sequence({block_of('_moment')}, {block_of(f'_moment + {age}L')}, {width}L)) AS _block",
     )
-    timeline = Ordered.by(questions.unionByName(answers, allowMissingColumns=True), on, ["_moment"])
-    is_recent = f"_known._moment >= _moment - {max_age // MICROSECOND}L"
+    timeline = Ordered.by(questions.unionByName(answers, allowMissingColumns=True), ["_block", *on], ["_moment"])
+    is_recent = f"_known._moment >= _moment - {age}L"
     return (
         timeline.running(_known=Running("max", "_quote"))
         .where("_quote IS NULL")

@@ -7,7 +7,8 @@ slice is entered with, the first price to leave its band is a new high or a new
 2. one short pass per series chains those answers into the anchor that each slice is entered with;
 3. every slice replays its own prices from that anchor.
 
-The result is exactly that of one sequential pass. A series that is not cut needs only the last step.
+The result is exactly that of one sequential pass. A series that is not cut needs only the last step. Spark
+sorts the rows and they stream through in batches, so no task holds a whole slice in memory.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from __future__ import annotations
 import math
 from bisect import insort
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -59,39 +59,50 @@ def follow_anchor(series: Ordered, band_pct: float) -> DataFrame:
 
 def _entry_anchors(series: Ordered, band_pct: float) -> DataFrame:
     """For each slice: the anchor that it is entered with, and whether its series goes on after it."""
-    piece, ascending = series.piece, [(name, "ascending") for name in series.order]
-
-    def outcomes(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(ascending)
-        finals = _final_anchors(rows["current_price"].to_numpy(), band_pct)
-        places = pa.array(list(finals), pa.int64())
-        extremes = rows.select([*piece, "current_price"]).take(places).append_column("place", places)
-        return extremes.append_column("final", pa.array(list(finals.values()), pa.float64()))
-
-    def chain(extremes: pa.Table) -> pa.Table:
-        extremes = extremes.sort_by([(SLICE, "ascending"), ("place", "ascending")])
-        slice_nos, prices, finals = (extremes[name].to_numpy() for name in (SLICE, "current_price", "final"))
-        anchor, entries = _NO_ANCHOR, []
-        for _, candidates in groupby(zip(slice_nos, prices, finals), itemgetter(0)):
-            entries.append(anchor)
-            anchor = next((final for _, price, final in candidates if not _is_inside(price, anchor, band_pct)), anchor)
-        slices = extremes.select(piece).take(np.unique(slice_nos, return_index=True)[1])
-        continues = [True] * (len(entries) - 1) + [False]
-        return slices.append_column("_entry", pa.array(entries)).append_column("_continues", pa.array(continues))
-
-    piece_ddl = _ddl(series.rows, piece)
+    piece = _ddl(series.rows, series.piece)
     return (
-        series.rows.where(f"{SLICE} IS NOT NULL")
-        .selectExpr(*piece, *series.order, "current_price")
-        .groupBy(*piece)
-        .applyInArrow(outcomes, f"{piece_ddl}, current_price double, place long, final double")
+        series.with_rows(series.rows.where(f"{SLICE} IS NOT NULL"))
+        .with_edges()
+        .selectExpr(*series.piece, "current_price", "_closes")
+        .mapInArrow(partial(_outcomes, band_pct), f"{piece}, first_moves array<double>, last_anchors array<double>")
         .groupBy(*series.keys)
-        .applyInArrow(chain, f"{piece_ddl}, _entry double, _continues boolean")
+        .applyInArrow(lambda slices: _chain(band_pct, slices), f"{piece}, _entry double, _continues boolean")
+    )
+
+
+def _outcomes(band_pct: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Step 1: one row per slice, with the prices that could move the anchor first and what each leads to."""
+    futures = _Futures(band_pct)
+    for batch in batches:
+        ends = np.flatnonzero(batch["_closes"].to_numpy(zero_copy_only=False))
+        *closed, still_open = np.split(batch["current_price"].to_numpy(), ends + 1)
+        for end, prices in zip(ends, closed):
+            futures.follow(prices.tolist())
+            yield (
+                batch.slice(end, 1)
+                .drop_columns(["current_price", "_closes"])
+                .append_column("first_moves", pa.array([futures.first_moves]))
+                .append_column("last_anchors", pa.array([futures.last_anchors()]))
+            )
+            futures = _Futures(band_pct)
+        futures.follow(still_open.tolist())
+
+
+def _chain(band_pct: float, slices: pa.Table) -> pa.Table:
+    """Step 2, on the outcomes of one series."""
+    slices, entries = slices.sort_by(SLICE), [_NO_ANCHOR]
+    for first_moves, last_anchors in zip(slices["first_moves"][:-1], slices["last_anchors"][:-1]):
+        outcomes, anchor = zip(first_moves.as_py(), last_anchors.as_py()), entries[-1]
+        entries.append(next((last for price, last in outcomes if not _is_inside(price, anchor, band_pct)), anchor))
+    return (
+        slices.drop_columns(["first_moves", "last_anchors"])
+        .append_column("_entry", pa.array(entries))
+        .append_column("_continues", pa.array([True] * (len(entries) - 1) + [False]))
     )
 
 
 def _replay(band_pct: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted pieces. ``_entry`` holds the anchor at a piece's first row and is 0 at all others."""
+    """Step 3. ``_entry`` holds the anchor at a piece's first row and is 0 at all others."""
     anchor = _NO_ANCHOR
     for batch in batches:
         prices, before = batch["current_price"].to_numpy(), []
@@ -110,37 +121,53 @@ def _replay(band_pct: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
-def _final_anchors(prices: np.ndarray, band_pct: float) -> dict[int, float]:
-    """For each place at which the anchor could first move, the anchor that is left after the last price.
+class _Futures:
+    """All the ways in which a slice can go, one for each price that could be the first to move the anchor.
 
-    All those futures are followed in one pass. They are kept sorted by anchor, so the ones that a price
-    ends are found at the two ends, and they merge into one.
+    Futures with the same anchor never part again, so they are merged. They are kept sorted by anchor, which
+    puts those that a price moves at the two ends.
     """
-    starts = _possible_first_exits(prices, band_pct)
-    live: deque[tuple[float, int]] = deque()
-    merged_into: dict[int, int] = {}
-    for place, price in enumerate(memoryview(prices)):
-        futures = len(live)
-        while live and not _is_inside(price, live[0][0], band_pct):
-            merged_into[live.popleft()[1]] = place
-        while live and not _is_inside(price, live[-1][0], band_pct):
-            merged_into[live.pop()[1]] = place
-        if live and place in starts:
-            (live.append if price > live[-1][0] else live.appendleft)((price, place))
-        elif len(live) < futures or not live:
-            insort(live, (price, place))
-    finals = {place: price for price, place in live}
-    for place, successor in reversed(merged_into.items()):
-        finals[place] = finals[successor]
-    return {place: finals[place] for place in sorted(starts)}
-
-
-def _possible_first_exits(prices: np.ndarray, band_pct: float) -> set[int]:
-    """The places of new highs and lows, for as long as the prices before them could share one band."""
-    highs, lows = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
-    fit_one_band = lows / highs >= (100 - band_pct) / (100 + band_pct) - 1e-9
-    is_extreme = (prices[1:] > highs) | (prices[1:] < lows)
-    return {0, *(np.flatnonzero(is_extreme & fit_one_band) + 1).tolist()}
+
+    def __init__(self, band_pct: float):
+        self.first_moves: list[float] = []
+        self._band_pct = band_pct
+        self._low, self._high = math.inf, 0.0
+        self._live: deque[tuple[float, list[float]]] = deque()
+
+    def follow(self, prices: Iterable[float]) -> None:
+        live, band_pct = self._live, self._band_pct
+        for price in prices:
+            moved = []
+            while live and not _is_inside(price, live[0][0], band_pct):
+                moved.append(live.popleft()[1])
+            while live and not _is_inside(price, live[-1][0], band_pct):
+                moved.append(live.pop()[1])
+            if not self._low <= price <= self._high and self._could_be_unmoved():
+                self._low, self._high = min(self._low, price), max(self._high, price)
+                self.first_moves.append(price)
+                moved.append([price])
+            if moved:
+                self._merge(price, moved)
+
+    def last_anchors(self) -> list[float]:
+        """Where each of ``first_moves`` has led so far."""
+        anchors = {first_move: anchor for anchor, first_moves in self._live for first_move in first_moves}
+        return [anchors[first_move] for first_move in self.first_moves]
+
+    def _could_be_unmoved(self) -> bool:
+        """Whether all prices so far fit into one band."""
+        return self._low >= self._high * ((100 - self._band_pct) / (100 + self._band_pct) - 1e-9)
+
+    def _merge(self, anchor: float, futures: list[list[float]]) -> None:
+        *smaller, merged = sorted(futures, key=len)
+        for first_moves in smaller:
+            merged += first_moves
+        if not self._live or anchor >= self._live[-1][0]:
+            self._live.append((anchor, merged))
+        elif anchor <= self._live[0][0]:
+            self._live.appendleft((anchor, merged))
+        else:
+            insort(self._live, (anchor, merged), key=itemgetter(0))
 
 
 def _is_inside(price: float | np.ndarray, anchor: float | np.ndarray, band_pct: float) -> bool | np.ndarray:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,22 +52,43 @@ def with_members(ticks: DataFrame, ranks: Mapping[str, int] = labels.MARKET_RANK
     )
 
 
-def first_seen(ticks: DataFrame, order: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def first_seen(ticks: DataFrame, order: Sequence[str], dimensions: Collection[Dimension] = DIMENSIONS) -> DataFrame:
     """The ``first_tick`` of each combination of members: one pass over the ticks serves all dimensions."""
     first_tick = F.expr(f"min(struct(struct({', '.join(order)}) AS position, symbol, name, filed_at)) AS first_tick")
     return ticks.groupBy(*(dimension.member for dimension in dimensions)).agg(first_tick)
 
 
-def unseen_members(dimension: Dimension, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The members among ``first_seen`` rows that the dimension lacks, each with its ``first_tick``."""
-    unseen = sightings.join(stored, dimension.member, "left_anti")
-    return unseen.groupBy(dimension.member).agg(F.expr("min(first_tick) AS first_tick"))
+def member_register(ticks: DataFrame, order: Sequence[str], stored: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """One row per ``dimension`` and ``member`` (as text) that is stored or that a tick brings.
 
+    A stored member has a ``key``, and one that a tick brings has a ``first_tick``.
+    """
+    members = ", ".join(f"'{dimension.table}', string({dimension.member})" for dimension in stored)
+    brought = first_seen(ticks, order, stored).selectExpr(
+        f"stack({len(stored)}, {members}) AS (dimension, member)", "bigint(NULL) AS key", "first_tick"
+    )
+    known = [
+        rows.selectExpr(f"'{dimension.table}'", f"string({dimension.member})", dimension.key, "NULL")
+        for dimension, rows in stored.items()
+    ]
+    by_member = reduce(DataFrame.union, known, brought).groupBy("member", "dimension")
+    return by_member.agg(F.expr("max(key) AS key"), F.expr("min(first_tick) AS first_tick"))
+
+
+def register_summary(register: DataFrame) -> DataFrame:
+    """For each dimension that lacks members: their ``unseen_count`` and its ``last_key``, 0 if it is empty."""
+    totals = [F.expr("count_if(key IS NULL) AS unseen_count"), F.expr("coalesce(max(key), 0) AS last_key")]
+    return register.groupBy("dimension").agg(*totals).where("unseen_count > 0")
 
-def new_rows(dimension: Dimension, members: DataFrame, member_count: int, last_key: int) -> DataFrame:
-    """Dimension rows for unseen members, with keys that count on from ``last_key`` in order of first tick."""
-    keyed = Ordered.by(members, [], ["first_tick"], member_count).numbered(dimension.key, last_key + 1)
-    return keyed.withColumns(dimension.attributes()).selectExpr(*STAR_TABLES[dimension.table].names)
+
+def new_rows(dimension: Dimension, register: DataFrame, unseen_count: int, last_key: int) -> DataFrame:
+    """Rows for a dimension's unseen members, with keys that count on from ``last_key`` in order of first tick."""
+    schema = STAR_TABLES[dimension.table]
+    unseen = register.where(f"dimension = '{dimension.table}' AND key IS NULL").selectExpr(
+        f"CAST(member AS {schema[dimension.member].dataType.simpleString()}) AS {dimension.member}", "first_tick"
+    )
+    keyed = Ordered.by(unseen, [], ["first_tick"], unseen_count).numbered(dimension.key, last_key + 1)
+    return keyed.withColumns(dimension.attributes()).selectExpr(*schema.names)
 
 
 def attach_key(ticks: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:

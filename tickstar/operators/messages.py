@@ -24,14 +24,15 @@ def message_text() -> Column:
     return F.expr("try_validate_utf8(string(msg_value))")
 
 
-def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """Add ``msg_key`` (the coin id) and ``msg_value`` (all ten fields as JSON), both in UTF-8.
+def sendable(ticks: DataFrame) -> DataFrame:
+    """The ticks that can become messages. One without a coin id has no key, and JSON has no NaN or infinity."""
+    return ticks.where(F.isnotnull("coin_id") & ~any_non_finite(*DOUBLE_MEASURES))
 
-    Ticks without a coin id have no key, and JSON has no NaN or infinity; both kinds are left out.
-    """
-    sendable = ticks.where(F.isnotnull("coin_id") & ~any_non_finite(*DOUBLE_MEASURES))
+
+def encode_ticks(ticks: DataFrame) -> DataFrame:
+    """Add to sendable ticks ``msg_key`` (the coin id) and ``msg_value`` (all ten fields as JSON), both in UTF-8."""
     value = to_json_with_nulls(F.expr(f"struct({', '.join(TICK_FIELDS)})"))
-    return sendable.withColumns({"msg_key": F.expr("binary(coin_id)"), "msg_value": value.cast("binary")})
+    return ticks.withColumns({"msg_key": F.expr("binary(coin_id)"), "msg_value": value.cast("binary")})
 
 
 def decode_ticks(messages: DataFrame, fields: Collection[str] = tuple(TICK_FIELDS)) -> DataFrame:

@@ -51,7 +51,9 @@ class Running:
 
     def merge(self, one: str, other: str) -> str:
         """Two partial results as one."""
-        if self.function in ("count", "sum"):
+        if self.function == "count":
+            return f"coalesce({one}, 0) + coalesce({other}, 0)"
+        if self.function == "sum":
             return f"coalesce({one} + {other}, {one}, {other})"
         return f"{'least' if self.function == 'min' else 'greatest'}({one}, {other})"
 
@@ -146,42 +148,44 @@ class Ordered:
         A run has the keys, the values, ``first_row`` and ``last_row`` (structs of the order columns) and
         ``row_count``. ``keep`` is a SQL condition on those columns that a run must meet to be returned.
         """
-        runs = self._runs_inside_pieces(values)
+        may_count = f"_opens OR _closes OR ({keep})"
+        runs = self._runs_inside_pieces(values, may_count)
         if self.is_cut:
-            value, in_lane = _struct(values), _window([*self.keys, "_lane"], ["first_row"])
+            in_lane = _window([*self.keys, "_lane"], ["first_row"])
             extent = ["min(first_row) AS first_row", "max(last_row) AS last_row", "sum(row_count) AS row_count"]
             runs = (
-                runs.where(f"_opens OR _closes OR ({keep})")
-                .selectExpr("*", f"{_lane('_opens OR _closes')} AS _lane")
-                .selectExpr("*", f"_opens AND {value} <=> lag({value}) {in_lane} AS _continues")
+                runs.selectExpr("*", f"{_lane('_opens OR _closes')} AS _lane")
+                .selectExpr("*", f"_opens AND {_repeats(values, 'lag', in_lane)} AS _continues")
                 .selectExpr("*", f"count_if(NOT _continues) {in_lane} AS _run_no")
                 .groupBy(*self.keys, "_lane", "_run_no", *values)
                 .agg(*map(F.expr, extent))
             )
         return runs.where(keep).selectExpr(*self.keys, *values, "first_row", "last_row", "row_count")
 
-    def _runs_inside_pieces(self, values: Sequence[str]) -> DataFrame:
-        value, position, in_piece = _struct(values), _struct(self.order), _window(self.piece, self.order)
-        ends_of_runs = self.rows.selectExpr(
+    def _runs_inside_pieces(self, values: Sequence[str], keep: str) -> DataFrame:
+        """Every row starts out as a run of one. The last row of a longer run then reaches back to its first."""
+        in_piece = _window(self.piece, self.order)
+        single_rows = self.rows.selectExpr(
             "*",
             f"row_number() {in_piece} AS _no",
-            f"NOT {value} <=> lag({value}) {in_piece} AS _starts",
-            f"lead({value}) {in_piece} AS _next",
-        ).where(f"_starts OR NOT {value} <=> _next")
-        here = f"struct(_no, {position} AS position)"
-        return (
-            ends_of_runs.selectExpr("*", f"if(_starts, {here}, lag({here}) {in_piece}) AS _start")
-            .where(f"NOT {value} <=> _next")
-            .selectExpr(
-                *self.piece,
-                *values,
-                "_start.position AS first_row",
-                f"{position} AS last_row",
-                "_no - _start._no + 1L AS row_count",
-                "_start._no = 1 AS _opens",
-                "_next IS NULL AS _closes",
-            )
+            f"lead(false, 1, true) {in_piece} AS _closes",
+            f"{_repeats(values, 'lag', in_piece)} AS _as_before",
+            f"{_repeats(values, 'lead', in_piece)} AS _as_next",
+        ).selectExpr(
+            "*",
+            *(f"{_struct(self.order)} AS {end}" for end in ("first_row", "last_row")),
+            "1L AS row_count",
+            "_no = 1 AS _opens",
+            "_no = 1 OR NOT _as_before AS _starts",
+            "_closes OR NOT _as_next AS _ends",
         )
+        reaching_back = {
+            "first_row": F.expr(f"if(_starts, first_row, lag(first_row) {in_piece})"),
+            "_opens": F.expr(f"if(_starts, _opens, lag(_opens) {in_piece})"),
+            "row_count": F.expr(f"if(_starts, 0, _no - lag(_no) {in_piece}) + 1L"),
+        }
+        ends_of_runs = single_rows.where(f"if(_starts AND _ends, {keep}, _starts OR _ends)")
+        return ends_of_runs.withColumns(reaching_back).where(f"_ends AND ({keep})")
 
     def _carried_into_slices(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """What each slice inherits from the rest of its group. Slices are capped in number, so this is small."""
@@ -200,6 +204,10 @@ def _struct(columns: Sequence[str]) -> str:
     return f"struct({', '.join(columns)})"
 
 
+def _repeats(values: Sequence[str], neighbour: Literal["lag", "lead"], window: str) -> str:
+    return " AND ".join(f"{value} <=> {neighbour}({value}) {window}" for value in values)
+
+
 def _lane(is_at_edge: str) -> str:
     """Only what lies at the edge of a slice has to meet the rest of its group; all else stays in its slice."""
     return f"if({is_at_edge}, NULL, {SLICE})"

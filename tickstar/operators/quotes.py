@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType, DecimalType, MapType
 from tickstar.functions.barriers import once
 from tickstar.functions.clock import iso_stamp
 from tickstar.functions.strict_json import parse_json
-from tickstar.operators.messages import encode_ticks
 from tickstar.schemas import DOUBLE, LONG, STRING, TICK_FIELDS, record
 
 # The service's name for each tick field.
@@ -40,7 +39,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is usable if its status is 200 and its body is a JSON array of objects.
     """
     # A flaw is either a wrongly typed measure or bad syntax. Only the latter also fails a parse without types.
-    has_sound_syntax = F.isnull("_body.flaw") | parse_json(F.col("body"), ArrayType(MapType(STRING, STRING))).flaw.isNull()
+    untyped = parse_json(F.col("body"), ArrayType(MapType(STRING, STRING)))
+    has_sound_syntax = F.isnull("_body.flaw") | untyped["flaw"].isNull()
     is_answer = F.expr("http_status = 200 AND _body.is_whole AND forall(_body.value, quote -> quote IS NOT NULL)")
     return (
         responses.dropDuplicates(["response_id"])
@@ -56,7 +56,7 @@ def normalize_quotes(parsed: DataFrame) -> DataFrame:
     An unusable response gives one row too, with an ``unusable_reason`` and its body but no tick, so that a
     single pass can write both the ticks and what was set aside.
     """
-    reason = "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'http_error' ELSE 'bad_body' END"
+    reason = "if(http_status IS NULL, 'no_answer', if(http_status = 200, 'bad_body', 'http_error'))"
     return (
         parsed.where("quotes IS NULL OR size(quotes) > 0")
         .withColumns({"body": F.expr("if(quotes IS NULL, body, NULL)"), "recorded_at": iso_stamp("fetched_at")})
@@ -77,9 +77,9 @@ def quote_ticks(responses: DataFrame) -> DataFrame:
     return rows.where("quote_no IS NOT NULL").selectExpr("response_id", "quote_no", *TICK_FIELDS)
 
 
-def quote_messages(ticks: DataFrame) -> DataFrame:
-    """Fetched ticks as keyed messages, sent at their fetch time and ordered by ``FETCH_ORDER``."""
-    return encode_ticks(ticks).selectExpr("msg_key", "msg_value", "fetched_at AS msg_time", "response_id", "quote_no")
+def sent_when_fetched(ticks: DataFrame) -> DataFrame:
+    """Fetched ticks with the ``msg_time`` that they are published under, in ``FETCH_ORDER``."""
+    return ticks.withColumnRenamed("fetched_at", "msg_time")
 
 
 def market_cap_page(ticks: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -20,7 +20,7 @@ SLICE = "_slice"
 IS_ON_BORDER = f"{SLICE} % 2 = 1"
 SMALL_GROUP_SETTING = "spark.tickstar.smallGroupRows"
 
-_SMALL_GROUP_ROWS = 32768
+_SMALL_GROUP_ROWS = 65536
 _DRAWS_PER_SLICE = 8
 _DRAWS_PER_SMALL_GROUP = 32
 _DRAWS_PER_PARTITION = 128

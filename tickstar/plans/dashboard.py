@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +10,20 @@ from tickstar.analytics import dashboard, profiles
 from tickstar.functions.clock import MINUTE
 from tickstar.session import run_together
 from tickstar.sources import files
-from tickstar.sources.scratch import materialize, work_folder
+from tickstar.sources.scratch import staged, work_folder
 from tickstar.sources.tables import read_coin_facts, read_star, read_table, table_path
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every dashboard table anew from a single scan of the facts, and return the coins' page heads."""
     work_dir = work_folder(spark, work_dir)
-    summaries = materialize(dashboard.combine(_summaries(spark, data_dir), *dashboard.GRAIN))
+    with staged(dashboard.combine(_summaries(spark, data_dir), *dashboard.GRAIN)) as summaries:
 
-    def publish(measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return files.write(measure(summaries), table_path(work_dir, measure.__name__))
+        def publish(name: str) -> tuple[str, DataFrame]:
+            return name, files.write(dashboard.TABLES[name](summaries), table_path(work_dir, name))
 
-    tables = run_together(spark, [partial(publish, measure) for measure in dashboard.TABLES])
-    return tables[dashboard.TABLES.index(dashboard.page_heads)]
+        tables = run_together(spark, [partial(publish, name) for name in dashboard.TABLES])
+    return dict(tables)["page_heads"]
 
 
 def star_view(spark: SparkSession, data_dir: str, view_name: str = "star_view") -> DataFrame:

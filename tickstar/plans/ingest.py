@@ -14,7 +14,7 @@ from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import read_table
 
 FETCHED_TICKS = record(response_id=LONG, quote_no=INT, fetched_at=TIMESTAMP, **TICK_FIELDS)
-UNUSABLE_RESPONSES = record(response_id=LONG, fetched_at=TIMESTAMP, http_status=INT, unusable_reason=STRING, body=STRING)
+UNUSABLE = record(response_id=LONG, fetched_at=TIMESTAMP, http_status=INT, unusable_reason=STRING, body=STRING)
 
 
 def write_fetched(responses: DataFrame, path: str) -> None:
@@ -30,7 +30,7 @@ def read_fetched(spark: SparkSession, path: str) -> DataFrame:
 
 def read_unusable(spark: SparkSession, path: str) -> DataFrame:
     """The responses that ``write_fetched`` set aside."""
-    return files.read_outcome(spark, path, "unusable", UNUSABLE_RESPONSES)
+    return files.read_outcome(spark, path, "unusable", UNUSABLE)
 
 
 def fetch_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

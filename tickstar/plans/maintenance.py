@@ -16,13 +16,13 @@ from tickstar.sources.archive import read_archive, write_archive
 from tickstar.sources.loader import Loader
 from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import read_dimension, read_table, table_path, topic_in
-from tickstar.sources.warehouse import ParquetWarehouse
+from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
 
 
-def import_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
-    """Copy five exported tables into the layout that loads and restatements write to. Existing tables are kept."""
-    warehouse = ParquetWarehouse(spark, warehouse_dir)
-    run_together(spark, [partial(warehouse.copy_table, name, source_dir) for name in STAR_TABLES])
+def import_warehouse(source: Warehouse, warehouse_dir: str) -> None:
+    """Copy a warehouse into the layout that loads and restatements write to. Tables that are there are kept."""
+    copy = ParquetWarehouse(source.spark, warehouse_dir)
+    run_together(source.spark, [partial(copy.copy_table, name, source) for name in STAR_TABLES])
 
 
 def restate_from_archive(spark: SparkSession, archive_dir: str, warehouse_dir: str) -> list[str]:
@@ -36,7 +36,7 @@ def archive_restate(spark: SparkSession, data_dir: str, work_dir: str | None = N
     work_dir = work_folder(spark, work_dir)
     archive_dir = f"{work_dir}/archive"
     archive = partial(write_archive, topic_in(spark, data_dir).read(), archive_dir)
-    run_together(spark, [partial(import_warehouse, spark, data_dir, work_dir), archive])
+    run_together(spark, [partial(import_warehouse, ParquetWarehouse(spark, data_dir), work_dir), archive])
     dates = restate_from_archive(spark, archive_dir, work_dir)
     before, after = (read_table(spark, folder, FACT_TABLE) for folder in (data_dir, work_dir))
     return warehouse_health.restatement_report(before, after, read_dimension(spark, work_dir, "dim_coin"), dates)

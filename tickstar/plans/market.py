@@ -29,7 +29,9 @@ def return_correlation(spark: SparkSession, data_dir: str, min_days: int = 10) -
     return comovement.return_correlation(read_prices(spark, data_dir), min_days)
 
 
-def comovement_groups(spark: SparkSession, data_dir: str, min_days: int = 15, min_correlation: float = 0.8) -> DataFrame:
+def comovement_groups(
+    spark: SparkSession, data_dir: str, min_days: int = 15, min_correlation: float = 0.8
+) -> DataFrame:
     """Groups of coins that move together."""
     return comovement.comovement_groups(read_prices(spark, data_dir), min_days, min_correlation)
 

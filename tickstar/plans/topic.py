@@ -11,7 +11,7 @@ from tickstar.operators import messages, screening
 from tickstar.schemas import BINARY, COMMITS, INT, LONG, STRING, TICK_FIELDS, TIMESTAMP, record
 from tickstar.sources import files
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.scratch import work_folder
+from tickstar.sources.scratch import materialize_lookup, work_folder
 from tickstar.sources.tables import read_table, topic_in
 from tickstar.sources.topic import Topic, collect_positions, end_positions
 
@@ -21,11 +21,9 @@ REJECTS = record(partition_no=INT, msg_offset=LONG, reject_reason=STRING, coin_i
 
 def publish_in_time_order(batches: DataFrame, topic: Topic, batch_no: int = 0) -> None:
     """Publish stored ticks coin by coin, each coin's in order of event time; ticks without one go last."""
-    sendable = messages.encode_ticks(batches).withColumn("event_time", event_time())
-    rows = sendable.selectExpr(
-        "msg_key", "msg_value", "loaded_at AS msg_time", "event_time IS NULL AS is_untimed", "event_time", "tick_seq"
-    )
-    topic.publish(rows, ["msg_key", "is_untimed", "event_time", "tick_seq"], batch_no)
+    timed = batches.withColumn("event_time", event_time())
+    ticks = timed.selectExpr("*", "loaded_at AS msg_time", "event_time IS NULL AS is_untimed")
+    topic.publish(ticks, ["coin_id", "is_untimed", "event_time", "tick_seq"], batch_no)
 
 
 def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFrame:
@@ -54,7 +52,7 @@ def keyed_order(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     publish_in_time_order(read_table(spark, data_dir, "tick_batches"), topic)
     published = topic.read()
     # A key's messages lie next to each other, so their places follow from its first offset.
-    starts = published.groupBy("msg_key").agg(F.expr("min(msg_offset) AS first_offset"))
+    starts = materialize_lookup(published.groupBy("msg_key").agg(F.expr("min(msg_offset) AS first_offset")))
     return messages.decode_ticks(published.join(starts, "msg_key")).selectExpr(
         messages.MESSAGE_KEY, "msg_offset - first_offset + 1 AS key_no", "partition_no", "msg_offset", *TICK_FIELDS
     )

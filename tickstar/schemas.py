@@ -47,7 +47,6 @@ DOUBLE_MEASURES = tuple(name for name, data_type in MEASURES.items() if data_typ
 CHANGES = ("price_change_1h", "price_change_24h", "price_change_7d")
 
 TICK_FIELDS = {"coin_id": STRING, "symbol": STRING, "name": STRING, **MEASURES, "recorded_at": STRING}
-TICK = record(**TICK_FIELDS)
 
 RESPONSES = record(response_id=LONG, watchlist_id=LONG, fetched_at=TIMESTAMP, http_status=INT, body=STRING)
 MESSAGES = record(msg_key=BINARY, msg_value=BINARY, topic=STRING, partition_no=INT, msg_offset=LONG, msg_time=TIMESTAMP)

@@ -28,18 +28,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists. With a declared schema it reads as an empty table."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder has run to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values for which a folder has a ``column=value`` folder; none if it is absent."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+    """The values for which a table has a ``column=value`` folder; none if it is absent."""
+    return [name.partition("=")[2] for name in _entries(spark, path) if name.startswith(f"{column}=")]
+
+
+def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a table has nothing outside ``column=value`` folders. Spark would overlook files beside those."""
+    return all(name.startswith((f"{column}=", "_", ".")) for name in _entries(spark, path))
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -69,16 +77,13 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return F.broadcast(rows) if file_system.getContentSummary(location).getLength() <= limit else rows
 
 
-def stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A file, or the files arriving in a folder, as a stream of at most ``max_files`` per batch."""
+def stream(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
+    """A file, or the files arriving in a folder, as a stream. ``options`` such as ``maxFilesPerTrigger`` pace it."""
     file_system, location = locate(spark, path)
     if file_system.isFile(location):
         # The file source takes a folder or a pattern, but not a plain file name.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
@@ -121,3 +126,10 @@ def write_by_outcome(rows: DataFrame, path: str, outcome: Column) -> None:
 def read_outcome(spark: SparkSession, path: str, outcome: str, schema: StructType) -> DataFrame:
     """The rows that ``write_by_outcome`` filed under one outcome."""
     return read_or_empty(spark, f"{path}/outcome={outcome}", schema)
+
+
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]

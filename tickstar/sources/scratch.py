@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,18 +33,33 @@ def work_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that outlives any executor, and is removed when the application ends."""
-    return files.read(rows.sparkSession, _write_scratch_table(rows), rows.schema)
+    return files.read(rows.sparkSession, _ScratchTable(rows).path, rows.schema)
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for the small side of a join, whose size is then known rather than estimated."""
-    return files.read_lookup(rows.sparkSession, _write_scratch_table(rows), rows.schema)
+    return files.read_lookup(rows.sparkSession, _ScratchTable(rows).path, rows.schema)
 
 
-def _write_scratch_table(rows: DataFrame) -> str:
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/tickstar-scratch-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(path)
-    file_system, made_here = files.locate(spark, path)
-    file_system.deleteOnExit(made_here)
-    return path
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block, so that a job that runs for good leaves nothing behind."""
+    table = _ScratchTable(rows)
+    try:
+        yield files.read(rows.sparkSession, table.path, rows.schema)
+    finally:
+        table.remove()
+
+
+class _ScratchTable:
+    """Rows in a new folder with a random name. It is the only kind of folder that this library ever removes."""
+
+    def __init__(self, rows: DataFrame):
+        self.path = f"{shared_folder(rows.sparkSession)}/tickstar-scratch-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(self.path)
+        self._file_system, self._made_here = files.locate(rows.sparkSession, self.path)
+        self._file_system.deleteOnExit(self._made_here)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._made_here, True)
+        self._file_system.cancelDeleteOnExit(self._made_here)

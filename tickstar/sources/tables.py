@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return files.read(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """A table and whatever is added to it, as a stream."""
-    return files.stream(spark, table_path(data_dir, name), TABLES[name], max_files)
+    return files.stream(spark, table_path(data_dir, name), TABLES[name], **options)
 
 
 def topic_in(spark: SparkSession, data_dir: str) -> FileTopic:

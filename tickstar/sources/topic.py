@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstar.functions.clock import utc_time
+from tickstar.operators.messages import encode_ticks, sendable
 from tickstar.operators.ordered import Ordered
-from tickstar.schemas import MESSAGES
+from tickstar.schemas import MESSAGES, TICK_FIELDS
 from tickstar.sources import files
 from tickstar.sources.batch_tables import BatchLog
 
@@ -35,8 +36,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch_no: int) -> None:
-        """Append rows of ``msg_key``, ``msg_value`` and ``msg_time``. Equal keys share a partition and keep ``order``."""
+    def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
+        """Append one message per sendable tick, sent at its ``msg_time``. A coin's share a partition, in ``order``."""
 
 
 def at_or_after(positions: Positions) -> Column:
@@ -58,7 +59,7 @@ def collect_positions(rows: DataFrame) -> dict[int, int]:
 class FileTopic:
     """A topic as Parquet files, with a broker's guarantees: stable partitions and offsets without holes.
 
-    Publishing a batch number a second time changes nothing.
+    Publishing a batch number a second time changes nothing. ``options`` go to the streaming file source.
     """
 
     def __init__(
@@ -67,27 +68,26 @@ class FileTopic:
         path: str,
         name: str = TOPIC_NAME,
         partition_count: int = PARTITION_COUNT,
-        max_files: int | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark, self.path, self.name = spark, path, name
-        self.partition_count, self.max_files = partition_count, max_files
+        self.partition_count, self.options = partition_count, options or {}
         self._log: BatchLog | None = None
         self._ends: dict[int, int] = {}
         self._batches_in_ends = 0
 
     def create(self) -> FileTopic:
         """Make the topic readable before anything is published."""
-        file_system, location = files.locate(self.spark, self.path)
-        file_system.mkdirs(location)
+        files.make_folder(self.spark, self.path)
         return self
 
     def read(self, positions: Positions | None = None) -> DataFrame:
         return self._spread(files.read(self.spark, self.path, MESSAGES).where(at_or_after(positions or {})))
 
     def stream(self) -> DataFrame:
-        return self._spread(files.stream(self.spark, self.path, MESSAGES, self.max_files))
+        return self._spread(files.stream(self.spark, self.path, MESSAGES, **self.options))
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch_no: int) -> None:
+    def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
         log = self._log = self._log or BatchLog(self.spark, self.path, MESSAGES)
         if log.has_batch(batch_no):
             return
@@ -96,10 +96,13 @@ class FileTopic:
             self._batches_in_ends = len(log.batches)
         ends = ", ".join(f"{self._ends.get(partition, 0)}L" for partition in range(self.partition_count))
 
-        placed = messages.withColumn("partition_no", F.expr(f"pmod(hash(msg_key), {self.partition_count})"))
+        placed = sendable(ticks).selectExpr(
+            *dict.fromkeys([*TICK_FIELDS, "msg_time", *order]),
+            f"pmod(hash(coin_id), {self.partition_count}) AS partition_no",
+        )
         numbered = Ordered.by(placed, ["partition_no"], order).numbered("_place", 0)
         located = {"topic": F.lit(self.name), "msg_offset": F.expr(f"array({ends})[partition_no] + _place")}
-        log.append(numbered.withColumns(located), batch_no)
+        log.append(encode_ticks(numbered).withColumns(located), batch_no)
 
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Parsing a message costs far more than moving it, so a topic in a few files is dealt out to all cores."""
@@ -131,9 +134,9 @@ class KafkaTopic:
         options = {**self.read_options(), "startingOffsets": "latest", **self.options}
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch_no: int) -> None:
+    def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka(messages, order).write.format("kafka").options(**options).save()
+        to_kafka(ticks, order).write.format("kafka").options(**options).save()
 
     def read_options(self, positions: Positions | None = None) -> dict[str, str]:
         """Connector options for a bounded read from ``positions``."""
@@ -141,7 +144,8 @@ class KafkaTopic:
         if positions:
             offsets = {str(number): positions.get(number, _KAFKA_EARLIEST) for number in range(self.partition_count)}
             start = json.dumps({self.name: offsets})
-        return {**self.options, "kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
+        return {**self.options, **subscription}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -149,7 +153,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select("key", "value", "topic", "partition", "offset", utc_time("timestamp")).toDF(*MESSAGES.names)
 
 
-def to_kafka(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Messages as rows for the Kafka sink. A broker orders a key's messages only if one producer sends them."""
-    in_order = messages.repartition("msg_key").sortWithinPartitions(*order)
-    return in_order.selectExpr("msg_key AS key", "msg_value AS value")
+def to_kafka(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Ticks as rows for the Kafka sink.
+
+    A broker keeps a key's messages in order only if a single producer sends them, so here, and only here, a
+    coin's share of a batch goes through one task.
+    """
+    in_order = sendable(ticks).repartition("coin_id").sortWithinPartitions(*order)
+    return encode_ticks(in_order).selectExpr("msg_key AS key", "msg_value AS value")

@@ -32,8 +32,11 @@ class Warehouse(Protocol):
     def lookup(self, name: str) -> DataFrame:
         """A dimension to join to, broadcast if its size allows."""
 
-    def last_key(self, name: str) -> int:
-        """The largest value of a table's first column; 0 if it has no rows."""
+    def last_fact_id(self) -> int:
+        """The largest stored fact id; 0 if there are no facts."""
+
+    def last_date_facts(self) -> DataFrame | None:
+        """The facts of the newest date, if they can be had without reading all others."""
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -41,13 +44,21 @@ class Warehouse(Protocol):
 
 @dataclass(frozen=True)
 class ParquetWarehouse:
-    """Plain Parquet tables below one folder, the facts partitioned by the date of ``recorded_at``."""
+    """Plain Parquet tables below one folder.
+
+    Any layout can be read. Facts are written in one folder per date of ``recorded_at``, so a fact table that
+    is laid out otherwise has to be brought in with ``copy_table`` before it can be added to.
+    """
 
     spark: SparkSession
     path: str
 
     def create(self, name: str) -> None:
-        if not files.exists(self.spark, self._folder(name)):
+        if name == FACT_TABLE:
+            files.make_folder(self.spark, self._folder(name))
+            if not files.is_partitioned_by(self.spark, self._folder(name), FACT_PARTITION):
+                raise ValueError(f"{self._folder(name)} is not partitioned by {FACT_PARTITION}. Adopt it first.")
+        elif not files.exists(self.spark, self._folder(name)):
             self.append(name, files.empty(self.spark, STAR_TABLES[name]))
 
     def read(self, name: str) -> DataFrame:
@@ -56,24 +67,23 @@ class ParquetWarehouse:
     def lookup(self, name: str) -> DataFrame:
         return read_dimension(self.spark, self.path, name)
 
-    def last_key(self, name: str) -> int:
-        return self.read(name).agg(F.max(STAR_TABLES[name].names[0])).collect()[0][0] or 0
+    def last_fact_id(self) -> int:
+        return self.read(FACT_TABLE).agg(F.max("fact_id")).collect()[0][0] or 0
+
+    def last_date_facts(self) -> DataFrame | None:
+        return self.facts_on([max(dates)]) if (dates := self._dates()) else None
 
     def append(self, name: str, rows: DataFrame) -> None:
         files.append(_writer(name, rows), self._folder(name))
 
-    def copy_table(self, name: str, data_dir: str) -> None:
-        """Create a table as a copy of the one in another folder, whatever its layout, unless it exists."""
+    def copy_table(self, name: str, source: Warehouse) -> None:
+        """Create a table as a copy of another warehouse's, whatever its layout, unless it exists."""
         if not files.exists(self.spark, self._folder(name)):
-            files.write_new(self.spark, _writer(name, read_table(self.spark, data_dir, name)), self._folder(name))
-
-    def dates(self) -> list[str]:
-        """The dates that have a folder of facts, in ascending order. None if the facts are laid out otherwise."""
-        return sorted(set(files.partition_values(self.spark, self._folder(FACT_TABLE), FACT_PARTITION)) - {_NO_DATE})
+            files.write_new(self.spark, _writer(name, source.read(name)), self._folder(name))
 
     def facts_on(self, dates: Sequence[str]) -> DataFrame:
         """The facts of some dates. No other date's files are listed or read."""
-        folders = [f"{self._folder(FACT_TABLE)}/{FACT_PARTITION}={date}" for date in set(dates) & set(self.dates())]
+        folders = [f"{self._folder(FACT_TABLE)}/{FACT_PARTITION}={date}" for date in self._dates() & set(dates)]
         return self.spark.read.schema(FACTS).parquet(*folders) if folders else files.empty(self.spark, FACTS)
 
     def replace_dates(self, facts: DataFrame) -> None:
@@ -81,19 +91,22 @@ class ParquetWarehouse:
         writer = _writer(FACT_TABLE, facts).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._folder(FACT_TABLE))
 
+    def _dates(self) -> set[str]:
+        return set(files.partition_values(self.spark, self._folder(FACT_TABLE), FACT_PARTITION)) - {_NO_DATE}
+
     def _folder(self, name: str) -> str:
         return table_path(self.path, name)
 
 
 @dataclass(frozen=True)
 class ShallowCopy(ParquetWarehouse):
-    """A copy of the warehouse in ``original`` that can be loaded into while the original stays as it is.
+    """A copy of the ``original`` warehouse that can be loaded into while the original stays as it is.
 
     The dimensions are copied. A load never changes a stored fact, so those are read where they lie, and
     making the copy costs the same however long the history is.
     """
 
-    original: str
+    original: Warehouse
 
     def create(self, name: str) -> None:
         if name == FACT_TABLE:
@@ -103,7 +116,10 @@ class ShallowCopy(ParquetWarehouse):
 
     def read(self, name: str) -> DataFrame:
         own = super().read(name)
-        return read_table(self.spark, self.original, name).union(own) if name == FACT_TABLE else own
+        return self.original.read(name).union(own) if name == FACT_TABLE else own
+
+    def last_date_facts(self) -> None:
+        return None
 
 
 def _writer(name: str, rows: DataFrame) -> DataFrameWriter:

@@ -17,7 +17,7 @@ from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import topic_in
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
 
-_LANE = ("partition_no", "coin_id")
+_SERIES = ("partition_no", "coin_id")
 _POINT_FIELDS = {
     "partition_no": INT,
     "msg_offset": LONG,
@@ -39,27 +39,34 @@ def start_alerts(
 ) -> StreamingQuery:
     """Follow each coin on each partition in offset order, ignoring ticks that do not advance its time.
 
-    The state of such a lane is one point: its newest offset and time, priced at the anchor. That point
-    opens the lane's next batch. Per-key state in Spark would put a coin's whole batch into one task, while
+    The state of such a series is one point: its newest offset and time, priced at the anchor. That point
+    opens the series' next batch. Per-key state in Spark would put a coin's whole batch into one task, while
     ``follow_anchor`` spreads even a backlog of one coin over the cluster.
     """
     spark = messages.sparkSession
-    alerts, anchors = alert_log(spark, work_dir), KeyedTable(spark, f"{work_dir}/anchors", _LANE, _POINTS)
+    alerts, anchors = alert_log(spark, work_dir), KeyedTable(spark, f"{work_dir}/anchors", _SERIES, _POINTS)
+
+    def store(moves: DataFrame, batch_no: int) -> None:
+        raised = moves.where("sets_anchor AND anchor_price IS NOT NULL")
+        alerts.append(raised.selectExpr("*", "100 * (current_price / anchor_price - 1) AS move_pct"), batch_no)
+        anchor = F.expr("if(sets_anchor, current_price, anchor_price)")
+        anchors.upsert(moves.where("ends_series").withColumn("current_price", anchor), batch_no)
 
     def advance(batch: DataFrame, batch_no: int) -> None:
-        if anchors.has_batch(batch_no):
-            return
-        with cached(batch) as ticks:
-            lanes = Ordered.by(anchors.read_matching(ticks, _LANE).union(ticks), _LANE, ["msg_offset"])
-            timed = lanes.running(newest=Running("max", "recorded_at", "before"))
-            fresh = lanes.with_rows(timed.where("newest IS NULL OR recorded_at > newest").drop("newest"))
-            with cached(follow_anchor(fresh, threshold_pct)) as moves:
-                raised = moves.where("sets_anchor AND anchor_price IS NOT NULL")
-                alerts.append(raised.selectExpr("*", "100 * (current_price / anchor_price - 1) AS move_pct"), batch_no)
-                anchor = F.expr("if(sets_anchor, current_price, anchor_price)")
-                anchors.upsert(moves.where("ends_series").withColumn("current_price", anchor), batch_no)
-
-    return start_batches(priced_ticks(messages).select(*_POINTS.names), advance, work_dir, "alerts", trigger)
+        if not anchors.has_batch(batch_no):
+            with cached(batch) as ticks:
+                series = _advancing(anchors.read_matching(ticks, _SERIES).union(ticks))
+                with cached(series.rows), cached(follow_anchor(series, threshold_pct)) as moves:
+                    store(moves, batch_no)
+
+    return start_batches(priced_ticks(messages).selectExpr(*_POINTS.names), advance, work_dir, "alerts", trigger)
+
+
+def _advancing(points: DataFrame) -> Ordered:
+    """The points that are later than every point before them in their series."""
+    series = Ordered.by(points, _SERIES, ["msg_offset"])
+    timed = series.running(newest=Running("max", "recorded_at", "before"))
+    return series.with_rows(timed.where("newest IS NULL OR recorded_at > newest").drop("newest"))
 
 
 def stream_price_alerts(

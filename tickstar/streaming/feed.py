@@ -12,6 +12,7 @@ from tickstar.sources.batch_tables import BatchLog
 from tickstar.sources.receivers import PUSH, DryRunReceiver, Receiver, push_one
 from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import stream_table
+from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
 from tickstar.streaming.runner import CATCH_UP, start_batches
 
 FEED_TRIGGER = "10 seconds"
@@ -24,7 +25,7 @@ def push_log(spark: SparkSession, work_dir: str) -> BatchLog:
 
 def start_feed(
     facts: DataFrame,
-    warehouse_dir: str,
+    warehouse: Warehouse,
     receiver: Receiver,
     work_dir: str,
     trigger: str = FEED_TRIGGER,
@@ -32,7 +33,7 @@ def start_feed(
 ) -> StreamingQuery:
     """After each non-empty batch, push the newest of all facts so far.
 
-    Only the batch and the stored feed are read, never the history. The dimensions in ``warehouse_dir`` are
+    Only the batch and the stored feed are read, never the history. The ``warehouse``'s dimensions are
     read anew for each batch, so coins that a running load adds are seen.
     """
     spark = facts.sparkSession
@@ -41,7 +42,7 @@ def start_feed(
     def refresh(batch: DataFrame, batch_no: int) -> None:
         if pushes.has_batch(batch_no) or batch.isEmpty():
             return
-        feeds.append(feed.newest(labelled(batch, warehouse_dir).union(feeds.read_last()), limit), batch_no)
+        feeds.append(feed.newest(labelled(batch, warehouse).union(feeds.read_last()), limit), batch_no)
         pushes.append(push_one(feed.newest_body(feeds.read_last(), limit), receiver), batch_no)
 
     return start_batches(facts, refresh, work_dir, "feed", trigger)
@@ -52,6 +53,6 @@ def feed_refresh(
 ) -> DataFrame:
     """Stream the facts through the feed and list its last push. Without a ``receiver`` this is a dry run."""
     work_dir = work_folder(spark, work_dir)
-    facts = stream_table(spark, data_dir, FACT_TABLE)
-    start_feed(facts, data_dir, receiver or DryRunReceiver(), work_dir, CATCH_UP).awaitTermination()
+    facts, warehouse = stream_table(spark, data_dir, FACT_TABLE), ParquetWarehouse(spark, data_dir)
+    start_feed(facts, warehouse, receiver or DryRunReceiver(), work_dir, CATCH_UP).awaitTermination()
     return feed.parse_bodies(push_log(spark, work_dir).read_last().select("body"))

@@ -11,38 +11,38 @@ from tickstar.schemas import FACT_TABLE, FACTS
 from tickstar.sources.loader import Loader
 from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import read_dimensions, read_table, topic_in
-from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
-from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
+from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, has_progress, start_batches
+
+STREAM = "stream"
 
 
 def start_load(
     messages: DataFrame,
-    work_dir: str,
+    loader: Loader,
     trigger: str = DEFAULT_TRIGGER,
     clock: screening.Clock = "event",
     zone: str = "UTC",
-    database: Warehouse | None = None,
-    name: str = "stream",
 ) -> StreamingQuery:
-    """Load every message once into the Parquet warehouse in ``work_dir``, or into ``database`` if given.
+    """Load every message once. The stream's progress lies in the loader's journal, under the name of its source.
 
-    Facts are filed under the tick's own time (``event``) or the batch's (``load``), as the wall clock of
-    ``zone``. ``name`` identifies both the stream's progress and its batches in the ledger.
+    Facts are filed under the tick's own time (``event``) or the batch's (``load``), as the wall clock of ``zone``.
     """
-    spark = messages.sparkSession
-    loader = Loader(database or ParquetWarehouse(spark, work_dir), work_dir, name)
-    screened = screening.screen_messages(messages, clock, zone)
+    if loader.last_batch_id is not None and not has_progress(messages.sparkSession, loader.journal_dir, loader.source):
+        # Its batches would count from 0 again and be taken for replays.
+        raise RuntimeError(f"The progress of {loader.source!r} is lost. Restore it, or load under another source name.")
 
     def load(batch: DataFrame, batch_no: int) -> None:
         loader.load_batch(batch, screening.MESSAGE_ORDER, batch_no)
 
-    return start_batches(screened, load, work_dir, name, trigger)
+    screened = screening.screen_messages(messages, clock, zone)
+    return start_batches(screened, load, loader.journal_dir, loader.source, trigger)
 
 
 def stream_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic into a warehouse in ``work_dir``, and list its facts with their dimensions' members."""
     work_dir = work_folder(spark, work_dir)
-    start_load(topic_in(spark, data_dir).stream(), work_dir, CATCH_UP).awaitTermination()
+    loader = Loader.for_folder(spark, work_dir, STREAM)
+    start_load(topic_in(spark, data_dir).stream(), loader, CATCH_UP).awaitTermination()
     stored = join_dimensions(read_table(spark, work_dir, FACT_TABLE), read_dimensions(spark, work_dir))
     members = ["coin_id", "full_date", "hour", "trading_session", "market_cap_rank", "market_cap_category"]
     return stored.selectExpr(*FACTS.names, *members)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,26 +36,18 @@ def start_uptime(
     No pause fits inside a bucket as wide as the limit, so a batch is first reduced to such buckets.
     """
     table = uptime_table(messages.sparkSession, work_dir)
-    extent = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("tick_count").alias("tick_count")]
-    in_time = "PARTITION BY coin_id ORDER BY first_at, last_at"
-    reach = f"max(last_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        buckets = batch.groupBy("coin_id", bucket_start("first_at", max_pause)).agg(*extent)
-        with cached(buckets.select(*_STRETCHES.names)) as pieces:
-            earliest = pieces.groupBy(F.col("coin_id").alias("coin")).agg((F.min("first_at") - max_pause).alias("since"))
-            nearby = table.read().join(earliest, F.expr("coin_id = coin AND last_at >= since"), "left_semi")
-            stretches = (
-                nearby.union(pieces)
-                .withColumn("starts_anew", F.expr(f"first_at - {reach}") > max_pause)
-                .selectExpr("*", f"count_if(starts_anew) OVER ({in_time}) AS stretch_no")
-                .groupBy("coin_id", "stretch_no")
-                .agg(*extent)
-            )
-            table.upsert(stretches, batch_no, replaced=nearby)
-
-    ticks = timed_ticks(messages).selectExpr("coin_id", "recorded_at AS first_at", "recorded_at AS last_at", "1L AS tick_count")
-    return start_batches(ticks, merge, work_dir, "uptime", trigger)
+        with cached(_joined(batch, bucket_start("first_at", max_pause))) as arrived:
+            since = (F.min("first_at") - max_pause).alias("since")
+            reach = arrived.groupBy(F.col("coin_id").alias("coin")).agg(since)
+            nearby = table.read().join(reach, F.expr("coin_id = coin AND last_at >= since"), "left_semi")
+            table.upsert(_join_across_short_pauses(nearby.union(arrived), max_pause), batch_no, replaced=nearby)
+
+    lone_ticks = timed_ticks(messages).selectExpr(
+        "coin_id", "recorded_at AS first_at", "recorded_at AS last_at", "1L AS tick_count"
+    )
+    return start_batches(lone_ticks, merge, work_dir, "uptime", trigger)
 
 
 def start_hot_keys(
@@ -68,23 +60,12 @@ def start_hot_keys(
     most the partition's messages over ``counters + 1``.
     """
     summaries = _key_counters(messages.sparkSession, work_dir)
-    by_count = "PARTITION BY partition_no ORDER BY approx_count DESC, message_key"
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        # The row without a key counts the partition's messages. It ranks first and is never reduced.
         counts = batch.groupBy("partition_no", "message_key").count()
+        # A row without a key counts all of the partition's messages.
         with_total = counts.selectExpr("partition_no", "explode(array(message_key, NULL))", "count")
-        leaders = (
-            summaries.read_last()
-            .union(with_total)
-            .groupBy("partition_no", "message_key")
-            .agg(F.sum("approx_count").alias("approx_count"))
-            .selectExpr("*", f"row_number() OVER ({by_count}) AS place")
-            .where(f"place <= {counters + 2}")
-            .selectExpr("*", f"max(if(place = {counters + 2}, approx_count, 0)) OVER (PARTITION BY partition_no) AS cut")
-            .withColumn("approx_count", F.expr("approx_count - if(message_key IS NULL, 0, cut)"))
-        )
-        summaries.append(leaders.where("approx_count > 0"), batch_no)
+        summaries.append(_leading_keys(summaries.read_last().union(with_total), counters), batch_no)
 
     keys = messages.where("length(msg_key) > 0").selectExpr("partition_no", MESSAGE_KEY)
     return start_batches(keys, merge, work_dir, "hot_keys", trigger)
@@ -111,5 +92,32 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return read_hot_keys(spark, work_dir, share)
 
 
+def _joined(stretches: DataFrame, alike: Column) -> DataFrame:
+    """One stretch for all those of a coin that agree in ``alike``."""
+    extent = ["min(first_at) AS first_at", "max(last_at) AS last_at", "sum(tick_count) AS tick_count"]
+    return stretches.groupBy("coin_id", alike).agg(*map(F.expr, extent)).selectExpr(*_STRETCHES.names)
+
+
+def _join_across_short_pauses(stretches: DataFrame, max_pause: timedelta) -> DataFrame:
+    in_time = "PARTITION BY coin_id ORDER BY first_at, last_at"
+    pause = F.expr(f"first_at - max(last_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    marked = stretches.withColumn("starts_anew", pause > max_pause)
+    return _joined(marked.selectExpr("*", f"count_if(starts_anew) OVER ({in_time}) AS stretch_no"), F.col("stretch_no"))
+
+
+def _leading_keys(counts: DataFrame, counters: int) -> DataFrame:
+    """Add up ``counts`` and shrink them to one summary. The partition's total ranks first and is never reduced."""
+    by_count, first_left_out = "PARTITION BY partition_no ORDER BY total DESC, message_key", counters + 2
+    return (
+        counts.groupBy("partition_no", "message_key")
+        .agg(F.expr("sum(approx_count) AS total"))
+        .selectExpr("*", f"row_number() OVER ({by_count}) AS place")
+        .where(f"place <= {first_left_out}")
+        .selectExpr("*", f"max(if(place = {first_left_out}, total, 0)) OVER (PARTITION BY partition_no) AS cut")
+        .selectExpr("*", "total - if(message_key IS NULL, 0, cut) AS approx_count")
+        .where("approx_count > 0")
+    )
+
+
 def _key_counters(spark: SparkSession, work_dir: str) -> BatchLog:
     return BatchLog(spark, f"{work_dir}/key_counters", _KEY_COUNTERS)

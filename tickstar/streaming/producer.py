@@ -28,7 +28,7 @@ def start_producer(responses: DataFrame, topic: Topic, work_dir: str, trigger: s
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as rows:
-            topic.publish(quotes.quote_messages(rows), quotes.FETCH_ORDER, batch_no)
+            topic.publish(quotes.sent_when_fetched(rows), quotes.FETCH_ORDER, batch_no)
             reason = "coalesce(unusable_reason, 'missing_coin_id') AS reason"
             unpublished.append(rows.where("coin_id IS NULL").selectExpr("*", reason), batch_no)
 

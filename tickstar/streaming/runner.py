@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickstar.sources import files
+
 DEFAULT_TRIGGER = "5 seconds"
 
 # The trigger that processes what has arrived and then stops.
 CATCH_UP = "catch-up"
 
 
+def has_progress(spark: SparkSession, work_dir: str, name: str) -> bool:
+    """Whether a stream of this name has been started on ``work_dir`` before."""
+    return files.exists(spark, _progress_dir(work_dir, name))
+
+
 def start(writer: DataStreamWriter, work_dir: str, name: str, trigger: str) -> StreamingQuery:
     """Start or resume the stream whose progress lies in ``<work_dir>/progress/<name>``."""
     paced = writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
-    return paced.option("checkpointLocation", f"{work_dir}/progress/{name}").start()
+    return paced.option("checkpointLocation", _progress_dir(work_dir, name)).start()
 
 
 def start_batches(
@@ -48,3 +55,7 @@ def start_stateful(
 def drain(batch: DataFrame) -> None:
     """Read a replayed batch to its end although its output is stored, since only that commits Spark's state."""
     batch.write.format("noop").mode("append").save()
+
+
+def _progress_dir(work_dir: str, name: str) -> str:
+    return f"{work_dir}/progress/{name}"

@@ -26,17 +26,18 @@ def expected(name: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any row order. Doubles may differ in their last digits."""
-    actual, wanted = (_sorted(table.toArrow() if isinstance(table, DataFrame) else table) for table in (actual, wanted))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
-    assert len(actual) == len(wanted)
-    for name in wanted.column_names:
-        if pa.types.is_floating(wanted[name].type):
-            assert actual[name].is_null().equals(wanted[name].is_null()), name
-            np.testing.assert_allclose(actual[name].to_numpy(), wanted[name].to_numpy(), rtol=1e-9, atol=1e-13, err_msg=name)
-        elif not actual[name].equals(wanted[name]):
-            assert actual[name].to_pylist() == wanted[name].to_pylist(), name
-
-
-def _sorted(table: pa.Table) -> pa.Table:
+    actual, wanted = _sorted(actual), _sorted(wanted)
+    assert (actual.schema.names, actual.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
+    for name, ours, theirs in zip(wanted.column_names, actual.columns, wanted.columns):
+        if pa.types.is_floating(theirs.type):
+            assert ours.is_null().equals(theirs.is_null()), name
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-13, err_msg=name)
+        elif not ours.equals(theirs):
+            assert ours.to_pylist() == theirs.to_pylist(), name
+
+
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.functions.barriers import once
 from tickstar.functions.clock import HOUR, MICROSECOND, MINUTE, bucket_start, event_time, micros_between, wall_clock
 from tickstar.functions.labels import trading_session
 from tickstar.operators.ordered import Ordered, Running
@@ -76,7 +77,7 @@ def load_clock(batches: DataFrame, zone: str) -> DataFrame:
 def coin_name_history(batches: DataFrame, coins: DataFrame) -> DataFrame:
     """The successive symbols and names of each coin, and which of them the coin dimension holds."""
     identity = ["coin_id", "symbol", "name"]
-    ticks = batches.where(~is_too_long()).select(*identity, event_time().alias("event_time"), "tick_seq").dropna()
+    ticks = batches.where(~is_too_long()).select(*identity, once(event_time()).alias("event_time"), "tick_seq").dropna()
     history = Ordered.by(materialize(ticks), ["coin_id"], ["event_time", "tick_seq"])
     runs = history.runs(["symbol", "name"]).selectExpr(*identity, "first_row", "row_count AS tick_count")
     # A coin may flip between names on every tick, so its versions get the same treatment as its ticks.

@@ -15,8 +15,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.functions.barriers import once
 from tickstar.operators.slices import IS_ON_BORDER, SLICE, cut_large_groups
 
+_ONLY_GROUP = "_only_group"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _FRAMES = {
     "before": _EARLIER_ROWS,
@@ -73,7 +75,11 @@ class Ordered:
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Ordered:
         """Cut the large groups of ``rows``. These are read more than once, so costly input should be stored first."""
-        return cls(cut_large_groups(rows, keys, order, row_count), keys, order)
+        rows = cut_large_groups(rows, keys, order, row_count)
+        if keys or SLICE in rows.columns:
+            return cls(rows, keys, order)
+        # The table has proved small enough for one task. Without a key, Spark would warn of that at every batch.
+        return cls(rows.withColumn(_ONLY_GROUP, once(F.lit(0))), [_ONLY_GROUP], order)
 
     @property
     def is_cut(self) -> bool:
@@ -88,7 +94,7 @@ class Ordered:
     @property
     def columns(self) -> list[str]:
         """The columns that the rows came with."""
-        return [name for name in self.rows.columns if name != SLICE]
+        return [name for name in self.rows.columns if name not in (SLICE, _ONLY_GROUP)]
 
     def with_rows(self, rows: DataFrame) -> Ordered:
         """The same slices over rows derived from these, such as a filtered result of ``running``."""

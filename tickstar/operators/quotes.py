@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, MapType
@@ -33,8 +37,21 @@ _AMOUNTS = {source: DecimalType(38, 19) for name, source in QUOTE_FIELDS.items()
 _QUOTE = record(**{source: _AMOUNTS.get(source, TICK_FIELDS[name]) for name, source in QUOTE_FIELDS.items()})
 
 
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once, however often it landed. Copies are merged before the shuffle as well as after it."""
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["response_id"].to_numpy(), return_index=True)[1])
+
+    if responses.isStreaming:
+        # In a batch plan Spark does this by itself.
+        responses = responses.mapInArrow(drop_nearby_copies, responses.schema)
+    return responses.dropDuplicates(["response_id"])
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, however often it landed, with its ``quotes``; these are null unless it is usable.
+    """One row per distinct response, with its ``quotes``; these are null unless it is usable.
 
     A response is usable if its status is 200 and its body is a JSON array of objects.
     """
@@ -43,7 +60,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     has_sound_syntax = F.isnull("_body.flaw") | untyped["flaw"].isNull()
     is_answer = F.expr("http_status = 200 AND _body.is_whole AND forall(_body.value, quote -> quote IS NOT NULL)")
     return (
-        responses.dropDuplicates(["response_id"])
+        distinct_responses(responses)
         .withColumn("_body", parse_json(_without_quoted_amounts(F.col("body")), ArrayType(_QUOTE)))
         .withColumn("quotes", once(F.when(is_answer & has_sound_syntax, F.col("_body.value"))))
         .drop("_body")

@@ -19,7 +19,8 @@ WITH texts AS (
 ), checked AS (
     SELECT *,
         decode(msg_key) AS message_key,
-        CASE WHEN regexp_full_match(recorded_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
+        CASE WHEN regexp_full_match(recorded_at,
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
             THEN make_timestamp(epoch_us(try_cast(recorded_at AS TIMESTAMPTZ))) END AS event_time,
         tick IS NULL
             OR (current_price IS NULL AND (tick ->> 'current_price') IS NOT NULL)

@@ -11,7 +11,7 @@ from tickstar.operators.watchlists import DEFAULT_WATCHLIST, keep_watched
 from tickstar.schemas import INT, LONG, STRING, TICK_FIELDS, TIMESTAMP, record
 from tickstar.sources import files
 from tickstar.sources.scratch import work_folder
-from tickstar.sources.tables import read_table
+from tickstar.sources.tables import read_lookup, read_table
 
 FETCHED_TICKS = record(response_id=LONG, quote_no=INT, fetched_at=TIMESTAMP, **TICK_FIELDS)
 UNUSABLE = record(response_id=LONG, fetched_at=TIMESTAMP, http_status=INT, unusable_reason=STRING, body=STRING)
@@ -55,7 +55,7 @@ def watchlist_filter(spark: SparkSession, data_dir: str, watchlist: str = DEFAUL
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed polls and coins left out by the service, per hour."""
     responses = read_table(spark, data_dir, "quote_responses")
-    return ingest_health.poll_health(responses, read_table(spark, data_dir, "watchlists"))
+    return ingest_health.poll_health(responses, read_lookup(spark, data_dir, "watchlists"))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def load_clock(spark: SparkSession, data_dir: str, zone: str = "+05:30") -> Data
 def coin_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of symbol and name that the insert-only coin dimension hides."""
     batches = read_table(spark, data_dir, "tick_batches")
-    return ingest_health.coin_name_history(batches, read_table(spark, data_dir, "dim_coin"))
+    return ingest_health.coin_name_history(batches, read_lookup(spark, data_dir, "dim_coin"))

@@ -15,7 +15,7 @@ from tickstar.sources import files
 from tickstar.sources.archive import read_archive, write_archive
 from tickstar.sources.loader import Loader
 from tickstar.sources.scratch import work_folder
-from tickstar.sources.tables import read_dimension, read_table, table_path, topic_in
+from tickstar.sources.tables import read_lookup, read_table, table_path, topic_in
 from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
 
 
@@ -39,7 +39,7 @@ def archive_restate(spark: SparkSession, data_dir: str, work_dir: str | None = N
     run_together(spark, [partial(import_warehouse, ParquetWarehouse(spark, data_dir), work_dir), archive])
     dates = restate_from_archive(spark, archive_dir, work_dir)
     before, after = (read_table(spark, folder, FACT_TABLE) for folder in (data_dir, work_dir))
-    return warehouse_health.restatement_report(before, after, read_dimension(spark, work_dir, "dim_coin"), dates)
+    return warehouse_health.restatement_report(before, after, read_lookup(spark, work_dir, "dim_coin"), dates)
 
 
 def fact_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,5 +56,5 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the loader skipped, and those that are still waiting."""
-    facts, coins = read_table(spark, data_dir, FACT_TABLE), read_dimension(spark, data_dir, "dim_coin")
+    facts, coins = read_table(spark, data_dir, FACT_TABLE), read_lookup(spark, data_dir, "dim_coin")
     return warehouse_health.missed_messages(topic_in(spark, data_dir).read(), facts, coins)

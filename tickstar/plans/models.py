@@ -8,7 +8,7 @@ from tickstar.analytics import anomalies, forecasts, regimes
 from tickstar.schemas import FACT_TABLE
 from tickstar.sources import files
 from tickstar.sources.scratch import work_folder
-from tickstar.sources.tables import read_coin_facts, read_dimension, read_prices, read_table, table_path
+from tickstar.sources.tables import read_coin_facts, read_lookup, read_prices, read_table, table_path
 
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,5 +38,5 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each fact is for its coin, with an alert level learned from the data."""
-    coins = read_dimension(spark, data_dir, "dim_coin")
+    coins = read_lookup(spark, data_dir, "dim_coin")
     return anomalies.tick_anomaly_scores(read_table(spark, data_dir, FACT_TABLE).join(coins, "coin_key", "left"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_SETTING = "spark.tickstar.maxLookupBytes"
 
-_BROADCAST_LIMIT = 64 << 20
+_BROADCAST_LIMIT = 32 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -74,7 +74,8 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     file_system, location = locate(spark, path)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
     rows = read(spark, path, schema)
-    return F.broadcast(rows) if file_system.getContentSummary(location).getLength() <= limit else rows
+    # In one partition, it can also be grouped on the way without a shuffle.
+    return F.broadcast(rows.coalesce(1)) if file_system.getContentSummary(location).getLength() <= limit else rows
 
 
 def stream(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:

@@ -31,14 +31,14 @@ def topic_in(spark: SparkSession, data_dir: str) -> FileTopic:
     return FileTopic(spark, table_path(data_dir, "price_messages"))
 
 
-def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dimension to join facts to, broadcast if its size allows."""
+def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table to join a larger one to, broadcast if its size allows."""
     return files.read_lookup(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All four dimensions, by name."""
-    return {dimension.table: read_dimension(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
+    return {dimension.table: read_lookup(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
 
 
 def read_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def read_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_coin_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of identified coins."""
-    return star.coin_facts(read_table(spark, data_dir, FACT_TABLE), read_dimension(spark, data_dir, "dim_coin"))
+    return star.coin_facts(read_table(spark, data_dir, FACT_TABLE), read_lookup(spark, data_dir, "dim_coin"))
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickstar.schemas import FACT_TABLE, FACTS, STAR_TABLES
 from tickstar.sources import files
-from tickstar.sources.tables import read_dimension, read_table, table_path
+from tickstar.sources.tables import read_lookup, read_table, table_path
 
 FACT_PARTITION = "recorded_on"
 
@@ -65,7 +65,7 @@ class ParquetWarehouse:
         return read_table(self.spark, self.path, name)
 
     def lookup(self, name: str) -> DataFrame:
-        return read_dimension(self.spark, self.path, name)
+        return read_lookup(self.spark, self.path, name)
 
     def last_fact_id(self) -> int:
         return self.read(FACT_TABLE).agg(F.max("fact_id")).collect()[0][0] or 0

@@ -124,15 +124,16 @@ def test_a_prediction_does_not_look_ahead(spark):
 
 def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     facts = hourly_facts(np.full(300, 0.003))
-    planted = {40: "turnover", 500: "change_24h", 1300: "supply"}
+    planted = {40: "turnover", 500: "change_24h", 1000: "price", 1300: "supply"}
     facts[40]["volume"] *= 50
     facts[500]["price_change_24h"] = 60.0
+    facts[1000] |= {name: 2 * facts[1000][name] for name in ("current_price", "market_cap", "volume")}
     facts[1300]["market_cap"] *= 3
     facts.append({"fact_id": len(facts)})
 
     scores = anomalies.tick_anomaly_scores(frame(spark, COIN_FACTS, facts)).toPandas().set_index("fact_id")
     assert scores["anomaly_score"].count() == len(facts)
-    assert scores.nlargest(3, "anomaly_score")["main_cause"].to_dict() == planted
+    assert scores.nlargest(len(planted), "anomaly_score")["main_cause"].to_dict() == planted
     assert set(scores.index[scores["is_anomaly"]]) == set(planted)
 
 

@@ -54,6 +54,7 @@ VALUES = {
 MALFORMED = [
     *(None, "", " ", "null", "7", "text", '"text"', '[{"coin_id": "a"}]', "{'coin_id': 'a'}"),
     *('{"coin_id": "a"', '{"coin_id": "a", "volume":', '{"coin_id": "a",}', '{"coin_id": "a"} x', '{"coin_id": "a"}}'),
+    *('{"coin_id": "a"}, {"coin_id": "b"}', '{"coin_id": "a"}, "volume": 1', '{"coin_id": "a"}]'),
     *('{"coin_id": "a"}{"coin_id": "b"}', '{"coin_id": "a", "volume": oops, "name": "b"}', b'{"coin_id": "\xff"}'),
 ]
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.analytics.series import closes
-from tickstar.functions.clock import HOUR
+from tickstar.functions.clock import HOUR, bucket_start
 from tickstar.schemas import MEASURES
 from tickstar.session import ship_with_tasks
-from tickstar.sources.scratch import materialize_lookup
+from tickstar.sources.scratch import materialize, materialize_lookup
 
 ship_with_tasks(__name__)
 
@@ -20,7 +20,7 @@ _LOG_PRICE = "ln(abs(current_price) + 1e-18)"
 
 # Each trait of a fact, with the smallest spread that counts as variation and not as noise in the last digits.
 _TRAITS = {
-    "price": (_LOG_PRICE, 0.01),
+    "price": (f"({_LOG_PRICE} - level) / leeway", 0.002),
     "supply": (f"log1p(market_cap) - {_LOG_PRICE}", 0.01),
     "turnover": ("log1p(volume) - log1p(market_cap)", 0.05),
     "change_1h": ("price_change_1h", 0.05),
@@ -39,16 +39,51 @@ _NORMAL_QUARTILES = (1.859, 2.800)
 def tick_anomaly_scores(facts: DataFrame, fence: float = 3.0) -> DataFrame:
     """Give every fact an ``anomaly_score``, the trait that is its ``main_cause``, and ``is_anomaly``.
 
-    The score is a Mahalanobis distance under the coin's own medians, spreads and correlations; a missing
-    measure counts as ordinary. The ``alert_level`` lies ``fence`` interquartile ranges above the upper
-    quartile of the coin's usual scores. Facts with a null ``coin_id`` are measured against each other.
+    The traits are the price relative to the hours around it, cap relative to price, volume relative to cap,
+    and the three changes. The score is their Mahalanobis distance under the coin's own medians, spreads and
+    correlations; a missing trait counts as ordinary. The ``alert_level`` lies ``fence`` interquartile ranges
+    above the upper quartile of the coin's usual scores. Facts without a ``coin_id`` count as one more coin.
 
     A coin's norm is learned from its hourly closes. Every hour thus weighs the same, and a burst of repeated
-    bad prints cannot become the norm. The model has one row per coin, so scoring shuffles no fact.
+    bad prints cannot become the norm.
     """
-    hourly = _with_traits(closes(facts, HOUR, *MEASURES)).selectExpr("coin_id", *_TRAITS)
-    models = materialize_lookup(hourly.groupBy("coin_id").applyInArrow(lambda coin: _fit(coin, fence), _MODEL))
+    hourly = materialize(_with_price_level(closes(facts, HOUR, *MEASURES)))
+    training = _with_traits(hourly).selectExpr("coin_id", *_TRAITS).groupBy("coin_id")
+    models = materialize_lookup(training.applyInArrow(lambda coin: _fit(coin, fence), _MODEL))
+    levels = materialize_lookup(hourly.selectExpr("coin_id AS level_of", "bucket_start", "level", "leeway"))
+    return _scored(
+        facts.withColumn("hour", bucket_start("recorded_at", HOUR))
+        .join(levels, F.expr("coin_id = level_of AND hour = bucket_start"), "left")
+        .join(models, F.expr("coin_id <=> model_of"))
+    )
+
+
+def _with_price_level(hours: DataFrame) -> DataFrame:
+    """Add the ``level`` of the log price around each hour: the median of the two closes on either side.
+
+    A price drifts with the root of time, so the farther away those closes are, the more ``leeway`` it has.
+    """
+    in_time = "OVER (PARTITION BY coin_id, bucket_start IS NULL ORDER BY bucket_start)"
+    around = [f"{side}(ln(current_price), {steps}) {in_time}" for side in ("lag", "lead") for steps in (1, 2)]
+    first, last = (
+        f"coalesce({side}(bucket_start, 2) {in_time}, {side}(bucket_start) {in_time}, bucket_start)"
+        for side in ("lag", "lead")
+    )
+    neighbours = hours.selectExpr(
+        "*",
+        f"sort_array(array_compact(array({', '.join(around)}))) AS near",
+        f"sqrt(1 + ({last} - {first}) DIV INTERVAL 1 HOUR) AS leeway",
+    )
+    level = "(get(near, (size(near) - 1) DIV 2) + get(near, size(near) DIV 2)) / 2 AS level"
+    return neighbours.selectExpr(*hours.columns, level, "leeway")
+
 
+def _with_traits(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("*", *(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()))
+
+
+def _scored(facts: DataFrame) -> DataFrame:
+    """Score facts that have been joined to their price level and their model."""
     deviations = [f"coalesce(({name} - centre[{no}]) / spread[{no}], 0) AS {name}" for no, name in enumerate(_TRAITS)]
     whitened = [
         " + ".join(f"whitening[{row * len(_TRAITS) + no}] * {name}" for no, name in enumerate(_TRAITS) if no <= row)
@@ -58,7 +93,6 @@ def tick_anomaly_scores(facts: DataFrame, fence: float = 3.0) -> DataFrame:
     causes = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in _TRAITS)
     return (
         _with_traits(facts)
-        .join(models, F.expr("coin_id <=> model_of"))
         .selectExpr("fact_id", "coin_id", "recorded_at", "whitening", "alert_level", *deviations)
         .selectExpr("*", f"{largest} AS largest")
         .selectExpr(
@@ -71,10 +105,6 @@ def tick_anomaly_scores(facts: DataFrame, fence: float = 3.0) -> DataFrame:
     )
 
 
-def _with_traits(facts: DataFrame) -> DataFrame:
-    return facts.selectExpr("*", *(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()))
-
-
 def _fit(coin: pa.Table, fence: float) -> pa.Table:
     """One coin's model. Its covariances are drawn toward independence, the more so the fewer closes it has."""
     traits = np.column_stack([coin[name].to_numpy() for name in _TRAITS])

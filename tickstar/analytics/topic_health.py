@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tickstar.functions.clock import event_time
-from tickstar.functions.strict_json import parse_json
+from tickstar.functions.strict_json import parse_json, sole_value
 from tickstar.operators.messages import MESSAGE_KEY, decode_ticks, message_text
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.schemas import MEASURES, STRING, TICK_FIELDS
@@ -132,10 +132,11 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
     """Well-formed messages counted by day, field ``names``, which of them are ``nulls``, and ``unread`` measures."""
     well_formed = decode_ticks(messages, MEASURES).where("NOT is_malformed")
     unread = ", ".join(f"if({name} IS NULL, '{name}', '')" for name in MEASURES)
-    shapes = well_formed.withColumn("fields", parse_json(message_text(), MapType(STRING, STRING))).selectExpr(
+    parsed = well_formed.withColumn("parsed", parse_json(message_text(), MapType(STRING, STRING)))
+    shapes = parsed.selectExpr("*", f"{sole_value('parsed')} AS fields").selectExpr(
         "date(msg_time) AS ingest_date",
-        "map_keys(fields.value) AS names",
-        "transform(map_values(fields.value), value -> value IS NULL) AS nulls",
+        "map_keys(fields) AS names",
+        "transform(map_values(fields), value -> value IS NULL) AS nulls",
         f"array({unread}) AS unread",
     )
     return shapes.groupBy(*shapes.columns).count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from tickstar.schemas import BOOLEAN, STRING, record
 
@@ -15,16 +15,19 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_json(text: Column, data_type: DataType) -> Column:
-    """Parse a whole text into ``struct(value, is_whole, flaw)``.
+    """Parse a text into a struct that ``sole_value`` reads.
 
-    ``is_whole`` is true only if nothing follows the value. ``flaw`` is non-null if some part could not be
-    read; the parts that could are still in ``value``.
-
-    The text is parsed as the first field of an enclosing object. On its own, ``from_json`` would ignore
-    whatever trails the value and would accept a lone object in place of an array.
+    The struct's ``flaw`` is non-null if some part could not be read; the parts that could are kept. The text
+    is parsed inside an enclosing array, because on its own ``from_json`` would ignore whatever trails the
+    value and would accept a lone object in place of an array.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
-    return F.from_json(enclosed, record(value=data_type, is_whole=BOOLEAN, flaw=STRING), _PARSER_OPTIONS)
+    enclosed = F.concat(F.lit('{"found":['), text, F.lit('],"is_closed":true}'))
+    return F.from_json(enclosed, record(found=ArrayType(data_type), is_closed=BOOLEAN, flaw=STRING), _PARSER_OPTIONS)
+
+
+def sole_value(parsed: str) -> str:
+    """SQL for the value in a column from ``parse_json``; null unless the text was exactly one value."""
+    return f"if({parsed}.is_closed AND size({parsed}.found) = 1, get({parsed}.found, 0), NULL)"
 
 
 def mark_strings(text: Column) -> Column:

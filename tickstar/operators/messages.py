@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstar.functions.barriers import all_once, once
 from tickstar.functions.clock import event_time
 from tickstar.functions.numbers import any_non_finite
-from tickstar.functions.strict_json import STRING_MARK, mark_strings, parse_json, to_json_with_nulls
+from tickstar.functions.strict_json import STRING_MARK, mark_strings, parse_json, sole_value, to_json_with_nulls
 from tickstar.schemas import DOUBLE_MEASURES, MEASURES, STRING, TICK_FIELDS, record
 
 NO_KEY = "No Key"
@@ -47,18 +47,23 @@ def decode_ticks(messages: DataFrame, fields: Collection[str] = tuple(TICK_FIELD
     """
     text = message_text()
     typed = parse_json(text, record(**{name: TICK_FIELDS[name] for name in fields}))
-    doubles = [f"_typed.value.{name}" for name in fields if name in DOUBLE_MEASURES]
+    doubles = [f"_tick.{name}" for name in fields if name in DOUBLE_MEASURES]
     is_doubtful = F.isnotnull("_typed.flaw") | any_non_finite(*doubles)
     tokens = F.when(is_doubtful, parse_json(mark_strings(text), _MARKED_MEASURES))
 
-    is_malformed = "_typed.value IS NULL OR _typed.is_whole IS NULL OR _tokens.flaw IS NOT NULL"
+    is_malformed = "_tick IS NULL OR _tokens.flaw IS NOT NULL"
     is_wrong = {name: _is_wrongly_typed(name) for name in fields}
     decoded = all_once(
-        *(f"if({is_malformed} OR {is_wrong[name]}, NULL, _typed.value.{name}) AS {name}" for name in fields),
+        *(f"if({is_malformed} OR {is_wrong[name]}, NULL, _tick.{name}) AS {name}" for name in fields),
         f"{is_malformed} AS is_malformed",
         f"({' OR '.join([is_malformed, *is_wrong.values()])}) IS TRUE AS is_damaged",
     )
-    return messages.withColumn("_typed", typed).withColumn("_tokens", tokens).selectExpr(*messages.columns, decoded)
+    return (
+        messages.withColumn("_typed", typed)
+        .selectExpr("*", f"{sole_value('_typed')} AS _tick")
+        .withColumn("_tokens", tokens)
+        .selectExpr(*messages.columns, decoded)
+    )
 
 
 def timed_ticks(messages: DataFrame, *fields: str) -> DataFrame:
@@ -80,7 +85,7 @@ def audit_messages(messages: DataFrame) -> DataFrame:
 
 
 def _is_wrongly_typed(field: str) -> str:
-    token = f"_tokens.value.{STRING_MARK}{field}"
+    token = f"get(_tokens.found, 0).{STRING_MARK}{field}"
     if field in DOUBLE_MEASURES:
         # A string, an array, an object, true or false.
         return f"left({token}, 1) IN ('{STRING_MARK}', '[', '{{', 't', 'f')"

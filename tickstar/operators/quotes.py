@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DecimalType, MapType
 
 from tickstar.functions.barriers import once
 from tickstar.functions.clock import iso_stamp
-from tickstar.functions.strict_json import parse_json
+from tickstar.functions.strict_json import parse_json, sole_value
 from tickstar.schemas import DOUBLE, LONG, STRING, TICK_FIELDS, record
 
 # The service's name for each tick field.
@@ -58,11 +58,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # A flaw is either a wrongly typed measure or bad syntax. Only the latter also fails a parse without types.
     untyped = parse_json(F.col("body"), ArrayType(MapType(STRING, STRING)))
     has_sound_syntax = F.isnull("_body.flaw") | untyped["flaw"].isNull()
-    is_answer = F.expr("http_status = 200 AND _body.is_whole AND forall(_body.value, quote -> quote IS NOT NULL)")
+    is_answer = F.expr("http_status = 200 AND forall(quotes, quote -> quote IS NOT NULL)")
     return (
         distinct_responses(responses)
         .withColumn("_body", parse_json(_without_quoted_amounts(F.col("body")), ArrayType(_QUOTE)))
-        .withColumn("quotes", once(F.when(is_answer & has_sound_syntax, F.col("_body.value"))))
+        .selectExpr("*", f"{sole_value('_body')} AS quotes")
+        .withColumn("quotes", once(F.when(is_answer & has_sound_syntax, F.col("quotes"))))
         .drop("_body")
     )
 

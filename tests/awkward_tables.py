@@ -107,7 +107,7 @@ def _facts(random: Random) -> list[dict]:
         facts.append({**keys, **_measures(random, price), "recorded_at": _sometimes(random, time, None)})
     storm = {"coin_key": 1, "date_key": 23, "time_key": 3, "market_key": 1, "recorded_at": _SKIPPED_HOUR}
     facts += [{**storm, **_measures(Random(1), 1.0)}] * 200 + random.choices(facts, k=60)
-    ids = random.sample(range(2**33, 2**33 + 5000), len(facts))
+    ids = random.sample([*range(-500, 500), *range(2**33 - 1000, 2**33 + 1000)], len(facts))
     return [{"fact_id": fact_id, **fact} for fact_id, fact in zip(ids, facts)]
 
 

@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import NOON, frame, message, tick, values
 from tickstar.functions import clock
@@ -90,6 +91,12 @@ def test_times_are_written_and_bucketed_without_a_zone(spark):
     ]
 
 
+def test_wall_clocks_of_offsets_and_regions(spark):
+    zones = {"UTC": (12, 0), "+05:30": (17, 30), "-00:30": (11, 30), "Europe/Berlin": (13, 0)}
+    local = frame(spark, "at timestamp_ntz", [(NOON,)]).select(*(clock.wall_clock(F.col("at"), zone) for zone in zones))
+    assert [(time.hour, time.minute) for time in local.first()] == list(zones.values())
+
+
 def test_a_wrongly_typed_measure_spoils_only_itself(spark):
     decoded = messages.decode_ticks(as_messages(spark, VALUES))
     found = values(decoded, "msg_offset", "coin_id", "current_price", "market_cap", "is_damaged")

@@ -6,6 +6,7 @@ that fall into a daylight-saving gap. Nothing here depends on the session's or t
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ DAY = timedelta(days=1)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
+_OFFSET = re.compile(r"([+-])([01]\d):([0-5]\d)")
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 
@@ -46,6 +48,10 @@ def utc_now() -> Column:
 
 def wall_clock(time: Column, zone: str) -> Column:
     """A UTC time as the wall clock of ``zone``, a region such as ``Asia/Kolkata`` or an offset."""
+    if offset := _OFFSET.fullmatch(zone):
+        # Spark's conversion looks both zones up again for every row.
+        sign, hours, minutes = offset.groups()
+        return time + timedelta(hours=int(sign + hours), minutes=int(sign + minutes))
     return time if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 

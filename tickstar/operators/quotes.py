@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, MapType
@@ -39,14 +35,10 @@ _QUOTE = record(**{source: _AMOUNTS.get(source, TICK_FIELDS[name]) for name, sou
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once, however often it landed. Copies are merged before the shuffle as well as after it."""
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["response_id"].to_numpy(), return_index=True)[1])
-
     if responses.isStreaming:
-        # In a batch plan Spark does this by itself.
-        responses = responses.mapInArrow(drop_nearby_copies, responses.schema)
+        # A batch plan does this by itself. Only the ids go to Python, one Arrow batch at a time.
+        is_nearby_copy = F.pandas_udf(lambda ids: ids.duplicated(), "boolean").asNondeterministic()
+        responses = responses.where(~is_nearby_copy("response_id"))
     return responses.dropDuplicates(["response_id"])
 
 

@@ -20,11 +20,11 @@ SLICE = "_slice"
 IS_ON_BORDER = f"{SLICE} % 2 = 1"
 SMALL_GROUP_SETTING = "spark.tickstar.smallGroupRows"
 
-_SMALL_GROUP_ROWS = 65536
+_SMALL_GROUP_ROWS = 50_000
 _DRAWS_PER_SLICE = 8
-_DRAWS_PER_SMALL_GROUP = 32
+_DRAWS_PER_SMALL_GROUP = 64
 _DRAWS_PER_PARTITION = 128
-_MAX_DRAWS = 131072
+_MAX_DRAWS = 131_072
 _BORDER_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 

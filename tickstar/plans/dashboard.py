@@ -17,7 +17,7 @@ from tickstar.sources.tables import read_coin_facts, read_star, read_table, tabl
 def dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every dashboard table anew from a single scan of the facts, and return the coins' page heads."""
     work_dir = work_folder(spark, work_dir)
-    with staged(dashboard.combine(_summaries(spark, data_dir), *dashboard.GRAIN)) as summaries:
+    with staged(dashboard.summarise_hours(read_star(spark, data_dir))) as summaries:
 
         def publish(name: str) -> tuple[str, DataFrame]:
             return name, files.write(dashboard.TABLES[name](summaries), table_path(work_dir, name))

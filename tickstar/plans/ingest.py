@@ -11,7 +11,7 @@ from tickstar.operators.watchlists import DEFAULT_WATCHLIST, keep_watched
 from tickstar.schemas import INT, LONG, STRING, TICK_FIELDS, TIMESTAMP, record
 from tickstar.sources import files
 from tickstar.sources.scratch import work_folder
-from tickstar.sources.tables import read_lookup, read_table
+from tickstar.sources.tables import read_batches_spread, read_lookup, read_table
 
 FETCHED_TICKS = record(response_id=LONG, quote_no=INT, fetched_at=TIMESTAMP, **TICK_FIELDS)
 UNUSABLE = record(response_id=LONG, fetched_at=TIMESTAMP, http_status=INT, unusable_reason=STRING, body=STRING)
@@ -65,10 +65,10 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_clock(spark: SparkSession, data_dir: str, zone: str = "+05:30") -> DataFrame:
     """Each tick under both the load clock and its own time, in a reporting zone."""
-    return ingest_health.load_clock(read_table(spark, data_dir, "tick_batches"), zone)
+    return ingest_health.load_clock(read_batches_spread(spark, data_dir), zone)
 
 
 def coin_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of symbol and name that the insert-only coin dimension hides."""
-    batches = read_table(spark, data_dir, "tick_batches")
+    batches = read_batches_spread(spark, data_dir)
     return ingest_health.coin_name_history(batches, read_lookup(spark, data_dir, "dim_coin"))

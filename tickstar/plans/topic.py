@@ -11,8 +11,8 @@ from tickstar.operators import messages, screening
 from tickstar.schemas import BINARY, COMMITS, INT, LONG, STRING, TICK_FIELDS, TIMESTAMP, record
 from tickstar.sources import files
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.scratch import materialize_lookup, work_folder
-from tickstar.sources.tables import read_table, topic_in
+from tickstar.sources.scratch import materialize_lookup, staged, work_folder
+from tickstar.sources.tables import read_batches_spread, read_table, topic_in
 from tickstar.sources.topic import Topic, collect_positions, end_positions
 
 LOCATED_TICKS = record(partition_no=INT, msg_offset=LONG, msg_time=TIMESTAMP, **TICK_FIELDS)
@@ -21,9 +21,9 @@ REJECTS = record(partition_no=INT, msg_offset=LONG, reject_reason=STRING, coin_i
 
 def publish_in_time_order(batches: DataFrame, topic: Topic, batch_no: int = 0) -> None:
     """Publish stored ticks coin by coin, each coin's in order of event time; ticks without one go last."""
-    timed = batches.withColumn("event_time", event_time())
-    ticks = timed.selectExpr("*", "loaded_at AS msg_time", "event_time IS NULL AS is_untimed")
-    topic.publish(ticks, ["coin_id", "is_untimed", "event_time", "tick_seq"], batch_no)
+    with staged(batches.withColumn("event_time", event_time())) as timed:
+        ticks = timed.selectExpr("*", "loaded_at AS msg_time", "event_time IS NULL AS is_untimed")
+        topic.publish(ticks, ["coin_id", "is_untimed", "event_time", "tick_seq"], batch_no)
 
 
 def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFra
 def keyed_order(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the parsed ticks to a new topic as keyed messages, and list them with their place among their key's."""
     topic = topic_in(spark, work_folder(spark, work_dir))
-    publish_in_time_order(read_table(spark, data_dir, "tick_batches"), topic)
+    publish_in_time_order(read_batches_spread(spark, data_dir), topic)
     published = topic.read()
     # A key's messages lie next to each other, so their places follow from its first offset.
     starts = materialize_lookup(published.groupBy("msg_key").agg(F.expr("min(msg_offset) AS first_offset")))

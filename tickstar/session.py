@@ -1,15 +1,14 @@
-"""Session set-up, caching, and running independent Spark jobs side by side."""
+"""Session set-up, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,16 +22,6 @@ def build_session(app_name: str = "tickstar", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs at once, wait for all of them, and return their results in order."""
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]

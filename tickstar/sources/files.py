@@ -14,6 +14,8 @@ BROADCAST_LIMIT_SETTING = "spark.tickstar.maxLookupBytes"
 
 _BROADCAST_LIMIT = 32 << 20
 _ROW_GROUP_BYTES = 128 << 20
+_WORTH_SPREADING_BYTES = 1 << 20
+_NEIGHBOURS = 512
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -87,12 +89,18 @@ def stream(spark: SparkSession, path: str, schema: StructType, **options: str |
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
-def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether a scan of ``path`` may give work to fewer than half of the cores. A row group cannot be split."""
-    file_system, location = locate(spark, path)
+def spread(rows: DataFrame, path: str, sequence: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores if its scan may keep fewer than half of them busy.
+
+    A row group cannot be split, so a table in a few files is read by a few tasks. That is worth a shuffle
+    where each row then costs far more than moving it. Neighbours in the column ``sequence`` stay together.
+    """
+    file_system, location = locate(rows.sparkSession, path)
     content = file_system.getContentSummary(location)
-    pieces = max(content.getFileCount(), content.getLength() // _ROW_GROUP_BYTES)
-    return 2 * pieces < spark.sparkContext.defaultParallelism
+    size, cores = content.getLength(), rows.sparkSession.sparkContext.defaultParallelism
+    if size < _WORTH_SPREADING_BYTES or 2 * max(content.getFileCount(), size // _ROW_GROUP_BYTES) >= cores:
+        return rows
+    return rows.repartition(cores, F.expr(f"{sequence} DIV {_NEIGHBOURS}"))
 
 
 def write(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

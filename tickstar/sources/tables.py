@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.operators import star
 from tickstar.operators.dimensions import DIMENSIONS
-from tickstar.schemas import FACT_TABLE, TABLES
+from tickstar.schemas import FACT_TABLE, TABLES, TICK_BATCHES
 from tickstar.sources import files
 from tickstar.sources.topic import FileTopic
 
@@ -26,6 +26,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str |
     return files.stream(spark, table_path(data_dir, name), TABLES[name], **options)
 
 
+def read_batches_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed ticks, for work that is costly per row."""
+    path = table_path(data_dir, "tick_batches")
+    return files.spread(files.read(spark, path, TICK_BATCHES), path, "tick_seq")
+
+
 def topic_in(spark: SparkSession, data_dir: str) -> FileTopic:
     """The folder's table of messages, as a topic."""
     return FileTopic(spark, table_path(data_dir, "price_messages"))

@@ -22,7 +22,6 @@ TOPIC_NAME = "crypto_prices"
 PARTITION_COUNT = 3
 
 _KAFKA_EARLIEST = -2
-_OFFSETS_KEPT_TOGETHER = 512
 
 Positions = Mapping[int, int]
 
@@ -82,10 +81,11 @@ class FileTopic:
         return self
 
     def read(self, positions: Positions | None = None) -> DataFrame:
-        return self._spread(files.read(self.spark, self.path, MESSAGES).where(at_or_after(positions or {})))
+        messages = files.read(self.spark, self.path, MESSAGES).where(at_or_after(positions or {}))
+        return files.spread(messages, self.path, "msg_offset")
 
     def stream(self) -> DataFrame:
-        return self._spread(files.stream(self.spark, self.path, MESSAGES, **self.options))
+        return files.spread(files.stream(self.spark, self.path, MESSAGES, **self.options), self.path, "msg_offset")
 
     def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
         log = self._log = self._log or BatchLog(self.spark, self.path, MESSAGES)
@@ -104,13 +104,6 @@ class FileTopic:
         located = {"topic": F.lit(self.name), "msg_offset": F.expr(f"array({ends})[partition_no] + _place")}
         log.append(encode_ticks(numbered).withColumns(located), batch_no)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Parsing a message costs far more than moving it, so a topic in a few files is dealt out to all cores."""
-        if not files.leaves_cores_idle(self.spark, self.path):
-            return messages
-        cores = self.spark.sparkContext.defaultParallelism
-        return messages.repartition(cores, "partition_no", F.expr(f"msg_offset DIV {_OFFSETS_KEPT_TOGETHER}"))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

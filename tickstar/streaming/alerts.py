@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,8 @@ from tickstar.operators.deadband import follow_anchor
 from tickstar.operators.messages import priced_ticks
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from tickstar.session import cached
 from tickstar.sources.batch_tables import BatchLog, KeyedTable
-from tickstar.sources.scratch import work_folder
+from tickstar.sources.scratch import staged, work_folder
 from tickstar.sources.tables import topic_in
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
 
@@ -46,18 +47,20 @@ def start_alerts(
     spark = messages.sparkSession
     alerts, anchors = alert_log(spark, work_dir), KeyedTable(spark, f"{work_dir}/anchors", _SERIES, _POINTS)
 
-    def store(moves: DataFrame, batch_no: int) -> None:
-        raised = moves.where("sets_anchor AND anchor_price IS NOT NULL")
-        alerts.append(raised.selectExpr("*", "100 * (current_price / anchor_price - 1) AS move_pct"), batch_no)
-        anchor = F.expr("if(sets_anchor, current_price, anchor_price)")
-        anchors.upsert(moves.where("ends_series").withColumn("current_price", anchor), batch_no)
-
     def advance(batch: DataFrame, batch_no: int) -> None:
-        if not anchors.has_batch(batch_no):
-            with cached(batch) as ticks:
-                series = _advancing(anchors.read_matching(ticks, _SERIES).union(ticks))
-                with cached(series.rows), cached(follow_anchor(series, threshold_pct)) as moves:
-                    store(moves, batch_no)
+        if anchors.has_batch(batch_no):
+            return
+        with ExitStack() as scratch:
+            ticks = scratch.enter_context(staged(batch))
+            series = _advancing(anchors.read_matching(ticks, _SERIES).union(ticks))
+            if series.is_cut:
+                series = series.with_rows(scratch.enter_context(staged(series.rows)))
+            moves = scratch.enter_context(staged(follow_anchor(series, threshold_pct)))
+
+            raised = moves.where("sets_anchor AND anchor_price IS NOT NULL")
+            alerts.append(raised.selectExpr("*", "100 * (current_price / anchor_price - 1) AS move_pct"), batch_no)
+            anchor = F.expr("if(sets_anchor, current_price, anchor_price)")
+            anchors.upsert(moves.where("ends_series").withColumn("current_price", anchor), batch_no)
 
     return start_batches(priced_ticks(messages).selectExpr(*_POINTS.names), advance, work_dir, "alerts", trigger)
 

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstar.functions.clock import MINUTE, bucket_start
 from tickstar.operators.messages import MESSAGE_KEY, timed_ticks
 from tickstar.schemas import INT, LONG, STRING, TIMESTAMP, record
-from tickstar.session import cached
 from tickstar.sources.batch_tables import BatchLog, KeyedTable
-from tickstar.sources.scratch import work_folder
+from tickstar.sources.scratch import staged, work_folder
 from tickstar.sources.tables import topic_in
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_batches
 
@@ -38,7 +37,7 @@ def start_uptime(
     table = uptime_table(messages.sparkSession, work_dir)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(_joined(batch, bucket_start("first_at", max_pause))) as arrived:
+        with staged(_joined(batch, bucket_start("first_at", max_pause))) as arrived:
             since = (F.min("first_at") - max_pause).alias("since")
             reach = arrived.groupBy(F.col("coin_id").alias("coin")).agg(since)
             nearby = table.read().join(reach, F.expr("coin_id = coin AND last_at >= since"), "left_semi")

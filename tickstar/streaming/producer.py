@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators import messages, quotes
 from tickstar.schemas import INT, LONG, STRING, TICK_FIELDS, record
-from tickstar.session import cached
 from tickstar.sources.batch_tables import BatchLog
-from tickstar.sources.scratch import work_folder
+from tickstar.sources.scratch import staged, work_folder
 from tickstar.sources.tables import stream_table, topic_in
 from tickstar.sources.topic import Topic
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, start_stateful
@@ -27,7 +26,7 @@ def start_producer(responses: DataFrame, topic: Topic, work_dir: str, trigger: s
     unpublished = unpublished_log(responses.sparkSession, work_dir)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as rows:
+        with staged(batch) as rows:
             topic.publish(quotes.sent_when_fetched(rows), quotes.FETCH_ORDER, batch_no)
             reason = "coalesce(unusable_reason, 'missing_coin_id') AS reason"
             unpublished.append(rows.where("coin_id IS NULL").selectExpr("*", reason), batch_no)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows, expected
@@ -189,6 +190,17 @@ def test_a_database_can_be_reported_from_and_adopted(spark, tmp_path):
         assert_same_rows(read_table(spark, str(tmp_path / "copy"), name), database.read(name))
 
 
+def test_a_database_refuses_rows_that_it_already_has(spark, tmp_path):
+    database = replace(embedded_warehouse(spark, str(tmp_path / "database")), unique_keys=True)
+    facts = frame(spark, STAR_TABLES[FACT_TABLE], [{"fact_id": 1}])
+    database.create(FACT_TABLE)
+    database.append(FACT_TABLE, facts)
+    database.create(FACT_TABLE)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append(FACT_TABLE, facts)
+    assert values(database.read(FACT_TABLE), "fact_id") == [(1,)]
+
+
 def test_restating_replaces_whole_dates_and_adopts_no_orphan(spark, tmp_path):
     exported, warehouse_dir, archive = tmp_path / "exported", str(tmp_path / "warehouse"), str(tmp_path / "archive")
     times = [NOON.replace(day=day) for day in (28, 29)]

@@ -54,5 +54,5 @@ def test_every_message_is_accepted_or_rejected(spark, awkward_dir, tmp_path):
 
 def test_unusable_responses_are_stored_beside_the_ticks(spark, awkward_dir, tmp_path):
     ingest.fetch_ticks(spark, awkward_dir, str(tmp_path))
-    reasons = ingest.read_unusable(spark, str(tmp_path / "fetched")).groupBy("unusable_reason").count()
+    reasons = ingest.read_unusable(spark, str(tmp_path)).groupBy("unusable_reason").count()
     assert values(reasons) == [("bad_body", 9), ("http_error", 2), ("no_answer", 1)]

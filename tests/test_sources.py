@@ -12,15 +12,16 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import assert_same_rows, expected
-from tests.support import NOON, frame, message, tick, values
+from tests.support import NOON, deliver, frame, message, tick, values
 from tickstar.analytics import dashboard
 from tickstar.plans import feed
 from tickstar.plans.dashboard import dashboard_refresh, star_view
-from tickstar.schemas import LONG, MESSAGES, STRING, TICK_FIELDS, record
+from tickstar.schemas import LONG, MESSAGES, STRING, TICK_FIELDS, TIMESTAMP, record
 from tickstar.sources import scratch
 from tickstar.sources.archive import read_archive, write_archive
 from tickstar.sources.batch_tables import BatchLog, KeyedTable
 from tickstar.sources.receivers import NO_ANSWER, DryRunReceiver, HttpReceiver
+from tickstar.sources.tables import topic_in
 from tickstar.sources.topic import KafkaTopic, from_kafka, to_kafka
 
 PAIRS = record(key=STRING, value=LONG)
@@ -58,6 +59,7 @@ def test_the_archive_gives_back_every_byte(spark, tmp_path):
         message(2, None),
     ]
     write_archive(frame(spark, MESSAGES, sent), str(tmp_path / "archive"))
+    write_archive(frame(spark, MESSAGES, []), str(tmp_path / "archive"))
     assert_same_rows(read_archive(spark, str(tmp_path / "archive")).drop("ingest_date"), frame(spark, MESSAGES, sent))
     folders = sorted(path.name for path in (tmp_path / "archive").glob("ingest_date=*"))
     assert folders == ["ingest_date=2024-03-10", "ingest_date=2024-03-29"]
@@ -73,6 +75,18 @@ def test_the_star_is_offered_as_a_view(spark, awkward_dir):
     assert star_view(spark, awkward_dir, "prices").count() == spark.sql("SELECT count(*) FROM prices").first()[0]
 
 
+def test_a_file_topic_refuses_a_second_producer(spark, tmp_path):
+    ticks = frame(spark, record(msg_time=TIMESTAMP, **TICK_FIELDS), [tick(msg_time=NOON)])
+    for batch_no in (0, 1, 1):
+        topic_in(spark, str(tmp_path / "ours")).publish(ticks, ["msg_time"], batch_no)
+    assert values(topic_in(spark, str(tmp_path / "ours")).read(), "msg_offset") == [(0,), (1,)]
+
+    deliver(tmp_path / "theirs", "price_messages", [message(0, tick())])
+    for folder in ("ours", "theirs"):
+        with pytest.raises(ValueError, match="another producer"):
+            topic_in(spark, str(tmp_path / folder)).publish(ticks, ["msg_time"], 0)
+
+
 def test_kafka_reads_start_at_the_given_positions(spark):
     topic = KafkaTopic(spark, "broker.invalid:9092", options={"minPartitions": "64"})
     assert topic.read_options()["startingOffsets"] == "earliest"

@@ -11,7 +11,7 @@ from tickstar.functions.strict_json import parse_json, sole_value
 from tickstar.operators.messages import MESSAGE_KEY, decode_ticks, message_text
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.schemas import MEASURES, STRING, TICK_FIELDS
-from tickstar.sources.scratch import materialize
+from tickstar.sources.scratch import materialize, materialize_lookup
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How many messages each reader group has yet to read on each partition, and since when.
 
     The groups' positions cut a partition into a few segments. The topic is scanned once and reduced to
-    those segments, and a group's backlog is the sum of the segments from its position on.
+    those segments, at most one per group and partition. Each group then adds up the ones from its position on.
     """
     positions = latest_commits(commits)
-    cuts = positions.groupBy("partition_no").agg(F.collect_set("next_offset").alias("cuts"))
+    cuts = materialize_lookup(positions.groupBy("partition_no").agg(F.expr("collect_set(next_offset) AS cuts")))
     segments = (
         messages.join(cuts, "partition_no", "left")
         .groupBy("partition_no", F.expr("array_max(filter(cuts, cut -> cut <= msg_offset)) AS cut"))

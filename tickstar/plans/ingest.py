@@ -13,31 +13,32 @@ from tickstar.sources import files
 from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import read_batches_spread, read_lookup, read_table
 
+FETCHED = "fetched"
 FETCHED_TICKS = record(response_id=LONG, quote_no=INT, fetched_at=TIMESTAMP, **TICK_FIELDS)
 UNUSABLE = record(response_id=LONG, fetched_at=TIMESTAMP, http_status=INT, unusable_reason=STRING, body=STRING)
 
 
-def write_fetched(responses: DataFrame, path: str) -> None:
+def write_fetched(responses: DataFrame, work_dir: str) -> None:
     """Write the ticks of the usable responses, and beside them the unusable responses with status and reason."""
     rows = quotes.normalize_quotes(quotes.parse_responses(responses))
-    files.write_by_outcome(rows, path, F.expr("if(unusable_reason IS NULL, 'tick', 'unusable')"))
+    files.write_by_outcome(rows, f"{work_dir}/{FETCHED}", F.expr("if(unusable_reason IS NULL, 'tick', 'unusable')"))
 
 
-def read_fetched(spark: SparkSession, path: str) -> DataFrame:
+def read_fetched(spark: SparkSession, work_dir: str) -> DataFrame:
     """The ticks that ``write_fetched`` wrote."""
-    return files.read_outcome(spark, path, "tick", FETCHED_TICKS)
+    return files.read_outcome(spark, f"{work_dir}/{FETCHED}", "tick", FETCHED_TICKS)
 
 
-def read_unusable(spark: SparkSession, path: str) -> DataFrame:
+def read_unusable(spark: SparkSession, work_dir: str) -> DataFrame:
     """The responses that ``write_fetched`` set aside."""
-    return files.read_outcome(spark, path, "unusable", UNUSABLE)
+    return files.read_outcome(spark, f"{work_dir}/{FETCHED}", "unusable", UNUSABLE)
 
 
 def fetch_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn landed responses into flat, time-stamped ticks, written to ``fetched``."""
-    path = f"{work_folder(spark, work_dir)}/fetched"
-    write_fetched(read_table(spark, data_dir, "quote_responses"), path)
-    return read_fetched(spark, path).drop("fetched_at")
+    work_dir = work_folder(spark, work_dir)
+    write_fetched(read_table(spark, data_dir, "quote_responses"), work_dir)
+    return read_fetched(spark, work_dir).drop("fetched_at")
 
 
 def market_cap_page(spark: SparkSession, data_dir: str, page: int = 1, page_size: int = quotes.PAGE_SIZE) -> DataFrame:

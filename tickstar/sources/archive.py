@@ -20,9 +20,11 @@ _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_archive(messages: DataFrame, path: str) -> None:
-    """Archive a bounded set of messages. An archive that is already complete is left as it is."""
-    if not files.is_complete(messages.sparkSession, path):
-        _dated(messages).write.mode("overwrite").options(**_FORMAT).partitionBy("ingest_date").json(path)
+    """Start an archive from a bounded set of messages. One that is already there is left as it is."""
+    spark = messages.sparkSession
+    if not files.exists(spark, path):
+        writer = _dated(messages).write.format("json").options(**_FORMAT).partitionBy("ingest_date")
+        files.write_new(spark, writer, path)
 
 
 def archive_sink(messages: DataFrame, path: str) -> DataStreamWriter:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructField, StructType
 from tickstar.schemas import BOOLEAN, LONG
 from tickstar.sources import files
 
+BATCH_NO = "batch_no"
+
 _SNAPSHOT_EVERY = 20
 
 
@@ -23,7 +25,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
-        self.batches = sorted(map(int, files.partition_values(spark, path, "batch_no")))
+        self.batches = sorted(map(int, files.partition_values(spark, path, BATCH_NO)))
         while self.batches and not files.is_complete(spark, self.folder(self.batches[-1])):
             self.batches.pop()
 
@@ -38,7 +40,7 @@ class BatchLog:
 
     def folder(self, batch_no: int) -> str:
         """Where one batch lies."""
-        return f"{self.path}/batch_no={batch_no}"
+        return f"{self.path}/{BATCH_NO}={batch_no}"
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch, unless it is already there."""

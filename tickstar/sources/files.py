@@ -113,7 +113,7 @@ def write_new(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Create a table that appears under its name only once it is whole."""
     file_system, location = locate(spark, path)
     draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    writer.parquet(draft)
+    writer.save(draft)
     if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
@@ -124,7 +124,7 @@ def append(writer: DataFrameWriter, path: str) -> None:
     Hadoop stages all writes to a table in the same folder by default, so an append would also publish the
     finished tasks of an earlier job that was killed.
     """
-    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1).mode("append").parquet(path)
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1).mode("append").save(path)
 
 
 def write_by_outcome(rows: DataFrame, path: str, outcome: Column) -> None:

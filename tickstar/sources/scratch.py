@@ -52,7 +52,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class _ScratchTable:
-    """Rows in a new folder with a random name. It is the only kind of folder that this library ever removes."""
+    """Rows in a new folder with a random name, so that removing it again can touch nothing else."""
 
     def __init__(self, rows: DataFrame):
         self.path = f"{shared_folder(rows.sparkSession)}/tickstar-scratch-{uuid.uuid4().hex}"

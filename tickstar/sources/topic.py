@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tickstar.operators.messages import encode_ticks, sendable
 from tickstar.operators.ordered import Ordered
 from tickstar.schemas import MESSAGES, TICK_FIELDS
 from tickstar.sources import files
-from tickstar.sources.batch_tables import BatchLog
+from tickstar.sources.batch_tables import BATCH_NO, BatchLog
 
 # The topic that carries the ticks, and its number of partitions.
 TOPIC_NAME = "crypto_prices"
@@ -36,7 +37,10 @@ class Topic(Protocol):
         """The messages as a stream."""
 
     def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
-        """Append one message per sendable tick, sent at its ``msg_time``. A coin's share a partition, in ``order``."""
+        """Append one message per sendable tick, sent at its ``msg_time``.
+
+        The messages of one coin share a partition and follow ``order``.
+        """
 
 
 def at_or_after(positions: Positions) -> Column:
@@ -55,25 +59,21 @@ def collect_positions(rows: DataFrame) -> dict[int, int]:
     return dict(rows.select("partition_no", "next_offset").collect())
 
 
+@dataclass
 class FileTopic:
     """A topic as Parquet files, with a broker's guarantees: stable partitions and offsets without holes.
 
-    Publishing a batch number a second time changes nothing. ``options`` go to the streaming file source.
+    It takes one producer, and publishing its last batch a second time changes nothing. ``options`` go to the
+    streaming file source.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str = TOPIC_NAME,
-        partition_count: int = PARTITION_COUNT,
-        options: Mapping[str, str] | None = None,
-    ):
-        self.spark, self.path, self.name = spark, path, name
-        self.partition_count, self.options = partition_count, options or {}
-        self._log: BatchLog | None = None
-        self._ends: dict[int, int] = {}
-        self._batches_in_ends = 0
+    spark: SparkSession
+    path: str
+    name: str = TOPIC_NAME
+    partition_count: int = PARTITION_COUNT
+    options: Mapping[str, str] = field(default_factory=dict)
+    _ends: dict[int, int] = field(default_factory=dict, init=False)
+    _batches_in_ends: int = field(default=0, init=False)
 
     def create(self) -> FileTopic:
         """Make the topic readable before anything is published."""
@@ -88,21 +88,31 @@ class FileTopic:
         return files.spread(files.stream(self.spark, self.path, MESSAGES, **self.options), self.path, "msg_offset")
 
     def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
-        log = self._log = self._log or BatchLog(self.spark, self.path, MESSAGES)
-        if log.has_batch(batch_no):
+        if self._log.has_batch(batch_no + 1):
+            raise ValueError(f"{self.path} is past batch {batch_no}, so it belongs to another producer.")
+        if self._log.has_batch(batch_no):
             return
-        if uncounted := log.batches[self._batches_in_ends :]:
-            self._ends.update(collect_positions(end_positions(log.read(uncounted))))
-            self._batches_in_ends = len(log.batches)
-        ends = ", ".join(f"{self._ends.get(partition, 0)}L" for partition in range(self.partition_count))
-
         placed = sendable(ticks).selectExpr(
             *dict.fromkeys([*TICK_FIELDS, "msg_time", *order]),
             f"pmod(hash(coin_id), {self.partition_count}) AS partition_no",
         )
         numbered = Ordered.by(placed, ["partition_no"], order).numbered("_place", 0)
-        located = {"topic": F.lit(self.name), "msg_offset": F.expr(f"array({ends})[partition_no] + _place")}
-        log.append(encode_ticks(numbered).withColumns(located), batch_no)
+        starts = ", ".join(f"{offset}L" for offset in self._next_offsets())
+        located = {"topic": F.lit(self.name), "msg_offset": F.expr(f"array({starts})[partition_no] + _place")}
+        self._log.append(encode_ticks(numbered).withColumns(located), batch_no)
+
+    @cached_property
+    def _log(self) -> BatchLog:
+        if not files.is_partitioned_by(self.spark, self.path, BATCH_NO):
+            raise ValueError(f"{self.path} holds messages of another producer.")
+        return BatchLog(self.spark, self.path, MESSAGES)
+
+    def _next_offsets(self) -> list[int]:
+        """Where each partition goes on. A batch is scanned for this only once."""
+        if uncounted := self._log.batches[self._batches_in_ends :]:
+            self._ends.update(collect_positions(end_positions(self._log.read(uncounted))))
+            self._batches_in_ends += len(uncounted)
+        return [self._ends.get(partition, 0) for partition in range(self.partition_count)]
 
 
 @dataclass(frozen=True)

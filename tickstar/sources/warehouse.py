@@ -89,7 +89,7 @@ class ParquetWarehouse:
     def replace_dates(self, facts: DataFrame) -> None:
         """Put ``facts`` in place of the stored facts of their dates. Other dates are not touched."""
         writer = _writer(FACT_TABLE, facts).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._folder(FACT_TABLE))
+        writer.mode("overwrite").save(self._folder(FACT_TABLE))
 
     def _dates(self) -> set[str]:
         return set(files.partition_values(self.spark, self._folder(FACT_TABLE), FACT_PARTITION)) - {_NO_DATE}
@@ -125,5 +125,6 @@ class ShallowCopy(ParquetWarehouse):
 def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
     """Facts reach a task in stretches of time, so each task writes to few dates without another shuffle."""
     if name != FACT_TABLE:
-        return rows.write
-    return rows.withColumn(FACT_PARTITION, F.expr("date(recorded_at)")).write.partitionBy(FACT_PARTITION)
+        return rows.write.format("parquet")
+    dated = rows.withColumn(FACT_PARTITION, F.expr("date(recorded_at)"))
+    return dated.write.format("parquet").partitionBy(FACT_PARTITION)

@@ -91,6 +91,16 @@ def test_keys_count_on_in_order_of_first_appearance(loaded):
     assert set(values(audit, "null_count", "violations")) == {(0, 0)}
 
 
+def test_the_audit_counts_shared_and_missing_primary_keys(spark):
+    ids = [0, 0, 0, 1, 63, 63, 64, -1, -1, -65, 2**40, None]
+    rows = {FACT_TABLE: [{"fact_id": each, "coin_key": 1} for each in ids], "dim_coin": [(1,), (1,), (None,), (2,)]}
+    audit = integrity_audit({name: frame(spark, schema, rows.get(name, [])) for name, schema in STAR_TABLES.items()})
+    assert values(audit.where("violations > 0")) == [
+        ("dim_coin", "coin_key", "primary_key", 4, 1, 3),
+        (FACT_TABLE, "fact_id", "primary_key", 12, 1, 8),
+    ]
+
+
 def test_a_member_keeps_the_attributes_of_its_first_tick(loaded):
     read = loaded.warehouse.read
     assert values(read("dim_coin"), "coin_key", "symbol") == list(enumerate(["btc", "sol", None, "ada", "doge"], 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import expected
-from tests.support import NOON, frame, values
+from tests.support import NOON, frame, setting, values
 from tickstar.analytics import anomalies, forecasts, regimes
 from tickstar.operators.components import connected_components
 from tickstar.operators.correlation import correlations
@@ -159,9 +160,12 @@ def test_regimes_find_a_planted_storm_and_label_every_hour(spark):
 
 def test_components_of_a_long_shuffled_chain(spark):
     chain = np.random.default_rng(2).permutation(30).tolist()
-    links = [sorted(pair) for pair in [*zip(chain, chain[1:]), *combinations([50, 51, 52], 2)]]
-    roots = connected_components(frame(spark, "low long, high long", links))
-    assert values(roots) == [*((node, 0) for node in range(1, 30)), (51, 50), (52, 50)]
+    links = [*zip(chain, chain[1:]), *combinations([50, 51, 52], 2)]
+    ends = Counter(node for link in links for node in link)
+    for links_per_batch in ("2", "100"):
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch):
+            found = connected_components(frame(spark, "one long, other long", links).coalesce(1))
+        assert values(found) == [(node, 0 if node < 50 else 50, ends[node]) for node in sorted(ends)]
 
 
 def test_tiles_cover_each_pair_once(spark):

@@ -39,17 +39,12 @@ def return_correlation(prices: DataFrame, min_days: int = 10) -> DataFrame:
 def comovement_groups(prices: DataFrame, min_days: int = 15, min_correlation: float = 0.8) -> DataFrame:
     """Groups of coins connected by chains of strong correlations, each named after its first coin id."""
     series = materialize(return_series(prices))
-    links = materialize(correlations(series, min_days, min_correlation).select("coin_a", "coin_b").hint("rebalance"))
-    roots = connected_components(links).toDF("coin_id", "root")
-    degrees = links.selectExpr("explode(array(coin_a, coin_b)) AS coin_id").groupBy("coin_id").count()
-    members = (
-        series.join(roots, "coin_id", "left")
-        .join(degrees, "coin_id", "left")
-        .selectExpr("coin_id", "coalesce(root, coin_id) AS group_id", "coalesce(count, 0) AS link_count")
-    )
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(*) AS followers"))
-    return members.join(sizes, "group_id", "left").selectExpr(
-        "coin_id", "group_id", "1 + coalesce(followers, 0) AS group_size", "link_count"
+    linked = connected_components(correlations(series, min_days, min_correlation).select("coin_a", "coin_b"))
+    return series.join(linked, F.expr("coin_id = node"), "left").selectExpr(
+        "coin_id",
+        "coalesce(root, coin_id) AS group_id",
+        "count(*) OVER (PARTITION BY coalesce(root, coin_id)) AS group_size",
+        "coalesce(link_count, 0) AS link_count",
     )
 
 

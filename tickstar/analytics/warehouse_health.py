@@ -15,14 +15,13 @@ from tickstar.operators.dimensions import DIMENSIONS
 from tickstar.operators.screening import accepted, screen_messages
 from tickstar.operators.star import coin_facts
 from tickstar.schemas import FACT_TABLE
+from tickstar.sources.scratch import materialize_lookup
 
+_CHECKED = ["table_name", "column_name"]
 
-def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per primary, unique and foreign key of the five ``tables``, with the rows that violate it.
 
-    Each check is reduced to findings, rows of the checked table and column, whether the value is null, whether
-    it is sound, and how many rows that stands for.
-    """
+def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per primary, unique and foreign key of the five ``tables``, with the rows that violate it."""
     kinds = {
         "primary_key": [(FACT_TABLE, "fact_id"), *((each.table, each.key) for each in DIMENSIONS)],
         "unique": [(each.table, each.member) for each in DIMENSIONS],
@@ -34,22 +33,10 @@ def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     cells = [_cells(tables[each.table], each.table, [each.key, each.member], "STRING") for each in DIMENSIONS]
     members = _counted(reduce(DataFrame.union, cells))
-    findings = [
-        _fact_id_findings(facts),
-        _foreign_key_findings(facts, members),
-        members.selectExpr("table_name", "column_name", "value IS NULL", "count = 1", "count"),
-    ]
-    totals = (
-        reduce(DataFrame.union, findings)
-        .toDF("table_name", "column_name", "is_null", "is_sound", "count")
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(is_null, count, 0)) AS null_count"),
-            F.expr("sum(if(is_null OR is_sound, 0, count)) AS violations"),
-        )
-    )
-    audit = checks.join(totals, ["table_name", "column_name"], "left").fillna(0)
+    findings = [_fact_id_findings(facts), _foreign_key_findings(facts, members), _findings(members, "count > 1")]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("row_count", "null_count", "violations")]
+    totals = reduce(DataFrame.unionByName, findings).groupBy(*_CHECKED).agg(*sums)
+    audit = checks.join(totals, _CHECKED, "left").fillna(0)
     return audit.withColumn("violations", F.expr("violations + if(check_kind = 'primary_key', null_count, 0)"))
 
 
@@ -116,9 +103,28 @@ def restatement_report(before: DataFrame, after: DataFrame, coins: DataFrame, re
     )
 
 
+def _findings(counted: DataFrame, is_violation: str) -> DataFrame:
+    """What each counted value adds to its column's rows, nulls and violations. A null violates nothing here."""
+    return counted.selectExpr(
+        *_CHECKED,
+        "count AS row_count",
+        "if(value IS NULL, count, 0) AS null_count",
+        f"if(value IS NOT NULL AND {is_violation}, count, 0) AS violations",
+    )
+
+
 def _fact_id_findings(facts: DataFrame) -> DataFrame:
-    ids = facts.groupBy("fact_id").count()
-    return ids.selectExpr(f"'{FACT_TABLE}'", "'fact_id'", "fact_id IS NULL", "count = 1", "count")
+    """Ids are shuffled as one bitmap per 64. Only a block with more ids than bits has them counted one by one."""
+    ids = facts.selectExpr("fact_id", "shiftright(fact_id, 6) AS block")
+    has_copies = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, int(fact_id & 63)))) AS has_copies")
+    suspect = materialize_lookup(ids.groupBy("block").agg(has_copies).where("has_copies"))
+    cells = ids.join(suspect, "block", "left").selectExpr(
+        f"'{FACT_TABLE}' AS table_name",
+        "'fact_id' AS column_name",
+        "has_copies",
+        "if(has_copies OR fact_id IS NULL, fact_id, 0) AS value",
+    )
+    return _findings(_counted(cells), "has_copies AND count > 1")
 
 
 def _foreign_key_findings(facts: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def _foreign_key_findings(facts: DataFrame, members: DataFrame) -> DataFrame:
     keys = _counted(_cells(facts, FACT_TABLE, [each.key for each in DIMENSIONS], "BIGINT"))
     targets = members.selectExpr("column_name", "value", "true AS is_found")
     found = keys.withColumn("value", F.expr("string(value)")).join(targets, ["column_name", "value"], "left")
-    return found.selectExpr("table_name", "column_name", "value IS NULL", "is_found IS NOT NULL", "count")
+    return _findings(found, "is_found IS NULL")
 
 
 def _cells(rows: DataFrame, table: str, columns: Sequence[str], value_type: str) -> DataFrame:

@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(low, high)`` with ``low < high``: each linked ``node`` and the smallest node it reaches.
+    """For links between two nodes: each linked ``node``, its ``link_count``, and the smallest node it reaches.
 
-    Such a smallest node, the ``root``, has no row of its own. The number of passes grows with the logarithm
-    of a component's size, not with its diameter, and no pass adds links. ``links`` should be materialised.
+    That is its ``root``. Each task first reduces its own links to one row per node, so the links of a dense
+    component are never stored or shuffled. The number of passes that follow grows with the logarithm of a
+    component's size, not with its diameter, and no pass adds links.
     """
-    links = links.toDF("low", "high")
-    while not _is_forest_of_stars(links):
-        links = materialize(_move_smaller_peers(_move_larger_peers(links)).distinct())
-    return links.selectExpr("high AS node", "low AS root")
+    node_type = links.dtypes[0][1]
+    contracted = links.mapInArrow(_contract, f"node {node_type}, root {node_type}, link_count long")
+    nodes = materialize(contracted.groupBy("node", "root").agg(F.expr("sum(link_count) AS link_count")))
+
+    stars = nodes.where("root < node").selectExpr("root AS low", "node AS high")
+    while not _is_forest_of_stars(stars):
+        stars = materialize(_move_smaller_peers(_move_larger_peers(stars)).distinct())
+    by_node = nodes.union(stars.selectExpr("high", "low", "0L")).groupBy("node")
+    return by_node.agg(F.expr("min(root) AS root"), F.expr("sum(link_count) AS link_count"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of each batch of links on its own."""
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns)
+        nodes = ends.unique().sort()
+        links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while np.ptp(linked_roots := roots[links], axis=0).any():
+            np.minimum.at(roots, linked_roots.max(axis=0), linked_roots.min(axis=0))
+            roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots), "link_count": np.bincount(links.ravel())})
 
 
 def _move_larger_peers(links: DataFrame) -> DataFrame:

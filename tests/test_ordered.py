@@ -15,6 +15,7 @@ from tests.support import NOON, frame, setting, values
 from tickstar.operators import quantiles
 from tickstar.operators.asof import price_as_of
 from tickstar.operators.deadband import follow_anchor
+from tickstar.operators.latest import daily_closes
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.operators.slices import SLICE, SMALL_GROUP_SETTING
 
@@ -108,6 +109,20 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, order):
     assert set(tasks.dropna()["key"]) == {-1}
 
 
+def test_a_close_is_exact_for_ids_of_any_size(spark):
+    late = NOON.replace(hour=23, minute=59, second=59, microsecond=999999)
+    facts = [
+        ("time before id", NOON, 2**63 - 1),
+        ("time before id", late, -(2**63)),
+        ("high bits", late, 2**40 - 1),
+        ("high bits", late, 2**40),
+        ("negative", NOON, -2),
+        ("negative", NOON, -1),
+    ]
+    found = daily_closes(frame(spark, "coin_id string, recorded_at timestamp_ntz, fact_id long", facts))
+    assert values(found, "coin_id", "recorded_at", "fact_id") == sorted(facts[1::2])
+
+
 def test_as_of_join_equals_a_search(spark, cut_groups):
     random = Random(5)
     facts = [

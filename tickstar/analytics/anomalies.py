@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.analytics.series import closes
 from tickstar.functions.clock import HOUR, bucket_start
+from tickstar.operators.latest import closes
 from tickstar.schemas import MEASURES
 from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize, materialize_lookup
@@ -96,7 +96,9 @@ def _scored(facts: DataFrame) -> DataFrame:
         .selectExpr("fact_id", "coin_id", "recorded_at", "whitening", "alert_level", *deviations)
         .selectExpr("*", f"{largest} AS largest")
         .selectExpr(
-            *("fact_id", "coin_id", "recorded_at"),
+            "fact_id",
+            "coin_id",
+            "recorded_at",
             f"sqrt({' + '.join(f'pow({term}, 2)' for term in whitened)}) AS anomaly_score",
             f"CASE largest {causes} END AS main_cause",
             "alert_level",

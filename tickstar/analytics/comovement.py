@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.analytics.series import daily_closes
 from tickstar.operators.components import connected_components
 from tickstar.operators.correlation import correlations
+from tickstar.operators.latest import daily_closes
 from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize
 

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.analytics.series import closes
 from tickstar.functions.clock import HOUR
+from tickstar.operators.latest import closes
 from tickstar.schemas import CHANGES
 from tickstar.session import run_together
 from tickstar.sources.scratch import materialize

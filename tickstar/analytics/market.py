@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstar.analytics.series import daily_closes
 from tickstar.functions.labels import market_cap_category
 from tickstar.functions.numbers import WIDE_INTEGER
+from tickstar.operators.latest import daily_closes
 
 _BY_COIN = "OVER (PARTITION BY coin_id ORDER BY full_date)"
 

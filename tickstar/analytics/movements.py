@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.analytics.series import FACT_ORDER, POINT, closes
+from tickstar.analytics.series import FACT_ORDER, POINT
 from tickstar.functions.clock import MINUTE
 from tickstar.operators.asof import price_as_of
+from tickstar.operators.latest import closes
 from tickstar.operators.ordered import Ordered, Running
 
 ALERT_PCT = 5.0

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.functions.numbers import WIDE_INTEGER, exact_sum, latest
+from tickstar.functions.numbers import WIDE_INTEGER, exact_sum
+from tickstar.operators.latest import daily_closes, latest
 from tickstar.operators.ordered import Ordered
 from tickstar.operators.quantiles import median, ranked
 from tickstar.operators.watchlists import watchlist_entries
@@ -64,7 +65,7 @@ def weekend_session_profile(star: DataFrame) -> DataFrame:
 def watchlist_tickers(watchlists: DataFrame, facts: DataFrame) -> DataFrame:
     """Every entry of every watchlist with its coin's latest quote and its share of the list's market cap."""
     shown = ["current_price", "market_cap", "price_change_24h"]
-    quotes = facts.groupBy("coin_id").agg(latest(*shown).alias("quote"))
+    quotes = daily_closes(facts, *shown).groupBy("coin_id").agg(latest(*shown).alias("quote"))
     entries = watchlists.select("watchlist_id", F.explode(watchlist_entries()).alias("coin_id"))
     list_cap = f"sum(CAST(quote.market_cap AS {WIDE_INTEGER})) OVER (PARTITION BY watchlist_id)"
     return entries.join(quotes, "coin_id", "left").selectExpr(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.analytics.series import closes
 from tickstar.functions.clock import HOUR, hours_until
 from tickstar.operators.kmeans import cluster
+from tickstar.operators.latest import closes
 from tickstar.sources.scratch import materialize
 
 VOLATILITY_LEVELS = ("Low", "Medium", "High")

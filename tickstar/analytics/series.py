@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.functions.clock import HOUR, MICROSECOND, MINUTE, bucket_start, epoch_micros, hours_until
-from tickstar.functions.numbers import latest
 from tickstar.operators.deadband import follow_anchor
+from tickstar.operators.latest import closes
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.session import ship_with_tasks
 
@@ -37,19 +37,6 @@ _CANDLE = {
 }
 
 
-def closes(facts: DataFrame, width: timedelta, *measures: str) -> DataFrame:
-    """Each coin's last fact per time bucket: ``bucket_start``, ``tick_count``, its time, id and ``measures``."""
-    buckets = facts.groupBy(bucket_start("recorded_at", width).alias("bucket_start"), "coin_id")
-    last = buckets.agg(latest(*measures).alias("close"), F.expr("count(*) AS tick_count"))
-    return last.selectExpr("coin_id", "bucket_start", "tick_count", "close.*")
-
-
-def daily_closes(facts: DataFrame, *measures: str) -> DataFrame:
-    """Each coin's last fact per ``full_date``."""
-    days = facts.groupBy("coin_id", F.expr("date(recorded_at) AS full_date"))
-    return days.agg(latest(*measures).alias("close")).selectExpr("coin_id", "full_date", "close.*")
-
-
 def price_candles(prices: DataFrame, widths_minutes: Sequence[int] = (1, 60, 1440)) -> DataFrame:
     """Open-high-low-close bars. Each width must be a multiple of the one before, from which it is built."""
     if any(wider % narrower for narrower, wider in zip(widths_minutes, widths_minutes[1:])):
@@ -98,12 +85,12 @@ def moving_average(prices: DataFrame, span: timedelta = HOUR) -> DataFrame:
     ``new`` in its own block, and as ``old`` in the next block, at the last moment at which it still counts.
     Running forward over the new prices and backward over the old ones then gives every span in linear time.
     """
-    width = f"{span // MICROSECOND}L"
+    identity, width = ("fact_id", "coin_id", "recorded_at"), f"{span // MICROSECOND}L"
     entries = (
         prices.select(*POINT, epoch_micros("recorded_at").alias("micros"))
         .selectExpr("*", "explode(array(0, 1)) AS age")
         .selectExpr(
-            *("fact_id", "coin_id", "recorded_at"),
+            *identity,
             f"micros - pmod(micros, {width}) + age * {width} AS block",
             f"pmod(micros, {width}) - age AS moment",
             "if(age = 0, current_price, NULL) AS new",
@@ -120,7 +107,7 @@ def moving_average(prices: DataFrame, span: timedelta = HOUR) -> DataFrame:
         .running(**parts)
         .where("new IS NOT NULL")
         .selectExpr(
-            *("fact_id", "coin_id", "recorded_at"),
+            *identity,
             "new_count + old_count AS tick_count",
             "(new_sum + coalesce(old_sum, 0)) / (new_count + old_count) AS mean_price",
             "greatest(new_max, old_max) AS high_price",

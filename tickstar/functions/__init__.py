@@ -1 +1 @@
-"""Column-level building blocks: clocks, labels, aggregates and strict JSON parsing."""
+"""Column-level building blocks: clocks, labels, exact sums and strict JSON parsing."""

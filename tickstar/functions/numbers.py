@@ -18,12 +18,3 @@ def any_non_finite(*doubles: str) -> Column:
 def exact_sum(integers: str) -> Column:
     """A sum of 64-bit integers that may itself pass 64 bits."""
     return F.expr(f"sum(CAST({integers} AS {WIDE_INTEGER}))")
-
-
-def latest(*columns: str) -> Column:
-    """A group's latest fact, as a struct of its time, its id and ``columns``.
-
-    A null time is the oldest and ties go to the higher id. Unlike a ranking window, this is combined
-    before the shuffle, so a coin with a third of all facts costs one row per task.
-    """
-    return F.expr(f"max(struct({', '.join(['recorded_at', 'fact_id', *columns])}))")

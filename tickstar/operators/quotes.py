@@ -72,7 +72,10 @@ def normalize_quotes(parsed: DataFrame) -> DataFrame:
         .withColumns({"body": F.expr("if(quotes IS NULL, body, NULL)"), "recorded_at": iso_stamp("fetched_at")})
         .selectExpr("*", "posexplode_outer(quotes) AS (place, quote)")
         .selectExpr(
-            *("response_id", "fetched_at", "http_status", "body"),
+            "response_id",
+            "fetched_at",
+            "http_status",
+            "body",
             f"if(place IS NULL, {reason}, NULL) AS unusable_reason",
             "place + 1 AS quote_no",
             *(f"{_tick_field(name)} AS {name}" for name in QUOTE_FIELDS),

@@ -46,9 +46,9 @@ def screen_messages(messages: DataFrame, clock: Clock = "event", zone: str = "UT
     """
     filed = decode_ticks(messages).withColumn("filed_at", once(wall_clock(_CLOCKS[clock](), zone)))
     reason = F.when(F.expr("is_damaged AND coin_id IS NULL"), "malformed_json").otherwise(_first_fault())
+    raw = [f"if(reject_reason IS NULL, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value")]
     return filed.withColumn("reject_reason", reason).selectExpr(
-        *("partition_no", "msg_offset", "msg_time", *TEXT_LIMITS, *MEASURES, "filed_at", "reject_reason"),
-        *(f"if(reject_reason IS NULL, NULL, {raw}) AS {raw}" for raw in ("msg_key", "msg_value")),
+        "partition_no", "msg_offset", "msg_time", *TEXT_LIMITS, *MEASURES, "filed_at", "reject_reason", *raw
     )
 
 

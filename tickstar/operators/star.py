@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from tickstar.operators.dimensions import DIMENSIONS
 from tickstar.schemas import MEASURES
 
-_VIEW_COLUMNS = [
-    *("fact_id", "coin_id", "symbol", "name", *MEASURES, "recorded_at"),
-    *("full_date", "year", "quarter", "month", "day_name", "is_weekend"),
-    *("hour", "am_pm", "trading_session"),
-    *("market_cap_rank", "market_cap_category", "volatility_level", "trend"),
-]
+_FACT_COLUMNS = ("fact_id", "coin_id", "symbol", "name", *MEASURES, "recorded_at")
+_DATE_COLUMNS = ("full_date", "year", "quarter", "month", "day_name", "is_weekend")
+_TIME_COLUMNS = ("hour", "am_pm", "trading_session")
+_MARKET_COLUMNS = ("market_cap_rank", "market_cap_category", "volatility_level", "trend")
+_VIEW_COLUMNS = (*_FACT_COLUMNS, *_DATE_COLUMNS, *_TIME_COLUMNS, *_MARKET_COLUMNS)
 
 
 def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.analytics import dashboard, profiles
-from tickstar.functions.clock import MINUTE
+from tickstar.analytics.dashboard import NAMED_COIN, summarise, summarise_by
+from tickstar.functions.clock import DAY, MINUTE
 from tickstar.session import run_together
 from tickstar.sources import files
 from tickstar.sources.scratch import staged, work_folder
@@ -17,7 +18,7 @@ from tickstar.sources.tables import read_coin_facts, read_star, read_table, tabl
 def dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every dashboard table anew from a single scan of the facts, and return the coins' page heads."""
     work_dir = work_folder(spark, work_dir)
-    with staged(dashboard.summarise_hours(read_star(spark, data_dir))) as summaries:
+    with staged(summarise_by(read_star(spark, data_dir))) as summaries:
 
         def publish(name: str) -> tuple[str, DataFrame]:
             return name, files.write(dashboard.TABLES[name](summaries), table_path(work_dir, name))
@@ -35,37 +36,37 @@ def star_view(spark: SparkSession, data_dir: str, view_name: str = "star_view")
 
 def session_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's highest and lowest price per date and trading session."""
-    return dashboard.session_high_low(_summaries(spark, data_dir))
+    return dashboard.session_high_low(summarise(read_star(spark, data_dir)))
 
 
 def intraday_trend(spark: SparkSession, data_dir: str, bucket_minutes: int = 60) -> DataFrame:
     """Each coin's mean and last price per time bucket."""
-    return dashboard.intraday_trend(dashboard.summarise(read_star(spark, data_dir), bucket_minutes * MINUTE))
+    return dashboard.intraday_trend(summarise_by(read_star(spark, data_dir), ["coin_id"], bucket_minutes * MINUTE))
 
 
 def returns_distribution(spark: SparkSession, data_dir: str, bin_width: float = 1) -> DataFrame:
     """Each coin's histogram of the reported 24-hour change."""
-    return dashboard.returns_distribution(dashboard.summarise(read_star(spark, data_dir), bin_width=bin_width))
+    return dashboard.returns_distribution(summarise(read_star(spark, data_dir), bin_width))
 
 
 def volume_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's volume in the three trading sessions."""
-    return dashboard.volume_by_session(_summaries(spark, data_dir))
+    return dashboard.volume_by_session(summarise(read_star(spark, data_dir)))
 
 
 def sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balance of rising and falling coins."""
-    return dashboard.sentiment_index(_summaries(spark, data_dir))
+    return dashboard.sentiment_index(summarise_by(read_star(spark, data_dir), ["coin_id", "full_date"], DAY))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price range, latest cap and latest volume per coin, with a total for the market."""
-    return dashboard.market_overview(_summaries(spark, data_dir))
+    return dashboard.market_overview(summarise_by(read_star(spark, data_dir), NAMED_COIN, DAY))
 
 
 def live_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored quote of every coin."""
-    return dashboard.live_ticker(_summaries(spark, data_dir))
+    return dashboard.live_ticker(summarise_by(read_star(spark, data_dir), NAMED_COIN, DAY))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,3 @@ def weekend_session_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ticker page for every configured coin list."""
     return profiles.watchlist_tickers(read_table(spark, data_dir, "watchlists"), read_coin_facts(spark, data_dir))
-
-
-def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.summarise(read_star(spark, data_dir))

@@ -50,6 +50,7 @@ VALUES = {
     '{"coin_id": "a", "market_cap": 1.0, "current_price": 1e2}': ("a", 100.0, None, True),
     '{"coin_id": "a", "market_cap": 9223372036854775808}': ("a", None, None, True),
     '{"coin_id": "a", "market_cap": 9223372036854775807}': ("a", None, 2**63 - 1, False),
+    json.dumps({"note": 'é"\\' * 6000, "coin_id": "a", "market_cap": "1"}): ("a", None, None, True),
     "{}": (None, None, None, False),
 }
 MALFORMED = [

@@ -6,6 +6,7 @@ import secrets
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,11 +74,10 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     It is broadcast if its files are within the limit. A larger one is shuffled, and adaptive execution
     splits the hot keys of the other side.
     """
-    file_system, location = locate(spark, path)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
-    rows = read(spark, path, schema)
+    rows, (size, _) = read(spark, path, schema), _size_and_file_count(spark, path)
     # In one partition, it can also be grouped on the way without a shuffle.
-    return F.broadcast(rows.coalesce(1)) if file_system.getContentSummary(location).getLength() <= limit else rows
+    return F.broadcast(rows.coalesce(1)) if size <= limit else rows
 
 
 def stream(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
@@ -95,10 +95,9 @@ def spread(rows: DataFrame, path: str, sequence: str) -> DataFrame:
     A row group cannot be split, so a table in a few files is read by a few tasks. That is worth a shuffle
     where each row then costs far more than moving it. Neighbours in the column ``sequence`` stay together.
     """
-    file_system, location = locate(rows.sparkSession, path)
-    content = file_system.getContentSummary(location)
-    size, cores = content.getLength(), rows.sparkSession.sparkContext.defaultParallelism
-    if size < _WORTH_SPREADING_BYTES or 2 * max(content.getFileCount(), size // _ROW_GROUP_BYTES) >= cores:
+    size, file_count = _size_and_file_count(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size < _WORTH_SPREADING_BYTES or 2 * max(file_count, size // _ROW_GROUP_BYTES) >= cores:
         return rows
     return rows.repartition(cores, F.expr(f"{sequence} DIV {_NEIGHBOURS}"))
 
@@ -128,7 +127,7 @@ def append(writer: DataFrameWriter, path: str) -> None:
 
 
 def write_by_outcome(rows: DataFrame, path: str, outcome: Column) -> None:
-    """Sort rows into one folder per outcome in a single pass, so that nothing is parsed twice or cached."""
+    """Sort rows into one folder per outcome in a single pass, so that nothing is parsed twice."""
     write(rows.withColumn("outcome", outcome), path, "outcome")
 
 
@@ -137,6 +136,18 @@ def read_outcome(spark: SparkSession, path: str, outcome: str, schema: StructTyp
     return read_or_empty(spark, f"{path}/outcome={outcome}", schema)
 
 
+def _size_and_file_count(spark: SparkSession, path: str, retries: int = 3) -> tuple[int, int]:
+    file_system, location = locate(spark, path)
+    try:
+        content = file_system.getContentSummary(location)
+    except Py4JJavaError:
+        # The staging files of another job's append can vanish while they are counted.
+        if not retries:
+            raise
+        return _size_and_file_count(spark, path, retries - 1)
+    return content.getLength(), content.getFileCount()
+
+
 def _entries(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.operators.totals import with_totals
 from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def _move_smaller_peers(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_peer(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.expr("min(peer) AS smallest")), "node")
+    return with_totals(edges, "node", "peer", smallest=("min", "peer"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

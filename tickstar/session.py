@@ -22,6 +22,11 @@ def build_session(app_name: str = "tickstar", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session asks for after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs at once, wait for all of them, and return their results in order."""
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]

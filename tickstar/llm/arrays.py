@@ -26,16 +26,15 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> I
 
 
 def in_whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by an integer column, cut anew into about ``rows`` rows without splitting any of its values."""
+    """Batches sorted by an integer column, cut anew into at most ``rows`` rows. Only a larger group is split."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
-        borders = run_borders(held[column].to_numpy())[:-1]
-        cuts = borders[run_borders(borders // rows)[:-1]]
-        for first, end in pairwise(cuts):
-            yield held.slice(first, end - first)
-        held = held.slice(cuts[-1]) if len(cuts) else None
-    if held is not None:
+        while len(held) > rows:
+            cut = run_borders(held[column][: rows + 1].to_numpy())[-2] or rows
+            yield held.slice(0, cut)
+            held = held.slice(cut)
+    if held:
         yield held
 
 
@@ -114,6 +113,22 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
 
 
+def first_bytes(counts: np.ndarray | int) -> np.ndarray:
+    """Masks that keep so many of ``eight_bytes``, at least one and at most all."""
+    return ~np.uint64(0) >> (64 - 8 * np.minimum(counts, 8)).astype(np.uint64)
+
+
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at every position that has so many, built by doubling the window."""
+    covered = min(length, 8)
+    hashes = scramble(eight_bytes(data)[: max(len(data) - covered + 1, 0)] & first_bytes(covered))
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = hashes[:-step] * (_MIX_FIRST + np.uint64(2 * covered)) + hashes[step:]
+        covered += step
+    return hashes
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit values in which every input bit affects every output bit."""
     values = values ^ (values >> 30)

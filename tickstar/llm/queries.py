@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstar.llm.decontamination import contamination
 from tickstar.llm.documents import texts
 from tickstar.llm.exact_dedup import exact_duplicates
+from tickstar.llm.jaccard_join import near_duplicate_groups
+from tickstar.llm.lexicon_fitting import fit_lexicon
+from tickstar.llm.main_text import extract_main_text, fit_weights, label_by_markup
+from tickstar.llm.packing import pack_documents
+from tickstar.llm.repeats import remove_repeats
 from tickstar.llm.sharding import assign_shards
+from tickstar.llm.token_shards import write_token_shards
+from tickstar.llm.tokens import tokenizer_file
+from tickstar.llm.toxicity import REJECT_FROM, toxicity_scores
+from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import table_path
 
+IS_HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
+
 EXACT_DUPLICATES_SQL = """
 WITH folded AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -51,3 +62,58 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def token_shards(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the documents as a token store below ``work_dir``, and report each one as the files hold it."""
+    path, tokenizer = f"{work_folder(spark, work_dir)}/tokens", tokenizer_file("word_bpe_49k.json")
+    store = write_token_shards(read_corpus_table(spark, data_dir), path, tokenizer, end_id=1)
+    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(read_corpus_table(spark, data_dir))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The place of each piece of each document in sequences of 1,024 tokens."""
+    packed = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+    pieces = packed.pieces.selectExpr("piece_id", "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
+    return pieces.join(packed.places, "piece_id").drop("piece_id")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the quarter of all ids that is held out for measuring."""
+    return read_corpus_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon fitted on the training labels."""
+    docs = read_corpus_table(spark, data_dir)
+    scores = toxicity_scores(docs, fit_lexicon(docs, training_labels(spark, data_dir)))
+    predicted = f"int(score >= {REJECT_FROM}D) AS predicted"
+    return scores.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice are removed."""
+    return remove_repeats(read_corpus_table(spark, data_dir), min_length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "long(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by a similarity of at least 0.85 in their four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by weights learnt from the pages that mark theirs."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    articles = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    return articles.selectExpr("*", "long(length(text)) AS n_chars")

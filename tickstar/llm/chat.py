@@ -88,7 +88,7 @@ def format_chats(
     table gives no rows.
     """
     rows = turns.selectExpr(
-        "long(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+        "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     ).selectExpr(
         "*",
         "turn IS NULL AS is_unnumbered",
@@ -151,9 +151,9 @@ def chat_digests(decoded: DataFrame) -> DataFrame:
     transcript = "concat_ws('', transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')))"
     parts = decoded.selectExpr(
         "conv_id",
-        "long(size(turns)) AS n_turns",
+        "bigint(size(turns)) AS n_turns",
         f"if(is_whole, sha2({transcript}, 256), {transcript}) AS turns_sha256",
-        "long(length(loss_text)) AS loss_chars",
+        "bigint(length(loss_text)) AS loss_chars",
         "if(is_whole, sha2(loss_text, 256), loss_text) AS loss_sha256",
         "formatted_chars",
         "part",

@@ -102,7 +102,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
-        "long(size(spans)) AS n_spans",
+        "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
 
@@ -116,4 +116,4 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, by weights learnt from the pages that mark theirs."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     articles = extract_main_text(pages, fit_weights(label_by_markup(pages)))
-    return articles.selectExpr("*", "long(length(text)) AS n_chars")
+    return articles.selectExpr("*", "bigint(length(text)) AS n_chars")

@@ -57,6 +57,8 @@ MALFORMED = [
     *(None, "", " ", "null", "7", "text", '"text"', '[{"coin_id": "a"}]', "{'coin_id': 'a'}"),
     *('{"coin_id": "a"', '{"coin_id": "a", "volume":', '{"coin_id": "a",}', '{"coin_id": "a"} x', '{"coin_id": "a"}}'),
     *('{"coin_id": "a"}, {"coin_id": "b"}', '{"coin_id": "a"}, "volume": 1', '{"coin_id": "a"}]'),
+    *('{"coin_id": "a"}],"x":[1', '{"coin_id": "a"}],"is_closed":true} junk', '{"coin_id": "a"},{}],"x":[{}'),
+    *('{"coin_id": "a"},null]}', '{"coin_id": 1.5, 2: 3}', '{"coin_id": 1.5, "volume": 01}'),
     *('{"coin_id": "a"}{"coin_id": "b"}', '{"coin_id": "a", "volume": oops, "name": "b"}', b'{"coin_id": "\xff"}'),
 ]
 
@@ -104,6 +106,36 @@ def test_a_wrongly_typed_measure_spoils_only_itself(spark):
     assert dict(zip(VALUES, (row[1:] for row in found))) == VALUES
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    literals = ["1.50", "1e3", "12345678.9", "-0", "1E999", "true"]
+    sent = [json.dumps(tick(symbol="?", name="1.0E3")).replace('"?"', literal) for literal in literals]
+    screened = screening.screen_messages(as_messages(spark, sent))
+    wanted = [(offset, literal, "1.0E3", None) for offset, literal in enumerate(literals)]
+    assert values(screened, "msg_offset", "symbol", "name", "reject_reason") == wanted
+
+
+def test_amounts_are_cut_toward_zero_exactly_and_must_be_numbers(spark):
+    amounts = {
+        "4.99999999999999999999": 4,
+        "-7.9": -7,
+        "-0.5": 0,
+        "9223372036854775807.9": 2**63 - 1,
+        "9223372036854775808": None,
+        "9.223372036854775807E+18": 2**63 - 1,
+        "-1999e-3": -1,
+        "0.0012e4": 12,
+        "5e-999999999999": 0,
+        "0e999999999999": 0,
+        "1e999999999999": None,
+        '"12"': None,
+    }
+    bodies = [f'[{{"id": 1.50, "name": ["a", 2.0], "market\\u005fcap": {amount}}}]' for amount in amounts]
+    escapes = ['[{"id":"a"}]],"x":[1', '[{"id":"a"}],[{}]],"x":[[]']
+    responses = frame(spark, RESPONSES, [(no, 1, NOON, 200, body) for no, body in enumerate(bodies + escapes)])
+    wanted = [(no, "1.50", '["a",2.0]', amount) for no, amount in enumerate(amounts.values())]
+    assert values(quotes.quote_ticks(responses), "response_id", "coin_id", "name", "market_cap") == wanted
+
+
 @pytest.mark.parametrize("fields", [list(TICK_FIELDS), ["coin_id"]], ids=["all fields", "one field"])
 def test_a_malformed_value_gives_only_nulls(spark, fields):
     decoded = messages.decode_ticks(as_messages(spark, MALFORMED), fields)

@@ -17,6 +17,8 @@ from tickstar.operators.quotes import parse_responses, quote_ticks
 from tickstar.schemas import DOUBLE_MEASURES, MEASURES, MESSAGES, RESPONSES
 
 SCRAPS = [*'{}[]":,\\ \n.-+e0', "null", "true", "NaN", "-Infinity", '"5"', "1.0", "[]", "{}", ',"volume":1', "é"]
+SCRAPS += ['],"x":[1', "]}", ",{}]", "1.50", "1e3", ',"symbol":12345678.9']
+TEXT_FIELDS = ("coin_id", "symbol", "name", "recorded_at")
 
 
 def damaged(text: str, scraps: list[str], count: int) -> list[str]:
@@ -60,6 +62,12 @@ def test_messages(spark):
         assert is_damaged == (is_malformed or loses_a_measure), texts[offset]
         assert repr(measures) == repr([wanted.get(name) for name in MEASURES]), texts[offset]
 
+    for offset, *found in values(decoded, "msg_offset", *TEXT_FIELDS):
+        document = parsed(texts[offset], parse_float=str, parse_int=str)
+        for name, text in zip(TEXT_FIELDS, found):
+            literal = document.get(name) if isinstance(document, dict) else None
+            assert text == literal if isinstance(literal, str | None) else text is not None, texts[offset]
+
 
 def test_responses(spark):
     quote = {"id": "a", "current_price": 1.5, "roi": {"market_cap": 9}, "market_cap": 20.5, "total_volume": 30}

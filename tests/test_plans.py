@@ -51,8 +51,8 @@ def test_a_watchlist_reaches_the_scan(spark, sample_dir):
 def test_a_filter_does_not_repeat_the_parsing(spark, sample_dir):
     screened = screening.screen_messages(topic_in(spark, sample_dir).read())
     text = plan(screening.accepted(screened))
-    # The second parse is the one for doubtful values only.
-    assert (text.count("from_json"), text.count("RLIKE")) == (2, 1)
+    # The second parse is the one for doubtful values only. One pattern checks the time, and one each text field.
+    assert (text.count("from_json"), text.count("RLIKE")) == (2, 1 + 4)
 
 
 @pytest.mark.parametrize(

@@ -132,8 +132,9 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
     """Well-formed messages counted by day, field ``names``, which of them are ``nulls``, and ``unread`` measures."""
     well_formed = decode_ticks(messages, MEASURES).where("NOT is_malformed")
     unread = ", ".join(f"if({name} IS NULL, '{name}', '')" for name in MEASURES)
-    parsed = well_formed.withColumn("parsed", parse_json(message_text(), MapType(STRING, STRING)))
-    shapes = parsed.selectExpr("*", f"{sole_value('parsed')} AS fields").selectExpr(
+    any_object = MapType(STRING, STRING)
+    parsed = well_formed.withColumn("parsed", parse_json(message_text(), any_object))
+    shapes = parsed.selectExpr("*", f"{sole_value('parsed', any_object)} AS fields").selectExpr(
         "date(msg_time) AS ingest_date",
         "map_keys(fields) AS names",
         "transform(map_values(fields), value -> value IS NULL) AS nulls",

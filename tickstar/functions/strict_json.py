@@ -1,40 +1,85 @@
-"""JSON parsing that is strict about syntax and lenient about the type of single fields."""
+"""JSON parsing that is strict about syntax and lenient about the type of single fields.
+
+Spark respells a number that it reads as text, and reads some quoted numbers as numbers. Where that matters, values
+are read as *tokens*: ``mark_tokens`` rewrites the string ``"5"`` to ``"_5"`` and the number ``5.0`` to ``"5.0_"``,
+so that as text they still show their type and their exact spelling.
+"""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from tickstar.schemas import BOOLEAN, STRING, record
+from tickstar.schemas import STRING, record
 
-STRING_MARK = "_"
+MARK = "_"
 
+# A field name that no payload can guess.
+_OWN_FIELD = f"f{secrets.token_hex(6)}"
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def parse_json(text: Column, data_type: DataType) -> Column:
-    """Parse a text into a struct that ``sole_value`` reads.
+    """Parse an object, or an array of objects, into a struct that ``sole_value`` reads.
 
-    The struct's ``flaw`` is non-null if some part could not be read; the parts that could are kept. The text
-    is parsed inside an enclosing array, because on its own ``from_json`` would ignore whatever trails the
-    value and would accept a lone object in place of an array.
+    The struct's ``flaw`` is non-null if some part could not be read; the parts that could are kept. On its own,
+    ``from_json`` would ignore whatever trails the value and accept a lone object in place of an array. So the text
+    is parsed inside an array, followed by an end mark that it cannot forge.
     """
-    enclosed = F.concat(F.lit('{"found":['), text, F.lit('],"is_closed":true}'))
-    return F.from_json(enclosed, record(found=ArrayType(data_type), is_closed=BOOLEAN, flaw=STRING), _PARSER_OPTIONS)
+    marked_type, end_mark, _ = _end_mark(data_type)
+    enclosed = F.concat(F.lit(f'{{"{_OWN_FIELD}":['), text, F.lit(f",{end_mark}]}}"))
+    return F.from_json(enclosed, record(**{_OWN_FIELD: ArrayType(marked_type)}, flaw=STRING), _PARSER_OPTIONS)
 
 
-def sole_value(parsed: str) -> str:
+def sole_value(parsed: str, data_type: DataType) -> str:
     """SQL for the value in a column from ``parse_json``; null unless the text was exactly one value."""
-    return f"if({parsed}.is_closed AND size({parsed}.found) = 1, get({parsed}.found, 0), NULL)"
+    found = f"{parsed}.{_OWN_FIELD}"
+    return f"if({_end_mark(data_type)[2].format(f'get({found}, 1)')} IS NULL, NULL, get({found}, 0))"
+
+
+def mark_tokens(text: Column) -> Column:
+    """The same JSON with every number and string, field names included, as a token."""
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)', f'"$2{MARK}$1"')
+
 
+def token_number(token: str) -> str:
+    """SQL for a token's literal if it is a number; else null."""
+    return f"if({token} >= '-' AND {token} < ':', substring_index({token}, '{MARK}', 1), NULL)"
 
-def mark_strings(text: Column) -> Column:
-    """Prefix every JSON string, field names included, so that ``"5"`` and ``5`` differ when read as text."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+
+def token_whole_number(token: str) -> str:
+    """SQL for a number token cut toward zero, exactly, by moving its point; null beyond 64 bits."""
+    number = f"lower({token_number(token)})"
+    mantissa = f"ltrim('-', substring_index({number}, 'e', 1))"
+    point = f"length(substring_index({mantissa}, '.', 1)) + double(substring_index({number}, 'e', -1))"
+    digits = f"rpad(replace({mantissa}, '.'), int(greatest(least({point}, length({token}) + 20), 0)), '0')"
+    shifted = f"concat(if(startswith({token}, '-'), '-0', '0'), {digits})"
+    return f"try_cast(if(contains({number}, 'e'), {shifted}, substring_index({number}, '.', 1)) AS BIGINT)"
+
+
+def token_text(token: str) -> Column:
+    """A string token's value, or the JSON text of any other."""
+    unmarked = F.regexp_replace(F.expr(token), rf'"({_NUMBER}){MARK}"|("){MARK}({_STRING_BODY}")', "$1$2$3")
+    scalar = F.expr(f"if(startswith({token}, '{MARK}'), substring({token}, 2), {token_number(token)})")
+    return F.coalesce(scalar, unmarked)
 
 
 def to_json_with_nulls(value: Column) -> Column:
     """JSON text in which null fields are written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def _end_mark(data_type: DataType) -> tuple[DataType, str, str]:
+    """The type with room for the mark, the mark as JSON, and a SQL template that finds it in a value."""
+    if isinstance(data_type, ArrayType):
+        element_type, mark, lookup = _end_mark(data_type.elementType)
+        return ArrayType(element_type), f"[{mark}]", lookup.format("get({}, 0)")
+    mark = f'{{"{_OWN_FIELD}":""}}'
+    if isinstance(data_type, MapType):
+        return data_type, mark, f"{{}}['{_OWN_FIELD}']"
+    return StructType([*data_type.fields, StructField(_OWN_FIELD, STRING)]), mark, f"{{}}.{_OWN_FIELD}"

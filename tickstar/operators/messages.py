@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tickstar.functions.barriers import all_once, once
 from tickstar.functions.clock import event_time
 from tickstar.functions.numbers import any_non_finite
-from tickstar.functions.strict_json import STRING_MARK, mark_strings, parse_json, sole_value, to_json_with_nulls
+from tickstar.functions.strict_json import MARK, mark_tokens, parse_json, sole_value, to_json_with_nulls, token_number
 from tickstar.schemas import DOUBLE_MEASURES, MEASURES, STRING, TICK_FIELDS, record
 
 NO_KEY = "No Key"
 MESSAGE_KEY = "string(msg_key) AS message_key"
 
-_MARKED_MEASURES = record(**{STRING_MARK + name: STRING for name in MEASURES})
+_TOKENS = record(**{MARK + name: STRING for name in TICK_FIELDS})
+# How Spark spells a number that it finds in a text field.
+_RESPELLED_NUMBER = r'^(?:-?[\d.]++(?:E-?\d++)?|"-?Infinity")$'
 
 
 def message_text() -> Column:
@@ -43,25 +45,27 @@ def decode_ticks(messages: DataFrame, fields: Collection[str] = tuple(TICK_FIELD
     unread, which is faster, and cannot damage it.
 
     A clean value is parsed once. The typed parse cannot tell a wrong type from bad syntax, nor ``"NaN"``
-    from ``NaN``, so the few doubtful values are read again with their measures as raw tokens.
+    from ``NaN``, and respells a number in a text field, so the few doubtful values are read again as tokens.
     """
-    text = message_text()
-    typed = parse_json(text, record(**{name: TICK_FIELDS[name] for name in fields}))
+    text, tick_type = message_text(), record(**{name: TICK_FIELDS[name] for name in fields})
     doubles = [f"_tick.{name}" for name in fields if name in DOUBLE_MEASURES]
     is_doubtful = F.isnotnull("_typed.flaw") | any_non_finite(*doubles)
-    tokens = F.when(is_doubtful, parse_json(mark_strings(text), _MARKED_MEASURES))
+    for name in (name for name in fields if name not in MEASURES):
+        is_doubtful |= F.regexp_like(f"_tick.{name}", F.lit(_RESPELLED_NUMBER))
+    tokens = F.when(is_doubtful, parse_json(mark_tokens(text), _TOKENS))
 
     is_malformed = "_tick IS NULL OR _tokens.flaw IS NOT NULL"
     is_wrong = {name: _is_wrongly_typed(name) for name in fields}
     decoded = all_once(
-        *(f"if({is_malformed} OR {is_wrong[name]}, NULL, _tick.{name}) AS {name}" for name in fields),
+        *(f"if({is_malformed} OR {is_wrong[name]}, NULL, {_value(name)}) AS {name}" for name in fields),
         f"{is_malformed} AS is_malformed",
         f"({' OR '.join([is_malformed, *is_wrong.values()])}) IS TRUE AS is_damaged",
     )
     return (
-        messages.withColumn("_typed", typed)
-        .selectExpr("*", f"{sole_value('_typed')} AS _tick")
+        messages.withColumn("_typed", parse_json(text, tick_type))
+        .selectExpr("*", f"{sole_value('_typed', tick_type)} AS _tick")
         .withColumn("_tokens", tokens)
+        .selectExpr("*", f"{sole_value('_tokens', _TOKENS)} AS _token")
         .selectExpr(*messages.columns, decoded)
     )
 
@@ -84,11 +88,16 @@ def audit_messages(messages: DataFrame) -> DataFrame:
     return decode_ticks(messages, shown).selectExpr("partition_no", "msg_offset", key, *shown)
 
 
+def _value(field: str) -> str:
+    typed = f"_tick.{field}"
+    return typed if field in MEASURES else f"coalesce({token_number(f'_token.{MARK}{field}')}, {typed})"
+
+
 def _is_wrongly_typed(field: str) -> str:
-    token = f"get(_tokens.found, 0).{STRING_MARK}{field}"
+    token = f"_token.{MARK}{field}"
     if field in DOUBLE_MEASURES:
         # A string, an array, an object, true or false.
-        return f"left({token}, 1) IN ('{STRING_MARK}', '[', '{{', 't', 'f')"
+        return f"left({token}, 1) IN ('{MARK}', '[', '{{', 't', 'f')"
     if field in MEASURES:
-        return f"({token} IS NOT NULL AND try_cast({token} AS BIGINT) IS NULL)"
+        return f"({token} IS NOT NULL AND try_cast({token_number(token)} AS BIGINT) IS NULL)"
     return "false"

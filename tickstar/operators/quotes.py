@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, MapType
+from pyspark.sql.types import ArrayType
 
+from tickstar.functions import strict_json
 from tickstar.functions.barriers import once
 from tickstar.functions.clock import iso_stamp
-from tickstar.functions.strict_json import parse_json, sole_value
 from tickstar.schemas import DOUBLE, LONG, STRING, TICK_FIELDS, record
 
 # The service's name for each tick field.
@@ -28,9 +28,8 @@ PAGE_SIZE = 100
 # The order in which fetched ticks are published.
 FETCH_ORDER = ("msg_time", "response_id", "quote_no")
 
-# Caps and volumes may come with a fraction, and a double would lose the low digits of a 64-bit amount.
-_AMOUNTS = {source: DecimalType(38, 19) for name, source in QUOTE_FIELDS.items() if TICK_FIELDS[name] == LONG}
-_QUOTE = record(**{source: _AMOUNTS.get(source, TICK_FIELDS[name]) for name, source in QUOTE_FIELDS.items()})
+# Quotes are read as tokens. Caps and volumes may come with a fraction, which any numeric type would round.
+_QUOTES = ArrayType(record(**{strict_json.MARK + source: STRING for source in QUOTE_FIELDS.values()}))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -47,15 +46,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A response is usable if its status is 200 and its body is a JSON array of objects.
     """
-    # A flaw is either a wrongly typed measure or bad syntax. Only the latter also fails a parse without types.
-    untyped = parse_json(F.col("body"), ArrayType(MapType(STRING, STRING)))
-    has_sound_syntax = F.isnull("_body.flaw") | untyped["flaw"].isNull()
-    is_answer = F.expr("http_status = 200 AND forall(quotes, quote -> quote IS NOT NULL)")
+    is_usable = F.expr("http_status = 200 AND _body.flaw IS NULL AND forall(quotes, quote -> quote IS NOT NULL)")
     return (
         distinct_responses(responses)
-        .withColumn("_body", parse_json(_without_quoted_amounts(F.col("body")), ArrayType(_QUOTE)))
-        .selectExpr("*", f"{sole_value('_body')} AS quotes")
-        .withColumn("quotes", once(F.when(is_answer & has_sound_syntax, F.col("quotes"))))
+        .withColumn("_body", strict_json.parse_json(strict_json.mark_tokens(F.col("body")), _QUOTES))
+        .selectExpr("*", f"{strict_json.sole_value('_body', _QUOTES)} AS quotes")
+        .withColumn("quotes", once(F.when(is_usable, F.col("quotes"))))
         .drop("_body")
     )
 
@@ -71,6 +67,7 @@ def normalize_quotes(parsed: DataFrame) -> DataFrame:
         parsed.where("quotes IS NULL OR size(quotes) > 0")
         .withColumns({"body": F.expr("if(quotes IS NULL, body, NULL)"), "recorded_at": iso_stamp("fetched_at")})
         .selectExpr("*", "posexplode_outer(quotes) AS (place, quote)")
+        .withColumns({name: _tick_field(name) for name in QUOTE_FIELDS})
         .selectExpr(
             "response_id",
             "fetched_at",
@@ -78,7 +75,7 @@ def normalize_quotes(parsed: DataFrame) -> DataFrame:
             "body",
             f"if(place IS NULL, {reason}, NULL) AS unusable_reason",
             "place + 1 AS quote_no",
-            *(f"{_tick_field(name)} AS {name}" for name in QUOTE_FIELDS),
+            *QUOTE_FIELDS,
             "recorded_at",
         )
     )
@@ -102,17 +99,11 @@ def market_cap_page(ticks: DataFrame, page: int = 1, page_size: int = PAGE_SIZE)
     return ranked.where(F.col("cap_rank").between((page - 1) * page_size + 1, page * page_size))
 
 
-def _without_quoted_amounts(body: Column) -> Column:
-    """Spark would read the text ``"12"`` as a decimal, so such a value is moved to a nameless field."""
-    for amount in _AMOUNTS:
-        body = F.regexp_replace(body, rf'"{amount}"\s*:\s*"', f'"{amount}":null,"":"')
-    return body
-
-
-def _tick_field(name: str) -> str:
-    source = f"quote.{QUOTE_FIELDS[name]}"
+def _tick_field(name: str) -> Column:
+    token = f"quote.{strict_json.MARK}{QUOTE_FIELDS[name]}"
     if TICK_FIELDS[name] == LONG:
-        return f"try_cast({source} AS BIGINT)"
+        return F.expr(strict_json.token_whole_number(token))
     if TICK_FIELDS[name] == DOUBLE:
-        return f"if(abs({source}) < double('inf'), {source}, NULL)"
-    return source
+        number = f"try_cast({strict_json.token_number(token)} AS DOUBLE)"
+        return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
+    return strict_json.token_text(token)

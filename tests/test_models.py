@@ -15,12 +15,12 @@ from tests.support import NOON, frame, setting, values
 from tickstar.analytics import anomalies, forecasts, regimes
 from tickstar.operators.components import connected_components
 from tickstar.operators.correlation import correlations
-from tickstar.operators.kmeans import cluster
+from tickstar.operators.kmeans import NotConvergedError, cluster
 from tickstar.plans import market, models
 from tickstar.schemas import LONG, MEASURES, STRING, TIMESTAMP, record
 from tickstar.sources.tables import read_table
 
-COIN_FACTS = record(fact_id=LONG, coin_id=STRING, recorded_at=TIMESTAMP, **MEASURES)
+COIN_FACTS = record(fact_id=LONG, coin_key=LONG, coin_id=STRING, recorded_at=TIMESTAMP, **MEASURES)
 
 
 def hourly_facts(volatility: np.ndarray, coins: int = 6) -> list[dict]:
@@ -138,6 +138,38 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     assert set(scores.index[scores["is_anomaly"]]) == set(planted)
 
 
+def test_moderate_spikes_alert_also_in_coins_known_only_by_key(spark):
+    facts = hourly_facts(np.full(200, 0.01), coins=3)
+    for fact in facts[200:]:
+        fact |= {"coin_key": int(fact["coin_id"][-1]), "coin_id": None}
+    spikes = {50: 1.15, 120: 0.8, 250: 1.2, 500: 1.25}
+    for no, factor in spikes.items():
+        facts[no] |= {"current_price": factor * facts[no]["current_price"], "market_cap": None}
+    scores = anomalies.tick_anomaly_scores(frame(spark, COIN_FACTS, facts))
+    alerts = set(values(scores.where("is_anomaly"), "fact_id", "main_cause"))
+    assert alerts >= {(no, "price") for no in spikes} and len(alerts) < 0.01 * len(facts)
+
+
+def test_facts_inside_the_hours_shape_the_norm_too(spark):
+    closes = hourly_facts(np.full(50, 0.003), coins=1)
+
+    def mean_score_of_closes(change: float) -> float:
+        earlier = [{**fact, "fact_id": -no, "price_change_7d": change} for no, fact in enumerate(closes * 4, 1)]
+        scores = anomalies.tick_anomaly_scores(frame(spark, COIN_FACTS, closes + earlier))
+        return scores.where("fact_id >= 0").selectExpr("avg(anomaly_score)").first()[0]
+
+    assert mean_score_of_closes(80.0) > 5 * mean_score_of_closes(0.0)
+
+
+def test_clusters_settle_completely_or_not_at_all(spark):
+    points = spark.range(300).selectExpr("id", "pow(id / 30, 3) AS size")
+    found = cluster(points, "id", ["size"], 3).toPandas()
+    means = found.groupby("cluster_no")["size"].mean().to_numpy()
+    assert (np.abs(found[["size"]].to_numpy() - means).argmin(axis=1) == found["cluster_no"]).all()
+    with pytest.raises(NotConvergedError):
+        cluster(points, "id", ["size"], 3, max_steps=2)
+
+
 def test_every_fact_is_scored_and_few_alert(spark, sample_dir, awkward_dir):
     for folder in (awkward_dir, sample_dir):
         scores = models.tick_anomaly_scores(spark, folder).toPandas()

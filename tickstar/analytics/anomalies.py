@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.functions.clock import HOUR, bucket_start
-from tickstar.operators.latest import closes
-from tickstar.schemas import MEASURES
 from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize, materialize_lookup
 
@@ -18,19 +19,27 @@ ship_with_tasks(__name__)
 # A price of zero is meant to look extreme, not missing.
 _LOG_PRICE = "ln(abs(current_price) + 1e-18)"
 
+# A price is only odd if it is far from the hours on both sides. The smaller of two steps is about half of one.
+_SMALLER_STEP = """CASE
+    WHEN step_in IS NULL OR step_out IS NULL THEN coalesce(step_in, step_out) / 2
+    WHEN abs(step_in) < abs(step_out) THEN step_in
+    ELSE step_out
+END"""
+
 # Each trait of a fact, with the smallest spread that counts as variation and not as noise in the last digits.
 _TRAITS = {
-    "price": (f"({_LOG_PRICE} - level) / leeway", 0.002),
+    "price": (_SMALLER_STEP, 0.002),
     "supply": (f"log1p(market_cap) - {_LOG_PRICE}", 0.01),
     "turnover": ("log1p(volume) - log1p(market_cap)", 0.05),
     "change_1h": ("price_change_1h", 0.05),
     "change_24h": ("price_change_24h", 0.2),
     "change_7d": ("price_change_7d", 0.5),
 }
-_MODEL = "model_of string, centre array<double>, spread array<double>, whitening array<double>, alert_level double"
+_IDENTITY = ("fact_id", "coin_id", "recorded_at")
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _TRAINING_LIMIT_IN_SIGMAS = 3
-_PRIOR_CLOSES = 20
+_PRIOR_FACTS = 20
+_QUANTILE_ACCURACY = 1000
 
 # The quartiles of the score if the six traits were normally distributed: those of a chi distribution.
 _NORMAL_QUARTILES = (1.859, 2.800)
@@ -42,94 +51,91 @@ def tick_anomaly_scores(facts: DataFrame, fence: float = 3.0) -> DataFrame:
     The traits are the price relative to the hours around it, cap relative to price, volume relative to cap,
     and the three changes. The score is their Mahalanobis distance under the coin's own medians, spreads and
     correlations; a missing trait counts as ordinary. The ``alert_level`` lies ``fence`` interquartile ranges
-    above the upper quartile of the coin's usual scores. Facts without a ``coin_id`` count as one more coin.
+    above the upper quartile of the coin's scores. Without a ``coin_id``, the ``coin_key`` tells coins apart.
 
-    A coin's norm is learned from its hourly closes. Every hour thus weighs the same, and a burst of repeated
-    bad prints cannot become the norm.
+    All of this is learned from every fact, by aggregates that are combined before each shuffle.
     """
-    hourly = materialize(_with_price_level(closes(facts, HOUR, *MEASURES)))
-    training = _with_traits(hourly).selectExpr("coin_id", *_TRAITS).groupBy("coin_id")
-    models = materialize_lookup(training.applyInArrow(lambda coin: _fit(coin, fence), _MODEL))
-    levels = materialize_lookup(hourly.selectExpr("coin_id AS level_of", "bucket_start", "level", "leeway"))
-    return _scored(
-        facts.withColumn("hour", bucket_start("recorded_at", HOUR))
-        .join(levels, F.expr("coin_id = level_of AND hour = bucket_start"), "left")
-        .join(models, F.expr("coin_id <=> model_of"))
+    coin = "coalesce(concat('id ', coin_id), concat('key ', coin_key), '') AS coin"
+    traits = materialize(_traits(facts.selectExpr("*", coin)))
+    deviations = _deviations(traits)
+    scored = _scored(deviations.join(_whitenings(deviations), "coin"))
+    judged = scored.join(_alert_levels(scored, fence), "coin")
+    return judged.selectExpr(
+        *_IDENTITY, "anomaly_score", "main_cause", "alert_level", "anomaly_score > alert_level AS is_anomaly"
     )
 
 
-def _with_price_level(hours: DataFrame) -> DataFrame:
-    """Add the ``level`` of the log price around each hour: the median of the two closes on either side.
+def _traits(facts: DataFrame) -> DataFrame:
+    """A price is compared with the medians of the nearest hours. It drifts with the root of the time to them."""
+    timed = facts.withColumn("hour", bucket_start("recorded_at", HOUR))
+    level = F.percentile_approx(F.ln("current_price"), 0.5, _QUANTILE_ACCURACY).alias("level")
+    hours = timed.where("hour IS NOT NULL AND coin != ''").groupBy("coin", "hour").agg(level)
 
-    A price drifts with the root of time, so the farther away those closes are, the more ``leeway`` it has.
-    """
-    in_time = "OVER (PARTITION BY coin_id, bucket_start IS NULL ORDER BY bucket_start)"
-    around = [f"{side}(ln(current_price), {steps}) {in_time}" for side in ("lag", "lead") for steps in (1, 2)]
-    first, last = (
-        f"coalesce({side}(bucket_start, 2) {in_time}, {side}(bucket_start) {in_time}, bucket_start)"
-        for side in ("lag", "lead")
-    )
-    neighbours = hours.selectExpr(
-        "*",
-        f"sort_array(array_compact(array({', '.join(around)}))) AS near",
-        f"sqrt(1 + ({last} - {first}) DIV INTERVAL 1 HOUR) AS leeway",
+    def nearest(direction: str) -> str:
+        earlier = f"PARTITION BY coin ORDER BY hour {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"last(if(level IS NULL, NULL, struct(hour, level)), true) OVER ({earlier})"
+
+    def step(side: str) -> str:
+        return f"({_LOG_PRICE} - {side}.level) / sqrt(abs((hour - {side}.hour) DIV INTERVAL 1 HOUR))"
+
+    around = hours.selectExpr("coin", "hour", f"{nearest('ASC')} AS before", f"{nearest('DESC')} AS after")
+    return (
+        timed.join(materialize_lookup(around), ["coin", "hour"], "left")
+        .selectExpr("*", f"{step('before')} AS step_in", f"{step('after')} AS step_out")
+        .selectExpr("coin", *_IDENTITY, *(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()))
     )
-    level = "(get(near, (size(near) - 1) DIV 2) + get(near, size(near) DIV 2)) / 2 AS level"
-    return neighbours.selectExpr(*hours.columns, level, "leeway")
 
 
-def _with_traits(facts: DataFrame) -> DataFrame:
-    return facts.selectExpr("*", *(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()))
+def _deviations(traits: DataFrame) -> DataFrame:
+    """Each trait as its distance from the coin's median, in robust standard deviations."""
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias(name) for name in _TRAITS]
+    norms = materialize_lookup(traits.groupBy("coin").agg(F.struct(*quartiles).alias("norm")))
 
+    def deviation(name: str, floor: float) -> str:
+        spread = f"greatest((norm.{name}[2] - norm.{name}[0]) / {_QUARTILE_RANGE_IN_SIGMAS}, {floor})"
+        return f"coalesce(({name} - norm.{name}[1]) / {spread}, 0) AS {name}"
 
-def _scored(facts: DataFrame) -> DataFrame:
-    """Score facts that have been joined to their price level and their model."""
-    deviations = [f"coalesce(({name} - centre[{no}]) / spread[{no}], 0) AS {name}" for no, name in enumerate(_TRAITS)]
+    columns = [deviation(name, floor) for name, (_, floor) in _TRAITS.items()]
+    return traits.join(norms, "coin").selectExpr("coin", *_IDENTITY, *columns)
+
+
+def _whitenings(deviations: DataFrame) -> DataFrame:
+    """Per coin, the matrix that makes its traits uncorrelated, from the sums of their clipped products."""
+    limit = _TRAINING_LIMIT_IN_SIGMAS
+    tamed = deviations.selectExpr("coin", *(f"greatest(least({name}, {limit}), -{limit}) AS {name}" for name in _TRAITS))
+    sums = ", ".join(f"sum({' * '.join(sorted(pair))})" for pair in product(_TRAITS, repeat=2))
+    moments = tamed.groupBy("coin").agg(F.expr("count(*) AS facts"), F.expr(f"array({sums}) AS products"))
+    return materialize_lookup(moments.mapInArrow(_whiten, "coin string, whitening array<double>"))
+
+
+def _whiten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Covariances are drawn toward independence, the more so the fewer facts a coin has."""
+    size = len(_TRAITS)
+    for coins in batches:
+        facts = coins["facts"].to_numpy().reshape(-1, 1, 1)
+        products, prior = coins["products"].flatten().to_numpy().reshape(-1, size, size), _PRIOR_FACTS + facts / 10
+        whitening = np.linalg.inv(np.linalg.cholesky((products + prior * np.eye(size)) / (facts + prior)))
+        yield pa.record_batch({"coin": coins["coin"], "whitening": list(whitening.reshape(-1, size * size))})
+
+
+def _scored(deviations: DataFrame) -> DataFrame:
     whitened = [
         " + ".join(f"whitening[{row * len(_TRAITS) + no}] * {name}" for no, name in enumerate(_TRAITS) if no <= row)
         for row in range(len(_TRAITS))
     ]
     largest = f"greatest({', '.join(f'abs({name})' for name in _TRAITS)})"
     causes = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in _TRAITS)
-    return (
-        _with_traits(facts)
-        .selectExpr("fact_id", "coin_id", "recorded_at", "whitening", "alert_level", *deviations)
-        .selectExpr("*", f"{largest} AS largest")
-        .selectExpr(
-            "fact_id",
-            "coin_id",
-            "recorded_at",
-            f"sqrt({' + '.join(f'pow({term}, 2)' for term in whitened)}) AS anomaly_score",
-            f"CASE largest {causes} END AS main_cause",
-            "alert_level",
-        )
-        .selectExpr("*", "anomaly_score > alert_level AS is_anomaly")
+    return deviations.selectExpr("*", f"{largest} AS largest").selectExpr(
+        "coin",
+        *_IDENTITY,
+        f"sqrt({' + '.join(f'pow({term}, 2)' for term in whitened)}) AS anomaly_score",
+        f"CASE largest {causes} END AS main_cause",
     )
 
 
-def _fit(coin: pa.Table, fence: float) -> pa.Table:
-    """One coin's model. Its covariances are drawn toward independence, the more so the fewer closes it has."""
-    traits = np.column_stack([coin[name].to_numpy() for name in _TRAITS])
-    lower, centre, upper = np.nan_to_num(_quartiles(traits))
-    spread = np.maximum((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, [floor for _, floor in _TRAITS.values()])
-    deviations = np.nan_to_num((traits - centre) / spread)
-
-    tamed = deviations.clip(-_TRAINING_LIMIT_IN_SIGMAS, _TRAINING_LIMIT_IN_SIGMAS)
-    prior = _PRIOR_CLOSES + len(tamed) / 10
-    covariance = (tamed.T @ tamed + prior * np.eye(len(_TRAITS))) / (len(tamed) + prior)
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-
-    scores = np.linalg.norm(deviations @ whitening.T, axis=1, keepdims=True)
-    own_quartiles = _quartiles(scores)[[0, 2], 0]
-    # A short history understates how much a coin varies, so its level is raised.
-    caution = np.sqrt(1 + _PRIOR_CLOSES / len(scores))
-    level = caution * max(high + fence * (high - low) for low, high in (own_quartiles, _NORMAL_QUARTILES))
-    model = {"centre": [centre], "spread": [spread], "whitening": [whitening.ravel()], "alert_level": [level]}
-    return pa.table({"model_of": coin["coin_id"][:1], **model})
-
-
-def _quartiles(values: np.ndarray) -> np.ndarray:
-    """The three quartiles of each column, skipping NaN."""
-    last_known = np.count_nonzero(~np.isnan(values), axis=0) - 1
-    places = np.rint(np.outer([0.25, 0.5, 0.75], last_known)).astype(int)
-    return np.take_along_axis(np.sort(values, axis=0), places, axis=0)
+def _alert_levels(scored: DataFrame, fence: float) -> DataFrame:
+    """A short history understates how much a coin varies, so its level is raised."""
+    own = F.percentile_approx("anomaly_score", [0.25, 0.75], _QUANTILE_ACCURACY)
+    fences = [F.lit(high + fence * (high - low)) for low, high in ((own[0], own[1]), _NORMAL_QUARTILES)]
+    caution = F.sqrt(1 + _PRIOR_FACTS / F.count("*"))
+    return materialize_lookup(scored.groupBy("coin").agg((caution * F.greatest(*fences)).alias("alert_level")))

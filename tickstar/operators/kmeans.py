@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from tickstar.operators.ordered import Ordered
 
-_MAX_STEPS = 100
-_MISPLACED_SHARE = 0.01
 
+class NotConvergedError(RuntimeError):
+    """Points were still changing cluster after the last step allowed."""
 
-def cluster(points: DataFrame, identity: str, features: Sequence[str], count: int) -> DataFrame:
+
+def cluster(points: DataFrame, identity: str, features: Sequence[str], count: int, max_steps: int = 1000) -> DataFrame:
     """Add ``cluster_no``, counting from 0 by the cluster's mean of the first feature.
 
-    No cluster is empty, and the steps go on until 99 percent of the points are nearest to their own
-    cluster's mean. ``cluster_no`` is null everywhere if there are fewer than ``count`` distinct points.
+    No cluster is empty, and every point is nearest to its own cluster's mean; if ``max_steps`` do not get there,
+    that is an error. ``cluster_no`` is null everywhere if there are fewer than ``count`` distinct points.
     Every step reads ``points``, so they should be materialised.
     """
     row_count, distinct_count = points.agg(F.count("*"), F.count_distinct(*features)).first()
@@ -37,16 +38,16 @@ def cluster(points: DataFrame, identity: str, features: Sequence[str], count: in
 
     # ``assignment`` always belongs to ``means``; -1 stands for one that cannot be returned.
     assignment = "-1"
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         nearest = _nearest(features, means)
         next_means, misplaced = _cluster_means(points, features, nearest, assignment, count)
-        if misplaced <= _MISPLACED_SHARE * row_count:
-            break
+        if not misplaced:
+            places = np.argsort(np.argsort(means[:, 0], kind="stable")).tolist()
+            return points.withColumn("cluster_no", F.get(F.lit(places), F.expr(assignment)))
         is_empty = np.isnan(next_means[:, 0])
         assignment = "-1" if is_empty.any() else nearest
         means = _reseeded(points, features, next_means[~is_empty], count)
-    places = np.argsort(np.argsort(means[:, 0], kind="stable")).tolist()
-    return points.withColumn("cluster_no", F.get(F.lit(places), F.expr(assignment)))
+    raise NotConvergedError(f"The clusters have not settled after {max_steps} steps.")
 
 
 def _cluster_means(

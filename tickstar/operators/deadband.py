@@ -8,17 +8,15 @@ slice is entered with, the first price to leave its band is a new high or a new
 3. every slice replays its own prices from that anchor.
 
 The result is exactly that of one sequential pass. A series that is not cut needs only the last step. Spark
-sorts the rows and they stream through in batches, so no task holds a whole slice in memory.
+sorts the rows and they stream through in batches, so no task holds a whole slice in memory. Within a batch,
+NumPy finds for all prices at once which price would replace each as the anchor, and follows those pointers.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import insort
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -77,15 +75,15 @@ def _outcomes(band_pct: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         ends = np.flatnonzero(batch["_closes"].to_numpy(zero_copy_only=False))
         *closed, still_open = np.split(batch["current_price"].to_numpy(), ends + 1)
         for end, prices in zip(ends, closed):
-            futures.follow(prices.tolist())
+            futures.follow(prices)
             yield (
                 batch.slice(end, 1)
                 .drop_columns(["current_price", "_closes"])
                 .append_column("first_moves", pa.array([futures.first_moves]))
-                .append_column("last_anchors", pa.array([futures.last_anchors()]))
+                .append_column("last_anchors", pa.array([futures.last_anchors]))
             )
             futures = _Futures(band_pct)
-        futures.follow(still_open.tolist())
+        futures.follow(still_open)
 
 
 def _chain(band_pct: float, slices: pa.Table) -> pa.Table:
@@ -103,71 +101,81 @@ def _chain(band_pct: float, slices: pa.Table) -> pa.Table:
 
 def _replay(band_pct: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 3. ``_entry`` holds the anchor at a piece's first row and is 0 at all others."""
-    anchor = _NO_ANCHOR
+    carried = _NO_ANCHOR
     for batch in batches:
-        prices, before = batch["current_price"].to_numpy(), []
-        for price, entry in zip(prices.tolist(), batch["_entry"].to_numpy().tolist()):
-            anchor = entry or anchor
-            before.append(anchor)
-            if not _is_inside(price, anchor, band_pct):
-                anchor = price
-        anchors = np.array(before)
-        sets_anchor = ~_is_inside(prices, anchors, band_pct)
+        prices, entries, end = batch["current_price"].to_numpy(), batch["_entry"].to_numpy().copy(), len(batch)
+        entries[0] = entries[0] or carried
+        opens, rows = entries != 0, np.arange(end)
+        piece, search = np.append(np.cumsum(opens), 0), _BandSearch(prices, band_pct)
+
+        first, following = search.first_outside(entries[opens], rows[opens]), search.successors()
+        jumps = np.where(piece[following] == piece, following, end)
+        is_reached = np.zeros(end + 1, bool)
+        targets = first[piece[first] == piece[rows[opens]]]
+        while (targets < end).any():
+            is_reached[targets] = True
+            targets, jumps = jumps[is_reached], jumps[jumps]
+
+        sets_anchor = is_reached[:end]
+        after = np.where(sets_anchor, prices, entries)[np.maximum.accumulate(rows * (sets_anchor | opens))]
+        carried = after[-1]
         yield (
             batch.drop_columns("_entry")
-            .append_column("anchor_price", pa.array(anchors, from_pandas=True))
+            .append_column("anchor_price", pa.array(np.where(opens, entries, np.roll(after, 1)), from_pandas=True))
             .append_column("sets_anchor", pa.array(sets_anchor))
             .filter(sets_anchor | batch["ends_series"].to_numpy(zero_copy_only=False))
         )
 
 
-class _Futures:
-    """All the ways in which a slice can go, one for each price that could be the first to move the anchor.
+class _BandSearch:
+    """The lowest and highest of every 1, 2, 4, ... consecutive prices, to skip those that stay inside a band."""
 
-    Futures with the same anchor never part again, so they are merged. They are kept sorted by anchor, which
-    puts those that a price moves at the two ends.
-    """
+    def __init__(self, prices: np.ndarray, band_pct: float):
+        self._prices, self._band_pct = prices, band_pct
+        # A stretch that reaches beyond the last price holds this NaN, and is never skipped.
+        self._extremes = [(np.append(prices, math.nan),) * 2]
+        for level in range(len(prices).bit_length() - 1):
+            low, high = self._extremes[-1]
+            step = -(1 << level)
+            self._extremes.append((np.minimum(low, np.roll(low, step)), np.maximum(high, np.roll(high, step))))
+
+    def first_outside(self, anchors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each anchor, the first row from its start on that leaves its band; the row count if none does."""
+        rows = starts.copy()
+        for level, extremes in reversed(list(enumerate(self._extremes))):
+            low_fits, high_fits = (_is_inside(extreme[rows], anchors, self._band_pct) for extreme in extremes)
+            rows[low_fits & high_fits] += 1 << level
+        return rows
+
+    def successors(self) -> np.ndarray:
+        """For each row as the anchor, the row that replaces it. One more entry, for none, points to itself."""
+        end = len(self._prices)
+        return np.append(self.first_outside(self._prices, np.arange(1, end + 1)), end)
+
+
+class _Futures:
+    """All the ways in which a slice can go: each price that could move the anchor first, and where that has led."""
 
     def __init__(self, band_pct: float):
-        self.first_moves: list[float] = []
-        self._band_pct = band_pct
-        self._low, self._high = math.inf, 0.0
-        self._live: deque[tuple[float, list[float]]] = deque()
-
-    def follow(self, prices: Iterable[float]) -> None:
-        live, band_pct = self._live, self._band_pct
-        for price in prices:
-            moved = []
-            while live and not _is_inside(price, live[0][0], band_pct):
-                moved.append(live.popleft()[1])
-            while live and not _is_inside(price, live[-1][0], band_pct):
-                moved.append(live.pop()[1])
-            if not self._low <= price <= self._high and self._could_be_unmoved():
-                self._low, self._high = min(self._low, price), max(self._high, price)
-                self.first_moves.append(price)
-                moved.append([price])
-            if moved:
-                self._merge(price, moved)
-
-    def last_anchors(self) -> list[float]:
-        """Where each of ``first_moves`` has led so far."""
-        anchors = {first_move: anchor for anchor, first_moves in self._live for first_move in first_moves}
-        return [anchors[first_move] for first_move in self.first_moves]
-
-    def _could_be_unmoved(self) -> bool:
-        """Whether all prices so far fit into one band."""
-        return self._low >= self._high * ((100 - self._band_pct) / (100 + self._band_pct) - 1e-9)
-
-    def _merge(self, anchor: float, futures: list[list[float]]) -> None:
-        *smaller, merged = sorted(futures, key=len)
-        for first_moves in smaller:
-            merged += first_moves
-        if not self._live or anchor >= self._live[-1][0]:
-            self._live.append((anchor, merged))
-        elif anchor <= self._live[0][0]:
-            self._live.appendleft((anchor, merged))
-        else:
-            insort(self._live, (anchor, merged), key=itemgetter(0))
+        self.first_moves, self.last_anchors = np.empty(0), np.empty(0)
+        self._band_pct, self._low, self._high = band_pct, math.inf, 0.0
+
+    def follow(self, prices: np.ndarray) -> None:
+        lows = np.minimum.accumulate(np.append(self._low, prices))
+        highs = np.maximum.accumulate(np.append(self._high, prices))
+        self._low, self._high = lows[-1], highs[-1]
+        fit_one_band = lows >= highs * ((100 - self._band_pct) / (100 + self._band_pct) - 1e-9)
+        openers = np.flatnonzero(fit_one_band[:-1] & ((prices < lows[:-1]) | (prices > highs[:-1])))
+
+        search, end = _BandSearch(prices, self._band_pct), len(prices)
+        following = search.successors()
+        last = np.where(following < end, following, np.arange(end + 1))
+        for _ in range(end.bit_length()):
+            last = last[last]
+        moves = last[search.first_outside(self.last_anchors, np.zeros(len(self.last_anchors), int))]
+        self.last_anchors[moves < end] = prices[moves[moves < end]]
+        self.first_moves = np.append(self.first_moves, prices[openers])
+        self.last_anchors = np.append(self.last_anchors, prices[last[openers]])
 
 
 def _is_inside(price: float | np.ndarray, anchor: float | np.ndarray, band_pct: float) -> bool | np.ndarray:

@@ -26,8 +26,8 @@ from tickstar.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _STEM_LENGTHS = range(4, 8)
-_MIN_LOG_LIKELIHOOD_RATIO = 10.0
-_MIN_TOXIC_SHARE = 0.6
+_MIN_LOG_LIKELIHOOD_RATIO = 6.0
+_MIN_TOXIC_SHARE = 0.3
 _MIN_WEIGHT = 0.05
 _PULL_TO_START = 0.05
 _GRADIENT_STEPS = 1000
@@ -39,7 +39,7 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon | None = None,
     max_examples: int = 100_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and reweigh the lexicon ``start`` by ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1).
 
@@ -91,7 +91,7 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows, words = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
         lengths = pc.utf8_length(words.dictionary).to_numpy()[words.indices]
         is_toxic = portion["toxic"].to_numpy(zero_copy_only=False)
-        stems = [(pc.utf8_slice_codeunits(words.dictionary, 0, length), "", length) for length in _STEM_LENGTHS]
+        stems = [(pc.utf8_slice_codeunits(words.dictionary, 0, length), "", length + 1) for length in _STEM_LENGTHS]
         for forms, closing, shortest in [(words.dictionary, " ", 1), *stems]:
             forms, fits = forms.dictionary_encode(), lengths >= shortest
             pairs = np.sort(forms.indices.to_numpy().astype(np.int64)[words.indices][fits] << 32 | rows[fits])

@@ -68,13 +68,14 @@ class Lexicon:
     ) -> Lexicon:
         """A lexicon of words, phrases and stems ending in ``*``; by default one where two common insults reject."""
         terms = dict.fromkeys(COMMON_INSULTS, 3.5) if terms is None else terms
-        return cls(dict(zip(_patterns(list(terms)), terms.values())), frozenset(_patterns(exceptions)), bias)
+        weights = {pattern: weight for term, weight in terms.items() for pattern in _patterns(term)}
+        return cls(weights, frozenset(pattern for phrase in exceptions for pattern in _patterns(phrase)), bias)
 
     def matches(self, texts: Iterable[str], automaton: ahocorasick.Automaton) -> Iterator[dict[str, float]]:
         """For each folded text, how often each pattern counts in it, normalised by the text's length."""
         for text in texts:
             ends = automaton.iter(text) if len(automaton) else []
-            found = [(pattern, range(end - len(pattern), end)) for end, pattern in ends]
+            found = [(pattern, range(end - len(pattern), end)) for end, pattern in ends if text[end + 1 : end + 2] != " "]
             excused = {place for pattern, places in found if pattern in self.exceptions for place in places}
             counted = Counter(pattern for pattern, places in found if not excused.issuperset(places))
             scale = math.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + text.count(" ") - 1)) if counted else 0
@@ -124,9 +125,9 @@ def _score(lexicon: Lexicon) -> Column:
     return F.arrow_udf(score, "double")(text_or_empty())
 
 
-def _patterns(terms: Sequence[str]) -> list[str]:
-    """Terms as they appear in folded text. The spaces around a pattern make it match whole words only."""
-    patterns = [folded.rstrip() if term.endswith("*") else folded for term, folded in zip(terms, fold(terms))]
-    if not all(pattern.strip() for pattern in patterns):
+def _patterns(term: str) -> list[str]:
+    """A term as it appears in folded text. A stem lacks the closing space, and counts only where the word goes on."""
+    (whole,) = fold([term])
+    if whole.isspace():
         raise ValueError("Every term needs a letter or a digit.")
-    return patterns
+    return [whole, whole.rstrip()] if term.endswith("*") else [whole]

@@ -44,6 +44,8 @@ def cut_groups(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A month of generated quotes at every stage, from responses to the warehouse."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

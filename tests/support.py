@@ -72,8 +72,9 @@ def deliver(folder: Path, table: str, rows: Iterable[Fields]) -> None:
     """Add one more file to a table, as a stream's source would get it."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    file = target / f"part-{len(list(target.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), file)
+    file, draft = target / f"part-{len(list(target.iterdir())):03}.parquet", target / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), draft)
+    draft.rename(file)
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict[str, Any]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparison import expected
+from tests.comparison import assert_same_rows, expected
 from tests.support import values
 from tickstar import cli, jobs
 
@@ -34,10 +34,18 @@ def test_help_is_available(command, capsys):
     assert capsys.readouterr().out.startswith("usage: tickstar")
 
 
+def test_a_topic_is_audited_and_replayed_at_its_address(spark, awkward_dir, tmp_path):
+    address = f"{awkward_dir}/price_messages.parquet"
+    cli.main(["audit", "partitions", address, "--output", f"{tmp_path}/summary"], spark)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/summary"), expected("partition_summary", awkward_dir))
+    assert [jobs.replay(spark, address, str(tmp_path)).count() for _ in range(2)] == [600, 0]
+
+
 def test_streams_have_their_usual_triggers():
     parse = cli.build_parser().parse_args
     assert parse(["load", "topic", "warehouse"]).trigger == "5 seconds"
     assert parse(["feed", "warehouse", "work"]).trigger == "10 seconds"
+    assert parse(["report", "jdbc:mysql://database.invalid/prices", "work"]).interval_seconds == 10
 
 
 def test_a_kafka_address_names_servers_topic_and_options(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 
@@ -201,9 +201,10 @@ def test_a_database_can_be_reported_from_and_adopted(spark, tmp_path):
 
 
 def test_a_database_refuses_rows_that_it_already_has(spark, tmp_path):
-    database = replace(embedded_warehouse(spark, str(tmp_path / "database")), unique_keys=True)
+    database = embedded_warehouse(spark, str(tmp_path / "database"), constrained=True)
     facts = frame(spark, STAR_TABLES[FACT_TABLE], [{"fact_id": 1}])
-    database.create(FACT_TABLE)
+    for name in STAR_TABLES:
+        database.create(name)
     database.append(FACT_TABLE, facts)
     database.create(FACT_TABLE)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
@@ -219,9 +220,10 @@ def test_restating_replaces_whole_dates_and_adopts_no_orphan(spark, tmp_path):
     facts = [{"fact_id": no, "coin_key": 6, "recorded_at": time} for no, time in enumerate([*times, None], 1)]
     write_rows(exported, FACT_TABLE, facts)
     maintenance.import_warehouse(ParquetWarehouse(spark, str(exported)), warehouse_dir)
-    write_archive(frame(spark, MESSAGES, [message(0, tick()), message(1, tick())]), archive)
+    write_archive(frame(spark, MESSAGES, [message(0, tick()), message(1, tick()), message(2, "junk")]), archive)
 
     for _ in range(2):
         assert maintenance.restate_from_archive(spark, archive, warehouse_dir) == ["2024-03-29"]
         stored = values(read_table(spark, warehouse_dir, FACT_TABLE), "fact_id", "coin_key", "recorded_at")
         assert stored == [(1, 6, times[0]), (3, 6, None), (4, 7, times[1]), (5, 7, times[1])]
+        assert values(spark.read.parquet(f"{warehouse_dir}/rejects/restatement"), "msg_offset") == [(2,)]

@@ -65,6 +65,14 @@ def test_awkward_tables_with_hot_groups_cut(name, awkward_results, awkward_dir):
     assert_as_stated(name, awkward_results[name].result(), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["keyed_order"])
+def test_bulk_offsets_have_no_holes_and_follow_each_key(name, awkward_results):
+    published = awkward_results[name].result().to_pandas().sort_values(["partition_no", "msg_offset"])
+    assert published.groupby("message_key")["partition_no"].nunique().max() == 1
+    assert (published.groupby("partition_no").cumcount() == published["msg_offset"]).all()
+    assert (published.groupby("message_key").cumcount() + 1 == published["key_no"]).all()
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(name, empty_results):
     assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

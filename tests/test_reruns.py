@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.support import files_below, run_selected, values
+from tests.support import NOON, deliver, files_below, run_selected, tick, values
 from tickstar import catalog
 from tickstar.plans import ingest, topic
 
@@ -22,6 +23,7 @@ JOBS = [
     "incremental_load",
     "keyed_order",
     "quotes_to_report",
+    "warehouse_migration",
 ]
 
 
@@ -41,6 +43,13 @@ def test_a_rerun_gives_the_same_result(name, two_runs):
     assert_same_rows(*two_runs[name].result())
 
 
+def test_a_job_that_resumes_from_its_stages_refuses_new_input(spark, tmp_path):
+    for tick_seq, outcome in enumerate([nullcontext(), pytest.raises(ValueError, match="other input")]):
+        deliver(tmp_path / "data", "tick_batches", [tick(tick_seq=tick_seq, batch_id=0, loaded_at=NOON)])
+        with outcome:
+            topic.keyed_order(spark, str(tmp_path / "data"), str(tmp_path / "work"))
+
+
 def test_a_reader_that_has_caught_up_reads_nothing(spark, awkward_dir, tmp_path):
     assert topic.topic_replay(spark, awkward_dir, str(tmp_path)).count() > 0
     assert topic.topic_replay(spark, awkward_dir, str(tmp_path)).count() == 0

@@ -6,10 +6,12 @@ import json
 import urllib.error
 import urllib.request
 from contextlib import nullcontext
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.comparison import assert_same_rows, expected
 from tests.support import NOON, deliver, frame, message, tick, values
@@ -39,17 +41,18 @@ def test_a_half_written_batch_does_not_count_and_is_written_anew(spark, tmp_path
     assert values(restarted.read()) == [("first try", 0), ("second try", 3)]
 
 
-def test_a_keyed_table_follows_its_changes_through_snapshots(spark, tmp_path):
-    changes = [({"a": 1, None: 1}, []), ({"b": 2, None: 2}, ["a", "b"]), ({"c": 3}, []), ({"a": 4}, ["c"]), ({}, ["b"])]
-    wanted: dict[str | None, int] = {}
-    for batch_no, (stored, replaced) in enumerate(changes):
-        table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, snapshot_every=3)
+def test_a_keyed_table_follows_its_changes_and_expires_only_its_own_copies(spark, tmp_path):
+    changes = [({"b": 2, None: 2}, ["a", "b"]), ({"c": 3}, []), ({"a": 4}, ["c"]), ({}, ["b"])]
+    wanted: dict[str | None, int] = {"a": 1, None: 1}
+    KeyedTable(spark, str(tmp_path), ["key"], PAIRS).upsert(frame(spark, PAIRS, wanted.items()), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, versions_kept=2)
+    for batch_no, (stored, replaced) in enumerate(changes, 1):
         table.upsert(frame(spark, PAIRS, stored.items()), batch_no, frame(spark, PAIRS, [(key, 0) for key in replaced]))
-        table.upsert(frame(spark, PAIRS, [("replayed", 0)]), batch_no)
+        reopened = KeyedTable(spark, str(tmp_path), ["key"], PAIRS)
+        reopened.upsert(frame(spark, PAIRS, [("replayed", 0)]), batch_no)
         wanted = {key: value for key, value in wanted.items() if key not in replaced} | stored
-        assert dict(table.read().collect()) == wanted
-    assert values(table.read_matching(frame(spark, PAIRS, [(None, 0), ("b", 0)]), ["key"])) == [(None, 2)]
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch_no=0", "batch_no=3"]
+        assert dict(reopened.read().collect()) == wanted
+    assert sorted(path.name for path in tmp_path.glob("batch_no=*")) == ["batch_no=0", "batch_no=3", "batch_no=4"]
 
 
 def test_the_archive_gives_back_every_byte(spark, tmp_path):
@@ -93,6 +96,8 @@ def test_kafka_reads_start_at_the_given_positions(spark):
     options = topic.read_options({1: 70})
     assert json.loads(options.pop("startingOffsets")) == {"crypto_prices": {"0": -2, "1": 70, "2": -2}}
     assert options == {"kafka.bootstrap.servers": topic.servers, "subscribe": "crypto_prices", "minPartitions": "64"}
+    assert [topic.stream_options(positions)["startingOffsets"] for positions in (None, {})] == ["latest", "earliest"]
+    assert topic.stream_options({1: 70}) == topic.read_options({1: 70})
 
 
 def test_ticks_map_to_kafka_records_and_back(spark):
@@ -142,6 +147,21 @@ def test_a_refill_sends_again_only_what_was_refused(spark, awkward_dir, tmp_path
     assert sent(200) == 0
 
 
+def test_a_refill_that_was_stopped_keeps_the_answers_of_its_finished_waves(spark, awkward_dir, tmp_path):
+    feed.feed_payload(spark, awkward_dir, str(tmp_path), chunk_size=200)
+    numbers = dict(spark.read.parquet(f"{tmp_path}/feed_bodies.parquet").select("body", "chunk_no").collect())
+
+    def refuse_one_then_fail(body: str) -> int:
+        if numbers[body] > 4:
+            raise ConnectionError
+        return 503 if numbers[body] == 2 else 200
+
+    refill = partial(feed.feed_refill, spark, awkward_dir, str(tmp_path), chunk_size=200, connections=2, wave_chunks=4)
+    with pytest.raises(PythonException, match="ConnectionError"):
+        refill(refuse_one_then_fail)
+    assert values(refill(DryRunReceiver()), "chunk_no") == [(no,) for no in (2, *range(5, len(numbers) + 1))]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go_away(spark):
     with scratch.staged(spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent

@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, expected
 from tests.support import NOON, deliver, message, run_selected, stored_rows, tick, values, write_rows
@@ -18,8 +19,10 @@ from tickstar.plans.loads import backfill
 from tickstar.schemas import FACT_TABLE, STAR_TABLES
 from tickstar.sources.loader import Loader
 from tickstar.sources.receivers import DryRunReceiver
-from tickstar.sources.tables import read_table, stream_table, topic_in
-from tickstar.streaming import feed, load, measures, monitors, producer, readers
+from tickstar.sources.tables import read_table, topic_in
+from tickstar.streaming import alerts, feed, load, measures, monitors, producer, readers
+from tickstar.streaming.facts import FactStream
+from tickstar.streaming.inspector import Inspector
 from tickstar.streaming.runner import CATCH_UP
 
 # Each stream with the table that it reads.
@@ -35,6 +38,7 @@ STREAMS = {
     "stream_intraday_trend": "price_messages",
     "stream_live_ticker": "price_messages",
     "stream_tick_dedup": "price_messages",
+    "topic_inspector": "price_messages",
 }
 # Columns whose values depend on where the batches end.
 BY_BATCH = {
@@ -103,12 +107,35 @@ def test_published_offsets_have_no_holes_and_keys_stay_put(name, interrupted, sp
     assert reasons == [("bad_body",), ("http_error",), ("missing_coin_id",), ("no_answer",)]
 
 
+@pytest.mark.parametrize("name", ["publish_ticks", "stream_tick_dedup", "stream_intraday_trend"])
+def test_state_lies_on_disk(name, interrupted):
+    (offsets,) = Path(interrupted[name].result()[1]).glob("progress/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+
+
+@pytest.mark.parametrize("name", ["topic_inspector"])
+def test_the_inspector_also_keeps_a_listing_and_a_summary(name, interrupted, spark, awkward_dir):
+    _, work_dir = interrupted[name].result()
+    assert_same_rows(Inspector(spark, work_dir).listing.read(), expected("message_audit", awkward_dir))
+    assert_same_rows(Inspector(spark, work_dir).summary.read(), expected("partition_summary", awkward_dir))
+    assert json.loads(Path(work_dir, "partitions.json").read_text())["partitions"] == [0, 1, 2]
+
+
+def test_alerts_refuse_a_tick_that_was_overtaken(spark, tmp_path):
+    deliver(tmp_path, "price_messages", [message(2, tick(current_price=120)), message(3, tick(current_price=121))])
+    alerts.stream_price_alerts(spark, str(tmp_path), str(tmp_path))
+    deliver(tmp_path, "price_messages", [message(0, tick(current_price=100, recorded_at="2024-03-29T11:00:00Z"))])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        alerts.stream_price_alerts(spark, str(tmp_path), str(tmp_path))
+    assert alerts.alert_log(spark, str(tmp_path)).read().isEmpty()
+
+
 def test_all_live_measures_end_equal_to_the_dashboard(spark, awkward_dir, tmp_path):
     facts = stored_rows(awkward_dir, FACT_TABLE)
     for part in (facts[:-40], facts[-40:]):
         deliver(tmp_path, FACT_TABLE, part)
     tables = measures.MeasureTables(spark, str(tmp_path), list(measures.LIVE_MEASURES))
-    stream = stream_table(spark, str(tmp_path), FACT_TABLE, maxFilesPerTrigger=1)
+    stream = FactStream(spark, str(tmp_path), {"maxFilesPerTrigger": 1})
     measures.start_measures(stream, awkward_dir, str(tmp_path), CATCH_UP, tables).awaitTermination()
     stated_as = {"session_totals": "measure_refresh", "page_heads": "dashboard_refresh"}
     for name in measures.LIVE_MEASURES:

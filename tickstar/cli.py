@@ -39,9 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     query_command = commands.add_parser("query", help="Run a query on a folder of tables.")
     names = query_command.add_subparsers(required=True, metavar="NAME")
     for name, query in catalog.queries().items():
-        command = names.add_parser(name, **_help(query))
-        command.add_argument("--output", help="a new Parquet folder for the result; by default its head is printed")
-        _add_arguments(command, query)
+        _add_arguments(names.add_parser(name, **_help(query)), query)
     return parser
 
 
@@ -54,6 +52,8 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Any
     """Offer the parameters that can be typed. The others, such as the session, are not for the command line."""
     command.set_defaults(function=function)
     types = get_type_hints(function)
+    if types["return"] is DataFrame:
+        command.add_argument("--output", help="a new Parquet folder for the result; by default its head is printed")
     for name, parameter in inspect.signature(function).parameters.items():
         if get_origin(types[name]) is Literal:
             kind = {"choices": get_args(types[name])}

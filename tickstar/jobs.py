@@ -1,34 +1,39 @@
 """The jobs that run a warehouse in production, set up from plain text arguments.
 
 A topic is a folder of message files or kafka://HOST:PORT[,HOST:PORT...]/NAME. Either may be followed by options
-of Spark's source, such as ?maxFilesPerTrigger=100 or ?minPartitions=64&maxOffsetsPerTrigger=1000000, and by
-partitions=N if it does not have three. Secrets come from the environment: TICKSTAR_JDBC_USER,
-TICKSTAR_JDBC_PASSWORD and TICKSTAR_PUSH_URL.
+of Spark's source, such as ?minPartitions=64&maxOffsetsPerTrigger=1000000, and by partitions=N if it does not have
+three. Secrets come from the environment: TICKSTAR_JDBC_USER, TICKSTAR_JDBC_PASSWORD and TICKSTAR_PUSH_URL.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
+import time
 from typing import Literal
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstar.analytics import topic_health
 from tickstar.operators.feed import CHUNK_SIZE, FEED_SIZE
+from tickstar.operators.messages import audit_messages
 from tickstar.operators.screening import Clock
 from tickstar.plans import loads, maintenance
+from tickstar.plans.database import DatabaseReport, warehouse_migration
 from tickstar.plans.feed import feed_refill, push_latest
-from tickstar.schemas import FACT_TABLE, RESPONSES, TICK_BATCHES
+from tickstar.plans.topic import catch_up
+from tickstar.schemas import COMMITS, RESPONSES, TICK_BATCHES
 from tickstar.sources import files
-from tickstar.sources.database import JdbcWarehouse
+from tickstar.sources.database import open_database, open_warehouse
 from tickstar.sources.loader import Loader
 from tickstar.sources.receivers import HttpReceiver
-from tickstar.sources.tables import stream_table
 from tickstar.sources.topic import PARTITION_COUNT, TOPIC_NAME, FileTopic, KafkaTopic, Topic
-from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
 from tickstar.streaming import alerts, dedup, live, monitors
+from tickstar.streaming.facts import FactStream
 from tickstar.streaming.feed import FEED_TRIGGER, start_feed
+from tickstar.streaming.inspector import Inspector
 from tickstar.streaming.load import STREAM, start_load
 from tickstar.streaming.measures import LIVE_MEASURES, MeasureTables, start_measures
 from tickstar.streaming.producer import start_producer
@@ -36,7 +41,6 @@ from tickstar.streaming.readers import start_archive
 from tickstar.streaming.runner import DEFAULT_TRIGGER
 
 _KAFKA = "kafka://"
-_JDBC_CREDENTIALS = {"user": "TICKSTAR_JDBC_USER", "password": "TICKSTAR_JDBC_PASSWORD"}
 _PUSH_URL = "TICKSTAR_PUSH_URL"
 
 Monitor = Literal["ticker", "price_line", "sentiment", "distinct_ticks", "alerts", "uptime", "hot_keys"]
@@ -49,6 +53,14 @@ _MONITORS = {
     "uptime": monitors.start_uptime,
     "hot_keys": monitors.start_hot_keys,
 }
+Audit = Literal["messages", "partitions", "gaps", "keys", "fields"]
+_AUDITS = {
+    "messages": audit_messages,
+    "partitions": topic_health.partition_summary,
+    "gaps": topic_health.offset_gaps,
+    "keys": topic_health.key_placement_audit,
+    "fields": topic_health.payload_field_census,
+}
 
 
 def produce(
@@ -73,13 +85,17 @@ def load(
     jdbc_url: str | None = None,
     source: str = STREAM,
 ) -> StreamingQuery:
-    """Stream a topic into the star schema. With a database, the folder holds only progress, ledger and rejects."""
+    """Stream a topic into the star schema. With a database, the folder holds only progress, ledger and rejects.
+
+    After a backfill, the stream goes on where that ended.
+    """
     loader = Loader(open_warehouse(spark, jdbc_url or warehouse_dir), warehouse_dir, source)
-    return start_load(open_topic(spark, topic).stream(), loader, trigger, clock, zone)
+    log = open_topic(spark, topic)
+    return start_load(log.stream(loader.balance.next_offsets(log.name) or None), loader, trigger, clock, zone)
 
 
 def backfill(spark: SparkSession, topic: str, warehouse_dir: str, jdbc_url: str | None = None) -> DataFrame:
-    """Load all that a topic retains in one batch, and show its ledger entry."""
+    """Load in one batch all that a topic retains and the warehouse lacks, and show the ledger entries."""
     loader = Loader(open_warehouse(spark, jdbc_url or warehouse_dir), warehouse_dir, loads.BACKFILL)
     loads.backfill(open_topic(spark, topic).read(), loader)
     return loader.ledger()
@@ -108,14 +124,14 @@ def restate(spark: SparkSession, archive_dir: str, warehouse_dir: str) -> DataFr
 def measures(spark: SparkSession, warehouse_dir: str, work_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Keep all dashboard tables current as facts arrive."""
     tables = MeasureTables(spark, work_dir, list(LIVE_MEASURES))
-    return start_measures(stream_table(spark, warehouse_dir, FACT_TABLE), warehouse_dir, work_dir, trigger, tables)
+    return start_measures(FactStream(spark, warehouse_dir), warehouse_dir, work_dir, trigger, tables)
 
 
 def feed(
     spark: SparkSession, warehouse_dir: str, work_dir: str, trigger: str = FEED_TRIGGER, limit: int = FEED_SIZE
 ) -> StreamingQuery:
     """Keep pushing the newest prices to the reporting tool as facts arrive."""
-    facts = stream_table(spark, warehouse_dir, FACT_TABLE)
+    facts = FactStream(spark, warehouse_dir)
     return start_feed(facts, ParquetWarehouse(spark, warehouse_dir), _receiver(), work_dir, trigger, limit)
 
 
@@ -138,7 +154,42 @@ def monitor(
     return _MONITORS[table](open_topic(spark, topic).stream(), work_dir, trigger)
 
 
-JOBS = (produce, archive, load, backfill, append, adopt, restate, measures, feed, push, refill, monitor)
+def inspect(spark: SparkSession, topic: str, work_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """List a topic's messages from the earliest on, and keep tallies of its keys and partitions."""
+    return Inspector(spark, work_dir).start(open_topic(spark, topic), trigger)
+
+
+def audit(spark: SparkSession, subject: Audit, topic: str) -> DataFrame:
+    """Report once on what a topic retains."""
+    return _AUDITS[subject](open_topic(spark, topic).read())
+
+
+def replay(spark: SparkSession, topic: str, work_dir: str, group: str = "audit_reader") -> DataFrame:
+    """Decode the messages that have arrived on a topic since the last replay into this folder."""
+    return catch_up(open_topic(spark, topic), files.empty(spark, COMMITS), group, f"{work_dir}/replay")
+
+
+def migrate(spark: SparkSession, warehouse_dir: str, jdbc_url: str, work_dir: str) -> DataFrame:
+    """Copy a warehouse into a database that enforces its keys, and count the loaded and rejected rows."""
+    outcomes = warehouse_migration(spark, warehouse_dir, work_dir, open_database(spark, jdbc_url))
+    return outcomes.groupBy("table_name", "outcome").count()
+
+
+def report(
+    spark: SparkSession, jdbc_url: str, work_dir: str, interval_seconds: float = 10.0, refreshes: int = 0
+) -> None:
+    """Serve the feed and the dashboard tables from a database, so many times or, by default, until stopped."""
+    reports, due = DatabaseReport(open_database(spark, jdbc_url), work_dir, _receiver()), time.monotonic()
+    for _ in range(refreshes) or itertools.count():
+        time.sleep(max(due - time.monotonic(), 0))
+        due = time.monotonic() + interval_seconds
+        reports.refresh()
+
+
+JOBS = (
+    *(produce, archive, load, backfill, append, adopt, restate, migrate),
+    *(measures, feed, push, refill, report, monitor, inspect, audit, replay),
+)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -152,14 +203,6 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name or TOPIC_NAME, partition_count, options)
 
 
-def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
-    """The warehouse at a JDBC URL or in a folder."""
-    if not address.startswith("jdbc:"):
-        return ParquetWarehouse(spark, address)
-    credentials = {option: os.environ[name] for option, name in _JDBC_CREDENTIALS.items() if name in os.environ}
-    return JdbcWarehouse(spark, address, credentials)
-
-
 def _receiver() -> HttpReceiver:
     if _PUSH_URL not in os.environ:
         raise RuntimeError(f"Set {_PUSH_URL} to the address that the reporting tool takes rows at.")

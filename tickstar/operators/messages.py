@@ -15,6 +15,7 @@ from tickstar.schemas import DOUBLE_MEASURES, MEASURES, STRING, TICK_FIELDS, rec
 
 NO_KEY = "No Key"
 MESSAGE_KEY = "string(msg_key) AS message_key"
+SHOWN_KEY = f"if(length(msg_key) > 0, string(msg_key), '{NO_KEY}') AS message_key"
 
 _TOKENS = record(**{MARK + name: STRING for name in TICK_FIELDS})
 # How Spark spells a number that it finds in a text field.
@@ -84,8 +85,7 @@ def priced_ticks(messages: DataFrame, *fields: str) -> DataFrame:
 def audit_messages(messages: DataFrame) -> DataFrame:
     """Where each message sits, its key, and the coin name and price it carries."""
     shown = ["name", "current_price"]
-    key = f"if(length(msg_key) > 0, string(msg_key), '{NO_KEY}') AS message_key"
-    return decode_ticks(messages, shown).selectExpr("partition_no", "msg_offset", key, *shown)
+    return decode_ticks(messages, shown).selectExpr("partition_no", "msg_offset", SHOWN_KEY, *shown)
 
 
 def _value(field: str) -> str:

@@ -14,10 +14,9 @@ from tickstar.functions.barriers import once
 from tickstar.functions.clock import event_time, utc_now, wall_clock
 from tickstar.functions.numbers import any_non_finite
 from tickstar.operators.messages import decode_ticks
-from tickstar.schemas import DOUBLE_MEASURES, MEASURES
+from tickstar.schemas import DOUBLE_MEASURES, MEASURES, text_width
 
-# Widths of the coin dimension's text columns, in code points.
-TEXT_LIMITS = {"coin_id": 50, "symbol": 10, "name": 100}
+TEXT_LIMITS = {name: text_width(name) for name in ("coin_id", "symbol", "name")}
 
 # The order in which facts and new dimension members are numbered.
 MESSAGE_ORDER = ("filed_at", "msg_offset", "partition_no")
@@ -48,7 +47,7 @@ def screen_messages(messages: DataFrame, clock: Clock = "event", zone: str = "UT
     reason = F.when(F.expr("is_damaged AND coin_id IS NULL"), "malformed_json").otherwise(_first_fault())
     raw = [f"if(reject_reason IS NULL, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value")]
     return filed.withColumn("reject_reason", reason).selectExpr(
-        "partition_no", "msg_offset", "msg_time", *TEXT_LIMITS, *MEASURES, "filed_at", "reject_reason", *raw
+        "topic", "partition_no", "msg_offset", "msg_time", *TEXT_LIMITS, *MEASURES, "filed_at", "reject_reason", *raw
     )
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickstar.functions.barriers import once
+from tickstar.session import shuffle_partitions
 
 SLICE = "_slice"
 IS_ON_BORDER = f"{SLICE} % 2 = 1"
@@ -28,6 +29,11 @@ _MAX_DRAWS = 131_072
 _BORDER_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def small_group_rows(spark: SparkSession) -> int:
+    """The number of rows that one task is always trusted with."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
+
+
 def cut_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
 ) -> DataFrame:
@@ -39,12 +45,11 @@ def cut_large_groups(
 
     The sample is drawn right away, unless ``row_count``, an upper bound, shows that it is not needed.
     """
-    settings = rows.sparkSession.conf
-    small_group = int(settings.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
+    small_group = small_group_rows(rows.sparkSession)
     if row_count is not None and row_count <= small_group:
         return rows
 
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     fraction = min(_DRAWS_PER_SMALL_GROUP / small_group, 1.0)
     group_hash = f"xxhash64({', '.join(keys) or 0})"
     draws = _sorted_sample(rows, group_hash, [*keys, *order], fraction, _DRAWS_PER_PARTITION * partitions)

@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstar.analytics import dashboard, profiles
 from tickstar.analytics.dashboard import NAMED_COIN, summarise, summarise_by
 from tickstar.functions.clock import DAY, MINUTE
+from tickstar.operators import star
+from tickstar.schemas import FACT_TABLE
 from tickstar.session import run_together
 from tickstar.sources import files
+from tickstar.sources.database import open_warehouse
 from tickstar.sources.scratch import staged, work_folder
 from tickstar.sources.tables import read_coin_facts, read_star, read_table, table_path
+from tickstar.sources.warehouse import lookups
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write every dashboard table anew from a single scan of the facts, and return the coins' page heads."""
-    work_dir = work_folder(spark, work_dir)
-    with staged(summarise_by(read_star(spark, data_dir))) as summaries:
+    """Write every dashboard table anew from a single scan of the facts, and return the coins' page heads.
+
+    ``data_dir`` may be a JDBC URL.
+    """
+    work_dir, warehouse = work_folder(spark, work_dir), open_warehouse(spark, data_dir)
+    with staged(summarise_by(star.star_view(warehouse.read(FACT_TABLE), lookups(warehouse)))) as summaries:
 
         def publish(name: str) -> tuple[str, DataFrame]:
             return name, files.write(dashboard.TABLES[name](summaries), table_path(work_dir, name))
@@ -29,9 +36,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def star_view(spark: SparkSession, data_dir: str, view_name: str = "star_view") -> DataFrame:
     """Every fact with the attributes of its four dimensions, also offered to SQL users as a named view."""
-    star = read_star(spark, data_dir)
-    star.createOrReplaceTempView(view_name)
-    return star
+    view = read_star(spark, data_dir)
+    view.createOrReplaceTempView(view_name)
+    return view
 
 
 def session_high_low(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,33 +7,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.analytics import warehouse_health
-from tickstar.operators import screening
+from tickstar.operators import repair, screening
+from tickstar.operators.dimensions import DIMENSIONS, Dimension
 from tickstar.operators.facts import merge_copies
-from tickstar.schemas import FACT_TABLE, STAR_TABLES
+from tickstar.schemas import FACT_TABLE, FACTS, STAR_TABLES
 from tickstar.session import run_together
 from tickstar.sources import files
 from tickstar.sources.archive import read_archive, write_archive
-from tickstar.sources.loader import Loader
-from tickstar.sources.scratch import work_folder
+from tickstar.sources.loader import OPENING_BALANCE, RESTATEMENT, Loader
+from tickstar.sources.scratch import materialize, materialize_lookup, work_folder
 from tickstar.sources.tables import read_lookup, read_table, table_path, topic_in
-from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
+from tickstar.sources.warehouse import ParquetWarehouse, Warehouse, lookups
 
 
 def import_warehouse(source: Warehouse, warehouse_dir: str) -> None:
-    """Copy a warehouse into the layout that loads and restatements write to. Tables that are there are kept."""
+    """Copy a warehouse into the layout that loads write to, and open its ledger. Tables that are there are kept."""
     copy = ParquetWarehouse(source.spark, warehouse_dir)
     run_together(source.spark, [partial(copy.copy_table, name, source) for name in STAR_TABLES])
+    Loader(copy, warehouse_dir, OPENING_BALANCE)
 
 
 def restate_from_archive(spark: SparkSession, archive_dir: str, warehouse_dir: str) -> list[str]:
     """Make the archive's ticks the only facts of the dates that they fall on, and return those dates."""
     screened = screening.screen_messages(read_archive(spark, archive_dir))
-    return Loader.for_folder(spark, warehouse_dir, "restatement").restate(screened, screening.MESSAGE_ORDER)
+    return Loader.for_folder(spark, warehouse_dir, RESTATEMENT).restate(screened)
 
 
 def archive_restate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive the topic, restate a copy of the warehouse from that archive, and report the effect per date."""
     work_dir = work_folder(spark, work_dir)
+    files.bind_to_input(spark, work_dir, *(table_path(data_dir, name) for name in ("price_messages", *STAR_TABLES)))
     archive_dir = f"{work_dir}/archive"
     archive = partial(write_archive, topic_in(spark, data_dir).read(), archive_dir)
     run_together(spark, [partial(import_warehouse, ParquetWarehouse(spark, data_dir), work_dir), archive])
@@ -42,6 +45,35 @@ def archive_restate(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return warehouse_health.restatement_report(before, after, read_lookup(spark, work_dir, "dim_coin"), dates)
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write a copy of the warehouse with sound keys, and list its facts with whether their keys changed.
+
+    A member stored twice keeps its lowest key. A broken date, time or market key is looked up from the fact's own
+    time and coin, adding the member if need be; where that is impossible it becomes null, as a broken coin key does.
+    The former keys of the changed facts are kept in ``changed_keys``.
+    """
+    copy = ParquetWarehouse(spark, work_folder(spark, work_dir))
+    if files.is_same(spark, copy.path, data_dir):
+        raise ValueError("A warehouse cannot be repaired in place.")
+    merges = [repair.with_survivors(each, read_table(spark, data_dir, each.table)) for each in DIMENSIONS]
+    survivors = dict(zip(DIMENSIONS, run_together(spark, [partial(materialize_lookup, rows) for rows in merges])))
+    facts = repair.with_surviving_keys(read_table(spark, data_dir, FACT_TABLE), survivors)
+    wanted = materialize(repair.members_wanted(facts))
+
+    def write_dimension(dimension: Dimension) -> None:
+        copy.write_table(dimension.table, repair.repaired_dimension(dimension, survivors[dimension], wanted))
+
+    run_together(spark, [partial(write_dimension, each) for each in DIMENSIONS])
+    repaired = repair.reattached(facts, lookups(copy))
+    flagged = repaired.select(*FACTS.names, "is_changed")
+    changes = repaired.where("is_changed").select("fact_id", *(f"former_{each.key}" for each in DIMENSIONS))
+    keep_changes = partial(files.write, changes.hint("rebalance"), table_path(copy.path, "changed_keys"))
+    run_together(spark, [partial(copy.write_table, FACT_TABLE, flagged), keep_changes])
+    if violated := integrity_audit(spark, copy.path).where("violations > 0").collect():
+        raise RuntimeError(f"The repaired warehouse still breaks its keys: {violated}")
+    return files.read(spark, table_path(copy.path, FACT_TABLE), flagged.schema)
+
+
 def fact_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the facts without their copies to a new table, ``compacted_facts``, in few files per date key."""
     # Rebalancing gathers a small date in one file and spreads a large one over many tasks.

@@ -12,7 +12,7 @@ from tickstar.schemas import BINARY, COMMITS, INT, LONG, STRING, TICK_FIELDS, TI
 from tickstar.sources import files
 from tickstar.sources.batch_tables import BatchLog
 from tickstar.sources.scratch import materialize_lookup, staged, work_folder
-from tickstar.sources.tables import read_batches_spread, read_table, topic_in
+from tickstar.sources.tables import read_batches_spread, read_table, table_path, topic_in
 from tickstar.sources.topic import Topic, collect_positions, end_positions
 
 LOCATED_TICKS = record(partition_no=INT, msg_offset=LONG, msg_time=TIMESTAMP, **TICK_FIELDS)
@@ -48,7 +48,9 @@ def catch_up(topic: Topic, commits: DataFrame, group: str, path: str) -> DataFra
 
 def keyed_order(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the parsed ticks to a new topic as keyed messages, and list them with their place among their key's."""
-    topic = topic_in(spark, work_folder(spark, work_dir))
+    work_dir = work_folder(spark, work_dir)
+    files.bind_to_input(spark, work_dir, table_path(data_dir, "tick_batches"))
+    topic = topic_in(spark, work_dir)
     publish_in_time_order(read_batches_spread(spark, data_dir), topic)
     published = topic.read()
     # A key's messages lie next to each other, so their places follow from its first offset.

@@ -81,6 +81,10 @@ STAR_TABLES = {
     FACT_TABLE: FACTS,
 }
 
+# The widths of the star schema's text columns, in code points, where they differ from the usual one.
+_USUAL_WIDTH = 50
+_WIDTHS = {"am_pm": 5, "symbol": 10, "day_name": 20, "month_name": 20, "volatility_level": 20, "trend": 20, "name": 100}
+
 TABLES = {
     "quote_responses": RESPONSES,
     "price_messages": MESSAGES,
@@ -89,3 +93,8 @@ TABLES = {
     "consumer_commits": COMMITS,
     **STAR_TABLES,
 }
+
+
+def text_width(column: str) -> int:
+    """The most code points that a text column of the star schema may hold."""
+    return _WIDTHS.get(column, _USUAL_WIDTH)

@@ -1,38 +1,50 @@
 """Replay-safe Parquet outputs for ``foreachBatch``.
 
 Spark may hand a batch over twice. Each batch therefore gets a folder of its own, which counts only once
-its write has completed and is never touched after that.
+its write has completed and is never changed after that.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Sequence
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tickstar.schemas import BOOLEAN, LONG
 from tickstar.sources import files
+from tickstar.sources.scratch import staged
 
 BATCH_NO = "batch_no"
 
-_SNAPSHOT_EVERY = 20
+_DAY = "day"
+_VERSIONS_KEPT = 20
 
 
 class BatchLog:
-    """An append-only table, written one numbered batch at a time, in rising order, by one writer."""
+    """An append-only table, written one numbered batch at a time, in rising order, by one writer.
+
+    Opening it costs the same however many batches it has. A batch may carry a small ``note`` of running totals,
+    so that a restarted job need not read the earlier ones either.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
-        self.batches = sorted(map(int, files.partition_values(spark, path, BATCH_NO)))
-        while self.batches and not files.is_complete(spark, self.folder(self.batches[-1])):
-            self.batches.pop()
+        try:
+            newest = files.read_json(spark, f"{path}/_newest.json")
+        except (ValueError, Py4JJavaError):
+            # The pointer is being rewritten, or its writer was killed at it.
+            newest = None
+        complete = (number for number in reversed(newest or self._listed()) if self._is_complete(number))
+        self.last_batch: int | None = next(complete, None)
 
     @property
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return self.batches[-1] + 1 if self.batches else 0
+        return 0 if self.last_batch is None else self.last_batch + 1
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether a batch, or a later one, is already complete."""
@@ -42,30 +54,48 @@ class BatchLog:
         """Where one batch lies."""
         return f"{self.path}/{BATCH_NO}={batch_no}"
 
-    def append(self, rows: DataFrame, batch_no: int) -> None:
+    def note_file(self, batch_no: int) -> str:
+        """Where one batch's note lies."""
+        return f"{self.path}/_notes/{batch_no}.json"
+
+    def append(self, rows: DataFrame, batch_no: int, note: Any = None, partition_by: Sequence[str] = ()) -> None:
         """Store a batch, unless it is already there."""
-        if not self.has_batch(batch_no):
-            rows.selectExpr(*self.schema.names).write.mode("overwrite").parquet(self.folder(batch_no))
-            self.batches.append(batch_no)
+        if self.has_batch(batch_no):
+            return
+        if self.last_batch is not None:
+            files.write_json(self.spark, f"{self.path}/_newest.json", [self.last_batch, batch_no])
+        if note is not None:
+            files.write_json(self.spark, self.note_file(batch_no), note)
+        writer = rows.selectExpr(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder(batch_no))
+        self.last_batch = batch_no
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all complete ones."""
-        folders = [self.folder(batch_no) for batch_no in (self.batches if batches is None else batches)]
-        if not folders:
-            return files.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        numbers = filter(self.has_batch, self._listed()) if batches is None else batches
+        return files.read_all(self.spark, list(map(self.folder, numbers)), self.schema)
 
     def read_last(self) -> DataFrame:
         """The rows of the last complete batch."""
-        return self.read(self.batches[-1:])
+        return self.read([] if self.last_batch is None else [self.last_batch])
+
+    def last_note(self) -> Any:
+        """The note of the last complete batch, if there is one."""
+        return None if self.last_batch is None else files.read_json(self.spark, self.note_file(self.last_batch))
+
+    def _listed(self) -> list[int]:
+        return sorted(map(int, files.partition_values(self.spark, self.path, BATCH_NO)))
+
+    def _is_complete(self, batch_no: int) -> bool:
+        return files.is_complete(self.spark, self.folder(batch_no))
 
 
 class KeyedTable:
     """A table whose rows are inserted, updated and removed by key, one batch at a time.
 
-    Parquet cannot change a row, so a batch stores only the rows it changes and a reader takes each key's
-    newest version. Every ``snapshot_every`` batches the whole table is stored, which keeps reads short;
-    folders older than the newest snapshot are never read again and may be expired.
+    Rows are filed by the day of their column ``dated_by``; without one, all are ``undated``. A batch writes new
+    copies of the days that it changes and reads no others, so its cost does not grow with the history. Copies that
+    this object wrote are removed once they have been out of date for ``versions_kept`` batches.
     """
 
     def __init__(
@@ -74,65 +104,65 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType,
-        snapshot_every: int = _SNAPSHOT_EVERY,
+        dated_by: str | None = None,
+        versions_kept: int = _VERSIONS_KEPT,
     ):
-        self.keys, self.schema, self._snapshot_every = list(keys), schema, snapshot_every
-        versioned = StructType([*schema.fields, StructField("_version", LONG), StructField("_is_removed", BOOLEAN)])
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", versioned)
+        self.keys, self.schema, self._spark = list(keys), schema, spark
+        self._log = BatchLog(spark, path, schema)
+        self._day = F.expr(f"coalesce(string(date({dated_by or 'NULL'})), 'undated')")
+        self._written: set[int] = set()
+        self._recently_used: deque[set[int]] = deque(maxlen=versions_kept)
+        self._locate_days(self._log.last_note() or {})
 
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether a batch is already part of the table."""
-        return self._snapshots.has_batch(batch_no) or self._changes.has_batch(batch_no)
+    @property
+    def days(self) -> list[str]:
+        """The days that have rows."""
+        return sorted(self._batch_of_day)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._versions()) if self._recent_changes() else self._snapshots.read_last()
+    @property
+    def changed_days(self) -> list[str]:
+        """The days that the last batch wrote."""
+        return [day for day in self.days if self._batch_of_day[day] == self._log.last_batch]
 
-    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in some of the keys, null equal to null."""
-        wanted = rows.selectExpr(*(f"{name} AS _wanted_{name}" for name in columns)).distinct()
-        agrees = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in columns))
-        if not self._recent_changes():
-            return self._snapshots.read_last().join(wanted, agrees, "left_semi")
-        return self._newest(self._versions().join(wanted, agrees, "left_semi"))
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that ``rows`` would be filed under."""
+        return [day for (day,) in rows.select(self._day).distinct().collect()]
 
-    def read_changed(self) -> DataFrame:
-        """The rows that the last batch stored: those it changed, or all of them if it wrote a snapshot."""
-        log = self._changes if self._recent_changes() else self._snapshots
-        return log.read_last().selectExpr(*self.schema.names)
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether a batch is already part of the table."""
+        return self._log.has_batch(batch_no)
 
-    def read_touched(self, columns: Sequence[str]) -> DataFrame:
-        """The current rows that share some of the keys with a row of ``read_changed``."""
-        return self.read_matching(self.read_changed(), columns) if columns and self._recent_changes() else self.read()
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all days or of some."""
+        wanted = self.days if days is None else sorted(self._batch_of_day.keys() & days)
+        folders = [f"{self._log.folder(self._batch_of_day[day])}/{_DAY}={day}" for day in wanted]
+        return files.read_all(self._spark, folders, self.schema)
 
     def upsert(self, rows: DataFrame, batch_no: int, replaced: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, and remove those of ``replaced`` whose key is not among them."""
+        if self.has_batch(batch_no) or not self.days:
+            return self.replace_days(rows, [], batch_no)
+        with staged(rows.selectExpr(*self.schema.names)) as new:
+            outdated = new if replaced is None else new.union(replaced.selectExpr(*self.schema.names))
+            days, keys = self.days_of(outdated), outdated.selectExpr(*(f"{key} AS _old_{key}" for key in self.keys))
+            is_outdated = F.expr(" AND ".join(f"{key} <=> _old_{key}" for key in self.keys))
+            self.replace_days(self.read(days).join(keys, is_outdated, "left_anti").union(new), days, batch_no)
+
+    def replace_days(self, rows: DataFrame, days: Sequence[str], batch_no: int) -> None:
+        """Make ``rows`` the whole content of ``days``, and of any other day that they fall on."""
         if self.has_batch(batch_no):
             return
-        if not self._snapshots.batches:
-            self._snapshots.append(rows, batch_no)
-            return
-        changes = self._versioned(rows, batch_no, is_removed=False)
-        if replaced is not None:
-            changes = changes.union(self._versioned(replaced, batch_no, is_removed=True))
-        if len(self._recent_changes()) + 1 >= self._snapshot_every:
-            self._snapshots.append(self._newest(changes.union(self._versions())), batch_no)
-        else:
-            self._changes.append(changes, batch_no)
-
-    def _recent_changes(self) -> list[int]:
-        return [batch_no for batch_no in self._changes.batches if batch_no >= self._snapshots.next_batch]
-
-    def _versioned(self, rows: DataFrame, version: int, is_removed: bool) -> DataFrame:
-        return rows.selectExpr(*self.schema.names, f"{version}L AS _version", f"{is_removed} AS _is_removed")
-
-    def _versions(self) -> DataFrame:
-        snapshot = self._versioned(self._snapshots.read_last(), -1, is_removed=False)
-        return snapshot.union(self._changes.read(self._recent_changes()))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = ", ".join(["_is_removed", *(name for name in self.schema.names if name not in self.keys)])
-        newest = F.expr(f"max_by(struct({values}), struct(_version, NOT _is_removed)) AS row")
-        current = versions.groupBy(*self.keys).agg(newest).where("NOT row._is_removed")
-        return current.selectExpr(*(name if name in self.keys else f"row.{name}" for name in self.schema.names))
+        untouched = {day: batch for day, batch in self._batch_of_day.items() if day not in days}
+        # A day holds a row per key, such as coin and time bucket, not per tick.
+        self._log.append(rows.withColumn(_DAY, self._day).repartition(_DAY), batch_no, untouched or None, [_DAY])
+        self._locate_days(untouched)
+        self._written.add(batch_no)
+        self._recently_used.append({batch_no, *untouched.values()})
+        for outdated in self._written.difference(*self._recently_used):
+            files.remove_own(self._spark, self._log.folder(outdated), self._log.note_file(outdated))
+            self._written.remove(outdated)
+
+    def _locate_days(self, untouched: dict[str, int]) -> None:
+        last = self._log.last_batch
+        written = [] if last is None else files.partition_values(self._spark, self._log.folder(last), _DAY)
+        self._batch_of_day = untouched | dict.fromkeys(written, last)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from itertools import islice
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -31,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are spellings of the same place."""
+    first, second = (system.makeQualified(location) for system, location in (locate(spark, one), locate(spark, other)))
+    return first.equals(second)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists. With a declared schema it reads as an empty table."""
     file_system, location = locate(spark, path)
@@ -63,6 +74,11 @@ def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def read_all(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Like ``read``, for any number of folders."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like ``read``, for a table that need not have been written yet."""
     return read(spark, path, schema) if exists(spark, path) else empty(spark, schema)
@@ -95,9 +111,9 @@ def spread(rows: DataFrame, path: str, sequence: str) -> DataFrame:
     A row group cannot be split, so a table in a few files is read by a few tasks. That is worth a shuffle
     where each row then costs far more than moving it. Neighbours in the column ``sequence`` stay together.
     """
-    size, file_count = _size_and_file_count(rows.sparkSession, path)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size < _WORTH_SPREADING_BYTES or 2 * max(file_count, size // _ROW_GROUP_BYTES) >= cores:
+    sizes = list(islice(_file_sizes(*locate(rows.sparkSession, path)), cores))
+    if sum(sizes) < _WORTH_SPREADING_BYTES or 2 * max(len(sizes), sum(sizes) // _ROW_GROUP_BYTES) >= cores:
         return rows
     return rows.repartition(cores, F.expr(f"{sequence} DIV {_NEIGHBOURS}"))
 
@@ -110,11 +126,9 @@ def write(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def write_new(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Create a table that appears under its name only once it is whole."""
-    file_system, location = locate(spark, path)
-    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    draft = f"{locate(spark, path)[1].getParent().toString()}/_draft-{uuid.uuid4().hex}"
     writer.save(draft)
-    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 def append(writer: DataFrameWriter, path: str) -> None:
@@ -136,6 +150,51 @@ def read_outcome(spark: SparkSession, path: str, outcome: str, schema: StructTyp
     return read_or_empty(spark, f"{path}/outcome={outcome}", schema)
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; None if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return json.loads(bytes(file.readAllBytes()))
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value, without a Spark job."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(bytearray(json.dumps(value).encode()))
+
+
+def bind_to_input(spark: SparkSession, work_dir: str, *inputs: str) -> None:
+    """For a job that resumes from its finished stages: raise if the inputs have grown or shrunk since its first run."""
+    path, extent = f"{work_dir}/_inputs.json", [list(_size_and_file_count(spark, each)) for each in inputs]
+    if (first_extent := read_json(spark, path)) is None:
+        write_json(spark, path, extent)
+    elif first_extent != extent:
+        raise ValueError(f"{work_dir} holds a run on other input. Choose a new folder.")
+
+
+def remove_own(spark: SparkSession, *paths: str) -> None:
+    """Remove files or folders that the caller itself has made in this run."""
+    for file_system, location in (locate(spark, path) for path in paths):
+        file_system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = locate(spark, new_path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, path)[1], location):
+        raise FileExistsError(new_path)
+
+
+def _file_sizes(file_system: JavaObject, location: JavaObject) -> Iterator[int]:
+    """The sizes of a table's data files, listed only as far as they are asked for."""
+    for entry in file_system.listStatus(location):
+        if not entry.getPath().getName().startswith(("_", ".")):
+            yield from _file_sizes(file_system, entry.getPath()) if entry.isDirectory() else [entry.getLen()]
+
+
 def _size_and_file_count(spark: SparkSession, path: str, retries: int = 3) -> tuple[int, int]:
     file_system, location = locate(spark, path)
     try:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +51,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         table.remove()
 
 
+@contextmanager
+def staged_lookups(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """Like ``materialize_lookup``, for several tables and the length of a block."""
+    with ExitStack() as cleanup:
+        lookups = {}
+        for name, rows in tables.items():
+            table = _ScratchTable(rows)
+            cleanup.callback(table.remove)
+            lookups[name] = files.read_lookup(rows.sparkSession, table.path, rows.schema)
+        yield lookups
+
+
 class _ScratchTable:
     """Rows in a new folder with a random name, so that removing it again can touch nothing else."""
 

@@ -30,11 +30,14 @@ Positions = Mapping[int, int]
 class Topic(Protocol):
     """A partitioned log of keyed messages."""
 
+    name: str
+    partition_count: int
+
     def read(self, positions: Positions | None = None) -> DataFrame:
         """The retained messages from an offset per partition on; a partition without one is read whole."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        """The messages as a stream. Given ``positions``, a new stream starts no later than ``read`` would."""
 
     def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
         """Append one message per sendable tick, sent at its ``msg_time``.
@@ -61,10 +64,11 @@ def collect_positions(rows: DataFrame) -> dict[int, int]:
 
 @dataclass
 class FileTopic:
-    """A topic as Parquet files, with a broker's guarantees: stable partitions and offsets without holes.
+    """A topic as Parquet files, with stable partitions and offsets without holes.
 
     It takes one producer, and publishing its last batch a second time changes nothing. ``options`` go to the
-    streaming file source.
+    streaming file source. A stream always starts at the oldest file and takes the files by age, so one that is
+    limited to a few per batch may get a partition's offsets out of order.
     """
 
     spark: SparkSession
@@ -72,8 +76,6 @@ class FileTopic:
     name: str = TOPIC_NAME
     partition_count: int = PARTITION_COUNT
     options: Mapping[str, str] = field(default_factory=dict)
-    _ends: dict[int, int] = field(default_factory=dict, init=False)
-    _batches_in_ends: int = field(default=0, init=False)
 
     def create(self) -> FileTopic:
         """Make the topic readable before anything is published."""
@@ -84,7 +86,7 @@ class FileTopic:
         messages = files.read(self.spark, self.path, MESSAGES).where(at_or_after(positions or {}))
         return files.spread(messages, self.path, "msg_offset")
 
-    def stream(self) -> DataFrame:
+    def stream(self, positions: Positions | None = None) -> DataFrame:
         return files.spread(files.stream(self.spark, self.path, MESSAGES, **self.options), self.path, "msg_offset")
 
     def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
@@ -97,9 +99,9 @@ class FileTopic:
             f"pmod(hash(coin_id), {self.partition_count}) AS partition_no",
         )
         numbered = Ordered.by(placed, ["partition_no"], order).numbered("_place", 0)
-        starts = ", ".join(f"{offset}L" for offset in self._next_offsets())
-        located = {"topic": F.lit(self.name), "msg_offset": F.expr(f"array({starts})[partition_no] + _place")}
-        self._log.append(encode_ticks(numbered).withColumns(located), batch_no)
+        starts = self._next_offsets()
+        located = {"topic": F.lit(self.name), "msg_offset": F.get(F.lit(starts), "partition_no") + F.col("_place")}
+        self._log.append(encode_ticks(numbered).withColumns(located), batch_no, note=starts)
 
     @cached_property
     def _log(self) -> BatchLog:
@@ -108,11 +110,12 @@ class FileTopic:
         return BatchLog(self.spark, self.path, MESSAGES)
 
     def _next_offsets(self) -> list[int]:
-        """Where each partition goes on. A batch is scanned for this only once."""
-        if uncounted := self._log.batches[self._batches_in_ends :]:
-            self._ends.update(collect_positions(end_positions(self._log.read(uncounted))))
-            self._batches_in_ends += len(uncounted)
-        return [self._ends.get(partition, 0) for partition in range(self.partition_count)]
+        """Where each partition goes on: after its part of the last batch, or else where that batch found it."""
+        starts = self._log.last_note()
+        if starts is None:
+            return [0] * self.partition_count
+        ends = collect_positions(end_positions(self._log.read_last()))
+        return [ends.get(partition, start) for partition, start in enumerate(starts)]
 
 
 @dataclass(frozen=True)
@@ -132,15 +135,18 @@ class KafkaTopic:
     def read(self, positions: Positions | None = None) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options(positions)).load())
 
-    def stream(self) -> DataFrame:
-        """Starts at the latest offsets; a restarted query continues from its stored progress instead."""
-        options = {**self.read_options(), "startingOffsets": "latest", **self.options}
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(positions)).load())
 
     def publish(self, ticks: DataFrame, order: Sequence[str], batch_no: int) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka(ticks, order).write.format("kafka").options(**options).save()
 
+    def stream_options(self, positions: Positions | None = None) -> dict[str, str]:
+        """Without ``positions``, a new stream starts at the latest offsets. A restarted one goes on where it was."""
+        latest = {"startingOffsets": "latest"} if positions is None else {}
+        return {**self.read_options(positions), **latest, **self.options}
+
     def read_options(self, positions: Positions | None = None) -> dict[str, str]:
         """Connector options for a bounded read from ``positions``."""
         start = "earliest"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -16,6 +17,8 @@ from tickstar.sources.tables import read_lookup, read_table, table_path
 FACT_PARTITION = "recorded_on"
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Where a date lies, hidden from readers, while it is exchanged for its compacted copy.
+_SET_ASIDE = f".uncompacted_{FACT_PARTITION}"
 
 
 class Warehouse(Protocol):
@@ -58,6 +61,8 @@ class ParquetWarehouse:
             files.make_folder(self.spark, self._folder(name))
             if not files.is_partitioned_by(self.spark, self._folder(name), FACT_PARTITION):
                 raise ValueError(f"{self._folder(name)} is not partitioned by {FACT_PARTITION}. Adopt it first.")
+            for date in set(files.partition_values(self.spark, self._folder(name), _SET_ASIDE)) - self.dates():
+                files.rename(self.spark, self._date_folder(date, _SET_ASIDE), self._date_folder(date))
         elif not files.exists(self.spark, self._folder(name)):
             self.append(name, files.empty(self.spark, STAR_TABLES[name]))
 
@@ -71,7 +76,7 @@ class ParquetWarehouse:
         return self.read(FACT_TABLE).agg(F.max("fact_id")).collect()[0][0] or 0
 
     def last_date_facts(self) -> DataFrame | None:
-        return self.facts_on([max(dates)]) if (dates := self._dates()) else None
+        return self.facts_on([max(dates)]) if (dates := self.dates()) else None
 
     def append(self, name: str, rows: DataFrame) -> None:
         files.append(_writer(name, rows), self._folder(name))
@@ -79,20 +84,36 @@ class ParquetWarehouse:
     def copy_table(self, name: str, source: Warehouse) -> None:
         """Create a table as a copy of another warehouse's, whatever its layout, unless it exists."""
         if not files.exists(self.spark, self._folder(name)):
-            files.write_new(self.spark, _writer(name, source.read(name)), self._folder(name))
+            files.write_new(self.spark, _writer(name, source.read(name), gather=True), self._folder(name))
+
+    def write_table(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows``, in any order, the whole content of a table."""
+        writer = _writer(name, rows, gather=True).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").save(self._folder(name))
+
+    def dates(self) -> set[str]:
+        """The dates that have facts."""
+        return set(files.partition_values(self.spark, self._folder(FACT_TABLE), FACT_PARTITION)) - {_NO_DATE}
 
     def facts_on(self, dates: Sequence[str]) -> DataFrame:
         """The facts of some dates. No other date's files are listed or read."""
-        folders = [f"{self._folder(FACT_TABLE)}/{FACT_PARTITION}={date}" for date in self._dates() & set(dates)]
-        return self.spark.read.schema(FACTS).parquet(*folders) if folders else files.empty(self.spark, FACTS)
+        return files.read_all(self.spark, list(map(self._date_folder, self.dates() & set(dates))), FACTS)
 
     def replace_dates(self, facts: DataFrame) -> None:
         """Put ``facts`` in place of the stored facts of their dates. Other dates are not touched."""
         writer = _writer(FACT_TABLE, facts).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self._folder(FACT_TABLE))
 
-    def _dates(self) -> set[str]:
-        return set(files.partition_values(self.spark, self._folder(FACT_TABLE), FACT_PARTITION)) - {_NO_DATE}
+    def compact_own_date(self, date: str) -> None:
+        """Rewrite a date that this very run has written as few files. ``create`` mends a stop in mid-exchange."""
+        draft, set_aside = self._date_folder(uuid.uuid4().hex, ".draft"), self._date_folder(date, _SET_ASIDE)
+        self.facts_on([date]).hint("rebalance").sortWithinPartitions("fact_id").write.parquet(draft)
+        files.rename(self.spark, self._date_folder(date), set_aside)
+        files.rename(self.spark, draft, self._date_folder(date))
+        files.remove_own(self.spark, set_aside)
+
+    def _date_folder(self, date: str, prefix: str = FACT_PARTITION) -> str:
+        return f"{self._folder(FACT_TABLE)}/{prefix}={date}"
 
     def _folder(self, name: str) -> str:
         return table_path(self.path, name)
@@ -122,9 +143,18 @@ class ShallowCopy(ParquetWarehouse):
         return None
 
 
-def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
-    """Facts reach a task in stretches of time, so each task writes to few dates without another shuffle."""
+def lookups(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All four dimensions, by name, to join facts to."""
+    return {name: warehouse.lookup(name) for name in STAR_TABLES if name != FACT_TABLE}
+
+
+def _writer(name: str, rows: DataFrame, gather: bool = False) -> DataFrameWriter:
+    """A load's facts reach a task in stretches of time, so each task writes to few dates without another shuffle.
+
+    Other facts must be gathered: a small date then gets one file, and a large one is spread over many tasks.
+    """
     if name != FACT_TABLE:
         return rows.write.format("parquet")
     dated = rows.withColumn(FACT_PARTITION, F.expr("date(recorded_at)"))
-    return dated.write.format("parquet").partitionBy(FACT_PARTITION)
+    placed = dated.hint("rebalance", FACT_PARTITION) if gather else dated
+    return placed.write.format("parquet").partitionBy(FACT_PARTITION)

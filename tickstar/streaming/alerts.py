@@ -43,6 +43,8 @@ def start_alerts(
     The state of such a series is one point: its newest offset and time, priced at the anchor. That point
     opens the series' next batch. Per-key state in Spark would put a coin's whole batch into one task, while
     ``follow_anchor`` spreads even a backlog of one coin over the cluster.
+
+    An alert cannot be taken back, so a tick that arrives after a later one of its series is an error.
     """
     spark = messages.sparkSession
     alerts, anchors = alert_log(spark, work_dir), KeyedTable(spark, f"{work_dir}/anchors", _SERIES, _POINTS)
@@ -52,7 +54,7 @@ def start_alerts(
             return
         with ExitStack() as scratch:
             ticks = scratch.enter_context(staged(batch))
-            series = _advancing(anchors.read_matching(ticks, _SERIES).union(ticks))
+            series = _advancing(_after_anchors(ticks, anchors.read()) if anchors.days else ticks)
             if series.is_cut:
                 series = series.with_rows(scratch.enter_context(staged(series.rows)))
             moves = scratch.enter_context(staged(follow_anchor(series, threshold_pct)))
@@ -65,6 +67,17 @@ def start_alerts(
     return start_batches(priced_ticks(messages).selectExpr(*_POINTS.names), advance, work_dir, "alerts", trigger)
 
 
+def _after_anchors(ticks: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The ticks, and before them the stored point of each series that they continue."""
+    continued = anchors.join(ticks.groupBy(*_SERIES).agg(F.min("msg_offset").alias("next_offset")), list(_SERIES))
+    if overtaken := continued.where("next_offset <= msg_offset").first():
+        raise RuntimeError(
+            f"Offset {overtaken.next_offset} of partition {overtaken.partition_no} arrived out of order. "
+            "Start again on a new work_dir, without limiting the files per batch."
+        )
+    return continued.select(*ticks.columns).union(ticks)
+
+
 def _advancing(points: DataFrame) -> Ordered:
     """The points that are later than every point before them in their series."""
     series = Ordered.by(points, _SERIES, ["msg_offset"])

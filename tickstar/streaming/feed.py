@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators import feed
 from tickstar.plans.feed import labelled
-from tickstar.schemas import FACT_TABLE
 from tickstar.sources.batch_tables import BatchLog
 from tickstar.sources.receivers import PUSH, DryRunReceiver, Receiver, push_one
 from tickstar.sources.scratch import work_folder
-from tickstar.sources.tables import stream_table
 from tickstar.sources.warehouse import ParquetWarehouse, Warehouse
-from tickstar.streaming.runner import CATCH_UP, start_batches
+from tickstar.streaming.facts import FactStream
+from tickstar.streaming.runner import CATCH_UP
 
 FEED_TRIGGER = "10 seconds"
 
@@ -24,7 +23,7 @@ def push_log(spark: SparkSession, work_dir: str) -> BatchLog:
 
 
 def start_feed(
-    facts: DataFrame,
+    facts: FactStream,
     warehouse: Warehouse,
     receiver: Receiver,
     work_dir: str,
@@ -36,7 +35,7 @@ def start_feed(
     Only the batch and the stored feed are read, never the history. The ``warehouse``'s dimensions are
     read anew for each batch, so coins that a running load adds are seen.
     """
-    spark = facts.sparkSession
+    spark = facts.spark
     feeds, pushes = BatchLog(spark, f"{work_dir}/feed", feed.FEED_ROW), push_log(spark, work_dir)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
@@ -45,7 +44,7 @@ def start_feed(
         feeds.append(feed.newest(labelled(batch, warehouse).union(feeds.read_last()), limit), batch_no)
         pushes.append(push_one(feed.newest_body(feeds.read_last(), limit), receiver), batch_no)
 
-    return start_batches(facts, refresh, work_dir, "feed", trigger)
+    return facts.start(refresh, work_dir, "feed", trigger)
 
 
 def feed_refresh(
@@ -53,6 +52,6 @@ def feed_refresh(
 ) -> DataFrame:
     """Stream the facts through the feed and list its last push. Without a ``receiver`` this is a dry run."""
     work_dir = work_folder(spark, work_dir)
-    facts, warehouse = stream_table(spark, data_dir, FACT_TABLE), ParquetWarehouse(spark, data_dir)
+    facts, warehouse = FactStream(spark, data_dir), ParquetWarehouse(spark, data_dir)
     start_feed(facts, warehouse, receiver or DryRunReceiver(), work_dir, CATCH_UP).awaitTermination()
     return feed.parse_bodies(push_log(spark, work_dir).read_last().select("body"))

@@ -1,7 +1,7 @@
 """Live tables straight from the topic: the ticker, the intraday line and rolling sentiment.
 
 Each is a streaming aggregation, combined on the map side so that a hot coin costs one row per task. There
-is no watermark: a tick counts however late it comes, and state grows with coins and time, not with ticks.
+is no watermark: a tick counts however late it comes, and state, on disk, grows with coins and time only.
 """
 
 from __future__ import annotations
@@ -39,12 +39,12 @@ def ticker_table(spark: SparkSession, work_dir: str) -> KeyedTable:
 
 def price_line_table(spark: SparkSession, work_dir: str) -> KeyedTable:
     """First, last and mean price per coin and bucket of event time."""
-    return KeyedTable(spark, f"{work_dir}/price_line", ["coin_id", "bucket_start"], _PRICE_LINE)
+    return KeyedTable(spark, f"{work_dir}/price_line", ["coin_id", "bucket_start"], _PRICE_LINE, "bucket_start")
 
 
 def sentiment_table(spark: SparkSession, work_dir: str) -> KeyedTable:
     """The balance of rising and falling coins over the span that ends at each full hour."""
-    return KeyedTable(spark, f"{work_dir}/rolling_sentiment", ["span_end"], _SENTIMENT)
+    return KeyedTable(spark, f"{work_dir}/rolling_sentiment", ["span_end"], _SENTIMENT, "span_end")
 
 
 def start_ticker(messages: DataFrame, work_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -80,18 +80,18 @@ def start_sentiment(
     """Maintain ``sentiment_table`` from each coin's last 24-hour change in every span.
 
     A sliding window would copy each tick into all of its spans. Here the state is one change per coin and
-    hour, and only the spans around a changed hour are worked out again.
+    hour, and only the spans around a changed day are worked out again.
     """
     spark = messages.sparkSession
-    hourly = KeyedTable(spark, f"{work_dir}/hourly_changes", ["coin_id", "hour_start"], _HOURLY_CHANGES)
+    hourly = KeyedTable(spark, f"{work_dir}/hourly_changes", ["coin_id", "hour_start"], _HOURLY_CHANGES, "hour_start")
     table = sentiment_table(spark, work_dir)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         if hourly.has_batch(batch_no):
             drain(batch)
         hourly.upsert(batch, batch_no)
-        hours = hourly.read_changed().select("hour_start").distinct()
-        nearby = hourly.read_matching(_shifted(hours, 1 - span_hours, span_hours - 1, "hour_start"), ["hour_start"])
+        hours = hourly.read(hourly.changed_days).select("hour_start").distinct()
+        nearby = hourly.read(hourly.days_of(_shifted(hours, 1 - span_hours, span_hours - 1, "hour_start")))
         changed_spans = _shifted(hours, 1, span_hours, "span_end")
         table.upsert(_span_sentiment(nearby, span_hours).join(changed_spans, "span_end", "left_semi"), batch_no)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,7 @@ from tickstar.schemas import FACT_TABLE, FACTS
 from tickstar.sources.loader import Loader
 from tickstar.sources.scratch import work_folder
 from tickstar.sources.tables import read_dimensions, read_table, topic_in
+from tickstar.sources.warehouse import ParquetWarehouse
 from tickstar.streaming.runner import CATCH_UP, DEFAULT_TRIGGER, has_progress, start_batches
 
 STREAM = "stream"
@@ -22,17 +25,24 @@ def start_load(
     trigger: str = DEFAULT_TRIGGER,
     clock: screening.Clock = "event",
     zone: str = "UTC",
+    compact_after: int = 720,
 ) -> StreamingQuery:
     """Load every message once. The stream's progress lies in the loader's journal, under the name of its source.
 
     Facts are filed under the tick's own time (``event``) or the batch's (``load``), as the wall clock of ``zone``.
+    Each batch adds files to a Parquet warehouse, so a date that this run began is compacted once ``compact_after``
+    batches in a row have not added to it.
     """
     if loader.last_batch_id is not None and not has_progress(messages.sparkSession, loader.journal_dir, loader.source):
         # Its batches would count from 0 again and be taken for replays.
         raise RuntimeError(f"The progress of {loader.source!r} is lost. Restore it, or load under another source name.")
 
+    compactor = _Compactor(loader.warehouse, compact_after) if isinstance(loader.warehouse, ParquetWarehouse) else None
+
     def load(batch: DataFrame, batch_no: int) -> None:
-        loader.load_batch(batch, screening.MESSAGE_ORDER, batch_no)
+        dates = loader.load_batch(batch, screening.MESSAGE_ORDER, batch_no)
+        if compactor:
+            compactor.after_batch(batch_no, dates)
 
     screened = screening.screen_messages(messages, clock, zone)
     return start_batches(screened, load, loader.journal_dir, loader.source, trigger)
@@ -46,3 +56,21 @@ def stream_load(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     stored = join_dimensions(read_table(spark, work_dir, FACT_TABLE), read_dimensions(spark, work_dir))
     members = ["coin_id", "full_date", "hour", "trading_session", "market_cap_rank", "market_cap_category"]
     return stored.selectExpr(*FACTS.names, *members)
+
+
+class _Compactor:
+    """Runs between the batches of the warehouse's only writer, and never touches the files of another run."""
+
+    def __init__(self, warehouse: ParquetWarehouse, quiet_batches: int):
+        self._warehouse, self._quiet_batches = warehouse, quiet_batches
+        self._inherited, self._begun = warehouse.dates(), set()
+        self._last_added_to: dict[str, int] = {}
+
+    def after_batch(self, batch_no: int, dates: Iterable[str]) -> None:
+        own = set(dates) - self._inherited
+        self._last_added_to |= dict.fromkeys(own & self._begun, batch_no)
+        self._begun |= own
+        for date, last in list(self._last_added_to.items()):
+            if batch_no - last >= self._quiet_batches:
+                self._warehouse.compact_own_date(date)
+                del self._last_added_to[date]

@@ -24,7 +24,7 @@ _KEY_COUNTERS = record(partition_no=INT, message_key=STRING, approx_count=LONG)
 
 def uptime_table(spark: SparkSession, work_dir: str) -> KeyedTable:
     """The unbroken stretches of each coin's ticks."""
-    return KeyedTable(spark, f"{work_dir}/uptime", ["coin_id", "first_at"], _STRETCHES)
+    return KeyedTable(spark, f"{work_dir}/uptime", ["coin_id", "first_at"], _STRETCHES, "last_at")
 
 
 def start_uptime(
@@ -40,7 +40,8 @@ def start_uptime(
         with staged(_joined(batch, bucket_start("first_at", max_pause))) as arrived:
             since = (F.min("first_at") - max_pause).alias("since")
             reach = arrived.groupBy(F.col("coin_id").alias("coin")).agg(since)
-            nearby = table.read().join(reach, F.expr("coin_id = coin AND last_at >= since"), "left_semi")
+            (days,) = reach.agg(F.min("since").alias("since")).select(_days_from("since", table.days)).first()
+            nearby = table.read(days).join(reach, F.expr("coin_id = coin AND last_at >= since"), "left_semi")
             table.upsert(_join_across_short_pauses(nearby.union(arrived), max_pause), batch_no, replaced=nearby)
 
     lone_ticks = timed_ticks(messages).selectExpr(
@@ -91,6 +92,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return read_hot_keys(spark, work_dir, share)
 
 
+def _days_from(time: str, days: list[str]) -> Column:
+    return F.filter(F.lit(days).cast("array<string>"), lambda day: day.cast("date") >= F.col(time).cast("date"))
+
+
 def _joined(stretches: DataFrame, alike: Column) -> DataFrame:
     """One stretch for all those of a coin that agree in ``alike``."""
     extent = ["min(first_at) AS first_at", "max(last_at) AS last_at", "sum(tick_count) AS tick_count"]

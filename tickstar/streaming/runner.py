@@ -14,6 +14,15 @@ DEFAULT_TRIGGER = "5 seconds"
 # The trigger that processes what has arrived and then stops.
 CATCH_UP = "catch-up"
 
+# Late ticks always count, so state is never dropped. It is kept on disk, and a batch stores only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def has_progress(spark: SparkSession, work_dir: str, name: str) -> bool:
     """Whether a stream of this name has been started on ``work_dir`` before."""
@@ -29,7 +38,13 @@ def start(writer: DataStreamWriter, work_dir: str, name: str, trigger: str) -> S
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], work_dir: str, name: str, trigger: str
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch's new or changed rows. After a stop it may get its last batch again."""
+    """Call ``handle`` with each batch's new or changed rows. After a stop it may get its last batch again.
+
+    State lies in RocksDB unless the session has chosen a state store itself.
+    """
+    settings = stream.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        settings.set(setting, settings.get(setting, value))
     return start(stream.writeStream.outputMode("update").foreachBatch(handle), work_dir, name, trigger)
 
 

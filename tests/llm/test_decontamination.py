@@ -37,6 +37,7 @@ CASES = [
     ("What is the capital of Peru?", 2, True),
     (" ".join(prose(3, 100).split()[40:55]), 3, False),
     (" ".join(prose(3, 100).split()[40:50]), None, False),
+    ("Tom 5 Ann 7 Sue 9 Max 11 Eve 13", 4, False),
     ("Kai 1 Lou 2 Pia 3 Ben 4 Uma 5", None, False),
 ]
 PLANTED = [(number, f"{prose(100 + number, 30)} {case[0]} {prose(200 + number, 30)}") for number, case in enumerate(CASES)]

@@ -19,7 +19,7 @@ from tickstar.llm.documents import keyed_texts, text_or_empty, without
 from tickstar.sources.scratch import materialize_lookup
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,:/]\p{N}++){0,8}|[%°\p{Sc}]"
-_NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
+_SLOTS = _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 
 # English number words.
 _NUMBER_WORDS = """
@@ -49,9 +49,10 @@ class Matching:
     """When a document counts as holding an item.
 
     Templates are compared in runs of ``window`` tokens; a shorter item is one window. A window with fewer than
-    ``min_literals`` tokens outside slots says too little and matches nothing. An alignment counts if at most the
-    share ``max_conflicts`` of its replacements contradict others. The alignments that count must together cover the
-    share ``min_coverage`` of the item's tokens, or ``enough_tokens`` of them.
+    ``min_literals`` tokens outside slots says too little, and matches only with its own values; an item with fewer
+    tokens in all matches nothing. An alignment counts if at most the share ``max_conflicts`` of its replacements
+    contradict others. The alignments that count must together cover the share ``min_coverage`` of the item's
+    tokens, or ``enough_tokens`` of them.
     """
 
     window: int = 8
@@ -125,17 +126,17 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
         .selectExpr("*", "size(tokens) AS item_length", f"least(size(tokens), {matching.window}) AS width")
         .select("*", F.posexplode_outer("hashes").alias("place", "first"))
-        .where("place + width <= item_length")
+        .where(f"place + width <= item_length AND width >= {matching.min_literals}")
+        .withColumn("window", _window_hash(matching.window))
     )
     windows = items.select(
-        *["item_id", "item_hash", "item_length", "width", "has_names"],
-        _window_hash(matching.window).alias("window"),
+        *["item_id", "item_hash", "item_length", "width", "has_names", "window"],
+        _join_key(matching),
         F.col("place").alias("item_place"),
         F.expr("slice(tokens, place + 1, width) AS item_tokens"),
         F.expr("slice(template, place + 1, width) AS template"),
     )
-    literals = F.size(F.filter("template", lambda token: ~_is_slot(token)))
-    return materialize_lookup(windows.where(literals >= matching.min_literals))
+    return materialize_lookup(windows)
 
 
 def _hits(docs: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
@@ -156,9 +157,8 @@ def _hits(docs: DataFrame, item_windows: DataFrame, matching: Matching) -> DataF
         .withColumn("window", _window_hash(matching.window))
     )
     sieved = windows.join(F.broadcast(sieve), F.expr(f"word = ({word}) AND (bits & {bit}) != 0"), "left_semi")
-    return sieved.selectExpr("row_key", "window", "place", "slice(tokens, place + 1, width) AS tokens").join(
-        item_windows, "window"
-    )
+    tokens = F.expr("slice(tokens, place + 1, width) AS tokens")
+    return sieved.select("row_key", "place", _join_key(matching), tokens).join(item_windows, "join_key")
 
 
 def _tokens() -> Column:
@@ -185,8 +185,13 @@ def _window_hash(longest: int) -> Column:
     return F.xxhash64("width", *tokens)
 
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(_NUMBER, _NAME, _UNIT)
+def _join_key(matching: Matching) -> Column:
+    """The window's hash, combined with its actual tokens if it has too few outside slots."""
+    literals = F.expr("slice(hashes, place + 1, width)")
+    for slot in _SLOTS:
+        literals = F.array_remove(literals, F.xxhash64(F.lit(slot)))
+    verbatim = F.expr("xxhash64(window, lower(concat_ws(' ', slice(tokens, place + 1, width))))")
+    return F.when(F.size(literals) < matching.min_literals, verbatim).otherwise(F.col("window")).alias("join_key")
 
 
 def _replacements() -> Column:
@@ -196,7 +201,7 @@ def _replacements() -> Column:
         old, new = F.lower(F.get("item_tokens", index)), F.lower(F.get("tokens", index))
         return F.struct(kind.alias("kind"), old.alias("old"), new.alias("new"))
 
-    return F.filter(F.transform("template", replacement), lambda slot: _is_slot(slot.kind))
+    return F.filter(F.transform("template", replacement), lambda slot: slot.kind.isin(*_SLOTS))
 
 
 def _conflicts(replacements: Column) -> Column:

@@ -40,7 +40,7 @@ CASES = [
     ("Tom 5 Ann 7 Sue 9 Max 11 Eve 13", 4, False),
     ("Kai 1 Lou 2 Pia 3 Ben 4 Uma 5", None, False),
 ]
-PLANTED = [(number, f"{prose(100 + number, 30)} {case[0]} {prose(200 + number, 30)}") for number, case in enumerate(CASES)]
+PLANTED = [(no, f"{prose(100 + no, 30)} {case[0]} {prose(200 + no, 30)}") for no, case in enumerate(CASES)]
 
 
 def benchmark(spark, items=ITEMS):
@@ -72,4 +72,5 @@ def test_the_query_finds_the_documents_that_quote_an_item(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     texts = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     quoting = {row["doc_id"] for row in texts if any(item in row["text"] for item in items)}
-    assert quoting and {row.doc_id for row in queries.decontamination(spark, sample_dir).where("contaminated").collect()} == quoting
+    flagged = queries.decontamination(spark, sample_dir).where("contaminated").collect()
+    assert quoting and {row.doc_id for row in flagged} == quoting

@@ -21,6 +21,8 @@ from tickstar.llm.jaccard_join import drop_near_duplicates, near_duplicate_group
 from tickstar.llm.pigeonhole import Partitioning
 from tickstar.llm.shingles import shingle_sets
 
+FRAGMENTS = [*"aAbÉé\0\xa0   \t\x0b\r", "longword" * 2]
+
 
 def plain_shingles(text: str | None, width: int) -> set[tuple]:
     words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
@@ -41,7 +43,7 @@ def brute_force(rows: list, width: int, threshold: str) -> list[tuple]:
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*"aAbÉé\0\xa0   \t\x0b\r", "longword" * 2])).map("".join), min_size=2, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=2, max_size=4))
 def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts):
     hashes, borders = shingle_sets(pa.array(texts), 3)
     hashed, plain = list(map(set, np.split(hashes, borders[1:-1]))), [plain_shingles(text, 3) for text in texts]
@@ -59,7 +61,8 @@ def test_no_similar_pair_is_left_out_of_the_candidates(threshold):
     elements = np.concatenate([np.sort(scramble(np.array(list(members), np.uint64) + 1)) for members in sets])
     candidates = Partitioning(float(threshold)).candidates(elements, offsets_of(list(map(len, sets))))
     found = {(other, one) for one, others in candidates for other in others}
-    similar = {pair for pair in combinations(range(len(sets)), 2) if is_similar(sets[pair[0]], sets[pair[1]], threshold)}
+    pairs = combinations(range(len(sets)), 2)
+    similar = {(one, other) for one, other in pairs if is_similar(sets[one], sets[other], threshold)}
     assert similar and similar <= found
 
 

@@ -40,7 +40,7 @@ def test_the_scan_finds_the_best_run(scores):
         ("<article><h1>Title</h1><p>un<b>broken<br>line<p>x</article>", "Title unbroken line x"),
         ('<P TITLE="a > b">one < two<script>var p = "</p><p>no";</script><!-- <p>no --> three', "one < two three"),
         ("<article><p>before</p><div class='adSlot'>buy now</div><p>after</p></article>", "before after"),
-        ("<header>site</header><article><header><h1>head</h1></header>body<footer>tags</footer></article>", "head body"),
+        ("<header>site</header><article><header><h1>top</h1></header>body<footer>tags</footer></article>", "top body"),
         ("<main><p>see <a href=x>this</a><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main>", "see this a b c d"),
         ("<p class=notice>we use cookies<p>the story<p hidden>secret", "the story"),
         ("<body class='sidebar'><div class='has-sidebar'><p>the story</p></div>", "the story"),
@@ -67,7 +67,8 @@ def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     rows = [(1, None, None), (None, "u", ""), (2, "u", f"<article>{long}</article>"), *[(3, "u", "<p>a b</p>")] * 2]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "7 AS main_text", "7 AS text")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = pages.selectExpr("*", "7 AS main_text", "7 AS text")
     articles = extract_main_text(pages, fit_weights(label_by_markup(pages)))
     assert bag(articles) == bag((*row[:2], 7, text) for row, text in zip(rows, ["", "", long, "a b", "a b"]))
 

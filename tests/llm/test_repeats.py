@@ -65,7 +65,7 @@ def test_passages_copies_and_periodic_text(spark, crowded_from):
 @pytest.mark.parametrize("length, crowded_from", [(1, 1024), (13, 40)])
 def test_short_strings_over_two_letters(spark, length, crowded_from):
     chance = random.Random(length)
-    rows = [(number, "".join(chance.choices("ab", k=chance.randrange(90))) + chr(200 + number)) for number in range(150)]
+    rows = [(no, "".join(chance.choices("ab", k=chance.randrange(90))) + chr(200 + no)) for no in range(150)]
     assert_like_brute_force(spark, rows, length, crowded_from)
 
 

@@ -47,7 +47,8 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS), shards=2), f"{tmp_path}/shards")
     for shard in range(2):
         paths = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for path in paths for slot in pq.read_table(path)["slot"].to_pylist()] == list(range(len(ROWS) // 2))
+        slots = [slot for path in paths for slot in pq.read_table(path)["slot"].to_pylist()]
+        assert slots == list(range(len(ROWS) // 2))
 
 
 def test_offsets_are_prefix_sums(spark):

@@ -43,7 +43,8 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    assert Encoder(tokenizer).encode(pa.array(["one, two.\nthree"]))[0].tolist() == tokenizer.encode("one, two.\nthree").ids
+    text = "one, two.\nthree"
+    assert Encoder(tokenizer).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
 @pytest.mark.parametrize("size, vocabulary", [(1, 1), (1000, 256), (BLOCK_BITS, 3), (2 * BLOCK_BITS + 5, 100_000)])

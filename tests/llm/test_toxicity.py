@@ -65,7 +65,8 @@ def test_fitting_learns_unknown_stems_but_not_the_words_of_a_much_copied_toxic_p
     rows = [(number, f"{prose(number, 60)} {insult(number) if number < 30 else ''}") for number in range(400)]
     rows += [(1000 + number, f"{edited(page, number, 2)} {insult(number)}") for number in range(20)]
     labels = [(doc_id, int(doc_id < 30 or doc_id >= 1000)) for doc_id, _ in rows] + [(None, 1), (50, None), (0, 0)]
-    lexicon = fit_lexicon(documents(spark, rows + odd_documents()), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    docs = documents(spark, rows + odd_documents())
+    lexicon = fit_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert score(f"{prose(5000, 60)} gromplxy gromplzz gr0mplq", lexicon) > REJECT_FROM
     assert score(" ".join(page.split()[:30]), lexicon) < REJECT_FROM < score("stupid idiot", lexicon)
 

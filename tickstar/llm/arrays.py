@@ -23,6 +23,8 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> I
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for first, end in pairwise(run_borders(starts // limit)):
             yield batch.slice(first, end - first)
+        # A worker serves many tasks, and Arrow would hold on to the peak memory of each.
+        pa.default_memory_pool().release_unused()
 
 
 def in_whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:

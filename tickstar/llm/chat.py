@@ -63,7 +63,7 @@ class ChatTemplate:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def frame(self, role: str) -> tuple[str, str, str, str]:
-        """The opening marker, spelled-out role, second marker and closing marker of a turn. The inner two may be empty."""
+        """A turn's opening marker, spelled-out role, second marker and closing marker; the inner two may be empty."""
         if role in self.markers:
             return self.markers[role][0], "", "", self.markers[role][1]
         return self.other_role[0], self.escape(role), *self.other_role[1:]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstar.functions.barriers import once
 from tickstar.sources.scratch import materialize_lookup
 
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
@@ -40,8 +41,8 @@ def row_hash(row: Column) -> Column:
 
 
 def one_row_per(docs: DataFrame, group: Column) -> DataFrame:
-    """The row with the largest ``doc_id`` of each group. Null is the smallest id; a hash of the row breaks ties."""
-    boxed = docs.select(group.alias("group"), F.struct("*").alias("row"))
+    """Of each non-null group, the row with the largest ``doc_id``, null the smallest. A hash breaks ties."""
+    boxed = docs.select(once(group), F.struct("*")).toDF("group", "row").where("group IS NOT NULL")
     preference = F.struct("row.doc_id", row_hash(F.col("row")))
     return boxed.groupBy("group").agg(F.max_by("row", preference).alias("row")).select("row.*")
 

@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns. A hash of the row decides among equal ids."""
     may_repeat = _repeat_filter(materialize(docs.select(_digest().alias("digest"))), max_filter_bytes)(_digest())
-    return docs.where(~may_repeat).union(one_row_per(docs.where(may_repeat), _digest()))
+    return docs.where(~may_repeat).union(one_row_per(docs, F.when(may_repeat, _digest())))
 
 
 def _digest() -> Column:

@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickstar.llm.arrays import (
@@ -35,7 +35,7 @@ from tickstar.llm.arrays import (
     scramble,
     spans,
 )
-from tickstar.llm.documents import ROW_KEY, among, keyed_texts, one_row_per, without
+from tickstar.llm.documents import ROW_KEY, among, keyed_texts, one_row_per, row_key, without
 from tickstar.llm.ordering import with_offsets
 from tickstar.llm.pigeonhole import Partitioning
 from tickstar.llm.shingles import shingle_sets
@@ -76,11 +76,11 @@ def drop_near_duplicates(
     kept, repeated_leaders = without(docs, others), others.where("row_key = leader")
     if repeated_leaders.isEmpty():
         return kept
-    return kept.union(one_row_per(among(docs, repeated_leaders), F.struct("doc_id", F.xxhash64("text"))))
+    return kept.union(one_row_per(among(docs, repeated_leaders), row_key()))
 
 
 def _groups(docs: DataFrame, width: int, partitioning: Partitioning, block_shingles: int) -> DataFrame:
-    """Each row with the ``set_id``, which is the ``row_no`` of the first row with its set, and its group's ``leader``."""
+    """Each row with its group's ``leader``, and as ``set_id`` the ``row_no`` of the first row with the same set."""
     keyed = keyed_texts(docs)
     schema = f"{ROW_KEY}, size long, set_hash binary, counts array<long>, must_share array<long>, signatures binary"
     profiles = keyed.mapInArrow(partial(_profiles, width=width, partitioning=partitioning), schema)
@@ -143,22 +143,25 @@ def _blocks(rarest: DataFrame, sets: DataFrame, block_shingles: int) -> DataFram
     waiting = materialize(hubs.join(sets.select("set_id", "row_key", "size"), "set_id"))
     placed = with_offsets(waiting, ["hub", "set_id"], F.greatest("size", F.lit(_LEAST_ROOM)), "offset")
     opens_block = f"offset % {block_shingles} <= {block_shingles // 64} AS opens_block"
-    return materialize_lookup(placed.selectExpr("row_key", "set_id", f"offset DIV {block_shingles} AS block", opens_block))
+    block = f"offset DIV {block_shingles} AS block"
+    return materialize_lookup(placed.selectExpr("row_key", "set_id", block, opens_block))
 
 
 def _link(shingled: DataFrame, rarest: DataFrame, partitioning: Partitioning) -> DataFrame:
     """The ``root`` of the group of every set that has a partner."""
-    search, schema = partial(_merge_groups, partitioning), "one long, other long"
+
+    def search(tiles: GroupedData) -> DataFrame:
+        return materialize(tiles.applyInArrow(lambda tile: _merge_groups(partitioning, tile), "one long, other long"))
 
     # The first sets of a block also visit the block before, which joins up a group that fills many of them.
     visits = "explode(if(opens_block AND block > 0, array(block, block - 1), array(block))) AS tile"
     alone = shingled.selectExpr(visits, "set_id AS block", "set_id AS group", "shingles")
-    inside = materialize(connected_components(alone.groupBy("tile").applyInArrow(lambda tile: search(tile), schema)))
+    inside = materialize(connected_components(search(alone.groupBy("tile"))))
 
     grouped = shingled.join(inside.withColumnRenamed("node", "set_id"), "set_id", "left")
     whereabouts = materialize_lookup(grouped.selectExpr("set_id", "block", "coalesce(root, set_id) AS group"))
     visitors = _visits(rarest.select("set_id", "signature").join(whereabouts, "set_id")).join(shingled, "set_id")
-    across = visitors.groupBy("low", "high").applyInArrow(lambda tile: search(tile), schema)
+    across = search(visitors.groupBy("low", "high"))
     return connected_components(across.union(inside.select("node", "root"))).selectExpr("node AS set_id", "root")
 
 
@@ -233,7 +236,8 @@ def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for portion in in_portions(batches, "text", _TEXT_PORTION_BYTES):
-        yield portion.drop_columns("text").append_column("shingles", binary_array(*shingle_sets(portion["text"], width)))
+        shingles = binary_array(*shingle_sets(portion["text"], width))
+        yield portion.drop_columns("text").append_column("shingles", shingles)
 
 
 def _merge_groups(partitioning: Partitioning, tile: pa.Table) -> pa.Table:
@@ -248,9 +252,9 @@ def _merge_groups(partitioning: Partitioning, tile: pa.Table) -> pa.Table:
     for one, others in partitioning.candidates(shingles, borders):
         others = others[(blocks[others] != blocks[one]) & (groups[others] != groups[one])]
         if len(others):
-            own = codes[borders[one] : borders[one + 1]]
+            own, theirs = codes[borders[one] : borders[one + 1]], codes[spans(borders[others], sizes[others])]
             is_held[own] = 1
-            common = np.add.reduceat(is_held[codes[spans(borders[others], sizes[others])]], offsets_of(sizes[others])[:-1])
+            common = np.add.reduceat(is_held[theirs], offsets_of(sizes[others])[:-1])
             is_held[own] = 0
             joined = groups[np.append(others[partitioning.is_similar(common, sizes[one], sizes[others])], one)]
             groups[np.isin(groups, joined)] = joined.min()

@@ -86,7 +86,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
 
     one_in = max(math.ceil(pages.count() / max_pages), 1)
     chosen = pages.where(F.col("html").isNotNull() & (F.xxhash64("page_id", "url") % one_in == 0))
-    return chosen.select("html", once(F.arrow_udf(marked, "string")("html")).alias("main_text")).where("main_text != ''")
+    main_text = once(F.arrow_udf(marked, "string")("html"))
+    return chosen.select("html", main_text.alias("main_text")).where("main_text != ''")
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:

@@ -20,12 +20,14 @@ from tickstar.llm.arrays import binary_array, in_portions, offsets_of, owners_of
 from tickstar.llm.bin_search import best_fit_decreasing, improve
 from tickstar.llm.documents import ROW_KEY, keyed_texts
 from tickstar.llm.ordering import numbered
-from tickstar.llm.tokens import PORTION_BYTES, Vocabulary
+from tickstar.llm.tokens import Vocabulary
 from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_PORTION_BYTES = 7 << 20
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -39,7 +41,7 @@ class Packing:
     places: DataFrame
 
     def sequences(self) -> DataFrame:
-        """One row per sequence: its ``ids``, and its ``parts`` with ``offset``, ``length``, ``doc_id`` and ``piece``."""
+        """One row per sequence: its ``ids``, and ``parts`` of ``offset``, ``length``, ``doc_id`` and ``piece``."""
         placed = self.pieces.join(self.places, "piece_id")
         return placed.groupBy("sequence_id").agg(
             F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
@@ -62,7 +64,7 @@ def pack_documents(
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(batches, "text", PORTION_BYTES):
+        for portion in in_portions(batches, "text", _PORTION_BYTES):
             ids, borders = vocabulary.encoder().encode(portion["text"])
             yield _pieces(portion["row_key"], np.insert(ids, borders[1:], end_id), np.diff(borders) + 1, capacity)
 

@@ -72,7 +72,7 @@ class Partitioning:
         firsts = offsets_of(counts)
         floors = spans(0, counts).astype(np.uint64) * np.repeat(~np.uint64(0) // counts.astype(np.uint64), counts)
         starts = np.repeat(borders[owner], counts)
-        for low, high, first, last in np.stack([borders[owner], borders[owner + 1], firsts[:-1], firsts[1:]], 1).tolist():
+        for low, high, first, last in zip(borders[owner], borders[owner + 1], firsts[:-1], firsts[1:]):
             starts[first:last] += elements[low:high].searchsorted(floors[first:last])
         ends = np.roll(starts, -1)
         ends[firsts[1:] - 1] = borders[owner + 1]

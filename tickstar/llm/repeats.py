@@ -153,7 +153,8 @@ def _with_repeated_anchor(stretches: DataFrame, crowded_from: int) -> DataFrame:
         .selectExpr("anchor", "salt", f"total DIV {crowded_from} + 1 AS lanes")
     )
     lane = "xxhash64(anchor, pmod(xxhash64(row_key, start), lanes)) AS lane"
-    return salted.join(repeated, ["anchor", "salt"]).selectExpr("row_key", "start", "size", lane, "lanes > 1 AS crowded")
+    wanted = salted.join(repeated, ["anchor", "salt"])
+    return wanted.selectExpr("row_key", "start", "size", lane, "lanes > 1 AS crowded")
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

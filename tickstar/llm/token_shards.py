@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickstar.llm.arrays import binary_array, in_portions
 from tickstar.llm.documents import texts
 from tickstar.llm.ordering import with_offsets
-from tickstar.llm.tokens import PORTION_BYTES, Vocabulary
+from tickstar.llm.tokens import Vocabulary
 from tickstar.llm.wavelet import Shard, encode_shard
 from tickstar.session import ship_with_tasks, shuffle_partitions
 from tickstar.sources import files
@@ -32,7 +32,7 @@ ship_with_tasks(__name__)
 
 
 def write_token_shards(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = PORTION_BYTES
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = 12 << 20
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and write the ids in ascending ``doc_id`` order as a new store.
 

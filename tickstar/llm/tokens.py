@@ -21,8 +21,6 @@ from tickstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PORTION_BYTES = 12 << 20
-
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256

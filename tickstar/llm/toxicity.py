@@ -75,7 +75,9 @@ class Lexicon:
         """For each folded text, how often each pattern counts in it, normalised by the text's length."""
         for text in texts:
             ends = automaton.iter(text) if len(automaton) else []
-            found = [(pattern, range(end - len(pattern), end)) for end, pattern in ends if text[end + 1 : end + 2] != " "]
+            found = [
+                (pattern, range(end - len(pattern), end)) for end, pattern in ends if not text.startswith(" ", end + 1)
+            ]
             excused = {place for pattern, places in found if pattern in self.exceptions for place in places}
             counted = Counter(pattern for pattern, places in found if not excused.issuperset(places))
             scale = math.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + text.count(" ") - 1)) if counted else 0

@@ -78,12 +78,14 @@ def test_reports_catch_up_with_late_ids_and_late_members(spark, awkward_dir, tmp
     for is_late in (False, True):
         for name in STAR_TABLES:
             database.create(name)
-            database.append(name, read_table(spark, awkward_dir, name).where(f"({comes_late.get(name, False)}) = {is_late}"))
+            is_due = f"({comes_late.get(name, False)}) = {is_late}"
+            database.append(name, read_table(spark, awkward_dir, name).where(is_due))
         report = DatabaseReport(database, str(tmp_path), receiver)
         report.refresh()
 
     for name in dashboard.TABLES:
-        assert_same_rows(report.tables.read(name), expected(name.replace("page_heads", "dashboard_refresh"), awkward_dir))
+        stated_as = "dashboard_refresh" if name == "page_heads" else name
+        assert_same_rows(report.tables.read(name), expected(stated_as, awkward_dir))
     (totals,) = values(report.log.read().selectExpr("sum(new_count) a", "sum(tick_count * (refresh_no - 1)) b"))
     assert totals == (len(expected("star_facts", awkward_dir)),) * 2
     assert len(json.loads(receiver.last_body)) == 20
@@ -95,7 +97,8 @@ def test_a_repair_merges_and_adds_members_and_then_has_nothing_left_to_do(spark,
     repaired = maintenance.warehouse_repair(spark, flawed_dir, f"{tmp_path}/once")
     keys = ["fact_id", "coin_key", "date_key", "time_key", "market_key"]
     assert values(repaired, *keys) == [(1, 1, 2, 7, 1), (2, 1, 1, 10, 1), (3, None, None, None, None)]
-    assert values(read_table(spark, f"{tmp_path}/once", "dim_time"))[1] == (10, "12:05:00", 12, 5, "PM", "Europe Session")
+    hours = values(read_table(spark, f"{tmp_path}/once", "dim_time"))
+    assert hours == [(7, None, 3, None, None, None), (10, "12:05:00", 12, 5, "PM", "Europe Session")]
     former = [tuple(map(fact.get, keys)) for fact in FLAWED[FACT_TABLE]]
     assert values(spark.read.parquet(f"{tmp_path}/once/changed_keys.parquet")) == former
     assert maintenance.warehouse_repair(spark, f"{tmp_path}/once").where("is_changed").isEmpty()

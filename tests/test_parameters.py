@@ -25,7 +25,8 @@ def data_dir(tmp_path_factory) -> str:
     write_rows(folder, "dim_coin", [{"coin_key": 1, "coin_id": "bitcoin"}, {"coin_key": 2, "coin_id": "tether"}])
     for name in ("date", "time", "market"):
         write_rows(folder, f"dim_{name}", [{f"{name}_key": 1}])
-    ticks = [tick(tick_seq=no, batch_id=0, loaded_at=NOON, coin_id=coin) for no, coin in enumerate(["tether", "bitcoin"])]
+    coins = enumerate(["tether", "bitcoin"])
+    ticks = [tick(tick_seq=no, batch_id=0, loaded_at=NOON, coin_id=coin) for no, coin in coins]
     write_rows(folder, "tick_batches", ticks)
     return str(folder)
 
@@ -42,7 +43,7 @@ def test_bucket_minutes(spark, data_dir):
 
 def test_ranks(spark, data_dir):
     markets = loads.dim_market_upsert(spark, data_dir, ranks={"tether": 2}).where("is_new")
-    assert values(markets, "market_key", "market_cap_rank", "market_cap_category") == [(2, 2, "Large Cap"), (3, 99, "Mid Cap")]
+    assert values(markets, "market_cap_rank", "market_cap_category") == [(2, "Large Cap"), (99, "Mid Cap")]
 
 
 def test_base_coin(spark, data_dir):

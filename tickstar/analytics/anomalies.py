@@ -102,7 +102,7 @@ def _deviations(traits: DataFrame) -> DataFrame:
 def _whitenings(deviations: DataFrame) -> DataFrame:
     """Per coin, the matrix that makes its traits uncorrelated, from the sums of their clipped products."""
     limit = _TRAINING_LIMIT_IN_SIGMAS
-    tamed = deviations.selectExpr("coin", *(f"greatest(least({name}, {limit}), -{limit}) AS {name}" for name in _TRAITS))
+    tamed = deviations.withColumns({name: F.expr(f"greatest(least({name}, {limit}), -{limit})") for name in _TRAITS})
     sums = ", ".join(f"sum({' * '.join(sorted(pair))})" for pair in product(_TRAITS, repeat=2))
     moments = tamed.groupBy("coin").agg(F.expr("count(*) AS facts"), F.expr(f"array({sums}) AS products"))
     return materialize_lookup(moments.mapInArrow(_whiten, "coin string, whitening array<double>"))

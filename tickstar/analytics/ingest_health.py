@@ -12,20 +12,27 @@ from tickstar.functions.clock import HOUR, MICROSECOND, MINUTE, bucket_start, ev
 from tickstar.functions.labels import trading_session
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.operators.quantiles import percentile, ranked
-from tickstar.operators.quotes import parse_responses
+from tickstar.operators.quotes import parse_responses, quoted_ids
 from tickstar.operators.screening import is_too_long
 from tickstar.operators.watchlists import watchlist_entries
+from tickstar.session import shuffle_partitions
 from tickstar.sources.scratch import materialize
 
 _TOO_MANY_REQUESTS = 429
 
 
 def poll_health(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Per hour: polls made, failed and rate-limited, quotes received, and requested coins left out."""
-    polls = parse_responses(responses).selectExpr("watchlist_id", "fetched_at", "http_status", "quotes.id AS quoted")
-    requested = watchlists.select("watchlist_id", watchlist_entries().alias("requested"))
+    """Per hour: polls made, failed and rate-limited, quotes received, and requested coins left out.
+
+    Most polls may ask for one list, so they are salted, and each list is sent to the salts that ask for it.
+    """
+    salt = F.pmod(F.xxhash64("response_id"), F.lit(shuffle_partitions(responses.sparkSession))).alias("salt")
+    quoted = quoted_ids().alias("quoted")
+    polls = parse_responses(responses).select("watchlist_id", salt, "fetched_at", "http_status", quoted)
+    lists = watchlists.select("watchlist_id", watchlist_entries().alias("requested"))
+    requested = responses.select("watchlist_id", salt).distinct().join(lists, "watchlist_id")
     return (
-        polls.join(requested, "watchlist_id", "left")
+        polls.join(requested, ["watchlist_id", "salt"], "left")
         .groupBy(bucket_start("fetched_at", HOUR).alias("hour_start"))
         .agg(
             F.expr("count(*) AS response_count"),

@@ -10,6 +10,7 @@ from tickstar.operators.latest import daily_closes, latest
 from tickstar.operators.ordered import Ordered
 from tickstar.operators.quantiles import median, ranked
 from tickstar.operators.watchlists import watchlist_entries
+from tickstar.sources.scratch import materialize_lookup
 
 _CALENDAR = ("year", "quarter", "month", "full_date")
 _GRAINS = ("all", "year", "quarter", "month", "date")
@@ -68,7 +69,7 @@ def watchlist_tickers(watchlists: DataFrame, facts: DataFrame) -> DataFrame:
     quotes = daily_closes(facts, *shown).groupBy("coin_id").agg(latest(*shown).alias("quote"))
     entries = watchlists.select("watchlist_id", F.explode(watchlist_entries()).alias("coin_id"))
     list_cap = f"sum(CAST(quote.market_cap AS {WIDE_INTEGER})) OVER (PARTITION BY watchlist_id)"
-    return entries.join(quotes, "coin_id", "left").selectExpr(
+    return entries.join(materialize_lookup(quotes), "coin_id", "left").selectExpr(
         "watchlist_id",
         "coin_id",
         "quote IS NOT NULL AS has_quote",

@@ -62,11 +62,13 @@ def token_whole_number(token: str) -> str:
     return f"try_cast(if(contains({number}, 'e'), {shifted}, substring_index({number}, '.', 1)) AS BIGINT)"
 
 
-def token_text(token: str) -> Column:
+def token_text(token: Column) -> Column:
     """A string token's value, or the JSON text of any other."""
-    unmarked = F.regexp_replace(F.expr(token), rf'"({_NUMBER}){MARK}"|("){MARK}({_STRING_BODY}")', "$1$2$3")
-    scalar = F.expr(f"if(startswith({token}, '{MARK}'), substring({token}, 2), {token_number(token)})")
-    return F.coalesce(scalar, unmarked)
+    return (
+        F.when(token.startswith(MARK), F.substr(token, F.lit(2)))
+        .when(token.endswith(MARK), F.substring_index(token, MARK, 1))
+        .otherwise(F.regexp_replace(token, rf'"({_NUMBER}){MARK}"|("){MARK}({_STRING_BODY}")', "$1$2$3"))
+    )
 
 
 def to_json_with_nulls(value: Column) -> Column:

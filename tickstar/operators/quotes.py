@@ -56,6 +56,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def quoted_ids() -> Column:
+    """The coin ids in the ``quotes`` of a parsed response."""
+    return F.transform(f"quotes.{strict_json.MARK}{QUOTE_FIELDS['coin_id']}", strict_json.token_text)
+
+
 def normalize_quotes(parsed: DataFrame) -> DataFrame:
     """One row per quote: its response, ``quote_no`` and the ten tick fields, stamped with the fetch time.
 
@@ -106,4 +111,4 @@ def _tick_field(name: str) -> Column:
     if TICK_FIELDS[name] == DOUBLE:
         number = f"try_cast({strict_json.token_number(token)} AS DOUBLE)"
         return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
-    return strict_json.token_text(token)
+    return strict_json.token_text(F.expr(token))

@@ -132,7 +132,7 @@ def feed(
 ) -> StreamingQuery:
     """Keep pushing the newest prices to the reporting tool as facts arrive."""
     facts = FactStream(spark, warehouse_dir)
-    return start_feed(facts, ParquetWarehouse(spark, warehouse_dir), _receiver(), work_dir, trigger, limit)
+    return start_feed(facts, open_warehouse(spark, warehouse_dir), _receiver(), work_dir, trigger, limit)
 
 
 def push(spark: SparkSession, warehouse: str, work_dir: str, limit: int = FEED_SIZE) -> DataFrame:

@@ -8,7 +8,6 @@ of the item keeps one replacement throughout, and different names stay different
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

@@ -22,7 +22,7 @@ def unmarked_page(seed: int) -> tuple[str, str]:
     """A page of anonymous boxes, and its article."""
     blocks = [prose(10 * seed + number, 5 + 9 * number) for number in range(4)]
     article = f"<h2>{blocks[0]}</h2>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
-    boxes = [MENU, prose(10 * seed + 8, 8), article, prose(10 * seed + 9, 8), MENU]
+    boxes = [MENU, prose(10 * seed + 8, 20), article, f"<p>{prose(10 * seed + 9, 30)}</p>", MENU]
     return "".join(f"<div>{box}</div>" for box in boxes), " ".join(blocks)
 
 
@@ -61,6 +61,7 @@ def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
     weights = fit_weights(spark.createDataFrame(labelled, "html string, main_text string"))
     held_out = list(map(unmarked_page, range(100, 120)))
     assert all(weights.main_text(page) == text != TokenWeights().main_text(page) for page, text in held_out)
+    assert all(weights.main_text(re.sub(r"\b(p|h2)>", "div>", page)) == text for page, text in held_out)
     assert all((weights.of(zone, kind) > 0) == ("word" in kind) for zone, kind in weights.seen)
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 from tickstar.session import ship_with_tasks
@@ -51,6 +52,8 @@ class Block:
     article: int
     """The number of the innermost article element around it, or 0."""
     in_main: bool
+    boxes: tuple[int, int]
+    """The numbers of the two innermost block elements around it that are no paragraph or heading."""
     tokens: dict[str, int] = field(default_factory=dict)
     text: str = ""
 
@@ -62,6 +65,7 @@ class _Open(NamedTuple):
     block: str = ""
     article: int = 0
     in_main: bool = False
+    boxes: tuple[int, int] = (0, 0)
     in_link: bool = False
     is_furniture: bool = False
 
@@ -86,7 +90,7 @@ def split_blocks(html: str, use_hints: bool = True) -> list[Block]:
 class _Reader:
     def __init__(self, use_hints: bool):
         self.blocks: list[Block] = []
-        self._use_hints, self._articles = use_hints, 0
+        self._use_hints, self._numbers = use_hints, count(1)
         self._stack, self._open_count = [_Open()], Counter()
         self._parts, self._tokens = [], {}
 
@@ -125,11 +129,13 @@ class _Reader:
         if self._tokens:
             inside = self._stack[-1]
             text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(inside.article, inside.in_main, self._tokens, text))
+            self.blocks.append(Block(inside.article, inside.in_main, inside.boxes, self._tokens, text))
         self._parts, self._tokens = [], {}
 
     def _opened(self, name: str, attributes: str, outer: _Open) -> _Open:
-        _, block, article, in_main, in_link, is_furniture = outer
+        _, block, article, in_main, boxes, in_link, is_furniture = outer
+        if name in _BLOCKS:
+            block, boxes = name, boxes if name in PROSE else (next(self._numbers), boxes[0])
         if self._use_hints:
             values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
             if name == "main" or values.get("role") == "main":
@@ -137,8 +143,8 @@ class _Reader:
             elif name not in ("html", "body"):
                 is_furniture = is_furniture or _declares_furniture(name, values, article > 0)
             if name == "article":
-                article = self._articles = self._articles + 1
-        return _Open(name, name if name in _BLOCKS else block, article, in_main, in_link or name == "a", is_furniture)
+                article = boxes[0]
+        return _Open(name, block, article, in_main, boxes, in_link or name == "a", is_furniture)
 
     def _close(self, name: str) -> None:
         closed = None
@@ -149,14 +155,15 @@ class _Reader:
     def _add_tag(self, name: str, is_block: bool) -> None:
         inside = self._stack[-1]
         if is_block:
-            self.blocks.append(Block(inside.article, inside.in_main, {"div" if name in _CONTAINERS else name: 1}))
+            kind = "div" if name in _CONTAINERS else name
+            self.blocks.append(Block(inside.article, inside.in_main, inside.boxes, {kind: 1}))
         else:
             self._count("inline tag", 1)
 
-    def _count(self, kind: str, count: int) -> None:
-        if count:
+    def _count(self, kind: str, number: int) -> None:
+        if number:
             kind = f"{kind} in prose" if self._stack[-1].block in PROSE else kind
-            self._tokens[kind] = self._tokens.get(kind, 0) + count
+            self._tokens[kind] = self._tokens.get(kind, 0) + number
 
 
 def _declares_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:

@@ -4,7 +4,7 @@ Text from the Web with Maximum Subsequence Segmentation").
 If a kind of token lies inside the article with probability ``p`` on labelled pages, a word of that kind scores
 ``-log(1 - p)``, which is positive, and a tag ``log(p)``, which is negative. One linear scan finds the run of blocks
 with the highest sum. Kinds are told apart by zone: ``inside`` or ``outside`` the element that a page marks as its
-article, or ``unmarked`` on a page without one.
+article, and on a page without such a mark the ``core``, which is its wordiest box, or the ``rim``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 # How likely a token is to lie in the article before any page has been seen: by zone, and on unmarked pages by kind.
 _ZONE_PRIORS = {"inside": 0.999, "outside": 0.001}
 _KIND_PRIORS = {"word": 0.7, "word in prose": 0.9, "link word in prose": 0.5, "inline tag in prose": 0.9}
-_PROSE_TAG_PRIOR, _OTHER_PRIOR = 0.8, 0.1
+_PROSE_TAG_PRIOR, _OTHER_PRIOR, _RIM_DISCOUNT = 0.8, 0.1, 0.6
 # Labelled pages never show every layout, so they can outvote the prior only up to this share.
 _MOST_TRUST = 2 / 3
 _HALF_TRUST_TOKENS = 10
@@ -46,7 +46,8 @@ class TokenWeights:
         """The score of one token."""
         if (zone, kind) not in self._known:
             usual = _KIND_PRIORS.get(kind, _PROSE_TAG_PRIOR if kind in PROSE else _OTHER_PRIOR)
-            prior, (content, total) = _ZONE_PRIORS.get(zone, usual), self.seen.get((zone, kind), (0, 0))
+            prior = _ZONE_PRIORS.get(zone, usual * _RIM_DISCOUNT if zone == "rim" else usual)
+            content, total = self.seen.get(_counted_as(zone, kind), (0, 0))
             share = prior + _MOST_TRUST * (content - prior * total) / (total + _HALF_TRUST_TOKENS)
             self._known[zone, kind] = -math.log(1 - share) if "word" in kind else math.log(share)
         return self._known[zone, kind]
@@ -117,16 +118,36 @@ def _zones(blocks: list[Block]) -> list[str]:
     """The mark is the article element with the most words, or else the main element."""
     by_article, in_main = Counter(), 0
     for block in filter(lambda block: block.text, blocks):
-        words = block.tokens.get("word", 0) + block.tokens.get("word in prose", 0)
-        by_article[block.article] += words
-        in_main += words * block.in_main
+        by_article[block.article] += _plain_words(block)
+        in_main += _plain_words(block) * block.in_main
     enough = _LEAST_MARKED_SHARE * by_article.total()
     largest = max(filter(None, by_article), key=by_article.get, default=None)
     if by_article[largest] > enough:
         return ["inside" if block.article == largest else "outside" for block in blocks]
     if in_main > enough:
         return ["inside" if block.in_main else "outside" for block in blocks]
-    return ["unmarked"] * len(blocks)
+    core = _core(blocks)
+    return ["core" if number in core else "rim" for number in range(len(blocks))]
+
+
+def _core(blocks: list[Block]) -> range:
+    """The stretch of the box with the most words. Those of the boxes directly within it count half."""
+    by_box = Counter()
+    for block in filter(lambda block: block.text, blocks):
+        for box, share in zip(block.boxes, (1, 0.5)):
+            by_box[box] += share * _plain_words(block)
+    wordiest = max(by_box, key=by_box.get, default=None)
+    members = [number for number, block in enumerate(blocks) if block.text and wordiest in block.boxes]
+    return range(members[0], members[-1] + 1) if members else range(0)
+
+
+def _plain_words(block: Block) -> int:
+    return block.tokens.get("word", 0) + block.tokens.get("word in prose", 0)
+
+
+def _counted_as(zone: str, kind: str) -> tuple[str, str]:
+    """In the core it does not matter whether a site writes its paragraphs as such or as boxes."""
+    return zone, kind.removesuffix(" in prose") if zone == "core" else kind
 
 
 def _marked_text(blocks: list[Block]) -> str:
@@ -141,8 +162,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             article = _find_article(blocks, main_text.as_py())
             for number, (block, zone) in enumerate(zip(blocks, _zones(blocks)) if article else ()):
                 for kind, count in block.tokens.items():
-                    content[zone, kind] += count * (number in article)
-                    total[zone, kind] += count
+                    content[_counted_as(zone, kind)] += count * (number in article)
+                    total[_counted_as(zone, kind)] += count
     if total:
         columns = [*zip(*total), [content[key] for key in total], total.values()]
         yield pa.record_batch(list(map(list, columns)), names=["zone", "kind", "content", "total"])

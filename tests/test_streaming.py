@@ -132,7 +132,7 @@ def test_alerts_refuse_a_tick_that_was_overtaken(spark, tmp_path):
 
 def test_all_live_measures_end_equal_to_the_dashboard(spark, awkward_dir, tmp_path):
     facts = stored_rows(awkward_dir, FACT_TABLE)
-    for part in (facts[:-40], facts[-40:]):
+    for part in (facts[:-40], facts[-40:], [{"fact_id": 10**6}]):
         deliver(tmp_path, FACT_TABLE, part)
     tables = measures.MeasureTables(spark, str(tmp_path), list(measures.LIVE_MEASURES))
     stream = FactStream(spark, str(tmp_path), {"maxFilesPerTrigger": 1})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,12 @@ class FactStream:
             return warehouse.read(FACT_TABLE).where(F.col("fact_id") <= step.last_id)
         if step.is_restated:
             raise RuntimeError("Facts that this stream has counted were restated. Start it on a new work_dir.")
-        facts = warehouse.facts_on(step.dates).where(F.col("fact_id").between(step.after_id + 1, step.last_id))
-        if facts.count() != step.last_id - step.after_id:
-            raise RuntimeError("Some committed facts were being compacted. Start the stream again.")
-        return facts
+        # The dates are incomplete if the stream saw a ledger entry of many files while it was being committed.
+        for read in (partial(warehouse.facts_on, step.dates), partial(warehouse.read, FACT_TABLE)):
+            facts = read().where(F.col("fact_id").between(step.after_id + 1, step.last_id))
+            if facts.count() == step.last_id - step.after_id:
+                return facts
+        raise RuntimeError("Some committed facts were being rewritten. Start the stream again.")
 
 
 def _next_step(entries: DataFrame, last_step: Row | None) -> DataFrame:

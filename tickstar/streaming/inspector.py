@@ -67,9 +67,9 @@ class Inspector:
         self.summary.replace_days(_by_partition(self._tallies.read()), [], batch_no)
 
     def _tally(self, messages: DataFrame, batch_no: int) -> None:
-        single = [F.expr(value).cast(data_type) for data_type, _, value in _TALLIES.values()]
+        single = [F.expr(value).cast(data_type).alias(name) for name, (data_type, _, value) in _TALLIES.items()]
         merged = [F.expr(f"{function}({name}) AS {name}") for name, (_, function, _) in _TALLIES.items()]
-        old_and_new = self._tallies.read().union(messages.select(*_KEYS, *single))
+        old_and_new = messages.select(*_KEYS, *single).union(self._tallies.read())
         self._tallies.replace_days(old_and_new.groupBy(*_KEYS).agg(*merged), [], batch_no)
 
 

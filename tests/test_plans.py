@@ -55,9 +55,17 @@ def test_a_filter_does_not_repeat_the_parsing(spark, sample_dir):
     assert (text.count("from_json"), text.count("RLIKE")) == (2, 1 + 4)
 
 
+def test_reader_groups_are_paired_with_partitions_only_after_both_are_aggregated(spark, awkward_dir):
+    lag = catalog.queries()["consumer_lag"](spark, awkward_dir)
+    join = lag._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.child()
+    assert [join.left().nodeName(), join.right().nodeName()] == ["Aggregate", "Aggregate"]
+    assert len(re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(lag))) == 1
+
+
 @pytest.mark.parametrize(
-    "name",
-    ["consumer_lag", "cross_rates", "missed_messages", "moving_average", "reported_change_check", "return_correlation"],
+    "name", ["cross_rates", "missed_messages", "moving_average", "reported_change_check", "return_correlation"]
 )
 def test_no_rows_are_paired_without_a_key(spark, awkward_dir, cut_groups, name):
     text = plan(catalog.queries()[name](spark, awkward_dir))

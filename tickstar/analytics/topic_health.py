@@ -39,6 +39,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
     The groups' positions cut a partition into a few segments. The topic is scanned once and reduced to
     those segments, at most one per group and partition. Each group then adds up the ones from its position on.
+    The report has a row for every group on every partition, so these two small tables are paired without a key.
     """
     positions = latest_commits(commits)
     cuts = materialize_lookup(positions.groupBy("partition_no").agg(F.expr("collect_set(next_offset) AS cuts")))
@@ -47,14 +48,12 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("partition_no", F.expr("array_max(filter(cuts, cut -> cut <= msg_offset)) AS cut"))
         .agg(F.expr("count(*) AS size"), F.expr("min(msg_time) AS oldest"), F.expr("max(msg_offset) AS last_offset"))
     )
-    layout = segments.agg(F.collect_list(F.struct(*segments.columns))).scalar()
     groups = positions.groupBy("group_name").agg(
         F.expr("map_from_entries(collect_list(struct(partition_no, next_offset))) AS position")
     )
     is_unread = "position[partition_no] IS NULL OR cut >= position[partition_no]"
     return (
-        groups.withColumn("layout", layout)
-        .selectExpr("group_name", "position", "inline(layout)")
+        groups.crossJoin(segments)
         .groupBy("group_name", "partition_no")
         .agg(
             F.expr("max(position[partition_no]) AS next_offset"),

@@ -1,4 +1,4 @@
-"""Give each row the totals of its group, however large the group is."""
+"""Give each row the totals or the attributes of its group, however large the group is."""
 
 from __future__ import annotations
 
@@ -18,8 +18,19 @@ def with_totals(
     Each group is salted by ``spread_by``, a column that varies within it. Only one subtotal per salt meets the
     rest of the group, so a key that holds most of the rows still occupies all tasks evenly.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salted = _salted(rows, spread_by)
     subtotals = [F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items()]
     whole = [f"{function}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (function, _) in totals.items()]
     cells = salted.groupBy(key, "_salt").agg(*subtotals).selectExpr(key, "_salt", *whole)
     return salted.join(cells.repartition(key, "_salt"), [key, "_salt"]).select(*rows.columns, *totals)
+
+
+def salted_left_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to one row per ``key``, salted like ``with_totals``. That row goes only to the salts in use."""
+    salted = _salted(rows, spread_by)
+    cells = salted.select(key, "_salt").distinct().join(groups, key)
+    return salted.join(cells, [key, "_salt"], "left").drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))

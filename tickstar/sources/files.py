@@ -71,7 +71,8 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a file or folder."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+    return spark.read.schema(schema).parquet(path).selectExpr(*quoted)
 
 
 def read_all(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -64,18 +64,22 @@ def remove_repeats(docs: DataFrame, min_length: int, crowded_from: int = 1024) -
     if min_length < 1 or not 1 < crowded_from <= _STRETCHES_PER_SORT:
         raise ValueError(f"min_length must be positive, and crowded_from between 2 and {_STRETCHES_PER_SORT}.")
     keyed = keyed_texts(docs)
-    stretches = keyed.mapInArrow(
-        partial(_stretches, length=min_length), f"{ROW_KEY}, start long, size long, anchor long, sightings long"
-    )
-    wanted = _with_repeated_anchor(materialize(stretches), crowded_from)
-    per_document = wanted.groupBy("row_key").agg(F.expr("collect_set(struct(start, size, lane, crowded)) AS wanted"))
+    schema = f"{ROW_KEY}, row_no long, start long, size long, anchor long, sightings long"
+    numbered = keyed.withColumn("row_no", F.monotonically_increasing_id())
+    stretches = materialize(numbered.mapInArrow(partial(_stretches, length=min_length), schema))
+    # The many rows per document carry a short number in place of its key.
+    row_numbers = stretches.where("start = 0").groupBy("row_key").agg(F.min("row_no").alias("row_no"))
+
+    def per_document(rows: DataFrame, collected: str) -> DataFrame:
+        return rows.groupBy("row_no").agg(F.expr(collected)).join(row_numbers, "row_no")
 
-    # Both joins need the texts partitioned alike, so Spark shuffles them only once.
+    # Both joins with the texts need them partitioned alike, so Spark shuffles them only once.
+    wanted = _with_repeated_anchor(stretches, crowded_from)
     excerpts = (
-        keyed.join(per_document, "row_key")
-        .selectExpr("row_key", "wanted", "binary(text) AS bytes")
+        keyed.join(per_document(wanted, "collect_list(struct(start, size, lane, crowded)) AS wanted"), "row_key")
+        .selectExpr("row_no", "wanted", "binary(text) AS bytes")
         .selectExpr(
-            "row_key",
+            "row_no",
             "inline(transform(wanted, s -> struct(s.start, s.lane, s.crowded, "
             "substring(bytes, s.start + 1, s.size) AS excerpt)))",
         )
@@ -83,15 +87,12 @@ def remove_repeats(docs: DataFrame, min_length: int, crowded_from: int = 1024) -
     found = (
         excerpts.repartition("lane")
         .sortWithinPartitions("lane")
-        .mapInArrow(partial(_search, length=min_length), f"{ROW_KEY}, start long, end long, fingerprint binary")
-    )
-    same_string = "PARTITION BY fingerprint, if(fingerprint IS NULL, xxhash64(row_key, start), 0)"
-    repeats = (
-        found.selectExpr("*", f"count(*) OVER ({same_string}) AS reports")
-        .where("fingerprint IS NULL OR reports > 1")
-        .groupBy("row_key")
-        .agg(F.expr("sort_array(collect_set(struct(start, end))) AS repeats"))
+        .mapInArrow(partial(_search, length=min_length), "row_no long, start long, end long, fingerprint binary")
     )
+    same_string = "PARTITION BY fingerprint, if(fingerprint IS NULL, row_no, 0)"
+    counted = found.selectExpr("*", f"count(*) OVER ({same_string}) AS reports")
+    confirmed = counted.where("fingerprint IS NULL OR reports > 1")
+    repeats = per_document(confirmed, "sort_array(collect_set(struct(start, end))) AS repeats")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return keyed.join(repeats, "row_key", "left").mapInArrow(_cut_out, schema)
 
@@ -113,6 +114,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         yield pa.record_batch(
             {
                 "row_key": portion["row_key"].take(rows),
+                "row_no": portion["row_no"].take(rows),
                 "start": starts - borders[rows],
                 "size": stops - starts + length - 1,
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
@@ -143,7 +145,7 @@ def _with_repeated_anchor(stretches: DataFrame, crowded_from: int) -> DataFrame:
 
     The join is salted 64 ways. An anchor remembers its salts as bits, so it is only sent to those in use.
     """
-    salted = stretches.selectExpr("*", "int(shiftrightunsigned(xxhash64(row_key, start), 58)) AS salt")
+    salted = stretches.selectExpr("*", "int(shiftrightunsigned(xxhash64(row_no, start), 58)) AS salt")
     repeated = (
         salted.groupBy("anchor")
         .agg(F.expr("sum(sightings) AS total"), F.expr("bit_or(shiftleft(1L, salt)) AS salts"))
@@ -152,9 +154,9 @@ def _with_repeated_anchor(stretches: DataFrame, crowded_from: int) -> DataFrame:
         .where("getbit(salts, salt) = 1")
         .selectExpr("anchor", "salt", f"total DIV {crowded_from} + 1 AS lanes")
     )
-    lane = "xxhash64(anchor, pmod(xxhash64(row_key, start), lanes)) AS lane"
+    lane = "xxhash64(anchor, pmod(xxhash64(row_no, start), lanes)) AS lane"
     wanted = salted.join(repeated, ["anchor", "salt"])
-    return wanted.selectExpr("row_key", "start", "size", lane, "lanes > 1 AS crowded")
+    return wanted.selectExpr("row_no", "start", "size", lane, "lanes > 1 AS crowded")
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -191,8 +193,8 @@ def _ranges(
     group: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, sizes: np.ndarray | int, fingerprints: list
 ) -> pa.RecordBatch:
     starts = group["start"].to_numpy()[rows] + offsets
-    columns = [group["row_key"].take(rows), starts, starts + sizes, pa.array(fingerprints, pa.binary())]
-    return pa.record_batch(columns, names=["row_key", "start", "end", "fingerprint"])
+    columns = [group["row_no"].take(rows), starts, starts + sizes, pa.array(fingerprints, pa.binary())]
+    return pa.record_batch(columns, names=["row_no", "start", "end", "fingerprint"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

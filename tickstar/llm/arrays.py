@@ -13,18 +13,27 @@ from tickstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_ROW_BYTES = 16
 # The multipliers of the SplitMix64 finaliser.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def in_portions(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Non-empty slices that hold at most ``limit`` bytes of a text or binary column, plus one row."""
+    """The same rows in portions of about ``limit`` bytes of a text or binary column; at most that plus one row."""
+    waiting, total = [], 0
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for first, end in pairwise(run_borders(starts // limit)):
-            yield batch.slice(first, end - first)
-        # A worker serves many tasks, and Arrow would hold on to the peak memory of each.
-        pa.default_memory_pool().release_unused()
+        offsets = total + offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
+        portion_of, total = offsets // limit, offsets[-1]
+        for first, end in pairwise(run_borders(portion_of[:-1])):
+            waiting.append(batch[first:end])
+            if portion_of[end] > portion_of[first]:
+                yield pa.concat_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+    # A worker serves many tasks, and its allocators would hold on to the peak memory of each.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def in_whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:

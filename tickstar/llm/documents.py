@@ -14,6 +14,19 @@ from tickstar.sources.scratch import materialize_lookup
 
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, on a session that hands them to Python 2 MiB at a time, unless it has chosen a size itself.
+
+    Spark's default lets a batch of texts reach 64 MiB, of which the JVM and the worker each hold several copies
+    outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(2 << 20)))
+    return rows
+
 
 def text_or_empty() -> Column:
     """The text, with null read as empty."""
@@ -26,13 +39,13 @@ def row_key() -> Column:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a non-null ``text``."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    """Only ``doc_id`` and a non-null ``text``, in small batches should they go to Python."""
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only ``row_key`` and a non-null ``text``."""
-    return docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
+    """Only ``row_key`` and a non-null ``text``, in small batches should they go to Python."""
+    return in_small_batches(docs).select(row_key().alias("row_key"), text_or_empty().alias("text"))
 
 
 def row_hash(row: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.llm.arrays import bytes_of, dealt, flat
-from tickstar.llm.documents import one_row_per, text_or_empty
+from tickstar.llm.documents import in_small_batches, one_row_per, text_or_empty
 from tickstar.operators.totals import with_totals
 from tickstar.session import ship_with_tasks, shuffle_partitions
 from tickstar.sources.scratch import materialize
@@ -45,7 +45,7 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     an empty table gives no rows.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
-    hashes = materialize(docs.select("doc_id", _digest().alias("digest"), row_no))
+    hashes = materialize(in_small_batches(docs).select("doc_id", _digest().alias("digest"), row_no))
     may_repeat = _repeat_filter(hashes, max_filter_bytes)("digest")
     rank = "struct(doc_id, row_no)"
     unique = hashes.where(~may_repeat).selectExpr("*", f"{rank} AS winner", "1L AS group_size")
@@ -62,7 +62,8 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns. A hash of the row decides among equal ids."""
-    may_repeat = _repeat_filter(materialize(docs.select(_digest().alias("digest"))), max_filter_bytes)(_digest())
+    hashes = materialize(in_small_batches(docs).select(_digest().alias("digest")))
+    may_repeat = _repeat_filter(hashes, max_filter_bytes)(_digest())
     return docs.where(~may_repeat).union(one_row_per(docs, F.when(may_repeat, _digest())))
 
 

@@ -47,7 +47,7 @@ from tickstar.sources.scratch import materialize, materialize_lookup
 ship_with_tasks(__name__)
 
 _TEXT_PORTION_BYTES = 1 << 19
-_SIGNATURE_PORTION_BYTES = 8 << 20
+_SIGNATURE_PORTION_BYTES = 4 << 20
 _SIGNATURES_PER_BUCKET = 1 << 20
 # A smaller set takes as much room in a block as one of this size, which bounds the number of sets there.
 _LEAST_ROOM = 256

@@ -31,7 +31,7 @@ _MIN_TOXIC_SHARE = 0.3
 _MIN_WEIGHT = 0.05
 _PULL_TO_START = 0.05
 _GRADIENT_STEPS = 1000
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 4 << 20
 
 
 def fit_lexicon(

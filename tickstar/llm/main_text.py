@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.functions.barriers import once
+from tickstar.llm.documents import in_small_batches
 from tickstar.llm.html_blocks import PROSE, Block, split_blocks
 from tickstar.session import ship_with_tasks
 
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights())
     def extract(html: pa.Array) -> pa.Array:
         return pa.array((weights.main_text(page.as_py() or "") for page in html), pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(extract, "string")("html")).drop("html")
+    return in_small_batches(pages).withColumn("text", F.arrow_udf(extract, "string")("html")).drop("html")
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:

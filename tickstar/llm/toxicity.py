@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.llm.arrays import in_portions
-from tickstar.llm.documents import text_or_empty
+from tickstar.llm.documents import in_small_batches, text_or_empty
 from tickstar.llm.folding import fold
 from tickstar.session import ship_with_tasks
 
@@ -103,12 +103,12 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Only the text decides, and all of it is read. Null and empty texts get the score of a text without matches.
     Null and repeated ids pass through, other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", _score(lexicon).alias("score"))
+    return in_small_batches(docs).select("doc_id", _score(lexicon).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, reject_from: float = REJECT_FROM) -> DataFrame:
     """The rows that score below ``reject_from``, with all their columns."""
-    return docs.where(_score(lexicon) < reject_from)
+    return in_small_batches(docs).where(_score(lexicon) < reject_from)
 
 
 def folded_portions(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

@@ -40,7 +40,7 @@ from tickstar.llm.ordering import with_offsets
 from tickstar.llm.pigeonhole import Partitioning
 from tickstar.llm.shingles import shingle_sets
 from tickstar.operators.components import connected_components
-from tickstar.operators.totals import with_totals
+from tickstar.operators.totals import salted_left_join, with_totals
 from tickstar.session import ship_with_tasks, shuffle_partitions
 from tickstar.sources.scratch import materialize, materialize_lookup
 
@@ -86,12 +86,7 @@ def _groups(docs: DataFrame, width: int, partitioning: Partitioning, block_shing
     profiles = keyed.mapInArrow(partial(_profiles, width=width, partitioning=partitioning), schema)
     profiles = materialize(profiles.withColumn("row_no", F.monotonically_increasing_id()))
 
-    rows = profiles.select("row_key", "row_no", "size", "set_hash")
-    members = materialize(
-        with_totals(rows.where("size > 0"), "set_hash", "row_no", first=("min", "struct(row_key, row_no)"))
-        .selectExpr("row_key", "row_no", "size", "first.row_no AS set_id", "first.row_key AS first_key")
-        .union(rows.where("size = 0").select("row_key", "row_no", "size", "row_no", "row_key"))
-    )
+    members = materialize(_with_first_row_of_set(profiles.select("row_key", "row_no", "size", "set_hash")))
     copies = materialize_lookup(members.where("row_no != set_id").select("row_no"))
     sets = profiles.join(copies, "row_no", "left_anti").withColumnRenamed("row_no", "set_id")
 
@@ -103,11 +98,21 @@ def _groups(docs: DataFrame, width: int, partitioning: Partitioning, block_shing
     roots = _link(shingled, rarest, partitioning).join(blocks.select("set_id", "row_key"), "set_id")
 
     leaders = with_totals(materialize(roots), "root", "set_id", leader=("min", "row_key")).select("set_id", "leader")
-    return members.join(materialize_lookup(leaders), "set_id", "left").selectExpr(
+    return salted_left_join(members, materialize_lookup(leaders), "set_id", "row_no").selectExpr(
         "row_key", "row_no", "size", "set_id", "coalesce(leader, first_key) AS leader"
     )
 
 
+def _with_first_row_of_set(rows: DataFrame) -> DataFrame:
+    """Replace ``set_hash`` by the ``set_id`` and ``first_key`` of the first row that has it. Empty sets stay apart."""
+    first = "struct(row_key, row_no)"
+    equal = with_totals(rows.where("size > 0"), "set_hash", "row_no", first=("min", first))
+    empty = rows.where("size = 0").selectExpr("*", first)
+    return equal.union(empty).selectExpr(
+        "row_key", "row_no", "size", "first.row_no AS set_id", "first.row_key AS first_key"
+    )
+
+
 def _rarest_shared_signatures(sets: DataFrame) -> DataFrame:
     """Rows of ``set_id`` and ``signature`` such that any two similar sets have one in common.
 
@@ -176,10 +181,13 @@ def _visits(entries: DataFrame) -> DataFrame:
         .where("min_group < max_group AND min_block < max_block")
         .selectExpr("signature", "set_id", "block", "group", "group > min_group AS is_outsider")
     )
-    hosts = unsettled.groupBy("signature", F.col("block").alias("host")).agg(F.expr("any(is_outsider) AS has_outsider"))
+    # Blocks are matched first, so that the sets of a common signature are joined block by block.
+    blocks = unsettled.groupBy("signature", "block").agg(F.expr("any(is_outsider) AS has_outsider"))
+    hosts = blocks.toDF("signature", "host", "hosts_outsider")
+    meetings = blocks.join(hosts, "signature").where("block != host AND (has_outsider OR hosts_outsider)")
     return (
-        unsettled.join(hosts, "signature")
-        .where("block != host AND (is_outsider OR has_outsider)")
+        unsettled.join(meetings, ["signature", "block"])
+        .where("is_outsider OR hosts_outsider")
         .selectExpr("set_id", "group", "least(block, host) AS low", "greatest(block, host) AS high")
         .distinct()
     )

@@ -26,7 +26,9 @@ from tickstar.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_PORTION_BYTES = 4 << 20
+# Packing usually ends a pipeline, when the executors' JVMs have grown and leave little room for Python.
+_PORTION_BYTES = 1 << 20
+_CACHE_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
+    vocabulary = Vocabulary(docs.sparkSession, tokenizer_path, _CACHE_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches, "text", _PORTION_BYTES):

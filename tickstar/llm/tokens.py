@@ -21,8 +21,8 @@ from tickstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_BYTES = 64 << 20
+_ID_LIST = pa.list_(pa.int32())
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 # The first bytes of the UTF-8 forms of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -37,30 +37,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Vocabulary:
     """A tokenizer file, read where the application runs and broadcast, so that executors need no copy of it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, cache_bytes: int = _CACHE_BYTES):
+        self._cache_bytes = cache_bytes
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def encoder(self) -> Encoder:
         """This worker's encoder. It lives as long as the broadcast, so its words serve later tasks as well."""
         shared = self._shared.value
         if "encoder" not in shared:
-            shared["encoder"] = Encoder(Tokenizer.from_str(shared["definition"]))
+            shared["encoder"] = Encoder(Tokenizer.from_str(shared["definition"]), self._cache_bytes)
         return shared["encoder"]
 
 
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    A tokenizer that turns out to look across word borders is given whole texts instead.
+    It remembers the first ``cache_bytes`` of words that it meets, which include all common ones. A tokenizer that
+    turns out to look across word borders is given whole texts instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, cache_bytes: int = _CACHE_BYTES):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.tokenizer, self._room = tokenizer, cache_bytes
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _ID_LIST)
 
         spellings = tokenizer.get_vocab()
         self.size = max(spellings.values()) + 1
@@ -92,26 +94,30 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only those not met before go to the tokenizer."""
         places = pc.index_in(self._words, words)
-        source = np.full(len(words), -1)
-        source[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
         is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False) & self._cuts_words
-        plain, others = np.flatnonzero((source < 0) & is_plain), np.flatnonzero((source < 0) & ~is_plain)
-        new = np.concatenate([plain, others])
-        source[new] = len(self._words) + np.arange(len(new))
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
 
         joined = map(self._encode_joined, batched(words.take(plain).to_pylist(), _WORDS_PER_CALL))
         single = map(self._encode_each, batched(words.take(others).to_pylist(), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *joined, *(pa.array(lists, self._ids.type) for lists in single)])
-        if len(self._words) < _REMEMBERED_WORDS and self._words.nbytes + ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
-        return ids.take(source)
+        new, new_ids = np.append(plain, others), pa.concat_arrays([*joined, pa.array(chain(*single), _ID_LIST)])
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, new_ids])
+        if len(new) and self._room > 0:
+            self._remember(words.take(new), new_ids)
+        return ids.take(np.argsort(np.append(known, new)))
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids = pa.chunked_array([*self._ids.chunks, ids])
+        self._room -= words.nbytes + ids.nbytes
 
     def _encode_joined(self, words: tuple[str, ...]) -> pa.ListArray:
         """Words of a space and letters, in one call. The vocabulary shows which tokens open or close a word."""
         ids = np.fromiter(chain(*self._encode_each(["".join(words)])), np.int32)
         marks = np.flatnonzero(self._is_at_border[ids])
         if len(marks) != len(words):
-            return pa.array(self._encode_each(words), self._ids.type)
+            return pa.array(self._encode_each(words), _ID_LIST)
         return list_array(ids, np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids)))
 
     def _encode_each(self, texts: list[str] | tuple[str, ...]) -> list[list[int]]:

@@ -42,6 +42,11 @@ def sole_value(parsed: str, data_type: DataType) -> str:
     return f"if({_end_mark(data_type)[2].format(f'get({found}, 1)')} IS NULL, NULL, get({found}, 0))"
 
 
+def may_be_respelled(text_field: Column) -> Column:
+    """Whether a parsed text field looks the way Spark spells a number that it finds there."""
+    return F.regexp_like(text_field, F.lit(r'^(?:-?[\d.]++(?:E-?\d++)?|"-?Infinity")$'))
+
+
 def mark_tokens(text: Column) -> Column:
     """The same JSON with every number and string, field names included, as a token."""
     return F.regexp_replace(text, rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)', f'"$2{MARK}$1"')

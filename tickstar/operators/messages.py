@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tickstar.functions.barriers import all_once, once
 from tickstar.functions.clock import event_time
 from tickstar.functions.numbers import any_non_finite
-from tickstar.functions.strict_json import MARK, mark_tokens, parse_json, sole_value, to_json_with_nulls, token_number
+from tickstar.functions.strict_json import (
+    MARK,
+    mark_tokens,
+    may_be_respelled,
+    parse_json,
+    sole_value,
+    to_json_with_nulls,
+    token_number,
+)
 from tickstar.schemas import DOUBLE_MEASURES, MEASURES, STRING, TICK_FIELDS, record
 
 NO_KEY = "No Key"
@@ -18,8 +26,6 @@ MESSAGE_KEY = "string(msg_key) AS message_key"
 SHOWN_KEY = f"if(length(msg_key) > 0, string(msg_key), '{NO_KEY}') AS message_key"
 
 _TOKENS = record(**{MARK + name: STRING for name in TICK_FIELDS})
-# How Spark spells a number that it finds in a text field.
-_RESPELLED_NUMBER = r'^(?:-?[\d.]++(?:E-?\d++)?|"-?Infinity")$'
 
 
 def message_text() -> Column:
@@ -52,7 +58,7 @@ def decode_ticks(messages: DataFrame, fields: Collection[str] = tuple(TICK_FIELD
     doubles = [f"_tick.{name}" for name in fields if name in DOUBLE_MEASURES]
     is_doubtful = F.isnotnull("_typed.flaw") | any_non_finite(*doubles)
     for name in (name for name in fields if name not in MEASURES):
-        is_doubtful |= F.regexp_like(f"_tick.{name}", F.lit(_RESPELLED_NUMBER))
+        is_doubtful |= may_be_respelled(F.col(f"_tick.{name}"))
     tokens = F.when(is_doubtful, parse_json(mark_tokens(text), _TOKENS))
 
     is_malformed = "_tick IS NULL OR _tokens.flaw IS NOT NULL"

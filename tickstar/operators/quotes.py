@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickstar.functions import strict_json
-from tickstar.functions.barriers import once
+from tickstar.functions.barriers import all_once
 from tickstar.functions.clock import iso_stamp
 from tickstar.schemas import DOUBLE, LONG, STRING, TICK_FIELDS, record
 
@@ -28,8 +28,8 @@ PAGE_SIZE = 100
 # The order in which fetched ticks are published.
 FETCH_ORDER = ("msg_time", "response_id", "quote_no")
 
-# Quotes are read as tokens. Caps and volumes may come with a fraction, which any numeric type would round.
-_QUOTES = ArrayType(record(**{strict_json.MARK + source: STRING for source in QUOTE_FIELDS.values()}))
+_QUOTES = ArrayType(record(**{source: TICK_FIELDS[name] for name, source in QUOTE_FIELDS.items()}))
+_TOKENS = ArrayType(record(**{strict_json.MARK + source: STRING for source in QUOTE_FIELDS.values()}))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -44,21 +44,29 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per distinct response, with its ``quotes``; these are null unless it is usable.
 
-    A response is usable if its status is 200 and its body is a JSON array of objects.
+    A response is usable if its status is 200 and its body is a JSON array of objects. Fractions of caps and volumes
+    are cut off as text, since any numeric type would round them. A body in which the typed parse still finds a flaw,
+    or a number in a text field, is read again as ``tokens``, which then count instead.
     """
-    is_usable = F.expr("http_status = 200 AND _body.flaw IS NULL AND forall(quotes, quote -> quote IS NOT NULL)")
+    typed = strict_json.parse_json(_without_fractions(F.col("body")), _QUOTES)
+    texts = F.concat("quotes.id", "quotes.symbol", "quotes.name")
+    is_doubtful = F.isnotnull("_typed.flaw") | F.exists(texts, strict_json.may_be_respelled)
+    tokens = F.when(is_doubtful, strict_json.parse_json(strict_json.mark_tokens(F.col("body")), _TOKENS))
+    is_usable = "http_status = 200 AND _tokens.flaw IS NULL AND forall(quotes, quote -> quote IS NOT NULL)"
+    results = f"if({is_usable}, quotes, NULL) AS quotes", f"{strict_json.sole_value('_tokens', _TOKENS)} AS tokens"
     return (
         distinct_responses(responses)
-        .withColumn("_body", strict_json.parse_json(strict_json.mark_tokens(F.col("body")), _QUOTES))
-        .selectExpr("*", f"{strict_json.sole_value('_body', _QUOTES)} AS quotes")
-        .withColumn("quotes", once(F.when(is_usable, F.col("quotes"))))
-        .drop("_body")
+        .withColumn("_typed", typed)
+        .selectExpr("*", f"{strict_json.sole_value('_typed', _QUOTES)} AS quotes")
+        .withColumn("_tokens", tokens)
+        .selectExpr(*responses.columns, all_once(*results))
     )
 
 
 def quoted_ids() -> Column:
-    """The coin ids in the ``quotes`` of a parsed response."""
-    return F.transform(f"quotes.{strict_json.MARK}{QUOTE_FIELDS['coin_id']}", strict_json.token_text)
+    """The coin ids in a parsed response; null unless it is usable."""
+    exact = F.transform(f"tokens.{strict_json.MARK}id", strict_json.token_text)
+    return F.when(F.isnotnull("quotes"), F.coalesce(exact, "quotes.id"))
 
 
 def normalize_quotes(parsed: DataFrame) -> DataFrame:
@@ -104,11 +112,19 @@ def market_cap_page(ticks: DataFrame, page: int = 1, page_size: int = PAGE_SIZE)
     return ranked.where(F.col("cap_rank").between((page - 1) * page_size + 1, page * page_size))
 
 
+def _without_fractions(body: Column) -> Column:
+    """One pattern per amount, because a pattern that starts with fixed text is found much faster."""
+    for key in (f'"{source}"' for name, source in QUOTE_FIELDS.items() if TICK_FIELDS[name] == LONG):
+        body = F.regexp_replace(body, rf"{key}(\s*+:\s*+-?\d++)\.\d++(?![eE.])", f"{key}$1")
+    return body
+
+
 def _tick_field(name: str) -> Column:
-    token = f"quote.{strict_json.MARK}{QUOTE_FIELDS[name]}"
-    if TICK_FIELDS[name] == LONG:
-        return F.expr(strict_json.token_whole_number(token))
-    if TICK_FIELDS[name] == DOUBLE:
-        number = f"try_cast({strict_json.token_number(token)} AS DOUBLE)"
-        return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
-    return strict_json.token_text(F.expr(token))
+    token = f"get(tokens, place).{strict_json.MARK}{QUOTE_FIELDS[name]}"
+    from_token = {
+        LONG: F.expr(strict_json.token_whole_number(token)),
+        DOUBLE: F.expr(strict_json.token_number(token)).try_cast(DOUBLE),
+        STRING: strict_json.token_text(F.expr(token)),
+    }[TICK_FIELDS[name]]
+    value = F.when(F.isnull("tokens"), F.col(f"quote.{QUOTE_FIELDS[name]}")).otherwise(from_token)
+    return F.when(F.abs(value) < float("inf"), value) if TICK_FIELDS[name] == DOUBLE else value

@@ -55,6 +55,7 @@ def test_passages_copies_and_periodic_text(spark, crowded_from):
     rows = [
         *((number, f"{prose(number + 10, 20)} {passage} {prose(number + 50, 20)}") for number in range(20)),
         *((100 + number, edited(prose(3, 300), number, 4)) for number in range(10)),
+        *[(150, prose(5, 100)), (151, prose(5, 100)), (152, prose(5, 60)), (153, "too short"), (154, "too short")],
         *[(200, f"<{exact}>"), (201, f"[{exact}]"), (202, f"({exact[:199]})"), (203, exact[:100]), (204, exact[100:])],
         *[(300, "x" * 200), (301, "y" * 201), (302, "abc" * 2000), (303, f"{prose(4, 40)} and {prose(4, 40)}")],
         *odd_documents(),

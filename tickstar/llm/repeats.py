@@ -5,7 +5,8 @@ Equal strings are neighbours in suffix order, so that order is needed only among
 1. The *anchor* of a position is the smallest rolling hash inside the string that starts there, so equal strings
    have equal anchors. Consecutive positions with one anchor form a *stretch*.
 2. Stretches whose anchor occurs only once cannot repeat, and go no further. The bytes of the others are shuffled
-   by anchor, which makes each task's share of them highly repetitive.
+   by anchor, which makes each task's share of them highly repetitive. Of identical documents, which are removed
+   whole, only one sends its bytes.
 3. A task sorts their suffixes by prefix-free parsing (``suffix_order``) and compares neighbours byte by byte.
 4. An anchor with too many stretches is spread over several tasks. These also report one fingerprint per distinct
    string, and a count of those finds the strings whose copies went to different tasks.
@@ -37,6 +38,7 @@ from tickstar.llm.arrays import (
 )
 from tickstar.llm.documents import ROW_KEY, keyed_texts
 from tickstar.llm.suffix_order import agrees_with_next, sort_suffixes
+from tickstar.operators.totals import with_totals
 from tickstar.session import ship_with_tasks
 from tickstar.sources.scratch import materialize
 
@@ -64,41 +66,56 @@ def remove_repeats(docs: DataFrame, min_length: int, crowded_from: int = 1024) -
     if min_length < 1 or not 1 < crowded_from <= _STRETCHES_PER_SORT:
         raise ValueError(f"min_length must be positive, and crowded_from between 2 and {_STRETCHES_PER_SORT}.")
     keyed = keyed_texts(docs)
-    schema = f"{ROW_KEY}, row_no long, start long, size long, anchor long, sightings long"
+    schema = f"{ROW_KEY}, row_no long, digest binary, start long, size long, anchor long, sightings long"
     numbered = keyed.withColumn("row_no", F.monotonically_increasing_id())
     stretches = materialize(numbered.mapInArrow(partial(_stretches, length=min_length), schema))
-    # The many rows per document carry a short number in place of its key.
-    row_numbers = stretches.where("start = 0").groupBy("row_key").agg(F.min("row_no").alias("row_no"))
-
-    def per_document(rows: DataFrame, collected: str) -> DataFrame:
-        return rows.groupBy("row_no").agg(F.expr(collected)).join(row_numbers, "row_no")
+    register = materialize(_register(stretches))
 
+    wanted = _with_repeated_anchor(stretches, crowded_from).groupBy("row_no")
+    wanted = wanted.agg(F.expr("collect_list(struct(start, size, lane, crowded)) AS wanted"))
     # Both joins with the texts need them partitioned alike, so Spark shuffles them only once.
-    wanted = _with_repeated_anchor(stretches, crowded_from)
-    excerpts = (
-        keyed.join(per_document(wanted, "collect_list(struct(start, size, lane, crowded)) AS wanted"), "row_key")
-        .selectExpr("row_no", "wanted", "binary(text) AS bytes")
-        .selectExpr(
-            "row_no",
-            "inline(transform(wanted, s -> struct(s.start, s.lane, s.crowded, "
-            "substring(bytes, s.start + 1, s.size) AS excerpt)))",
-        )
+    repeats = _repeats(keyed.join(register.where("is_first_copy").join(wanted, "row_no"), "row_key"), min_length)
+    whole = "array(struct(0L AS start, bigint(octet_length(text)) AS end))"
+    return (
+        keyed.join(register.join(repeats, "row_no", "left"), "row_key", "left")
+        .selectExpr("row_key", "text", f"if(has_copies, {whole}, repeats) AS repeats")
+        .mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     )
-    found = (
-        excerpts.repartition("lane")
-        .sortWithinPartitions("lane")
-        .mapInArrow(partial(_search, length=min_length), "row_no long, start long, end long, fingerprint binary")
+
+
+def _register(stretches: DataFrame) -> DataFrame:
+    """One row per document with stretches. Its ``row_no`` stands in for its key in the many rows about it."""
+    firsts = stretches.where("start = 0").select("row_key", "row_no", "digest")
+    counted = with_totals(firsts, "digest", "row_no", first_copy=("min", "row_no"), copies=("sum", "1L"))
+    return counted.groupBy("row_key").agg(
+        F.expr("min(row_no) AS row_no"),
+        F.expr("any(row_no = first_copy) AS is_first_copy"),
+        F.expr("any(copies > 1) AS has_copies"),
     )
+
+
+def _repeats(docs: DataFrame, length: int) -> DataFrame:
+    """For texts with their ``wanted`` stretches: per ``row_no``, the sorted ranges that repeat."""
+    excerpt = "struct(s.start, s.lane, s.crowded, substring(bytes, s.start + 1, s.size) AS excerpt)"
     same_string = "PARTITION BY fingerprint, if(fingerprint IS NULL, row_no, 0)"
-    counted = found.selectExpr("*", f"count(*) OVER ({same_string}) AS reports")
-    confirmed = counted.where("fingerprint IS NULL OR reports > 1")
-    repeats = per_document(confirmed, "sort_array(collect_set(struct(start, end))) AS repeats")
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return keyed.join(repeats, "row_key", "left").mapInArrow(_cut_out, schema)
+    return (
+        docs.selectExpr("row_no", "wanted", "binary(text) AS bytes")
+        .selectExpr("row_no", f"inline(transform(wanted, s -> {excerpt}))")
+        .repartition("lane")
+        .sortWithinPartitions("lane")
+        .mapInArrow(partial(_search, length=length), "row_no long, start long, end long, fingerprint binary")
+        .selectExpr("*", f"count(*) OVER ({same_string}) AS reports")
+        .where("fingerprint IS NULL OR reports > 1")
+        .groupBy("row_no")
+        .agg(F.expr("sort_array(collect_set(struct(start, end))) AS repeats"))
+    )
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every stretch with its bytes' range, and how often its anchor is sighted in it."""
+    """Every stretch with its bytes' range, and how often its anchor is sighted in it.
+
+    A document's first stretch also has the ``digest`` of its whole text.
+    """
     for portion in in_portions(batches, "text", _PORTION_BYTES):
         data, borders = bytes_of(portion["text"])
         if len(data) < length:
@@ -111,10 +128,12 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         whole = owners_of(pieces)
         rows, starts = rows[whole], cuts[whole] + spans(0, pieces) * _STRETCH_POSITIONS
         stops = np.minimum(starts + _STRETCH_POSITIONS, cuts[whole + 1])
+        digests = pa.array([xxhash.xxh3_128_digest(data[start:end]) for start, end in pairwise(borders)])
         yield pa.record_batch(
             {
                 "row_key": portion["row_key"].take(rows),
                 "row_no": portion["row_no"].take(rows),
+                "digest": digests.take(pa.array(rows, mask=starts > borders[rows])),
                 "start": starts - borders[rows],
                 "size": stops - starts + length - 1,
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],

@@ -30,6 +30,10 @@ CASES = [
     (ORIGINAL, 1, False),
     (ORIGINAL.lower().replace(".", " ;\n"), 1, False),
     (ORIGINAL.upper(), 1, False),
+    (ORIGINAL.title(), 1, False),
+    (prose(3, 100).title(), 3, False),
+    ("What Is The Capital Of France?", 2, False),
+    ("What Is The Meaning Of Life?", None, False),
     (ORIGINAL.replace("exactly", "no fewer than"), 1, False),
     (QUESTION.format("Zoë", "Ravi", "2,500.5", "seven", "km", "Zoë", "Ravi", "Ravi"), 1, True),
     (QUESTION.format("Zoë", "Ravi", "4", "9", "km", "Kim", "Lee", "Omar"), None, False),

@@ -71,6 +71,14 @@ def test_fitting_learns_unknown_stems_but_not_the_words_of_a_much_copied_toxic_p
     assert score(" ".join(page.split()[:30]), lexicon) < REJECT_FROM < score("stupid idiot", lexicon)
 
 
+def test_fitting_does_not_taint_harmless_words_that_begin_like_an_insult(spark):
+    rows = [(number, f"{prose(number, 60)} {'pathetic worthless idiot' * (number < 40)}") for number in range(400)]
+    labels = spark.createDataFrame([(number, int(number < 40)) for number in range(400)], "doc_id long, toxic int")
+    lexicon = fit_lexicon(documents(spark, rows), labels, start=Lexicon.of({}))
+    assert score("a worthy idiom on the pathway to pathology", lexicon) == score("", lexicon)
+    assert score("a pathetic, worthless idiot", lexicon) > REJECT_FROM
+
+
 def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert fit_lexicon(documents(spark, odd_documents()), labels) == Lexicon.of()

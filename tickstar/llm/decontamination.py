@@ -40,6 +40,8 @@ _FUNCTION_WORDS = """
     you
 """.split()
 
+# How a copy may be written: with the item's own capitals, all in one case, or with a capital on every word.
+_CASINGS = _OWN_CASE, _ONE_CASE, _TITLE_CASE = "own", "one", "title"
 _SIEVE_WORDS = 1 << 20
 
 
@@ -95,9 +97,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def _items_found(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per document and item that it holds. Every list here is bounded by the length of one item."""
     pair = ["row_key", "item_id", "item_hash", "item_length", "width"]
+    # In Title Case nearly every word looks like a name, so there none of them may be exchanged.
+    renames = F.exists(_replacements(), lambda slot: (slot.kind == _NAME) & (slot.old != slot.new))
     alignments = (
         _hits(docs, _item_windows(benchmark, matching), matching)
-        .groupBy(*pair, "has_names", F.expr("place - item_place AS shift"))
+        .where((F.col("casing") != _TITLE_CASE) | ~renames)
+        .groupBy(*pair, "casing", F.expr("place - item_place AS shift"))
         .agg(F.collect_set("item_place").alias("places"), _union_of(_replacements()).alias("replacements"))
     )
     replacements = F.col("replacements")
@@ -115,13 +120,18 @@ def _items_found(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> D
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of every item, once with name slots and once without, for copies that lost their capitals."""
+    """The windows of every item, once for each casing, since capitals decide what counts as a name."""
+
+    def recased(token: Column) -> Column:
+        written = F.when(F.col("casing") == _TITLE_CASE, F.initcap(token)).otherwise(token)
+        return _canonical(written, F.col("casing") != _ONE_CASE)
+
     items = (
         benchmark.select("item_id", text_or_empty().alias("text"))
         .distinct()
         .select("item_id", F.xxhash64("text").alias("item_hash"), once(_tokens()).alias("tokens"))
-        .withColumn("has_names", F.explode(F.lit([True, False])))
-        .withColumn("template", once(F.transform("tokens", lambda token: _canonical(token, F.col("has_names")))))
+        .withColumn("casing", F.explode(F.lit(list(_CASINGS))))
+        .withColumn("template", once(F.transform("tokens", recased)))
         .withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
         .selectExpr("*", "size(tokens) AS item_length", f"least(size(tokens), {matching.window}) AS width")
         .select("*", F.posexplode_outer("hashes").alias("place", "first"))
@@ -129,7 +139,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("window", _window_hash(matching.window))
     )
     windows = items.select(
-        *["item_id", "item_hash", "item_length", "width", "has_names", "window"],
+        *["item_id", "item_hash", "item_length", "width", "casing", "window"],
         _join_key(matching),
         F.col("place").alias("item_place"),
         F.expr("slice(tokens, place + 1, width) AS item_tokens"),

@@ -66,15 +66,21 @@ def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The patterns whose share of toxic documents is least likely to be chance."""
-    counts = examples.mapInArrow(_count_patterns, "pattern string, toxic long, total long")
+    """The patterns whose share of toxic documents is least likely to be chance.
+
+    A stem must go on in at least two ways in toxic documents. Otherwise "pathetic" alone would taint "pathway".
+    """
+    schema = "pattern string, toxic long, total long, first_ending string, last_ending string"
+    varies = F.expr("min(first_ending) < max(last_ending) AS varies")
     evidence = (
         f"toxic * ln(toxic / total / {base_rate!r}D)"
         f" + coalesce((total - toxic) * ln((total - toxic) / total / {1 - base_rate!r}D), 0)"
     )
     best = (
-        counts.groupBy("pattern")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        examples.mapInArrow(_count_patterns, schema)
+        .groupBy("pattern")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"), varies)
+        .where("endswith(pattern, ' ') OR varies")
         .where(F.col("toxic") > max(_MIN_TOXIC_SHARE, base_rate) * F.col("total"))
         .withColumn("evidence", F.expr(evidence))
         .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
@@ -85,21 +91,41 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
 
 
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents that hold each word, and each stem of each length."""
+    """Partial counts of the documents that hold each word and each stem, and how the stem goes on in toxic ones."""
     for portion in in_portions(batches, "text", _COUNTING_BYTES):
         split = pc.split_pattern(portion["text"], " ")
         rows, words = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
         lengths = pc.utf8_length(words.dictionary).to_numpy()[words.indices]
         is_toxic = portion["toxic"].to_numpy(zero_copy_only=False)
-        stems = [(pc.utf8_slice_codeunits(words.dictionary, 0, length), "", length + 1) for length in _STEM_LENGTHS]
-        for forms, closing, shortest in [(words.dictionary, " ", 1), *stems]:
+        in_toxic = np.bincount(words.indices.to_numpy()[is_toxic[rows]], minlength=len(words.dictionary)) > 0
+        for forms, endings, closing, shortest in _words_and_stems(words.dictionary):
             forms, fits = forms.dictionary_encode(), lengths >= shortest
             pairs = np.sort(forms.indices.to_numpy().astype(np.int64)[words.indices][fits] << 32 | rows[fits])
             pairs = pairs[opens_run(pairs)]
             total = np.bincount(pairs >> 32, minlength=len(forms.dictionary))
             toxic = np.bincount(pairs[is_toxic[pairs & 0xFFFFFFFF]] >> 32, minlength=len(total))
             patterns = pc.binary_join_element_wise(" ", forms.dictionary, closing, "")
-            yield pa.record_batch({"pattern": patterns, "toxic": toxic, "total": total}).filter(total > 0)
+            extremes = _extreme_endings(forms.indices.filter(in_toxic), endings.filter(in_toxic), len(total))
+            yield pa.record_batch({"pattern": patterns, "toxic": toxic, "total": total, **extremes}).filter(total > 0)
+
+
+def _words_and_stems(words: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, str, int]]:
+    """For each kind of pattern: the words' forms, their endings, what closes a form, and the shortest word with one.
+
+    An ending is only the next letter, unless there is no longer stem to account for the rest.
+    """
+    yield words, pa.nulls(len(words), pa.string()), " ", 1
+    for length in _STEM_LENGTHS:
+        endings = pc.utf8_slice_codeunits(words, length, length + 1 if length + 1 in _STEM_LENGTHS else None)
+        yield pc.utf8_slice_codeunits(words, 0, length), endings, "", length + 1
+
+
+def _extreme_endings(forms: pa.Array, endings: pa.Array, form_count: int) -> dict[str, pa.Array]:
+    """The first and the last ending of each numbered form in alphabetical order, or null if it has none."""
+    pairs = pa.table({"form": forms, "ending": endings}).filter(pc.not_equal(endings, ""))
+    found = pairs.group_by("form", use_threads=False).aggregate([("ending", "min"), ("ending", "max")])
+    found = found.take(pc.index_in(np.arange(form_count, dtype=np.int32), found["form"].combine_chunks()))
+    return {"first_ending": found["ending_min"].combine_chunks(), "last_ending": found["ending_max"].combine_chunks()}
 
 
 def _reweigh(lexicon: Lexicon, examples: DataFrame) -> Lexicon:

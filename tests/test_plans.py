@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, expected
 from tests.support import plan, setting
 from tickstar import catalog
 from tickstar.operators import screening
-from tickstar.plans import dashboard, feed, ingest, maintenance
+from tickstar.plans import dashboard, feed, ingest, maintenance, prices
 from tickstar.sources.files import BROADCAST_LIMIT_SETTING
 from tickstar.sources.tables import topic_in
 from tickstar.sources.warehouse import ParquetWarehouse
@@ -44,6 +44,11 @@ def test_a_dimension_beyond_the_limit_is_not_broadcast(spark, awkward_dir):
         assert_same_rows(sessions, expected("session_high_low", awkward_dir))
 
 
+def test_candles_sort_only_what_a_hash_aggregation_has_left_of_the_facts(spark, sample_dir):
+    from_the_top = re.findall("SortAggregate|HashAggregate", plan(prices.price_candles(spark, sample_dir)))
+    assert from_the_top[-2:] == ["HashAggregate", "HashAggregate"]
+
+
 def test_a_watchlist_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [In(coin_id, [bitcoin,ethereum,solana])]" in plan(ingest.watchlist_filter(spark, sample_dir))
 

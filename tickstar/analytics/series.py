@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickstar.functions.clock import HOUR, MICROSECOND, MINUTE, bucket_start, epoch_micros, hours_until
 from tickstar.operators.deadband import follow_anchor
-from tickstar.operators.latest import closes
+from tickstar.operators.latest import RECENCY_SCOPE, closes, with_recency
 from tickstar.operators.ordered import Ordered, Running
 from tickstar.session import ship_with_tasks
 
@@ -26,24 +26,16 @@ ship_with_tasks(__name__)
 FACT_ORDER = ("recorded_at", "fact_id")
 POINT = ("fact_id", "coin_id", "recorded_at", "current_price")
 
-# Each column of a candle: how narrower candles combine, and its value for one fact.
-_CANDLE = {
-    "open": ("min", "struct(recorded_at, fact_id, current_price)"),
-    "high_price": ("max", "current_price"),
-    "low_price": ("min", "current_price"),
-    "close": ("max", "struct(recorded_at, fact_id, current_price)"),
-    "traded": ("max", "if(volume IS NULL, NULL, struct(recorded_at, fact_id, volume))"),
-    "tick_count": ("sum", "1L"),
-}
+# Each column of a candle, and how narrower candles combine in it.
+_CANDLE = {"open": "min", "high_price": "max", "low_price": "min", "close": "max", "traded": "max", "tick_count": "sum"}
 
 
 def price_candles(prices: DataFrame, widths_minutes: Sequence[int] = (1, 60, 1440)) -> DataFrame:
     """Open-high-low-close bars. Each width must be a multiple of the one before, from which it is built."""
     if any(wider % narrower for narrower, wider in zip(widths_minutes, widths_minutes[1:])):
         raise ValueError(f"Each width must be a multiple of the one before: {widths_minutes}")
-    merged = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in _CANDLE.items()]
-    single = [f"{value} AS {name}" for name, (_, value) in _CANDLE.items()]
-    bars, by_width = prices.selectExpr("coin_id", "recorded_at AS bar_start", *single), []
+    merged = [F.expr(f"{function}({name}) AS {name}") for name, function in _CANDLE.items()]
+    bars, by_width = _candle_parts(prices, widths_minutes[0] * MINUTE).repartition("coin_id"), []
     for width in widths_minutes:
         bars = bars.groupBy("coin_id", bucket_start("bar_start", width * MINUTE).alias("bar_start")).agg(*merged)
         by_width.append(bars.withColumn("width_minutes", F.lit(width)))
@@ -60,6 +52,24 @@ def price_candles(prices: DataFrame, widths_minutes: Sequence[int] = (1, 60, 144
     )
 
 
+def _candle_parts(prices: DataFrame, width: timedelta) -> DataFrame:
+    """The columns of ``_CANDLE`` per bar and block of ids. It is a hash aggregation, so no fact is sorted."""
+
+    def fact(pick: str, rank: str, measure: str) -> str:
+        return f"struct({', '.join(f'{pick}({name}, {rank}) AS {name}' for name in (*FACT_ORDER, measure))})"
+
+    columns = [
+        f"{fact('min_by', 'recency', 'current_price')} AS open",
+        "max(current_price) AS high_price",
+        "min(current_price) AS low_price",
+        f"{fact('max_by', 'recency', 'current_price')} AS close",
+        f"{fact('max_by', 'nvl2(volume, recency, NULL)', 'volume')} AS traded",
+        "count(*) AS tick_count",
+    ]
+    parts = with_recency(prices, width).groupBy("coin_id", *RECENCY_SCOPE).agg(*map(F.expr, columns))
+    return parts.withColumnRenamed("bucket_start", "bar_start")
+
+
 def hourly_price_grid(prices: DataFrame) -> DataFrame:
     """An unbroken hourly series from each coin's first fact to its last; empty hours carry the last price."""
     return (

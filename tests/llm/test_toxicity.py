@@ -71,6 +71,29 @@ def test_fitting_learns_unknown_stems_but_not_the_words_of_a_much_copied_toxic_p
     assert score(" ".join(page.split()[:30]), lexicon) < REJECT_FROM < score("stupid idiot", lexicon)
 
 
+@pytest.mark.parametrize("changes", [0, 5], ids=["copies", "near copies"])
+def test_the_many_words_of_long_copied_toxic_pages_do_not_crowd_out_a_rarer_insult(spark, changes):
+    pages = [prose(seed, 10_000) for seed in (998, 999)]
+    rows = [(number, f"{prose(number, 60)} {'grompl ' * 3 * (number < 12)}") for number in range(400)]
+    assert len(set(" ".join(pages).split()) - {word for _, text in rows for word in text.split()}) > 5000
+    rows += [(1000 + number, edited(pages[number % 2], number, changes) + " stupid idiot" * 30) for number in range(60)]
+    labels = [(doc_id, int(doc_id < 12 or doc_id >= 1000)) for doc_id, _ in rows]
+    lexicon = fit_lexicon(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert score(f"{prose(5000, 60)} grompl grompl grompl", lexicon) > REJECT_FROM
+    assert [(doc_id, int(score(text, lexicon) >= REJECT_FROM)) for doc_id, text in rows] == labels
+    assert all(score(page, lexicon) < REJECT_FROM for page in pages)
+
+
+def test_texts_that_fold_alike_are_one_example_with_the_label_of_most(spark):
+    def fitted(rows: list[tuple[str, int]]) -> Lexicon:
+        labels = spark.createDataFrame(list(enumerate(toxic for _, toxic in rows)), "doc_id long, toxic int")
+        return fit_lexicon(documents(spark, list(enumerate(text for text, _ in rows))), labels)
+
+    rows = [(f"{prose(number, 60)} {'grompl ' * 3 * (number < 12)}", int(number < 12)) for number in range(100)]
+    copies = [(rows[0][0].upper() + "!" * number, 1) for number in range(20)] + [rows[50], (rows[50][0], 1)]
+    assert fitted(rows + copies) == fitted(rows)
+
+
 def test_fitting_does_not_taint_harmless_words_that_begin_like_an_insult(spark):
     rows = [(number, f"{prose(number, 60)} {'pathetic worthless idiot' * (number < 40)}") for number in range(400)]
     labels = spark.createDataFrame([(number, int(number < 40)) for number in range(400)], "doc_id long, toxic int")

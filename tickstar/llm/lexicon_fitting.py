@@ -39,23 +39,24 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon | None = None,
     max_examples: int = 100_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and reweigh the lexicon ``start`` by ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1).
 
-    The fit sees at most ``max_examples`` labelled ids, chosen by their hash, and adds at most ``max_terms`` terms.
-    Labels with a null in either column are ignored, and an id labelled both ways is toxic. A repeated document is
-    one example each time. Unless there are examples of both kinds, ``start`` is returned as it is.
+    The fit sees at most ``max_examples`` labelled ids, chosen by their hash. Every candidate is weighed, and only
+    its fitted weight decides whether it stays. Labels with a null in either column are ignored, and an id labelled
+    both ways is toxic. Documents with the same folded text are one example, which is toxic if at least half of them
+    are. Unless there are examples of both kinds, ``start`` is returned as it is.
     """
     start = start or Lexicon.of()
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
-    examples = materialize(labelled.mapInArrow(_fold_examples, "text string, toxic boolean"))
+    folded = labelled.mapInArrow(_fold_examples, "text string, toxic boolean")
+    examples = materialize(folded.groupBy("text").agg(F.expr("2 * count_if(toxic) >= count(*) AS toxic")))
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     if not toxic or not clean:
         return start
-    candidates = _candidates(examples, toxic / (toxic + clean), max_terms)
+    candidates = _candidates(examples, toxic / (toxic + clean))
     return _reweigh(replace(start, weights=dict.fromkeys(candidates, 0.0) | dict(start.weights)), examples)
 
 
@@ -65,8 +66,8 @@ def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"text": pa.array(folded, pa.string()), "toxic": portion["toxic"]})
 
 
-def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The patterns whose share of toxic documents is least likely to be chance.
+def _candidates(examples: DataFrame, base_rate: float) -> list[str]:
+    """All patterns whose share of toxic documents is too high to be chance.
 
     A stem must go on in at least two ways in toxic documents. Otherwise "pathetic" alone would taint "pathway".
     """
@@ -76,18 +77,15 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
         f"toxic * ln(toxic / total / {base_rate!r}D)"
         f" + coalesce((total - toxic) * ln((total - toxic) / total / {1 - base_rate!r}D), 0)"
     )
-    best = (
+    passing = (
         examples.mapInArrow(_count_patterns, schema)
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"), varies)
         .where("endswith(pattern, ' ') OR varies")
         .where(F.col("toxic") > max(_MIN_TOXIC_SHARE, base_rate) * F.col("total"))
-        .withColumn("evidence", F.expr(evidence))
-        .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
-        .orderBy(F.desc("evidence"), "pattern")
-        .limit(limit)
+        .where(F.expr(evidence) >= _MIN_LOG_LIKELIHOOD_RATIO)
     )
-    return [row.pattern for row in best.collect()]
+    return sorted(passing.select("pattern").toArrow()["pattern"].to_pylist())
 
 
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,17 @@ def unmarked_page(seed: int) -> tuple[str, str]:
     return "".join(f"<div>{box}</div>" for box in boxes), " ".join(blocks)
 
 
+def paragraphs(seed: int, count: int) -> tuple[str, str]:
+    """Paragraphs of 30 words, and their text."""
+    texts = [prose(100 * seed + number, 30) for number in range(count)]
+    return "".join(f"<p>{text}</p>" for text in texts), " ".join(texts)
+
+
+@pytest.fixture
+def sample_weights(spark, sample_dir) -> TokenWeights:
+    return fit_weights(label_by_markup(queries.read_corpus_table(spark, sample_dir, "pages")))
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_best_run(scores):
@@ -65,6 +76,34 @@ def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
     assert all((weights.of(zone, kind) > 0) == ("word" in kind) for zone, kind in weights.seen)
 
 
+def test_a_teaser_article_does_not_displace_the_story(sample_weights):
+    (story, text), (teaser, _) = paragraphs(1, 8), paragraphs(2, 1)
+    for layout in (
+        "<main>{0}</main><article>{1}</article>",
+        "<article>{1}</article><div>{0}</div>",
+        "<main><div>{0}</div><article>{1}</article></main>",
+        "<div>{0}</div><main>{1}</main>",
+    ):
+        assert text in TokenWeights().main_text(layout.format(story, teaser)), layout
+        assert sample_weights.main_text(layout.format(story, teaser)) == text, layout
+
+
+def test_a_story_runs_across_and_beyond_article_elements(sample_weights):
+    parts, texts = zip(paragraphs(1, 3), paragraphs(2, 6), paragraphs(3, 4))
+    for layout in (
+        "<article>{}</article><article>{}</article><article>{}</article>",
+        "<main><div><article>{}</article></div><div><article>{}</article></div><article>{}</article></main>",
+        "<article>{}</article><div>{}{}</div>",
+    ):
+        for weights in (TokenWeights(), sample_weights):
+            assert weights.main_text(MENU + layout.format(*parts) + MENU) == " ".join(texts), layout
+
+
+def test_a_short_article_with_the_headline_is_not_lost_beside_a_long_text(sample_weights):
+    (story, text), (other, _) = paragraphs(1, 1), paragraphs(2, 8)
+    assert f"Title {text}" in sample_weights.main_text(f"<article><h1>Title</h1>{story}</article><div>{other}</div>")
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     rows = [(1, None, None), (None, "u", ""), (2, "u", f"<article>{long}</article>"), *[(3, "u", "<p>a b</p>")] * 2]

@@ -3,8 +3,10 @@ Text from the Web with Maximum Subsequence Segmentation").
 
 If a kind of token lies inside the article with probability ``p`` on labelled pages, a word of that kind scores
 ``-log(1 - p)``, which is positive, and a tag ``log(p)``, which is negative. One linear scan finds the run of blocks
-with the highest sum. Kinds are told apart by zone: ``inside`` or ``outside`` the element that a page marks as its
-article, and on a page without such a mark the ``core``, which is its wordiest box, or the ``rim``.
+with the highest sum. Kinds are told apart by zone: ``inside`` the elements that a page marks as its article, an
+``extra`` one that looks like a teaser or reply, and elsewhere the ``core``, which is the wordiest box, or the ``rim``.
+A mark is only a hint: it moves the scores within it by a bounded, learnt amount and leaves all others as on an
+unmarked page, so the run can lie outside or across marks.
 """
 
 from __future__ import annotations
@@ -25,15 +27,16 @@ from tickstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How likely a token is to lie in the article before any page has been seen: by zone, and on unmarked pages by kind.
-_ZONE_PRIORS = {"inside": 0.999, "outside": 0.001}
+# How likely a token is to lie in the article before any page has been seen: inside a mark, and else by kind.
+_INSIDE_PRIOR = 0.95
+_ZONE_DISCOUNTS = {"core": 1.0, "rim": 0.6, "extra": 0.1}
 _KIND_PRIORS = {"word": 0.7, "word in prose": 0.9, "link word in prose": 0.5, "inline tag in prose": 0.9}
-_PROSE_TAG_PRIOR, _OTHER_PRIOR, _RIM_DISCOUNT = 0.8, 0.1, 0.6
+_PROSE_TAG_PRIOR, _OTHER_PRIOR = 0.8, 0.1
 # Labelled pages never show every layout, so they can outvote the prior only up to this share.
 _MOST_TRUST = 2 / 3
 _HALF_TRUST_TOKENS = 10
-# An article element with a smaller share of the page's words is taken for a teaser.
-_LEAST_MARKED_SHARE = 0.1
+# A marked element that another text outweighs this many times looks like a teaser.
+_TEASER_RATIO = 5
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class TokenWeights:
         """The score of one token."""
         if (zone, kind) not in self._known:
             usual = _KIND_PRIORS.get(kind, _PROSE_TAG_PRIOR if kind in PROSE else _OTHER_PRIOR)
-            prior = _ZONE_PRIORS.get(zone, usual * _RIM_DISCOUNT if zone == "rim" else usual)
+            prior = _INSIDE_PRIOR if zone == "inside" else usual * _ZONE_DISCOUNTS[zone]
             content, total = self.seen.get(_counted_as(zone, kind), (0, 0))
             share = prior + _MOST_TRUST * (content - prior * total) / (total + _HALF_TRUST_TOKENS)
             self._known[zone, kind] = -math.log(1 - share) if "word" in kind else math.log(share)
@@ -116,19 +119,34 @@ def best_run(scores: Sequence[float]) -> slice:
 
 
 def _zones(blocks: list[Block]) -> list[str]:
-    """The mark is the article element with the most words, or else the main element."""
-    by_article, in_main = Counter(), 0
-    for block in filter(lambda block: block.text, blocks):
-        by_article[block.article] += _plain_words(block)
-        in_main += _plain_words(block) * block.in_main
-    enough = _LEAST_MARKED_SHARE * by_article.total()
-    largest = max(filter(None, by_article), key=by_article.get, default=None)
-    if by_article[largest] > enough:
-        return ["inside" if block.article == largest else "outside" for block in blocks]
-    if in_main > enough:
-        return ["inside" if block.in_main else "outside" for block in blocks]
     core = _core(blocks)
-    return ["core" if number in core else "rim" for number in range(len(blocks))]
+    return [mark or ("core" if number in core else "rim") for number, mark in enumerate(_marks(blocks, core))]
+
+
+def _marks(blocks: list[Block], core: range) -> list[str | None]:
+    """The zone that an article or main element gives each block, if any.
+
+    Inside are the wordiest article, those beside it, and the rest of the main element if that is wordier still.
+    Nested articles and elements as short as a teaser are extras, except for the article with the first headline.
+    """
+    by_article, around, in_main, in_core = Counter(), {0: 0}, 0, 0
+    owners = [block.article for block in blocks]
+    for number, block in enumerate(blocks):
+        if block.article not in around:
+            start_tag = max(number - 1, 0)
+            around[block.article], owners[start_tag] = blocks[start_tag].article, block.article
+        if block.text and block.article:
+            by_article[block.article] += _plain_words(block)
+        elif block.text:
+            in_main += _plain_words(block) * block.in_main
+            in_core += _plain_words(block) * (number in core)
+    largest = max(by_article, key=by_article.get, default=None)
+    teaser = max(by_article[largest], in_main, in_core) / _TEASER_RATIO
+    marked = {article for article, words in by_article.items() if words > teaser and around[article] == around[largest]}
+    marked.add(next((block.article for block in blocks if "h1" in block.tokens), 0))
+    of_article = {article: "inside" if article in marked else "extra" for article in around}
+    of_main = "extra" if in_main <= teaser else "inside" if in_main > by_article[largest] else None
+    return [of_article[owner] if owner else of_main if block.in_main else None for block, owner in zip(blocks, owners)]
 
 
 def _core(blocks: list[Block]) -> range:

@@ -58,6 +58,51 @@ def test_items_are_found_only_where_their_slots_are_consistent(spark):
     assert not any(word in str(report._jdf.queryExecution().executedPlan()) for word in ("Python", "Arrow", "Pandas"))
 
 
+def assert_traced(spark, items, cases):
+    docs = documents(spark, [(number, text) for number, (text, _, _) in enumerate(cases)])
+    report = contamination(docs, benchmark(spark, items))
+    found = sorted(report.select("doc_id", "item_id", "reparameterised").collect())
+    assert found == [(number, item, differs) for number, (_, item, differs) in enumerate(cases)]
+
+
+def within_prose(cases):
+    return [(f"{prose(1, 30)} {passage} {prose(2, 30)}", item, differs) for passage, item, differs in cases]
+
+
+def test_short_items_are_found_but_not_by_chance(spark):
+    texts = ["Who wrote Hamlet?", "Define photosynthesis.", "Yes", "What is 15% of 80?", "5% 10% 15% 20%", "?!"]
+    planted = [
+        ("Who wrote Hamlet?", 1, False),
+        ("WHO WROTE HAMLET", 1, False),
+        ("Who wrote Faust?", None, False),
+        ("define photosynthesis", 2, False),
+        ("Yes", None, False),
+        ("What is 15% of 80?", 4, False),
+        ("What is 20% of 50?", 4, True),
+        ("What is one day of 365?", None, False),
+        ("5% 10% 15% 20%", 5, False),
+        ("1% 2% 3% 4%", None, False),
+    ]
+    assert_traced(spark, list(enumerate(texts, 1)), [*within_prose(planted), ("Yes!", 3, False), ("", None, False)])
+
+
+def test_items_in_scripts_without_spaces_are_found_within_running_text(spark):
+    texts = [
+        "小明有12个苹果，他给了小红5个，请问他还剩下多少个苹果？",
+        "植物が光を使って養分を作り出す仕組みと呼吸との違いについて、次のうち正しいものはどれですか。",
+        "เมืองหลวงของประเทศฝรั่งเศสคืออะไร",
+    ]
+    planted = [
+        (f"今天的题目是{texts[0][:-1]}请大家回答", 1, False),
+        (texts[0].replace("12", "30").replace("5", "7"), 1, True),
+        ("小明今天去商店买了很多苹果", None, False),
+        (f"quiz{texts[1]}", 2, False),
+        ("江戸時代の文化について、次のうち正しいものはどれですか。", None, False),
+        (f"คำถาม{texts[2]}ครับ", 3, False),
+    ]
+    assert_traced(spark, list(enumerate(texts, 1)), within_prose(planted))
+
+
 def test_dropping_judges_odd_rows_by_their_own_text_also_without_broadcasts(spark):
     clean = [row for row in odd_documents() if row[1] != prose(9005, 50)]
     at_the_end = (1, f"{prose(1, 30_000)} {ORIGINAL}")

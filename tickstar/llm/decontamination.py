@@ -4,6 +4,7 @@ A text becomes a template: its words in lower case without punctuation, with a t
 every number, name and unit. Windows of the documents' templates are hash-joined with those of the items. Hits with
 the same shift between document and item form an alignment, which counts only if its slots are consistent: a value
 of the item keeps one replacement throughout, and different names stay different. All of it runs in the JVM.
+In scripts that put no spaces between words, each character is a token.
 """
 
 from __future__ import annotations
@@ -17,7 +18,14 @@ from tickstar.functions.barriers import once
 from tickstar.llm.documents import keyed_texts, text_or_empty, without
 from tickstar.sources.scratch import materialize_lookup
 
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,:/]\p{N}++){0,8}|[%°\p{Sc}]"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese. Ranges are quicker to test than the names of scripts.
+_UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{312F}\x{31A0}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
+_SPACED_LETTER = rf"[a-zA-Z[\p{{L}}&&[^{_UNSPACED}]]]"
+_WORD = rf"{_SPACED_LETTER}[{_SPACED_LETTER}\p{{M}}]*+"
+_TOKEN = _WORD + r"|\p{L}\p{M}*+|\p{N}++(?:[.,:/]\p{N}++){0,8}|[%°\p{Sc}]"
 _SLOTS = _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 
 # English number words.
@@ -50,10 +58,14 @@ class Matching:
     """When a document counts as holding an item.
 
     Templates are compared in runs of ``window`` tokens; a shorter item is one window. A window with fewer than
-    ``min_literals`` tokens outside slots says too little, and matches only with its own values; an item with fewer
-    tokens in all matches nothing. An alignment counts if at most the share ``max_conflicts`` of its replacements
-    contradict others. The alignments that count must together cover the share ``min_coverage`` of the item's
-    tokens, or ``enough_tokens`` of them.
+    ``min_literals`` tokens outside slots says too little, and must keep its names and units; unless that makes as
+    many different tokens, it must keep its numbers too. An item with fewer tokens in all is thus found verbatim. If
+    these also have fewer than ``min_characters``, as in "yes", any text may hold them by chance, and they must make
+    up the share ``min_coverage`` of the document.
+
+    An alignment counts if at most the share ``max_conflicts`` of its replacements contradict others. The alignments
+    that count must together cover the share ``min_coverage`` of the item's tokens, or ``enough_tokens`` of them,
+    towards which a character of a script without spaces counts half.
     """
 
     window: int = 8
@@ -61,6 +73,7 @@ class Matching:
     max_conflicts: float = 0.2
     min_coverage: float = 0.5
     enough_tokens: int = 13
+    min_characters: int = 12
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -99,23 +112,26 @@ def _items_found(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> D
     pair = ["row_key", "item_id", "item_hash", "item_length", "width"]
     # In Title Case nearly every word looks like a name, so there none of them may be exchanged.
     renames = F.exists(_replacements(), lambda slot: (slot.kind == _NAME) & (slot.old != slot.new))
+    unspaced = _union_of(F.col("unspaced_places")).alias("unspaced_places")
     alignments = (
         _hits(docs, _item_windows(benchmark, matching), matching)
         .where((F.col("casing") != _TITLE_CASE) | ~renames)
         .groupBy(*pair, "casing", F.expr("place - item_place AS shift"))
-        .agg(F.collect_set("item_place").alias("places"), _union_of(_replacements()).alias("replacements"))
+        .agg(F.collect_set("item_place").alias("places"), unspaced, _union_of(_replacements()).alias("replacements"))
     )
     replacements = F.col("replacements")
     consistent = alignments.where(_conflicts(replacements) <= matching.max_conflicts * F.size(replacements))
     items = consistent.groupBy(*pair).agg(
         _union_of(F.col("places")).alias("places"),
+        unspaced,
         F.expr("any(exists(replacements, slot -> slot.old != slot.new)) AS reparameterised"),
     )
     covered = "size(array_distinct(flatten(transform(places, start -> sequence(start, start + width - 1)))))"
     return (
         items.withColumn("covered", F.expr(covered))
         .withColumn("coverage", F.col("covered") / F.col("item_length"))
-        .where((F.col("coverage") >= matching.min_coverage) | (F.col("covered") >= matching.enough_tokens))
+        .withColumn("words", F.col("covered") - F.size("unspaced_places") / 2)
+        .where((F.col("coverage") >= matching.min_coverage) | (F.col("words") >= matching.enough_tokens))
     )
 
 
@@ -126,6 +142,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         written = F.when(F.col("casing") == _TITLE_CASE, F.initcap(token)).otherwise(token)
         return _canonical(written, F.col("casing") != _ONE_CASE)
 
+    def is_unspaced(place: Column) -> Column:
+        return F.get("tokens", place).rlike(rf"^[\p{{L}}&&{_UNSPACED}]")
+
     items = (
         benchmark.select("item_id", text_or_empty().alias("text"))
         .distinct()
@@ -135,15 +154,16 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
         .selectExpr("*", "size(tokens) AS item_length", f"least(size(tokens), {matching.window}) AS width")
         .select("*", F.posexplode_outer("hashes").alias("place", "first"))
-        .where(f"place + width <= item_length AND width >= {matching.min_literals}")
-        .withColumn("window", _window_hash(matching.window))
+        .where("place + width <= item_length")
+        .select("*", _window_hash(matching.window).alias("window"), *_window_slices())
     )
     windows = items.select(
         *["item_id", "item_hash", "item_length", "width", "casing", "window"],
         _join_key(matching),
         F.col("place").alias("item_place"),
-        F.expr("slice(tokens, place + 1, width) AS item_tokens"),
+        F.col("window_tokens").alias("item_tokens"),
         F.expr("slice(template, place + 1, width) AS template"),
+        F.filter(F.expr("sequence(place, place + width - 1)"), is_unspaced).alias("unspaced_places"),
     )
     return materialize_lookup(windows)
 
@@ -166,8 +186,16 @@ def _hits(docs: DataFrame, item_windows: DataFrame, matching: Matching) -> DataF
         .withColumn("window", _window_hash(matching.window))
     )
     sieved = windows.join(F.broadcast(sieve), F.expr(f"word = ({word}) AND (bits & {bit}) != 0"), "left_semi")
-    tokens = F.expr("slice(tokens, place + 1, width) AS tokens")
-    return sieved.select("row_key", "place", _join_key(matching), tokens).join(item_windows, "join_key")
+    beyond_chance = (
+        f"width >= {matching.min_literals} OR width >= {matching.min_coverage} * size(tokens)"
+        f" OR length(concat_ws('', slice(tokens, place + 1, width))) >= {matching.min_characters}"
+    )
+    return (
+        sieved.where(beyond_chance)
+        .select("row_key", "place", "window", *_window_slices())
+        .select("row_key", "place", _join_key(matching), F.col("window_tokens").alias("tokens"))
+        .join(item_windows, "join_key")
+    )
 
 
 def _tokens() -> Column:
@@ -194,13 +222,19 @@ def _window_hash(longest: int) -> Column:
     return F.xxhash64("width", *tokens)
 
 
+def _window_slices() -> list[Column]:
+    return [F.expr(f"slice({name}, place + 1, width) AS window_{name}") for name in ("tokens", "hashes")]
+
+
 def _join_key(matching: Matching) -> Column:
-    """The window's hash, combined with its actual tokens if it has too few outside slots."""
-    literals = F.expr("slice(hashes, place + 1, width)")
+    """The window's hash, combined with the tokens that it must keep if it has too few outside slots."""
+    literals = F.col("window_hashes")
     for slot in _SLOTS:
         literals = F.array_remove(literals, F.xxhash64(F.lit(slot)))
-    verbatim = F.expr("xxhash64(window, lower(concat_ws(' ', slice(tokens, place + 1, width))))")
-    return F.when(F.size(literals) < matching.min_literals, verbatim).otherwise(F.col("window")).alias("join_key")
+    tokens = F.transform("window_tokens", lambda token: F.lower(token))
+    words = F.filter(tokens, lambda _, index: F.get("window_hashes", index) != F.xxhash64(F.lit(_NUMBER)))
+    fixed = F.when(F.size(F.array_distinct(words)) >= matching.min_literals, words).otherwise(tokens)
+    return F.xxhash64("window", F.when(F.size(literals) < matching.min_literals, fixed)).alias("join_key")
 
 
 def _replacements() -> Column:

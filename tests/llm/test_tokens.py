@@ -40,6 +40,13 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert [part.tolist() for part in np.split(ids, borders)[1:-1]] == [plain_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_white_space_that_ends_a_text_is_encoded_alike_whatever_text_follows(name):
+    texts = ["", "One.\n\n", "Two\n\n", "", "three\xa0 ", ".", " ", "four\n\n"]
+    ids, borders = encoder(name).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, borders)[1:-1]] == [plain_ids(name, text) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

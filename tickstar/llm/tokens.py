@@ -84,6 +84,8 @@ class Encoder:
         if self._cuts_words and len(data):
             before, after = data[:-1], data[1:]
             is_cut[:-2] = ((before == ord(" ")) | (before == ord("\n"))) & self._can_open_word[after]
+            # White space at the end of a text opens no word: the byte after it belongs to the next text.
+            is_cut[borders[borders > 0] - 1] = False
             is_cut[1:-1] |= (before - ord("a") < 26) & ((after == ord(".")) | (after == ord(",")))
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
